@@ -1,0 +1,145 @@
+"""Splitting all points, again and again, until every cluster lies within a radius of its mean.
+
+All large clusters advance together, one k-means iteration per pass over their points, so the number of passes
+follows the depth of the tree and not the number of clusters. A cluster that has become small enough for one
+task leaves the passes and is finished there.
+"""
+
+from functools import partial, reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyline.functions.geo import CENTRE, EARTH_RADIUS_KM, POSITION, small_angle_km
+from tallyline.operators import lloyd
+from tallyline.operators.anchored import ClusteringError, SplitRule
+from tallyline.operators.kmeans import (
+    Clustering,
+    array_literal,
+    assign,
+    better_centres,
+    first_centres,
+    mean_centre,
+    summarise,
+)
+from tallyline.operators.lookup import Lookup
+from tallyline.session import block_rows
+from tallyline.sources.scratch import materialize
+
+_MEAN = ("mean_latitude", "mean_longitude")
+_LARGE, _SMALL, _FINAL = "large", "small", "final"
+_STEP = {
+    "parent": "string",
+    "cluster": "int",
+    "cluster_path": "string",
+    "state": "string",
+    "iterations": "int",
+    "mean_latitude": "double",
+    "mean_longitude": "double",
+    "centres": "array<array<double>>",
+}
+
+
+def subdivide(points: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
+    """Add each point's final `cluster_path` (such as `0.3.1`), that cluster's mean and the distance to it."""
+    spark, columns = points.sparkSession, points.columns
+    small_rows = block_rows(spark)
+    mean = mean_centre(points)
+    mean = np.zeros((1, 2)) if mean is None else mean
+    root = {"cluster_path": "0", "iterations": 0, **dict(zip(_MEAN, mean[0].tolist()))}
+    large = points.withColumns({name: F.lit(value) for name, value in root.items()})
+    large = large.withColumn("centres", array_literal(mean))
+
+    reach = F.max(small_angle_km(POSITION, _MEAN)).alias("reach_km")
+    is_large = F.col("state") == _LARGE
+    step_schema = ", ".join(f"{name} {kind}" for name, kind in _STEP.items())
+    left_the_passes = []
+    while large is not None:
+        assigned = assign(large, F.col("centres"), rule.first_k).withColumn("weight", F.lit(1))
+        cells = summarise(assigned, ["cluster_path", "iterations", *_MEAN, *CENTRE], reach)
+        steps = _per_cluster(cells, partial(_next_steps, rule=rule, small_rows=small_rows), step_schema)
+        steps = Lookup(steps, ["parent", "cluster"], any_large=F.bool_or(is_large))
+        moved = steps.join_to(assigned.select(*columns, F.col("cluster_path").alias("parent"), "cluster"))
+        large = None
+        if steps.measured["any_large"]:
+            moved = materialize(moved)
+            large = moved.filter(is_large).select(*columns, *root, "centres")
+        left_the_passes.append(moved.filter(~is_large).select(*columns, "cluster_path", *_MEAN, "state"))
+
+    placed = reduce(DataFrame.unionByName, left_the_passes)
+    final, small = (placed.filter(F.col("state") == state).drop("state") for state in (_FINAL, _SMALL))
+    finished = final.unionByName(_per_cluster(small, partial(_finish, rule=rule), small.schema.toDDL()))
+    return finished.withColumnsRenamed(dict(zip(_MEAN, CENTRE))).withColumn(
+        "distance_km", small_angle_km(POSITION, CENTRE)
+    )
+
+
+def _per_cluster(rows: DataFrame, function: partial, schema: str) -> DataFrame:
+    # The work per byte is high here, so the partitions are kept from being merged for their small size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = rows.repartition(tasks, "cluster_path").groupBy("cluster_path")
+    return grouped.applyInPandas(lambda frame: function(frame), schema)
+
+
+def _next_steps(cells: pd.DataFrame, rule: SplitRule, small_rows: int) -> pd.DataFrame:
+    """From one large cluster's summary, where the points around each of its trial centres go next."""
+    node = cells.iloc[0]
+    path, mean, depth = node["cluster_path"], node[list(_MEAN)].tolist(), node["cluster_path"].count(".")
+    clusters, labels = np.unique(cells["cluster"], return_inverse=True)
+    trial = Clustering(cells.groupby("cluster")[list(CENTRE)].first().to_numpy(), cells.assign(cluster=labels))
+
+    def staying(state: str, centres: list | None) -> pd.DataFrame:
+        rows = [(path, cluster, path, state, node["iterations"] + 1, *mean, centres) for cluster in clusters]
+        return pd.DataFrame(rows, columns=list(_STEP))
+
+    if cells["reach_km"].max() <= rule.radius_km:
+        return staying(_FINAL, None)
+    better = better_centres(trial, rule.k_after(depth), rule.seed)
+    if better is not None and node["iterations"] + 1 < lloyd.MAX_ITERATIONS:
+        return staying(_LARGE, better.tolist())
+
+    _require_split(path, len(clusters))
+    children = []
+    for number, cluster in enumerate(clusters):
+        own = trial.cells_of(number)
+        own_mean = first_centres(own, 1, rule.seed)[0]
+        is_small = own["weight"].sum() <= small_rows
+        centres = None if is_small else first_centres(own, rule.k_after(depth + 1), rule.seed).tolist()
+        children.append((path, cluster, f"{path}.{number}", _SMALL if is_small else _LARGE, 0, *own_mean, centres))
+    return pd.DataFrame(children, columns=list(_STEP))
+
+
+def _finish(rows: pd.DataFrame, rule: SplitRule) -> pd.DataFrame:
+    """Subdivide one small cluster to the end."""
+    positions, position_of_row, weights = np.unique(
+        rows[list(POSITION)].to_numpy(), axis=0, return_inverse=True, return_counts=True
+    )
+    paths, means = np.empty(len(positions), object), np.empty_like(positions)
+    pending = [(rows["cluster_path"].iloc[0], np.arange(len(positions)))]
+    while pending:
+        path, members = pending.pop()
+        own, own_weights = positions[members], weights[members]
+        mean = own_weights @ own / own_weights.sum()
+        if _reach_km(own, mean) <= rule.radius_km:
+            paths[members], means[members] = path, mean
+            continue
+        labels, _ = lloyd.nearest(own, lloyd.fit(own, own_weights, rule.k_after(path.count(".")), rule.seed))
+        occupied = np.flatnonzero(np.bincount(labels))
+        _require_split(path, len(occupied))
+        pending += [(f"{path}.{number}", members[labels == label]) for number, label in enumerate(occupied)]
+    return rows.assign(cluster_path=paths[position_of_row], **dict(zip(_MEAN, means[position_of_row].T)))
+
+
+def _reach_km(positions: np.ndarray, centre: np.ndarray) -> float:
+    """The greatest `small_angle_km` from the positions to the centre."""
+    north, east = np.sin(np.radians(positions - centre) ** 2 / 4).T
+    haversine = north + np.cos(np.radians(positions[:, 0])) * np.cos(np.radians(centre[0])) * east
+    widest = 1.0 if haversine.min() < 0 else min(haversine.max(), 1.0)
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(widest))
+
+
+def _require_split(path: str, parts: int) -> None:
+    if parts < 2:
+        raise ClusteringError(f"cluster {path} is too wide but its positions cannot be told apart")

@@ -171,8 +171,9 @@ def _narrow(
         done = {key: child for key, child in children.items() if child.start is None}
 
         assigned = kmeans.assign_groups(remaining, [fit.centres for fit in fits])
-        kept = assigned.select(*points.columns, F.expr(f"group * {rule.first_k} + cluster AS child"))
-        kept = kept.filter(F.col("child").isin(list(children)))
+        # Behind a generator the assignment is computed once, instead of being copied into the filter.
+        child = F.expr(f"explode(array(group * {rule.first_k} + cluster)) AS child")
+        kept = assigned.select(*points.columns, child).filter(F.col("child").isin(list(children)))
         if wide:
             kept = materialize(kept)
             remaining = _relabel(kept, "group", {key: group for group, key in enumerate(wide)})

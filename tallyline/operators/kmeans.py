@@ -27,6 +27,8 @@ _INNERMOST_DEGREES = 1e-7
 # A centre rests when its members' mean is this close, as a share of their root-mean-square distance.
 _RESTING_SHIFT = 0.06
 _SEEDING_ATTEMPTS = 3
+# Splits into up to this many clusters share one piece of generated code.
+_LEAST_SLOTS = 7
 
 
 @dataclass(frozen=True)
@@ -56,25 +58,29 @@ def array_literal(values: Sequence | np.ndarray) -> Column:
 def assign(points: DataFrame, centres: Column, most_centres: int) -> DataFrame:
     """Add the index of each point's nearest centre as `cluster`, the first if tied, and that centre.
 
-    `centres` is an array of [latitude, longitude] pairs and may differ from row to row.
+    `centres` is a flat array of latitudes and longitudes in turn and may differ from row to row.
     """
     squared = ", ".join(
-        f"pow({LATITUDE} - get(_centres, {index})[0], 2) + pow({LONGITUDE} - get(_centres, {index})[1], 2)"
-        for index in range(most_centres)
+        f"pow({LATITUDE} - get(_centres, {2 * index}), 2) + pow({LONGITUDE} - get(_centres, {2 * index + 1}), 2)"
+        for index in range(max(most_centres, _LEAST_SLOTS))
     )
     columns = [f"`{name}`" for name in points.columns]
     return (
         points.withColumn("_centres", centres)
         .selectExpr("*", f"array({squared}) AS _squared")
-        .selectExpr("*", "int(array_position(_squared, array_min(_squared))) - 1 AS cluster")
-        .selectExpr(*columns, "cluster", *(f"_centres[cluster][{axis}] AS {CENTRE[axis]}" for axis in (0, 1)))
+        .selectExpr("*", "coalesce(int(array_position(_squared, array_min(_squared))) - 1, 0) AS cluster")
+        .selectExpr(*columns, "cluster", *(f"get(_centres, 2 * cluster + {axis}) AS {CENTRE[axis]}" for axis in (0, 1)))
     )
 
 
 def assign_groups(points: DataFrame, centres: Sequence[np.ndarray]) -> DataFrame:
-    """`assign` each point among the centres of its `group`, which indexes the given list."""
-    own = array_literal(centres[0]) if len(centres) == 1 else array_literal(centres)[F.col("group")]
-    return assign(points, own, max(map(len, centres)))
+    """`assign` each point among the centres of its `group`, which indexes the given list.
+
+    The centres reach the query as data, not as constants in its generated code, so every iteration reuses the
+    code that the JVM has already compiled.
+    """
+    listed = array_literal([own.ravel() for own in centres])
+    return assign(points, F.explode(listed) if len(centres) == 1 else F.get(listed, "group"), max(map(len, centres)))
 
 
 @cache

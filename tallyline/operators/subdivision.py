@@ -38,7 +38,7 @@ _STEP = {
     "iterations": "int",
     "mean_latitude": "double",
     "mean_longitude": "double",
-    "centres": "array<array<double>>",
+    "centres": "array<double>",
 }
 
 
@@ -50,7 +50,7 @@ def subdivide(points: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
     mean = np.zeros((1, 2)) if mean is None else mean
     root = {"cluster_path": "0", "iterations": 0, **dict(zip(_MEAN, mean[0].tolist()))}
     large = points.withColumns({name: F.lit(value) for name, value in root.items()})
-    large = large.withColumn("centres", array_literal(mean))
+    large = large.withColumn("centres", array_literal(mean[0]))
 
     reach = F.max(small_angle_km(POSITION, _MEAN)).alias("reach_km")
     is_large = F.col("state") == _LARGE
@@ -90,7 +90,7 @@ def _next_steps(cells: pd.DataFrame, rule: SplitRule, small_rows: int) -> pd.Dat
     clusters, labels = np.unique(cells["cluster"], return_inverse=True)
     trial = Clustering(cells.groupby("cluster")[list(CENTRE)].first().to_numpy(), cells.assign(cluster=labels))
 
-    def staying(state: str, centres: list | None) -> pd.DataFrame:
+    def staying(state: str, centres: np.ndarray | None) -> pd.DataFrame:
         rows = [(path, cluster, path, state, node["iterations"] + 1, *mean, centres) for cluster in clusters]
         return pd.DataFrame(rows, columns=list(_STEP))
 
@@ -98,7 +98,7 @@ def _next_steps(cells: pd.DataFrame, rule: SplitRule, small_rows: int) -> pd.Dat
         return staying(_FINAL, None)
     better = better_centres(trial, rule.k_after(depth), rule.seed)
     if better is not None and node["iterations"] + 1 < lloyd.MAX_ITERATIONS:
-        return staying(_LARGE, better.tolist())
+        return staying(_LARGE, better.ravel())
 
     _require_split(path, len(clusters))
     children = []
@@ -106,7 +106,7 @@ def _next_steps(cells: pd.DataFrame, rule: SplitRule, small_rows: int) -> pd.Dat
         own = trial.cells_of(number)
         own_mean = first_centres(own, 1, rule.seed)[0]
         is_small = own["weight"].sum() <= small_rows
-        centres = None if is_small else first_centres(own, rule.k_after(depth + 1), rule.seed).tolist()
+        centres = None if is_small else first_centres(own, rule.k_after(depth + 1), rule.seed).ravel()
         children.append((path, cluster, f"{path}.{number}", _SMALL if is_small else _LARGE, 0, *own_mean, centres))
     return pd.DataFrame(children, columns=list(_STEP))
 

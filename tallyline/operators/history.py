@@ -40,7 +40,9 @@ def with_history(
         return unique.withColumns(_looking_back(Window.partitionBy(*keys).orderBy(*order), sums, previous))
 
     cuts = _choose_cuts(rows, keys, order, block_rows(rows.sparkSession) * (1 + oversized // _MAX_BLOCKS))
-    blocked = _number_blocks(cuts.join_to(rows.distinct() if drop_copies else rows, "left"), order, oversized)
+    blocked = _number_blocks(cuts.join_to(rows, "left"), order, oversized)
+    if drop_copies:
+        blocked = blocked.distinct()
     block_keys = [*keys, "_block"]
     block_ends = blocked.filter("_is_cut").groupBy(*block_keys).agg(
         *(F.sum(value).alias(f"_{name}") for name, value in sums.items()),

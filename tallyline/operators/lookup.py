@@ -43,7 +43,7 @@ def row_bytes(rows: DataFrame) -> Column:
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once, to be joined to large and skewed inputs.
+    """A table with few rows per key, computed and measured once, to be joined to large and skewed inputs.
 
     Further aggregates over the table can be taken in the same pass; they are found in `measured`.
     """

@@ -2,7 +2,7 @@
 
 A season's ratings solve (2 + games) * rating = 1 + (wins - losses) / 2 + the opponents' ratings summed over
 the games. The system is sparse, symmetric and positive definite, so conjugate gradients solve it in a few
-dozen steps. A season with few enough pairings is solved within one task; otherwise each step is a join.
+dozen steps. While the pairings are few, each season is solved within a task; otherwise each step is a join.
 """
 
 import numpy as np

@@ -57,7 +57,7 @@ def catchment_shares(points: DataFrame, sites: DataFrame, within_km: float) -> D
     reaches = sites.filter(is_point()).withColumns(in_space).select(
         "site_id", F.struct(*POSITION, "postal_code").alias("site"), F.explode(cells_around(size)).alias("cell")
     )
-    nearby = points.withColumns(in_space).withColumn("cell", cell_of(size)).join(reaches, "cell")
+    nearby = Lookup(reaches, ["cell"]).join_to(points.withColumns(in_space).withColumn("cell", cell_of(size)))
     counts = nearby.filter(great_circle_km(POSITION, fields_of("site")) <= within_km).groupBy("site_id").agg(
         F.count("*").alias("buildings"),
         F.count_if(F.col("postal_code") == F.col("site.postal_code")).alias("matching_buildings"),

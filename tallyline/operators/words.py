@@ -19,6 +19,7 @@ from tallyline.functions.spelling import (
     rejection,
     without_foreign,
 )
+from tallyline.operators.lookup import Lookup
 
 
 def with_languages(lines: DataFrame, languages: Sequence[Language] = LANGUAGES) -> DataFrame:
@@ -46,7 +47,7 @@ def with_rule_table(lines: DataFrame, rules: DataFrame) -> DataFrame:
         "one_letter_words",
         "prohibited_text",
     )
-    return lines.join(prepared, "lang")
+    return Lookup(prepared, ["lang"]).join_to(lines)
 
 
 def word_occurrences(lines: DataFrame, strict: bool = False) -> DataFrame:

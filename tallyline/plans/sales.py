@@ -13,6 +13,11 @@ FIRST_YEAR, LAST_YEAR = 2000, 2009
 _PUBLISHER_COLUMNS = ["publisher", "release_year", "eu_sales", "global_sales"]
 
 
+def sales_csv_load(spark: SparkSession, charts_path: str) -> DataFrame:
+    """From CSV charts, every record as a typed row. A field that does not parse is null; its record stays."""
+    return read_charts(spark, charts_path)
+
+
 def top_publisher_yearly_sales(
     spark: SparkSession, charts_path: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:

@@ -35,8 +35,9 @@ class Table:
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
     def path_in(self, data_dir: str) -> str:
-        """Where the table lies in a data folder."""
-        return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
+        """Where the table lies in a data folder. A path that ends in `.parquet` is taken as the table itself."""
+        path = str(data_dir).rstrip("/")
+        return path if path.endswith(".parquet") else f"{path}/{self.name}.parquet"
 
     def load(self, spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
         """`read` the table from a data folder."""

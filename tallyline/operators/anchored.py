@@ -19,7 +19,7 @@ from tallyline.functions.geo import CENTRE, POSITION, small_angle_km
 from tallyline.functions.totals import percent
 from tallyline.operators import kmeans, lloyd
 from tallyline.operators.lookup import rows_at_keys
-from tallyline.sources.scratch import materialize, small_frame
+from tallyline.scratch import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -193,7 +193,7 @@ def _relabel(points: DataFrame, name: str, labels: Mapping[int, int | str]) -> D
 def _children(branch: _Branch, fit: kmeans.Clustering, rule: SplitRule) -> dict[int, _Branch]:
     """The clusters of a split that hold anchors, by cluster index."""
     iteration, sizes = len(branch.passes) + 1, fit.sizes
-    homes = dict(zip(branch.anchors, lloyd.nearest(np.array(list(branch.anchors.values())), fit.centres)[0].tolist()))
+    homes = dict(zip(branch.anchors, lloyd.nearest(np.array(list(branch.anchors.values())), fit.centres).tolist()))
     children = {}
     for cluster in sorted(set(homes.values())):
         anchors = {name: position for name, position in branch.anchors.items() if homes[name] == cluster}

@@ -7,7 +7,7 @@ from tallyline.functions.geo import CENTRE, POSITION, cartesian_km, fields_of, g
 from tallyline.functions.totals import mean_degrees
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.neighbours import AXES, nearest_candidates
-from tallyline.sources.scratch import materialize
+from tallyline.scratch import materialize
 
 _VALID_CODE = r"\A[0-9]{5}\z"
 _DISTANCE_DECIMALS = 6

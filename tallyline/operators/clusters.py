@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.geo import CENTRE, LATITUDE, LONGITUDE, POSITION, small_angle_km
 from tallyline.operators import kmeans
-from tallyline.sources.scratch import small_frame
+from tallyline.scratch import small_frame
 
 
 def cluster_points(points: DataFrame, k: int, seed: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.games import FIXTURE, GAME, RESULT, SHOT_COLUMNS, as_results, merge_progress, score_progress
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.ranking import top_rows
-from tallyline.sources.scratch import materialize
+from tallyline.scratch import materialize
 
 VERSION = ["received_at", "delivery_id"]
 
@@ -42,9 +42,10 @@ def redone_games(shots: DataFrame, deliveries: DataFrame) -> DataFrame:
     newest = materialize(newest_versions(deliveries).select("shot_id", *SHOT_COLUMNS))
     replaced = Lookup(newest.select("shot_id", F.lit(True).alias("is_replaced")), ["shot_id"])
     left = replaced.join_to(shots.select("shot_id", *GAME), "left_semi").select(*GAME)
-    touched = Lookup(left.unionByName(deliveries.select(*GAME)).distinct(), GAME)
+    touched = Lookup(left.unionByName(deliveries.select(*GAME)).distinct(), GAME, seasons=F.collect_set("season"))
 
-    affected = replaced.join_to(touched.join_to(shots, "left_semi"), "left")
+    in_touched_seasons = shots.filter(F.col("season").isin(touched.measured["seasons"]))
+    affected = replaced.join_to(touched.join_to(in_touched_seasons, "left_semi"), "left")
     progress = materialize(score_progress(affected, split_by=["is_replaced"]))
     unreplaced = progress.filter("is_replaced IS NULL").drop("is_replaced")
 

@@ -2,50 +2,78 @@
 
 Both models are logistic regressions on features with few distinct values. The shots are counted per
 combination of values once, so fitting and validating cost the same for any number of shots, and scoring is a
-plain column expression.
+plain column expression. Each model is compared with a baseline: the smoothed rate of the shot's stratum.
 """
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.scoring import REGULATION_SECONDS, SCORE_BEFORE, is_attempt, is_goal
+from tallyline.functions.totals import count_ids, each, id_bits, id_block
+from tallyline.operators import logistic
 from tallyline.operators.lookup import Lookup
-from tallyline.sources.scratch import materialize_measured
+from tallyline.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
-_LEAST_PROBABILITY = 1e-3
+_PRIOR_SHOTS = 20
+
+
+@dataclass(frozen=True)
+class _Model:
+    """A model in SQL expressions over a shot. A null label is not learnt from, and a null feature counts as 0."""
+
+    output: str
+    label: str
+    stratum: str
+    features: Mapping[str, str]
+    starts_from_stratum_rate: bool
+    prior_precision: float
+
+
 _HOME_LEAD = "(bigint(home_team_goals) - away_team_goals)"
-_SHOOTER_LEAD = f"CASE team WHEN 'HOME' THEN {_HOME_LEAD} WHEN 'AWAY' THEN -{_HOME_LEAD} END"
-_GOAL_FEATURES = {
-    "neutral_zone": "shot_location = 'Neu. Zone'",
-    "own_zone": "shot_location = team || 'ZONE'",
-    "home_side": "team = 'HOME'",
-    "shooter_ahead": f"sign({_SHOOTER_LEAD})",
-    "overtime": f"coalesce(game_time > {REGULATION_SECONDS}, game_period > 3)",
-    "playoff": "is_playoff_game = 1",
-}
-_CLIPPED_LEAD = f"greatest(least({_HOME_LEAD}, 4), -4)"
 _MINUTES_LEFT = f"least(greatest(ceil(({REGULATION_SECONDS}L - game_time) / 60), 0), 60)"
-# The goals still to come spread with the square root of the time left, so a lead is measured against that.
-_WIN_FEATURES = {
-    "lead_for_time_left": f"{_CLIPPED_LEAD} / sqrt(({_MINUTES_LEFT} + 2) / 60)",
-    "playoff_lead": f"if(is_playoff_game = 1, sign({_HOME_LEAD}) / 4, 0)",
-}
-# The shots of a game share one outcome, so about this many of them tell as much as one independent row.
-_SHOTS_PER_GAME = 60
+
+_GOAL = _Model(
+    output="goal_probability",
+    label="int(is_goal)",
+    # In a struct, a null type is a join key like any other.
+    stratum="struct(shot_type)",
+    features={
+        "intercept": "1",
+        "neutral_zone": "shot_location = 'Neu. Zone'",
+        "own_zone": "shot_location = team || 'ZONE'",
+        "home_side": "team = 'HOME'",
+        "shooter_ahead": f"sign({_HOME_LEAD}) * CASE team WHEN 'HOME' THEN 1 WHEN 'AWAY' THEN -1 END",
+        "overtime": f"coalesce(game_time > {REGULATION_SECONDS}, game_period > 3)",
+        "playoff": "is_playoff_game = 1",
+    },
+    starts_from_stratum_rate=True,
+    prior_precision=2.0,
+)
+
+_HOME_WIN = _Model(
+    output="win_probability",
+    label="if(home_team_won IN (0, 1), home_team_won, NULL)",
+    stratum=f"int(sign({_HOME_LEAD}))",
+    features={
+        "intercept": "1",
+        # The goals still to come spread with the square root of the time left.
+        "lead_for_time_left": f"greatest(least({_HOME_LEAD}, 4), -4) / sqrt(({_MINUTES_LEFT} + 2) / 60)",
+    },
+    starts_from_stratum_rate=False,
+    # The sixty or so shots of a game share one outcome, so together they tell only as much as one.
+    prior_precision=60.0,
+)
 
 
 @dataclass(frozen=True)
 class Forecast:
-    """The scored shots, the model's coefficients, and its holdout log loss beside that of a baseline."""
+    """The scored shots, the model's coefficients, and its holdout log loss beside that of the baseline."""
 
     scored: DataFrame
     coefficients: dict[str, float]
@@ -55,87 +83,54 @@ class Forecast:
 
 
 def goal_forecast(shots: DataFrame) -> Forecast:
-    """How likely each attempt is to score. The baseline is the scoring rate of its exact shot type."""
-    attempts = shots.filter(is_attempt()).withColumns(
-        {"is_goal": is_goal(), "label": is_goal().cast("int"), "stratum": F.struct("shot_type")}
-    )
-    return _forecast(attempts, ["shot_id", "season", "is_goal"], _GOAL_FEATURES, "goal_probability", from_stratum=True)
+    """How likely each attempt is to score. The baseline knows only its exact shot type."""
+    attempts = shots.filter(is_attempt()).withColumn("is_goal", is_goal())
+    return _forecast(attempts, ["shot_id", "season", "is_goal"], _GOAL)
 
 
 def home_win_forecast(shots: DataFrame) -> Forecast:
     """The home team's chance of winning at each shot. The baseline knows only who is ahead."""
-    label = F.when(F.col("home_team_won").isin(0, 1), F.col("home_team_won"))
-    moments = shots.dropna(subset=["game_time", *SCORE_BEFORE.values()]).withColumns(
-        {"label": label, "stratum": F.expr(f"int(sign({_HOME_LEAD}))")}
-    )
-    kept = ["shot_id", "season", "game_id", "home_team_won"]
-    return _forecast(moments, kept, _WIN_FEATURES, "win_probability", ridge=_SHOTS_PER_GAME / 2)
-
-
-def _forecast(
-    shots: DataFrame,
-    kept: Sequence[str],
-    features: Mapping[str, str],
-    name: str,
-    from_stratum: bool = False,
-    ridge: float = 4.0,
-) -> Forecast:
-    """Fit, validate and apply a model for shots that have a 0/1 or null `label` and a baseline `stratum`.
-
-    With `from_stratum` the features adjust the stratum's own rate, otherwise even odds. `ridge` is the
-    precision of the normal prior on each coefficient.
-    """
-    values = [f"coalesce(double({sql}), 0) AS {feature}" for feature, sql in features.items()]
-    examples = shots.selectExpr(*kept, "label", "stratum", *values).distinct()
-    examples, measured = materialize_measured(examples, latest=F.max("season"))
-    examples = examples.withColumn("is_holdout", F.col("season") == F.lit(measured["latest"]))
-
-    cells = examples.dropna(subset=["label"]).groupBy("is_holdout", "stratum", *features)
-    cells, training = materialize_measured(
-        cells.agg(F.count("*").alias("shots"), F.sum("label").alias("hits")),
-        **{column: F.expr(f"coalesce(sum(if(is_holdout, 0, {column})), 0)") for column in ("shots", "hits")},
-    )
-    overall = (training["hits"] + 1) / (training["shots"] + 2)
-    strata = Lookup(_stratum_rates(cells.filter("NOT is_holdout"), overall), ["stratum"])
-    prior = F.coalesce("stratum_rate", F.lit(overall)) if from_stratum else F.lit(0.5)
-    offset = F.log(prior / (1 - prior))
-    cells = strata.join_to(cells, "left")
-
-    coefficients = dict.fromkeys(["intercept", *features], 0.0)
-    if 0 < training["hits"] < training["shots"]:
-        strength = ridge / (training["shots"] * overall * (1 - overall))
-        coefficients = _fit(cells.filter("NOT is_holdout").withColumn("offset", offset), list(features), strength)
-    log_odds = sum((F.col(feature) * coefficients[feature] for feature in features), offset + coefficients["intercept"])
-    widest = -math.log(_LEAST_PROBABILITY)
-    probability = 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(widest)), F.lit(-widest))))
-
-    baseline = F.coalesce("baseline", F.lit(0.5))
-    held_out, *losses = cells.filter("is_holdout").agg(F.sum("shots"), _log_loss(probability), _log_loss(baseline)).first()
-    log.info("%s: holdout log loss %s, baseline %s", name, *losses)
-    scored = strata.join_to(examples, "left") if from_stratum else examples
-    return Forecast(scored.select(*kept, "is_holdout", probability.alias(name)), coefficients, held_out or 0, *losses)
-
-
-def _stratum_rates(cells: DataFrame, overall: float, prior_shots: int = 20) -> DataFrame:
-    """Per stratum the baseline's rate, and a rate drawn towards the overall one where shots are few."""
-    hits, shots = F.sum("hits"), F.sum("shots")
-    return cells.groupBy("stratum").agg(
-        ((hits + 1) / (shots + 2)).alias("baseline"),
-        ((hits + prior_shots * overall) / (shots + prior_shots)).alias("stratum_rate"),
-    )
-
-
-def _fit(cells: DataFrame, features: Sequence[str], strength: float) -> dict[str, float]:
-    # The intercept is fitted as a feature, so that the prior holds it back on small samples too.
-    vector = array_to_vector(F.array(F.lit(1.0), *features))
-    data = cells.select(vector.alias("features"), (F.col("hits") / F.col("shots")).alias("label"), "shots", "offset")
-    regression = GeneralizedLinearRegression(
-        family="binomial", fitIntercept=False, regParam=strength, weightCol="shots", offsetCol="offset", tol=1e-4
+    moments = shots.dropna(subset=["game_time", *SCORE_BEFORE.values()])
+    return _forecast(moments, ["shot_id", "season", "game_id", "home_team_won"], _HOME_WIN)
+
+
+def _forecast(shots: DataFrame, kept: Sequence[str], model: _Model) -> Forecast:
+    features = [f"coalesce(double({sql}), 0) AS {name}" for name, sql in model.features.items()]
+    examples = shots.selectExpr(*kept, f"{model.label} AS label", f"{model.stratum} AS stratum", *features)
+    counts, seasons = materialize_measured(_count(examples, model), latest=F.max("season"))
+    is_holdout = F.col("season") == F.lit(seasons["latest"])
+
+    totals = F.sum("hits").alias("stratum_hits"), F.sum("trials").alias("stratum_trials")
+    per_stratum = counts.filter(~is_holdout).groupBy("stratum").agg(*totals)
+    strata = Lookup(per_stratum, ["stratum"], hits=F.sum("stratum_hits"), trials=F.sum("stratum_trials"))
+    hits, trials = strata.measured["hits"] or 0, strata.measured["trials"] or 0
+    overall = (hits + 1) / (trials + 2)
+    counts, prior = strata.join_to(counts.filter("trials > 0"), "left"), F.lit(0.5)
+    if model.starts_from_stratum_rate:
+        examples, prior = strata.join_to(examples, "left"), _stratum_rate(towards=overall, weight=_PRIOR_SHOTS)
+
+    coefficients = {}
+    if 0 < hits < trials:
+        penalty = model.prior_precision / (trials * overall * (1 - overall))
+        coefficients = logistic.fit(counts.filter(~is_holdout), list(model.features), prior, penalty)
+    probability = logistic.probability(coefficients, prior)
+
+    losses = logistic.log_loss(probability), logistic.log_loss(_stratum_rate(towards=0.5, weight=2))
+    held_out, loss, baseline_loss = counts.filter(is_holdout).agg(F.sum("trials"), *losses).first()
+    log.info("%s: holdout log loss %s, baseline %s", model.output, loss, baseline_loss)
+    scored = examples.select(*kept, is_holdout.alias("is_holdout"), probability.alias(model.output)).distinct()
+    return Forecast(scored, coefficients, held_out or 0, loss, baseline_loss)
+
+
+def _count(examples: DataFrame, model: _Model) -> DataFrame:
+    """The labelled shots (`trials`) and those labelled 1 (`hits`) per season and combination of values."""
+    keys = ["season", "stratum", *model.features]
+    blocks = examples.groupBy(*keys, id_block("shot_id")).agg(
+        id_bits("shot_id", F.col("label") == 1).alias("hits"), id_bits("shot_id", F.isnotnull("label")).alias("trials")
     )
-    model = regression.fit(data)
-    return dict(zip(["intercept", *features], model.coefficients.toArray().tolist()))
+    return blocks.groupBy(*keys).agg(*each(count_ids, "hits", "trials"))
 
 
-def _log_loss(probability: Column) -> Column:
-    hits, shots = F.col("hits"), F.col("shots")
-    return -F.sum(hits * F.log(probability) + (shots - hits) * F.log(1 - probability)) / F.sum(shots)
+def _stratum_rate(towards: float, weight: int) -> Column:
+    """The training rate of the row's stratum, drawn towards another rate as if by `weight` further shots."""
+    return (F.zeroifnull("stratum_hits") + weight * towards) / (F.zeroifnull("stratum_trials") + weight)

@@ -4,23 +4,27 @@ A game is a season and a game id. Where its rows disagree on the teams or the pl
 counts. On complete, clean rows all rules give the same results.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.scoring import AWAY, HOME, SIDES, goal_for, goal_time, is_goal, score_after
-from tallyline.functions.totals import count_ids, id_bits, id_block
+from tallyline.functions.totals import count_ids, each, id_bits, id_block
 
 GAME = ["season", "game_id"]
+# Spark's sort is fast as long as the first key tells the rows apart, which a dozen seasons do not.
+GAME_FOR_SORTING = ["game_id", "season"]
 FIXTURE = ["home_team_code", "away_team_code", "is_playoff_game"]
 RESULT = ["home_goals", "away_goals", "last_goal_time"]
 SHOT_COLUMNS = [*GAME, *FIXTURE, "team", "shot_event", "game_time", "home_team_goals", "away_team_goals"]
 
 
-def each(aggregate: Callable[[str], Column], *columns: str) -> list[Column]:
-    """The same aggregate over several columns, each keeping its name."""
-    return [aggregate(column).alias(column) for column in columns]
+def per_game(rows: DataFrame, *aggregates: Column, split_by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate per game, or per game and value of the `split_by` columns."""
+    games = rows.groupBy(*GAME_FOR_SORTING, *split_by).agg(*aggregates)
+    return games.select(*GAME, *games.columns[len(GAME) :])
 
 
 def score_progress(shots: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +43,7 @@ def score_progress(shots: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
 
 def merge_progress(progress: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """Merge the `score_progress` of any parts of the shots into one row per game."""
-    return progress.groupBy(*GAME, *split_by).agg(*each(F.min, *FIXTURE), *each(F.max, *RESULT))
+    return per_game(progress, *each(F.min, *FIXTURE), *each(F.max, *RESULT), split_by=split_by)
 
 
 def as_results(progress: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def games_by_goal_count(shots: DataFrame) -> DataFrame:
         F.max(goal_time()).alias("last_goal_time"),
     )
     merged = [*each(F.min, *FIXTURE), *each(F.sum, "home_goals", "away_goals"), *each(F.max, "last_goal_time")]
-    return as_results(by_fixture.groupBy(*GAME).agg(*merged))
+    return as_results(per_game(by_fixture, *merged))
 
 
 def games_from_goal_rows(shots: DataFrame) -> DataFrame:
@@ -102,10 +106,10 @@ def game_results(shots: DataFrame, rule: str = "running_score") -> DataFrame:
 
 def disputed_games(shots: DataFrame) -> DataFrame:
     """The games whose score depends on the rule, with the score by each."""
-    rules = ("running", "counted", "tolerant")
-    same = [F.col(f"{rule}_{side}").eqNullSafe(F.col(f"counted_{side}")) for rule in rules for side in ("home", "away")]
-    scores = [f"{rule}_{side}" for rule in rules for side in ("home", "away")]
-    return _by_every_rule(shots).filter(~F.least(*same)).select(*GAME, *scores)
+    scores = {rule: [f"{rule}_home", f"{rule}_away"] for rule in ("running", "counted", "tolerant")}
+    running, counted, tolerant = (F.array(*score).cast("array<bigint>") for score in scores.values())
+    disputed = _by_every_rule(shots).filter((running != counted) | (counted != tolerant))
+    return disputed.select(*GAME, *chain(*scores.values()))
 
 
 def _score_spells(shots: DataFrame) -> DataFrame:
@@ -125,14 +129,13 @@ def _score_spells(shots: DataFrame) -> DataFrame:
         F.sum(goal_for(HOME)).alias("home_rows"),
         F.sum(goal_for(AWAY)).alias("away_rows"),
     )
-    return by_fixture.groupBy(*GAME, "fallen").agg(
-        *each(F.min, *FIXTURE), *each(F.max, *greatest), *each(F.sum, "home_rows", "away_rows")
-    )
+    merged = [*each(F.min, *FIXTURE), *each(F.max, *greatest), *each(F.sum, "home_rows", "away_rows")]
+    return per_game(by_fixture, *merged, split_by=["fallen"])
 
 
 def _by_every_rule(shots: DataFrame) -> DataFrame:
     """Each game's score by all three rules and its gap-tolerant last goal time, from one read of the shots."""
-    is_final = F.col("fallen") == F.max("fallen").over(Window.partitionBy(*GAME))
+    is_final = F.col("fallen") == F.max("fallen").over(Window.partitionBy(*GAME_FOR_SORTING))
     spells = _score_spells(shots).withColumn("is_final", is_final)
 
     def final(value: Column) -> Column:
@@ -147,7 +150,7 @@ def _by_every_rule(shots: DataFrame) -> DataFrame:
         ]
     before_final = F.when(final(F.col("has_other_shot")), F.max(F.when(~F.col("is_final"), F.col("end_time"))))
     last_goal_time = F.greatest(final(F.col("goal_time")), before_final).alias("last_goal_time")
-    return as_results(spells.groupBy(*GAME).agg(*each(F.min, *FIXTURE), *scores, last_goal_time))
+    return as_results(per_game(spells, *each(F.min, *FIXTURE), *scores, last_goal_time))
 
 
 def goalless_games(shots: DataFrame) -> DataFrame:
@@ -157,7 +160,7 @@ def goalless_games(shots: DataFrame) -> DataFrame:
         id_bits("shot_id").alias("shots"), *(F.max(flag.eqNullSafe(True)).alias(name) for name, flag in flags.items())
     )
     merged = [*each(F.min, *FIXTURE), *each(F.max, *flags)]
-    games = by_fixture.groupBy(*GAME).agg(count_ids("shots").alias("shot_count"), *merged)
+    games = per_game(by_fixture, count_ids("shots").alias("shot_count"), *merged)
     return games.filter(~F.col("has_goal")).select(*GAME, *FIXTURE, "shot_count", "score_moved")
 
 
@@ -177,7 +180,7 @@ def comeback_wins(shots: DataFrame) -> DataFrame:
             F.max(F.struct(deficit.alias("deficit"), "deficit_time")).alias("low_point"),
         ).alias(side)
 
-    games = leads.groupBy(*GAME).agg(team("home", -F.col("home_lead")), team("away", F.col("home_lead")))
+    games = per_game(leads, team("home", -F.col("home_lead")), team("away", F.col("home_lead")))
     decided = games.filter("home.goals <> away.goals").select(
         *GAME, F.greatest("home", "away").alias("winner"), F.least("home", "away").alias("loser")
     )

@@ -5,6 +5,8 @@ Each block runs its own window, and a second window over one row per block hands
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,9 +37,12 @@ def with_history(
     sums, previous = sums or {}, previous or {}
     oversized = hot_groups(rows, keys).agg(F.sum("blocks")).first()[0]
     if not oversized:
-        # No group is large even with its copies, so one shuffle can serve the DISTINCT and the window.
-        unique = rows.repartition(*keys).distinct() if drop_copies else rows
-        return unique.withColumns(_looking_back(Window.partitionBy(*keys).orderBy(*order), sums, previous))
+        window = Window.partitionBy(*keys).orderBy(*order)
+        if drop_copies:
+            # No group is large even with its copies, so they can be dropped after the window's own sort.
+            repeats = reduce(and_, (F.lag(column).over(window).eqNullSafe(F.col(column)) for column in order))
+            rows = rows.withColumn("_is_copy", repeats).filter("NOT _is_copy").drop("_is_copy")
+        return rows.withColumns(_looking_back(window, sums, previous))
 
     cuts = _choose_cuts(rows, keys, order, block_rows(rows.sparkSession) * (1 + oversized // _MAX_BLOCKS))
     blocked = _number_blocks(cuts.join_to(rows, "left"), order, oversized)

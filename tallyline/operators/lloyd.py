@@ -5,15 +5,19 @@ import numpy as np
 MAX_ITERATIONS = 20
 
 
-def nearest(positions: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each position's nearest centre, the first if tied, and its squared distance in degrees."""
-    squared = (positions[:, :1] - centres[:, 0]) ** 2 + (positions[:, 1:] - centres[:, 1]) ** 2
-    return squared.argmin(axis=1), squared.min(axis=1)
+def _squared(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances in degrees, one row per centre."""
+    return (positions[:, 0] - centres[:, :1]) ** 2 + (positions[:, 1] - centres[:, 1:]) ** 2
+
+
+def nearest(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The index of each position's nearest centre, the first if tied."""
+    return _squared(positions, centres).argmin(axis=0)
 
 
 def cost(positions: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
     """The weighted sum of squared distances to the nearest centre."""
-    return float((weights * nearest(positions, centres)[1]).sum())
+    return float((weights * _squared(positions, centres).min(axis=0)).sum())
 
 
 def means(positions: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -26,7 +30,7 @@ def means(positions: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.
 def settle(positions: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Move the centres to their members' means until they rest. A centre without members is dropped."""
     for _ in range(MAX_ITERATIONS):
-        moved = means(positions, weights, nearest(positions, centres)[0])
+        moved = means(positions, weights, nearest(positions, centres))
         if np.array_equal(moved, centres):
             break
         centres = moved
@@ -44,5 +48,5 @@ def _seeds(positions: np.ndarray, weights: np.ndarray, k: int, generator: np.ran
     chosen, odds = [], weights.cumsum()
     while len(chosen) < k and odds[-1] > 0:
         chosen.append(odds.searchsorted(generator.random() * odds[-1], side="right"))
-        odds = (weights * nearest(positions, positions[chosen])[1]).cumsum()
+        odds = (weights * _squared(positions, positions[chosen]).min(axis=0)).cumsum()
     return positions[chosen]

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from tallyline.scratch import materialize_measured
 from tallyline.session import block_rows, broadcast_bytes
-from tallyline.sources.scratch import materialize_measured
 
 PROBES_PER_BLOCK = 20
 # A key that is not among the 10,000 largest holds under 0.01% of the rows, and so does one of 10,000 pieces.

@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.sources.scratch import materialize_measured
+from tallyline.scratch import materialize_measured
 
 AXES = ("x", "y", "z")
 

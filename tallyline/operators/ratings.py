@@ -10,11 +10,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.games import each
+from tallyline.functions.totals import each
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.standings import TEAM, head_to_head_records
+from tallyline.scratch import materialize_measured
 from tallyline.session import block_rows
-from tallyline.sources.scratch import materialize, materialize_measured
 
 _RECORD = ["games", "wins", "losses"]
 # No rating is further from the solution than half the greatest residual.
@@ -37,7 +37,8 @@ def strength_ratings(games: DataFrame) -> DataFrame:
 def _solve_season(pairings: pd.DataFrame) -> pd.DataFrame:
     pairings = pairings.sort_values(["team_code", "opponent_code"])
     teams = pairings.groupby(TEAM, as_index=False)[_RECORD].sum()
-    team, opponent = (pd.Index(teams["team_code"]).get_indexer(pairings[code]) for code in ("team_code", "opponent_code"))
+    codes = pd.Index(teams["team_code"])
+    team, opponent = codes.get_indexer(pairings["team_code"]), codes.get_indexer(pairings["opponent_code"])
     meetings, diagonal = pairings["games"].to_numpy(), 2.0 + teams["games"].to_numpy()
 
     rating, residual = np.full(len(teams), 0.5), (teams["wins"] - teams["losses"]).to_numpy() / 2

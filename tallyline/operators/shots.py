@@ -21,10 +21,10 @@ from tallyline.functions.scoring import (
     is_on_target,
     score_after,
 )
-from tallyline.functions.totals import count_ids, id_bits, id_block
-from tallyline.operators.games import FIXTURE, GAME, each
+from tallyline.functions.totals import count_ids, each, id_bits, id_block
+from tallyline.operators.games import FIXTURE, GAME, GAME_FOR_SORTING, per_game
 from tallyline.operators.history import with_history
-from tallyline.sources.scratch import materialize
+from tallyline.scratch import materialize
 
 _AFTER_ALL_TIMES = 2**31
 _QUANTILE_ACCURACY = 1000
@@ -38,7 +38,7 @@ def team_shooting(shots: DataFrame) -> DataFrame:
     blocks = shots.groupBy(*GAME, *codes, id_block("shot_id")).agg(
         *(id_bits("shot_id", test).alias(name) for name, test in counted.items())
     )
-    games = blocks.groupBy(*GAME).agg(*each(F.min, *codes), *each(count_ids, *counted))
+    games = per_game(blocks, *each(F.min, *codes), *each(count_ids, *counted))
 
     def view(code: str, own: str, other: str) -> Column:
         return F.struct(
@@ -119,13 +119,15 @@ def game_anomalies(shots: DataFrame) -> DataFrame:
         "mislabelled_shots": count_ids("mislabelled_shots"),
         "same_second_goals": F.when(F.isnull("goal_time"), 0).otherwise(count_ids("shots") - 1),
     }
-    seconds = blocks.groupBy(*GAME, "goal_time").agg(
+    seconds = per_game(
+        blocks,
         *(count.alias(name) for name, count in counts.items()),
         F.min(F.struct(*FIXTURE)).alias("least"),
         F.max(F.struct(*FIXTURE)).alias("greatest"),
+        split_by=["goal_time"],
     )
     conflicting = (F.min("least") != F.max("greatest")).alias("conflicting")
-    games = seconds.groupBy(*GAME).agg(*each(F.sum, *counts), conflicting)
+    games = per_game(seconds, *each(F.sum, *counts), conflicting)
     return games.filter((F.greatest(*counts) > 0) | F.col("conflicting"))
 
 
@@ -143,7 +145,7 @@ def missing_goal_gaps(shots: DataFrame) -> DataFrame:
     trail = _score_trail(shots).dropna(subset=["game_time", *SCORE_BEFORE.values()])
     previous = {f"{side}_expected": F.col(SCORE_BEFORE[side]) + F.col(f"{side}_goal") for side in SIDES}
     previous["after_time"] = F.col("game_time")
-    linked = with_history(trail, GAME, ["game_time", "shot_id"], previous=previous, drop_copies=True)
+    linked = with_history(trail, GAME_FOR_SORTING, ["game_time", "shot_id"], previous=previous, drop_copies=True)
 
     def excess(side: str) -> Column:
         missing = F.col(SCORE_BEFORE[side]) - F.col(f"{side}_expected")
@@ -162,6 +164,6 @@ def rebuilt_scores(shots: DataFrame) -> DataFrame:
     """
     trail = _score_trail(shots).withColumn("moment", F.coalesce("game_time", F.lit(_AFTER_ALL_TIMES)))
     goals = {"home_before": F.col(f"{HOME}_goal"), "away_before": F.col(f"{AWAY}_goal")}
-    rebuilt = with_history(trail, GAME, ["moment", "shot_id"], sums=goals, drop_copies=True)
+    rebuilt = with_history(trail, GAME_FOR_SORTING, ["moment", "shot_id"], sums=goals, drop_copies=True)
     agrees = F.expr("home_before <=> home_team_goals AND away_before <=> away_team_goals")
     return rebuilt.select("shot_id", *GAME, "game_time", *goals, agrees.alias("agrees"))

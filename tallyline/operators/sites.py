@@ -25,8 +25,8 @@ from tallyline.functions.totals import mean_degrees, percent
 from tallyline.operators import kmeans, lloyd
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.neighbours import AXES, cell_of, cells_around, nearest_candidates
+from tallyline.scratch import materialize, materialize_measured, small_frame
 from tallyline.session import inline_sites
-from tallyline.sources.scratch import materialize, materialize_measured, small_frame
 
 # Far more than the rounding error of a coordinate, in kilometres or degrees, and far less than a building.
 _SLACK = 1e-7
@@ -75,12 +75,9 @@ def with_nearest_site(points: DataFrame, sites: DataFrame) -> DataFrame:
         found = _nearest_by_search(positions, sites, cartesian_km(), 2 * EARTH_RADIUS_KM, distance)
         placed = Lookup(found, POSITION).join_to(points)
     else:
-        offers = [
-            F.struct(great_circle_km(POSITION, position).alias("distance"), F.lit(site_id).cast("long").alias("site_id"))
-            for site_id, *position in listed
-        ]
-        offers = F.array(*offers).cast("array<struct<distance double, site_id bigint>>")
-        placed = points.withColumn("nearest", F.array_min(offers))
+        offers = [F.struct(great_circle_km(POSITION, position), F.lit(site_id)) for site_id, *position in listed]
+        named = F.array(*offers).cast("array<struct<distance double, site_id bigint>>")
+        placed = points.withColumn("nearest", F.array_min(named))
     return placed.select(*points.columns, "nearest.site_id", F.col("nearest.distance").alias("distance_km"))
 
 
@@ -99,7 +96,8 @@ def districts(points: DataFrame, sites: DataFrame, iterations: int = lloyd.MAX_I
     try:
         for _ in range(iterations if listed else 0):
             before, sizes = centres.copy(), {}
-            for cluster, size, *mean in kmeans.assign_groups(positions, [before]).groupBy("cluster").agg(*means).collect():
+            moves = kmeans.assign_groups(positions, [before]).groupBy("cluster").agg(*means)
+            for cluster, size, *mean in moves.collect():
                 sizes[cluster], centres[cluster] = size, mean
             if np.array_equal(before, centres):
                 break

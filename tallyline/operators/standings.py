@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.scoring import HOME, has_overtime_goal, is_defeat, is_win, points_earned
-from tallyline.operators.games import GAME, each, team_games
+from tallyline.functions.totals import each
+from tallyline.operators.games import GAME, team_games
 from tallyline.operators.history import with_history, with_trailing_sum
 from tallyline.operators.lookup import Lookup, rows_at_keys
 from tallyline.operators.ranking import best_per_group, top_rows, with_rank, worst_per_group
-from tallyline.sources.scratch import materialize
+from tallyline.scratch import materialize
 
 TEAM = ["season", "team_code"]
 _SCHEDULE_ORDER = ["game_id", "side"]

@@ -5,7 +5,9 @@ follows the depth of the tree and not the number of clusters. A cluster that has
 task leaves the passes and is finished there.
 """
 
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,100 +17,102 @@ from pyspark.sql import functions as F
 from tallyline.functions.geo import CENTRE, EARTH_RADIUS_KM, POSITION, small_angle_km
 from tallyline.operators import lloyd
 from tallyline.operators.anchored import ClusteringError, SplitRule
-from tallyline.operators.kmeans import (
-    Clustering,
-    array_literal,
-    assign,
-    better_centres,
-    first_centres,
-    mean_centre,
-    summarise,
-)
+from tallyline.operators.kmeans import Clustering, array_literal, assign, better_centres, first_centres, fit, summarise
 from tallyline.operators.lookup import Lookup
+from tallyline.scratch import materialize
 from tallyline.session import block_rows
-from tallyline.sources.scratch import materialize
 
 _MEAN = ("mean_latitude", "mean_longitude")
 _LARGE, _SMALL, _FINAL = "large", "small", "final"
-_STEP = {
-    "parent": "string",
-    "cluster": "int",
-    "cluster_path": "string",
-    "state": "string",
-    "iterations": "int",
-    "mean_latitude": "double",
-    "mean_longitude": "double",
-    "centres": "array<double>",
-}
+
+
+class _Step(NamedTuple):
+    """Where the points around one trial centre (`cluster`) of a large cluster (`parent`) go next."""
+
+    parent: str
+    cluster: int
+    cluster_path: str
+    state: str
+    iterations: int
+    mean_latitude: float
+    mean_longitude: float
+    centres: np.ndarray | None = None
+
+
+_STEP_SCHEMA = (
+    "parent string, cluster int, cluster_path string, state string, iterations int, "
+    "mean_latitude double, mean_longitude double, centres array<double>"
+)
 
 
 def subdivide(points: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
     """Add each point's final `cluster_path` (such as `0.3.1`), that cluster's mean and the distance to it."""
-    spark, columns = points.sparkSession, points.columns
-    small_rows = block_rows(spark)
-    mean = mean_centre(points)
-    mean = np.zeros((1, 2)) if mean is None else mean
-    root = {"cluster_path": "0", "iterations": 0, **dict(zip(_MEAN, mean[0].tolist()))}
-    large = points.withColumns({name: F.lit(value) for name, value in root.items()})
-    large = large.withColumn("centres", array_literal(mean[0]))
+    placed = reduce(DataFrame.unionByName, _passes(points, rule))
+    final, small = (placed.filter(F.col("state") == state).drop("state") for state in (_FINAL, _SMALL))
+    finished = final.unionByName(_per_cluster(small, lambda rows: _finish(rows, rule), small.schema.toDDL()))
+    centred = finished.withColumnsRenamed(dict(zip(_MEAN, CENTRE)))
+    return centred.withColumn("distance_km", small_angle_km(POSITION, CENTRE))
 
-    reach = F.max(small_angle_km(POSITION, _MEAN)).alias("reach_km")
+
+def _passes(points: DataFrame, rule: SplitRule) -> Iterator[DataFrame]:
+    """For each pass, the points whose cluster it has found to be final or small."""
+    small_rows = block_rows(points.sparkSession)
     is_large = F.col("state") == _LARGE
-    step_schema = ", ".join(f"{name} {kind}" for name, kind in _STEP.items())
-    left_the_passes = []
-    while large is not None:
+    reach = F.max(small_angle_km(POSITION, _MEAN)).alias("reach_km")
+    large = _as_root(points, rule)
+    while True:
         assigned = assign(large, F.col("centres"), rule.first_k).withColumn("weight", F.lit(1))
         cells = summarise(assigned, ["cluster_path", "iterations", *_MEAN, *CENTRE], reach)
-        steps = _per_cluster(cells, partial(_next_steps, rule=rule, small_rows=small_rows), step_schema)
-        steps = Lookup(steps, ["parent", "cluster"], any_large=F.bool_or(is_large))
-        moved = steps.join_to(assigned.select(*columns, F.col("cluster_path").alias("parent"), "cluster"))
-        large = None
+        decided = _per_cluster(cells, lambda own: pd.DataFrame(_next_steps(own, rule, small_rows)), _STEP_SCHEMA)
+        steps = Lookup(decided, ["parent", "cluster"], any_large=F.bool_or(is_large))
+        moved = steps.join_to(assigned.select(*points.columns, F.col("cluster_path").alias("parent"), "cluster"))
         if steps.measured["any_large"]:
             moved = materialize(moved)
-            large = moved.filter(is_large).select(*columns, *root, "centres")
-        left_the_passes.append(moved.filter(~is_large).select(*columns, "cluster_path", *_MEAN, "state"))
+        yield moved.filter(~is_large).select(*points.columns, "cluster_path", *_MEAN, "state")
+        if not steps.measured["any_large"]:
+            return
+        large = moved.filter(is_large).select(*large.columns)
 
-    placed = reduce(DataFrame.unionByName, left_the_passes)
-    final, small = (placed.filter(F.col("state") == state).drop("state") for state in (_FINAL, _SMALL))
-    finished = final.unionByName(_per_cluster(small, partial(_finish, rule=rule), small.schema.toDDL()))
-    return finished.withColumnsRenamed(dict(zip(_MEAN, CENTRE))).withColumn(
-        "distance_km", small_angle_km(POSITION, CENTRE)
-    )
 
+def _as_root(points: DataFrame, rule: SplitRule) -> DataFrame:
+    """All points as cluster `0`, with its mean and its first trial centres."""
+    whole = fit(points, 1, rule.seed)
+    mean = whole.centres[0] if whole else np.zeros(2)
+    centres = first_centres(whole.cells, rule.first_k, rule.seed) if whole else mean
+    root = {"cluster_path": "0", "iterations": 0, **dict(zip(_MEAN, mean.tolist()))}
+    constants = {name: F.lit(value) for name, value in root.items()}
+    return points.withColumns({**constants, "centres": array_literal(centres.ravel())})
 
-def _per_cluster(rows: DataFrame, function: partial, schema: str) -> DataFrame:
+
+def _per_cluster(rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     # The work per byte is high here, so the partitions are kept from being merged for their small size.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = rows.repartition(tasks, "cluster_path").groupBy("cluster_path")
-    return grouped.applyInPandas(lambda frame: function(frame), schema)
+    return rows.repartition(tasks, "cluster_path").groupBy("cluster_path").applyInPandas(function, schema)
 
 
-def _next_steps(cells: pd.DataFrame, rule: SplitRule, small_rows: int) -> pd.DataFrame:
-    """From one large cluster's summary, where the points around each of its trial centres go next."""
+def _next_steps(cells: pd.DataFrame, rule: SplitRule, small_rows: int) -> list[_Step]:
+    """From its summary, decide whether a large cluster is final, needs better centres, or is split."""
     node = cells.iloc[0]
-    path, mean, depth = node["cluster_path"], node[list(_MEAN)].tolist(), node["cluster_path"].count(".")
+    path, mean, iterations = node["cluster_path"], node[list(_MEAN)], node["iterations"] + 1
     clusters, labels = np.unique(cells["cluster"], return_inverse=True)
-    trial = Clustering(cells.groupby("cluster")[list(CENTRE)].first().to_numpy(), cells.assign(cluster=labels))
-
-    def staying(state: str, centres: np.ndarray | None) -> pd.DataFrame:
-        rows = [(path, cluster, path, state, node["iterations"] + 1, *mean, centres) for cluster in clusters]
-        return pd.DataFrame(rows, columns=list(_STEP))
-
     if cells["reach_km"].max() <= rule.radius_km:
-        return staying(_FINAL, None)
-    better = better_centres(trial, rule.k_after(depth), rule.seed)
-    if better is not None and node["iterations"] + 1 < lloyd.MAX_ITERATIONS:
-        return staying(_LARGE, better.ravel())
+        return [_Step(path, cluster, path, _FINAL, iterations, *mean) for cluster in clusters]
+
+    trial = Clustering(cells.groupby("cluster")[list(CENTRE)].first().to_numpy(), cells.assign(cluster=labels))
+    better = better_centres(trial, rule.k_after(path.count(".")), rule.seed)
+    if better is not None and iterations < lloyd.MAX_ITERATIONS:
+        return [_Step(path, cluster, path, _LARGE, iterations, *mean, better.ravel()) for cluster in clusters]
 
     _require_split(path, len(clusters))
-    children = []
+    steps = []
     for number, cluster in enumerate(clusters):
-        own = trial.cells_of(number)
-        own_mean = first_centres(own, 1, rule.seed)[0]
-        is_small = own["weight"].sum() <= small_rows
-        centres = None if is_small else first_centres(own, rule.k_after(depth + 1), rule.seed).ravel()
-        children.append((path, cluster, f"{path}.{number}", _SMALL if is_small else _LARGE, 0, *own_mean, centres))
-    return pd.DataFrame(children, columns=list(_STEP))
+        child, own = f"{path}.{number}", trial.cells_of(number)
+        step = _Step(path, cluster, child, _SMALL, 0, *first_centres(own, 1, rule.seed)[0])
+        if own["weight"].sum() > small_rows:
+            centres = first_centres(own, rule.k_after(child.count(".")), rule.seed)
+            step = step._replace(state=_LARGE, centres=centres.ravel())
+        steps.append(step)
+    return steps
 
 
 def _finish(rows: pd.DataFrame, rule: SplitRule) -> pd.DataFrame:
@@ -125,7 +129,7 @@ def _finish(rows: pd.DataFrame, rule: SplitRule) -> pd.DataFrame:
         if _reach_km(own, mean) <= rule.radius_km:
             paths[members], means[members] = path, mean
             continue
-        labels, _ = lloyd.nearest(own, lloyd.fit(own, own_weights, rule.k_after(path.count(".")), rule.seed))
+        labels = lloyd.nearest(own, lloyd.fit(own, own_weights, rule.k_after(path.count(".")), rule.seed))
         occupied = np.flatnonzero(np.bincount(labels))
         _require_split(path, len(occupied))
         pending += [(f"{path}.{number}", members[labels == label]) for number, label in enumerate(occupied)]

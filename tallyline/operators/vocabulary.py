@@ -10,7 +10,7 @@ from tallyline.operators.history import with_history
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.ranking import top_rows
 from tallyline.operators.words import merge_counts
-from tallyline.sources.scratch import materialize
+from tallyline.scratch import materialize
 
 ALL_LANGUAGES = "both"
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.functions.scoring import AWAY, HOME
 from tallyline.operators import games
 from tallyline.operators.lookup import rows_at_keys
+from tallyline.scratch import materialize
 from tallyline.sources.tables import LOOKUP_REQUESTS, SHOTS
 
 
@@ -61,5 +62,5 @@ def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All home games and then all away games, each from the team's point of view and with its opponent."""
-    results = games_running_score(spark, data_dir)
+    results = materialize(games_running_score(spark, data_dir))
     return games.team_games(results, (HOME,)).unionByName(games.team_games(results, (AWAY,)))

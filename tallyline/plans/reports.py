@@ -13,7 +13,7 @@ from tallyline.operators.anchored import anchored_cluster
 from tallyline.operators.games import SHOT_COLUMNS, game_results
 from tallyline.operators.standings import season_awards
 from tallyline.plans import buildings, sales, standings, words
-from tallyline.sources.scratch import materialize
+from tallyline.scratch import materialize
 from tallyline.sources.stored import StoredTable
 from tallyline.sources.tables import BUILDINGS, SHOTS
 

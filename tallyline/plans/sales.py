@@ -1,13 +1,16 @@
-"""Jobs on video game sales, from raw CSV charts or from the typed `title_sales` table."""
+"""Jobs on video game sales.
+
+In place of a `data_dir` with the typed tables, a job also takes raw charts: a file or pattern that ends in `.csv`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import sales
-from tallyline.sources.charts import check_chart_lines, read_charts
-from tallyline.sources.scratch import new_folder
+from tallyline.scratch import new_folder
+from tallyline.sources.charts import check_chart_lines, load_chart_lines, load_sales, read_charts
 from tallyline.sources.stored import StoredTable
-from tallyline.sources.tables import CHART_CSV_LINES, TITLE_SALES
+from tallyline.sources.tables import TITLE_SALES
 
 FIRST_YEAR, LAST_YEAR = 2000, 2009
 _PUBLISHER_COLUMNS = ["publisher", "release_year", "eu_sales", "global_sales"]
@@ -28,7 +31,7 @@ def top_publisher_yearly_sales(
 def sales_csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the valid chart records in `accepted` and the others in `quarantine`, and return the latter."""
     output_dir = output_dir or new_folder(spark, "charts")
-    records = check_chart_lines(CHART_CSV_LINES.load(spark, data_dir))
+    records = check_chart_lines(load_chart_lines(spark, data_dir))
     is_valid = F.col("reason").isNull()
     StoredTable(spark, f"{output_dir}/accepted").replace(records.filter(is_valid).select(*TITLE_SALES.columns))
     quarantine = StoredTable(spark, f"{output_dir}/quarantine")
@@ -40,29 +43,29 @@ def publisher_totals(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """All publishers ranked by their EU sales, with their global sales beside them."""
-    return sales.ranked_publishers(TITLE_SALES.load(spark, data_dir, _PUBLISHER_COLUMNS), first_year, last_year)
+    return sales.ranked_publishers(load_sales(spark, data_dir, _PUBLISHER_COLUMNS), first_year, last_year)
 
 
 def genre_leader_yearly_sales(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """For every genre, the publisher with the highest EU sales and its yearly totals in that genre."""
-    records = TITLE_SALES.load(spark, data_dir, ["genre", *_PUBLISHER_COLUMNS])
+    records = load_sales(spark, data_dir, ["genre", *_PUBLISHER_COLUMNS])
     leaders = sales.leader_yearly_totals(records, first_year, last_year, within=["genre"])
     return leaders.select("genre", "release_year", "publisher", "eu_total", "global_total")
 
 
 def regional_leaders_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading publishers of every year in each sales market."""
-    return sales.market_leaders(TITLE_SALES.load(spark, data_dir, [*sales.PUBLISHER_YEAR, *sales.MARKETS.values()]))
+    return sales.market_leaders(load_sales(spark, data_dir, [*sales.PUBLISHER_YEAR, *sales.MARKETS.values()]))
 
 
 def top_titles_per_genre(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each genre's best-selling titles over all platforms and years."""
     columns = ["genre", "title", "platform", "release_year", "global_sales"]
-    return sales.top_titles(TITLE_SALES.load(spark, data_dir, columns), count)
+    return sales.top_titles(load_sales(spark, data_dir, columns), count)
 
 
 def publisher_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each publisher's share of a year's global sales, and its growth on the year before."""
-    return sales.market_shares(TITLE_SALES.load(spark, data_dir, _PUBLISHER_COLUMNS))
+    return sales.market_shares(load_sales(spark, data_dir, _PUBLISHER_COLUMNS))

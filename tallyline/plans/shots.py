@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import forecasts, shots
 from tallyline.operators.games import SHOT_COLUMNS
-from tallyline.sources.scratch import small_frame
+from tallyline.scratch import small_frame
 from tallyline.sources.tables import SHOTS
 
 PERCENT_LEVELS = (10, 25, 50, 75, 95)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import corrections, standings
 from tallyline.operators.games import GAME, SHOT_COLUMNS, games_by_running_score
 from tallyline.operators.lookup import Lookup
-from tallyline.sources.scratch import materialize_measured, new_folder
+from tallyline.scratch import materialize_measured, new_folder
 from tallyline.sources.stored import SeasonTable
 from tallyline.sources.tables import LATE_SHOTS, SHOTS
 

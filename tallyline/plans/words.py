@@ -1,5 +1,6 @@
-"""Jobs on the words of articles, from folders of text files or from the `article_lines` table.
+"""Jobs on the words of articles.
 
+`data_dir` holds either the `article_lines` table or one folder of text files per language.
 Lenient cleaning deletes the characters that a language does not have; `strict` drops such tokens instead.
 """
 
@@ -7,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.spelling import ENGLISH, FINNISH, LANGUAGES
 from tallyline.operators import sketches, vocabulary, words
-from tallyline.sources.articles import read_articles
-from tallyline.sources.tables import ARTICLE_LINES, LANGUAGE_RULES
+from tallyline.sources.articles import TEXT_COLUMNS, load_articles
+from tallyline.sources.tables import LANGUAGE_RULES
 
 LEAST_COUNT = 150
 
 
 def _raw_lines(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
-    return ARTICLE_LINES.load(spark, data_dir, [*further, "lang", "line_text"])
+    return load_articles(spark, data_dir, [*further, *TEXT_COLUMNS])
 
 
 def _lines(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
@@ -29,16 +30,14 @@ def _counts_in(spark: SparkSession, data_dir: str, language: str, strict: bool)
     return words.count_words(words.with_languages(_raw_lines(spark, data_dir), [known[language]]), strict)
 
 
-def word_counts(spark: SparkSession, articles_path: str, strict: bool = False) -> DataFrame:
-    """From folders of text, the count of every word per language."""
-    return words.count_words(words.with_languages(read_articles(spark, articles_path)), strict)
+def word_counts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The count of every word per language: the table that all word questions start from."""
+    return words.count_words(_lines(spark, data_dir), strict)
 
 
-def word_report(
-    spark: SparkSession, articles_path: str, strict: bool = False, least_count: int = LEAST_COUNT
-) -> DataFrame:
-    """From folders of text, the most common words, the longest frequent word and the average word lengths."""
-    return vocabulary.word_report(word_counts(spark, articles_path, strict), least_count)
+def word_report(spark: SparkSession, data_dir: str, strict: bool = False, least_count: int = LEAST_COUNT) -> DataFrame:
+    """The most common words, the longest frequent word and the average word lengths."""
+    return vocabulary.word_report(word_counts(spark, data_dir, strict), least_count)
 
 
 def clean_words(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -49,7 +48,7 @@ def clean_words(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
 
 def word_counts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per language when a token with any foreign character is dropped."""
-    return words.count_words(_lines(spark, data_dir), strict=True)
+    return word_counts(spark, data_dir, strict=True)
 
 
 def word_report_strict(spark: SparkSession, data_dir: str, least_count: int = LEAST_COUNT) -> DataFrame:
@@ -100,7 +99,7 @@ def top_words_of_length(
 
 def top_words_per_length(spark: SparkSession, data_dir: str, count: int = 5, strict: bool = False) -> DataFrame:
     """The most common words of every length in each language, with the size of each length class."""
-    return vocabulary.top_words_per_length(words.count_words(_lines(spark, data_dir), strict), count)
+    return vocabulary.top_words_per_length(word_counts(spark, data_dir, strict), count)
 
 
 def longest_frequent_word(
@@ -125,7 +124,7 @@ def shared_vocabulary(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each language's whole vocabulary by frequency, with the share of the text covered up to each place."""
-    return vocabulary.vocabulary_coverage(words.count_words(_lines(spark, data_dir), strict))
+    return vocabulary.vocabulary_coverage(word_counts(spark, data_dir, strict))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

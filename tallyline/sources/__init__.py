@@ -1 +1 @@
-"""Reading inputs, storing results and keeping intermediate data."""
+"""Reading inputs and storing results."""

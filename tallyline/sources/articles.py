@@ -8,31 +8,37 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.spelling import LANGUAGES, Language
 from tallyline.sources.files import Location
-from tallyline.sources.scratch import small_frame
+from tallyline.sources.tables import ARTICLE_LINES
+from tallyline.sources.text import read_lines
 
+TEXT_COLUMNS = ("lang", "line_text")
 
-def _tagged(text: DataFrame, language: Language) -> DataFrame:
-    return text.select(F.lit(language.lang).alias("lang"), F.col("value").alias("line_text"))
 
+def read_articles(spark: SparkSession, root: str, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """All lines, with the given columns of `article_lines`. A file's path serves as its `article_id`."""
+    langs = [name for name in Location(spark, root).folder_names() if name[0].isalpha() and "." not in name]
+    if not langs:
+        raise FileNotFoundError(f"{root} holds no folder of articles")
+    numbered = "line_no" in columns
+    folders = [read_lines(spark, f"{root}/{lang}", numbered).withColumn("lang", F.lit(lang)) for lang in langs]
+    return reduce(DataFrame.unionByName, folders).withColumnRenamed("file", "article_id").select(*columns)
 
-def read_articles(spark: SparkSession, root: str, languages: Sequence[Language] = LANGUAGES) -> DataFrame:
-    """All lines as `lang` and `line_text`. A language without a folder has no lines."""
-    location = Location(spark, root)
-    if not location.exists():
-        raise FileNotFoundError(f"there is no article folder at {root}")
-    lines = small_frame(spark, [], "lang string, line_text string")
-    for language in languages:
-        folder = location / language.lang
-        if folder.exists():
-            lines = lines.unionByName(_tagged(spark.read.text(folder.path, recursiveFileLookup=True), language))
-    return lines
+
+def load_articles(spark: SparkSession, path: str, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """The lines of the `article_lines` table if the path has one, and otherwise those of its text files."""
+    if Location(spark, ARTICLE_LINES.path_in(path)).exists():
+        return ARTICLE_LINES.load(spark, path, columns)
+    return read_articles(spark, path, columns)
 
 
 def stream_articles(
     spark: SparkSession, root: str, languages: Sequence[Language] = LANGUAGES, **options: str
 ) -> DataFrame:
-    """`read_articles` for folders in which files keep arriving."""
+    """`lang` and `line_text` from folders in which files keep arriving."""
     reader = spark.readStream.options(recursiveFileLookup=True, **options)
-    # As a pattern, a language's folder may come into being after the stream has started.
-    streams = [_tagged(reader.text(f"{root}/{{{language.lang}}}"), language) for language in languages]
-    return reduce(DataFrame.unionByName, streams)
+
+    def folder(lang: str) -> DataFrame:
+        # As a pattern, a language's folder may come into being after the stream has started.
+        return reader.text(f"{root}/{{{lang}}}").select(F.lit(lang).alias("lang"), F.col("value").alias("line_text"))
+
+    return reduce(DataFrame.unionByName, (folder(language.lang) for language in languages))

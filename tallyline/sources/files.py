@@ -21,9 +21,10 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The entries of a folder."""
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+    def folder_names(self) -> list[str]:
+        """The folders directly inside this one; none if it does not exist."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
@@ -41,6 +42,6 @@ class Location:
             stream.close()
 
     def rename(self, target: "Location") -> None:
-        """Give the file a name that is not taken yet."""
+        """Give the file or folder a name that is not taken yet."""
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(f"cannot rename {self.path} to {target.path}")

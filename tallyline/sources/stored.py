@@ -14,8 +14,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.scratch import small_frame
 from tallyline.sources.files import Location
-from tallyline.sources.scratch import small_frame
 
 
 class StoredTable:
@@ -106,7 +106,7 @@ class SeasonTable(StoredTable):
 
     def _write_seasons(self, rows: DataFrame) -> tuple[str, list[int]]:
         folder = self._write(rows, "season")
-        names = (self.root / folder).names()
+        names = (self.root / folder).folder_names()
         return folder, [int(name.removeprefix("season=")) for name in names if name.startswith("season=")]
 
 
@@ -145,5 +145,29 @@ class RunningTable(StoredTable):
         self._commit(rows, {**kept, self._write(rows): age}, batch_id)
 
 
+class BatchFolder:
+    """A plain Parquet folder that a stream only appends to, one subfolder per batch.
+
+    A batch is written out of sight and then renamed, so like the stream's own progress it needs a file system
+    whose renames are atomic.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.root = Location(spark, path)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch. A replayed batch is ignored."""
+        draft, final = self.root / f"_draft-{uuid.uuid4().hex}", self.root / f"batch={batch_id}"
+        if not final.exists():
+            rows.write.parquet(draft.path)
+            draft.rename(final)
+
+    def read(self, schema: str) -> DataFrame:
+        if not self.root.exists():
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.root.path).drop("batch")
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

@@ -9,10 +9,10 @@ from tallyline.functions.geo import CENTRE, POSITION, is_point
 from tallyline.operators import kmeans
 from tallyline.operators.anchored import SplitRule
 from tallyline.operators.sites import with_nearest_site
-from tallyline.sources.scratch import small_frame
-from tallyline.sources.stored import StoredTable
+from tallyline.scratch import small_frame
+from tallyline.sources.stored import BatchFolder, StoredTable
 from tallyline.sources.tables import ANCHOR_SITES, BUILDINGS
-from tallyline.streaming.job import RunningAggregate, StreamJob
+from tallyline.streaming.job import StreamJob
 
 _CELLS = (
     "cluster int, centre_latitude double, centre_longitude double, "
@@ -20,21 +20,27 @@ _CELLS = (
 )
 
 
-class NearestSites(RunningAggregate):
-    """Every arriving point with its nearest site. The sites are read anew for each batch."""
+class NearestSites(StreamJob):
+    """Every arriving point with its nearest site, appended to the Parquet folder `buildings`.
+
+    The sites are read anew for each batch.
+    """
 
     def __init__(self, spark: SparkSession, source: str, sites_path: str, target: str | None = None, **options: int):
         super().__init__(spark, source, target, **options)
         self.sites_path = sites_path
+        self.output = BatchFolder(spark, f"{self.target}/buildings")
 
-    def arrivals(self) -> DataFrame:
-        return BUILDINGS.stream(self.spark, self.source, **self.source_options).filter(is_point())
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        sites = ANCHOR_SITES.read(self.spark, self.sites_path, ["site_id", *POSITION])
+        self.output.append(with_nearest_site(batch, sites), batch_id)
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
-        return with_nearest_site(batch, ANCHOR_SITES.read(self.spark, self.sites_path, ["site_id", *POSITION]))
+    def writer(self) -> DataStreamWriter:
+        points = BUILDINGS.stream(self.spark, self.source, **self.source_options).filter(is_point())
+        return points.writeStream.foreachBatch(self.process)
 
-    def combine(self, parts: DataFrame) -> DataFrame:
-        return parts
+    def result(self) -> DataFrame:
+        return self.output.read(f"{BUILDINGS.schema}, site_id bigint, distance_km double")
 
 
 class ClusterCentres(StreamJob):
@@ -42,7 +48,8 @@ class ClusterCentres(StreamJob):
 
     The summary cells of the last fit stand in for all earlier points (as in Guha et al., 2003). A batch is
     clustered together with them, starting from the last centres. Unlike a running mean per centre, this lets
-    the centres regroup when buildings arrive region by region.
+    the centres regroup when buildings arrive region by region. Every point is counted once, but earlier points
+    change clusters cell by cell, so the sizes are estimates after the first batch.
     """
 
     def __init__(
@@ -65,7 +72,7 @@ class ClusterCentres(StreamJob):
         if self.table.has_batch(batch_id):
             return
         earlier = sorted(self.result().select("cluster", *CENTRE).collect())
-        points = batch.select(*POSITION, F.lit(1).alias("weight")).unionByName(self._cells().select(*POSITION, "weight"))
+        points = batch.withColumn("weight", F.lit(1)).unionByName(self._cells().select(*POSITION, "weight"))
         fit = kmeans.fit(points, self.k, self.seed, np.array(earlier)[:, 1:] if earlier else None)
         if fit:
             cells = fit.cells[["cluster", *POSITION, "weight"]].itertuples(index=False)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyline.functions.totals import each
 from tallyline.operators.corrections import newest_versions
-from tallyline.operators.games import GAME, as_results, each, merge_progress, score_progress
+from tallyline.operators.games import GAME, as_results, merge_progress, score_progress
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.shots import announced_goals
 from tallyline.operators.standings import TEAM, match_points
-from tallyline.sources.scratch import materialize
+from tallyline.scratch import materialize
 from tallyline.sources.stored import RunningTable
 from tallyline.sources.tables import LATE_SHOTS, SHOTS
 from tallyline.streaming.job import RunningAggregate, StreamJob

@@ -15,6 +15,7 @@ from tests.support import write_table
 
 NAN, INFINITY = float("nan"), float("inf")
 ANCHOR = "900000001A"
+ODD_NUMBERS = ["N/A", "TBA", "1d", "0x1p3", "2005.0", "9" * 20, ".", "#1"]
 TOKENS = [
     *("the", "The", "THE", "a", "I", "b", "å", "ÄITI", "äiti", "talot", "ta-lo", "sama", "pitkähkösana"),
     *("word,", "U.S.", "2nd", "co-(op)", "-x", "x-", "a--b", "a-.-b", "-", "", "5", "naïve", "smørrebrød"),
@@ -83,7 +84,7 @@ def _chart_line(random: Random, rank: int) -> str:
     if random.random() < 0.6:
         fields[6:] = [random.choice(["0.10", "2", "+.5", "3.", "-0.25"]) for _ in range(5)]
     if random.random() < 0.3:
-        fields[random.choice([0, 3, 3, 7])] = random.choice(["N/A", "TBA", "1d", "0x1p3", "2005.0", "9" * 20, ".", "#1"])
+        fields[random.choice([0, 3, 3, 7])] = random.choice(ODD_NUMBERS)
     fields = random.choice([*[fields] * 8, fields[:8], fields[:1], [*fields, ""], [*fields, "surplus"]])
     line = io.StringIO()
     csv.writer(line, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator="").writerow(fields)
@@ -106,9 +107,12 @@ def _article_lines(random: Random) -> list[dict]:
         rare = "".join(random.choices("abcä-", k=random.randint(1, 6)))
         return random.choice([random.choice(TOKENS), random.choice(TOKENS), rare, "often", "usein"])
 
+    def text(tokens: int) -> str:
+        return " ".join(token() for _ in range(tokens))
+
     sizes = {(1, "en"): 120, (2, "fi"): 100, (3, "en"): 20, (4, "sv"): 20, (5, "xx"): 30, (6, "EN"): 3}
     lines = [
-        {"article_id": article, "line_no": number, "lang": lang, "line_text": " ".join(token() for _ in range(number % 14))}
+        {"article_id": article, "line_no": number, "lang": lang, "line_text": text(number % 14)}
         for (article, lang), size in sizes.items()
         for number in range(1, size + 1)
     ]

@@ -4,9 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
-from itertools import count
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -14,8 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.sources.files import Location
-from tallyline.sources.scratch import small_frame
+from tallyline.scratch import small_frame
 from tallyline.sources.tables import BUILDINGS, Table
 
 _ARROW_TYPES = {
@@ -39,26 +36,6 @@ def settings(spark: SparkSession, values: Mapping[str, object]):
             spark.conf.unset(name)
 
 
-class Stopped(Exception):
-    """Stands for a job being killed."""
-
-
-@contextmanager
-def stop_at_commit(number: int, just_after: bool = False):
-    """Stop a job when it has written the data of its n-th table update, or just after it has committed them."""
-    rename, commits = Location.rename, count(1)
-
-    def commit(draft: Location, manifest: Location) -> None:
-        is_last = next(commits) == number
-        if just_after or not is_last:
-            rename(draft, manifest)
-        if is_last:
-            raise Stopped
-
-    with patch.object(Location, "rename", commit):
-        yield
-
-
 def write_file(path: Path | str, table: Table, rows: Iterable[Mapping]) -> None:
     """Write rows as one Parquet file; columns that a row lacks are null."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)

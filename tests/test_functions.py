@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.geo import great_circle_km, is_point, small_angle_km
 from tallyline.functions.totals import amount_total, count_ids, id_bits, id_block, mean_degrees, percent
-from tallyline.sources.scratch import small_frame
+from tallyline.scratch import small_frame
 from tests.support import assert_rows
 
 NAN, INFINITY = float("nan"), float("inf")

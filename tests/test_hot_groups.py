@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyline.operators.history import with_history, with_trailing_sum
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.ranking import with_rank
+from tallyline.scratch import small_frame
 from tallyline.session import BLOCK_ROWS, BROADCAST_BYTES
-from tallyline.sources.scratch import small_frame
 from tests.support import assert_rows, physical_plan, rows_of, settings
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}

@@ -9,8 +9,8 @@ from tallyline.operators import areas, sites
 from tallyline.operators.neighbours import nearest_candidates
 from tallyline.plans import buildings
 from tallyline.plans.buildings_sql import NEAREST_SITES, POSTAL_AREA_DISTANCES
+from tallyline.scratch import small_frame
 from tallyline.session import INLINE_SITES
-from tallyline.sources.scratch import small_frame
 from tallyline.sources.tables import ANCHOR_SITES, BUILDINGS
 from tests.support import (
     assert_matches_sql,
@@ -26,7 +26,8 @@ from tests.support import (
 
 
 def test_area_spread_is_within_its_rank_error(spark, data_dir):
-    exact = dict(run_sql(data_dir, f"SELECT postal_code, list(distance_km) FROM ({POSTAL_AREA_DISTANCES}) GROUP BY 1").fetchall())
+    statement = f"SELECT postal_code, list(distance_km) FROM ({POSTAL_AREA_DISTANCES}) GROUP BY 1"
+    exact = dict(run_sql(data_dir, statement).fetchall())
     estimates = buildings.approx_postal_area_spread(spark, data_dir).collect()
     assert {area.postal_code: area.buildings for area in estimates} == {code: len(exact[code]) for code in exact}
     for area in estimates:
@@ -77,7 +78,8 @@ def test_nearest_site_by_list_and_by_search(spark, awkward_dir, inline_sites):
 
 
 def test_without_usable_sites(spark):
-    points, misplaced = points_frame(spark, [(61, 24)]), frame(spark, ANCHOR_SITES, [{"site_id": 1, "latitude_wgs84": 99}])
+    points = points_frame(spark, [(61, 24)])
+    misplaced = frame(spark, ANCHOR_SITES, [{"site_id": 1, "latitude_wgs84": 99}])
     assert rows_of(sites.with_nearest_site(points, misplaced).select("site_id", "distance_km")) == [(None, None)]
     assert rows_of(sites.catchment_shares(points, misplaced, 3.0)) == [(1, 0, 0, None)]
     assert rows_of(sites.districts(points, misplaced)) == []

@@ -6,7 +6,8 @@ from tests.support import assert_rows, frame, read_table, rows_of
 
 
 def records(spark, *rows):
-    return frame(spark, TITLE_SALES, [dict(zip(["publisher", "release_year", "eu_sales", "global_sales"], row)) for row in rows])
+    columns = ["publisher", "release_year", "eu_sales", "global_sales"]
+    return frame(spark, TITLE_SALES, [dict(zip(columns, row)) for row in rows])
 
 
 def test_the_year_range_includes_its_ends_and_is_a_parameter(spark, tmp_path):
@@ -44,6 +45,6 @@ def test_every_record_is_accepted_or_quarantined_and_a_second_run_changes_nothin
         outputs.append([rows_of(StoredTable(spark, tmp_path / name).read()) for name in ("accepted", "quarantine")])
     accepted, quarantined = outputs[0]
     assert outputs[1] == outputs[0]
-    lines = read_table(awkward_dir, CHART_CSV_LINES)
-    assert len(accepted) + len(quarantined) == sum(line["line_no"] > 1 and bool(line["line_text"].strip()) for line in lines)
+    texts = [line["line_text"] for line in read_table(awkward_dir, CHART_CSV_LINES) if line["line_no"] > 1]
+    assert len(accepted) + len(quarantined) == len([text for text in texts if text.strip()])
     assert accepted and all(None not in (*record[:3], *record[4:]) for record in accepted)

@@ -6,11 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyline.scratch import new_folder, shared_folder
 from tallyline.sources.articles import read_articles
 from tallyline.sources.charts import check_chart_lines, read_charts
-from tallyline.sources.scratch import new_folder, shared_folder
 from tallyline.sources.tables import CHART_CSV_LINES, SHOTS, SchemaError
+from tallyline.sources.text import read_lines
 from tests.support import assert_rows, frame, rows_of
+from tests.support import settings as session_settings
 
 HEADER = "any,names,will,do"
 
@@ -28,6 +30,10 @@ def test_raw_exports_are_renamed_and_widened(spark, tmp_path):
     assert rows_of(shots) == [(7, "GOAL", 12)]
 
 
+def test_a_table_is_found_by_its_own_path_too(spark, sample_dir):
+    assert SHOTS.load(spark, f"{sample_dir}/shots.parquet").inputFiles() == SHOTS.load(spark, sample_dir).inputFiles()
+
+
 def test_a_bad_field_costs_only_that_field(spark, tmp_path):
     # The corrupted records are made up for the test.
     lines = [
@@ -53,7 +59,7 @@ def test_a_bad_field_costs_only_that_field(spark, tmp_path):
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(*[st.text('ab ,"\\#ä\t', min_size=1, max_size=6)] * 2), min_size=50, max_size=80))
 def test_quoted_text_survives_a_round_trip(spark, tmp_path_factory, texts):
-    records = [(rank, title, "QX", 2000, "Party", publisher, *[0.5] * 5) for rank, (title, publisher) in enumerate(texts)]
+    records = [(rank, title, "QX", 2000, "Party", name, *[0.5] * 5) for rank, (title, name) in enumerate(texts)]
     content = io.StringIO()
     csv.writer(content, lineterminator="\n").writerows([HEADER.split(","), *records])
     path = tmp_path_factory.mktemp("charts") / "chart.csv"
@@ -91,6 +97,16 @@ def test_a_language_without_a_folder_has_no_lines(spark, tmp_path):
         read_articles(spark, tmp_path / "misspelt")
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, as_if_huge):
+    sizes = {"large.txt": 700, "small.txt": 3}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("".join(f"{name} {number + 1}\n" for number in range(size)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        lines = rows_of(read_lines(spark, tmp_path, numbered=True))
+    assert len(lines) == sum(sizes.values())
+    assert all(f"{file} {line_no}".endswith(f"/{text}") for file, line_no, text in lines)
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = new_folder(spark, "trial"), new_folder(spark, "trial")
     assert first != second

@@ -1,6 +1,7 @@
 """Every job that SQL can state gives the same columns and rows as DuckDB does."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.plans import (
     buildings,
@@ -19,7 +20,6 @@ from tallyline.plans import (
     words_sql,
 )
 from tallyline.sources import tables
-from tallyline.sources.charts import read_charts
 from tests.support import assert_matches_sql, read_table, write_lines, write_table
 
 STATEMENTS = {
@@ -123,10 +123,18 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
 
 
+def with_file_number(result, column: str):
+    return result.withColumn(column, F.regexp_extract(column, r"(\d+)\.\w+$", 1).cast("long"))
+
+
 def test_jobs_on_chart_files(spark, data_dir, tmp_path):
     charts = write_lines(tmp_path, read_table(data_dir, tables.CHART_CSV_LINES), "{file_id}.csv")
-    assert_matches_sql(read_charts(spark, charts), data_dir, sales_sql.CHART_RECORDS)
+    assert_matches_sql(sales.sales_csv_load(spark, charts), data_dir, sales_sql.CHART_RECORDS)
     assert_matches_sql(sales.top_publisher_yearly_sales(spark, charts), data_dir, sales_sql.TOP_PUBLISHER_YEARLY_SALES)
+    rejects = with_file_number(sales.sales_csv_rejects(spark, f"{charts}/*.csv"), "file_id")
+    assert_matches_sql(rejects, data_dir, sales_sql.REJECTED_CHART_RECORDS)
+    on_charts = f"WITH title_sales AS ({sales_sql.CHART_RECORDS}) {sales_sql.PUBLISHER_TOTALS}"
+    assert_matches_sql(sales.publisher_totals(spark, f"{charts}/*.csv"), data_dir, on_charts)
 
 
 def test_jobs_on_article_files(spark, data_dir, tmp_path):
@@ -134,3 +142,5 @@ def test_jobs_on_article_files(spark, data_dir, tmp_path):
     assert_matches_sql(words.word_counts(spark, articles), data_dir, words_sql.WORD_COUNTS)
     assert_matches_sql(words.word_report(spark, articles), data_dir, words_sql.WORD_REPORT)
     assert_matches_sql(words.word_report(spark, articles, strict=True), data_dir, words_sql.WORD_REPORT_STRICT)
+    occurrences = with_file_number(words.clean_words(spark, articles), "article_id")
+    assert_matches_sql(occurrences, data_dir, words_sql.CLEAN_WORDS)

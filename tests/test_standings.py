@@ -5,8 +5,8 @@ from tallyline.operators import standings
 from tallyline.operators.ratings import strength_ratings
 from tallyline.plans import standings as jobs
 from tallyline.plans.games_sql import TEAM_FIXTURES
+from tallyline.scratch import small_frame
 from tallyline.session import BLOCK_ROWS
-from tallyline.sources.scratch import small_frame
 from tests.support import assert_rows, rows_of, run_sql, settings
 
 GAMES = (
@@ -16,7 +16,8 @@ GAMES = (
 
 
 def games(spark, results, is_playoff_game=0, season=2022):
-    return small_frame(spark, [(season, number, is_playoff_game, *result) for number, result in enumerate(results)], GAMES)
+    rows = [(season, number, is_playoff_game, *result) for number, result in enumerate(results)]
+    return small_frame(spark, rows, GAMES)
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyline.sources.scratch import small_frame
+from tallyline.scratch import small_frame
 from tallyline.sources.stored import RunningTable, SeasonTable, StoredTable
 from tests.support import rows_of
 

@@ -9,12 +9,12 @@ from pyspark.errors import StreamingQueryException
 from tallyline.plans import buildings_sql, games_sql, sales_sql, shots_sql, standings_sql, warehouse_sql, words_sql
 from tallyline.sources.tables import ANCHOR_SITES, ARTICLE_LINES, BUILDINGS, CHART_CSV_LINES, LATE_SHOTS, SHOTS
 from tallyline.streaming import buildings, shots, text
+from tests.stopping import stop_at_commit
 from tests.support import (
     assert_matches_sql,
     read_table,
     rows_of,
     squared_degrees,
-    stop_at_commit,
     usable_points,
     write_file,
     write_lines,
@@ -113,7 +113,14 @@ def test_text_files_are_counted_once(spark, awkward_dir, tmp_path, job, table, k
 
 @pytest.mark.parametrize(
     "kind",
-    [shots.Scoreboard, shots.Standings, shots.GoalFeed, text.WordCounts, text.PublisherTotals, buildings.ClusterCentres],
+    [
+        shots.Scoreboard,
+        shots.Standings,
+        shots.GoalFeed,
+        text.WordCounts,
+        text.PublisherTotals,
+        buildings.ClusterCentres,
+    ],
 )
 def test_no_arrivals_give_no_rows(spark, tmp_path, kind):
     (tmp_path / "arrivals").mkdir()

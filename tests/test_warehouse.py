@@ -7,7 +7,8 @@ import pytest
 from tallyline.plans import games_sql, standings_sql, warehouse, warehouse_sql
 from tallyline.sources.stored import SeasonTable
 from tallyline.sources.tables import LATE_SHOTS, SHOTS
-from tests.support import Stopped, assert_matches_sql, read_table, rows_of, stop_at_commit, write_table
+from tests.stopping import Stopped, stop_at_commit
+from tests.support import assert_matches_sql, read_table, rows_of, write_table
 
 PUBLISHED = {
     "games": games_sql.GAMES_RUNNING_SCORE,
@@ -27,7 +28,8 @@ def test_publishing_replaces_its_seasons_and_leaves_the_others(spark, awkward_di
         warehouse.season_tables_publish(spark, update, output)
     totals = warehouse.season_tables_publish(spark, update, output)
 
-    whole = write_table(tmp_path / "whole", SHOTS, [shot for shot in shots if shot["season"] != 2021] + without_playoffs)
+    other_seasons = [shot for shot in shots if shot["season"] != 2021]
+    whole = write_table(tmp_path / "whole", SHOTS, other_seasons + without_playoffs)
     assert_matches_sql(totals, whole, warehouse_sql.SEASON_CONTROL_TOTALS)
     for name, statement in PUBLISHED.items():
         assert_matches_sql(SeasonTable(spark, f"{output}/{name}").read(), whole, statement)
@@ -60,7 +62,8 @@ def test_refreshes_follow_a_growing_delivery_log(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize("job", [warehouse.late_shots_upsert, warehouse.games_incremental_refresh])
 def test_a_moved_shot_leaves_its_season_and_other_seasons_are_not_rewritten(spark, tmp_path, job):
     shot = {"game_id": 1, "home_team_code": "H", "away_team_code": "A", "is_playoff_game": 0}
-    inputs = write_table(tmp_path / "inputs", SHOTS, [{**shot, "shot_id": year, "season": year} for year in (2020, 2021)])
+    exported = [{**shot, "shot_id": year, "season": year} for year in (2020, 2021)]
+    inputs = write_table(tmp_path / "inputs", SHOTS, exported)
     write_table(inputs, LATE_SHOTS, [])
     files_before = job(spark, inputs, str(tmp_path / "table")).inputFiles()
 

@@ -6,7 +6,7 @@ from tallyline.functions.spelling import Language
 from tallyline.operators import sketches, vocabulary, words
 from tallyline.plans import words as jobs
 from tallyline.plans.words_sql import WORD_COUNTS
-from tallyline.sources.scratch import small_frame
+from tallyline.scratch import small_frame
 from tests.support import assert_rows, rows_of, run_sql
 
 # Language, token, lenient word and strict word. The corrupted tokens are made up for the test.
@@ -51,7 +51,7 @@ def test_a_language_can_be_defined_in_code(spark):
 
 
 def test_the_longest_frequent_word_adds_up_the_languages(spark):
-    rows = [("English", "bbb", 120, 3), ("Finnish", "bbb", 40, 3), ("English", "aa", 161, 2), ("English", "ccc", 150, 3)]
+    rows = [("en", "bbb", 120, 3), ("fi", "bbb", 40, 3), ("en", "aa", 161, 2), ("en", "ccc", 150, 3)]
     counts = small_frame(spark, rows, "language string, word string, word_count bigint, word_length int")
     assert rows_of(vocabulary.longest_frequent_word(counts, 150)) == [("bbb", 3, 160)]
     assert rows_of(vocabulary.longest_frequent_word(counts, 161)) == [("aa", 2, 161)]
@@ -63,7 +63,8 @@ def test_top_words_take_language_length_and_number(spark, awkward_dir):
         SELECT row_number() OVER (ORDER BY word_count DESC, word) AS place, word, word_count FROM ({WORD_COUNTS})
         WHERE language = 'English' AND word_length = 3 QUALIFY place <= 7
     """
-    assert_rows(jobs.top_words_of_length(spark, awkward_dir, "English", 3, 7), run_sql(awkward_dir, statement).fetchall())
+    expected = run_sql(awkward_dir, statement).fetchall()
+    assert_rows(jobs.top_words_of_length(spark, awkward_dir, "English", 3, 7), expected)
     with pytest.raises(ValueError, match="English, Finnish"):
         jobs.top_words(spark, awkward_dir, "Latin")
 
@@ -87,14 +88,15 @@ def assert_estimates_hold(vocabulary_sizes, frequent_words, counts: dict[tuple[s
 
 def test_sketch_jobs_are_within_their_bounds(spark, data_dir):
     counts = {(language, word): count for language, word, count, _ in run_sql(data_dir, WORD_COUNTS).fetchall()}
-    assert_estimates_hold(jobs.approx_distinct_words(spark, data_dir), jobs.approx_frequent_words(spark, data_dir), counts)
+    frequent_words = jobs.approx_frequent_words(spark, data_dir)
+    assert_estimates_hold(jobs.approx_distinct_words(spark, data_dir), frequent_words, counts)
 
 
 def test_sketches_hold_when_the_vocabulary_far_exceeds_them(spark):
     occurrences = spark.range(600_000, numPartitions=6).selectExpr(
         "if(id % 4 = 0, 'Finnish', 'English') AS language", "concat('ä', int(exp(rand(5) * 15))) AS word"
     )
-    counts = {(language, word): count for language, word, count in rows_of(occurrences.groupBy("language", "word").count())}
+    counts = Counter(rows_of(occurrences))
     assert len(counts) > 100_000
     frequent_words = sketches.estimated_frequent_words(occurrences, 0.001)
     assert_estimates_hold(sketches.estimated_vocabulary(occurrences), frequent_words, counts)

@@ -29,7 +29,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities; with the old ones, a join back to the source can fail to resolve.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

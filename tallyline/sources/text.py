@@ -4,18 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.history import with_history
+from tallyline.operators.lookup import Lookup
+from tallyline.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Every line under a file, folder or pattern as `file` and `line_text`.
 
-    `numbered` adds `line_no`, from 1 in each file, at the price of a shuffle. A large file is still read and
-    numbered by many tasks.
+    `numbered` adds `line_no`, from 1 in each file. A large file is still read by many tasks: each split numbers
+    its own lines and is told how many came before it.
     """
     text = spark.read.text(str(path), recursiveFileLookup=True)
     columns = [F.col("_metadata.file_path").alias("file"), F.col("value").alias("line_text")]
     if not numbered:
         return text.select(*columns)
-    placed = text.select(*columns, "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    counted = with_history(placed, ["file"], ["file_block_start", "row"], sums={"earlier": F.lit(1)})
-    return counted.select("file", (F.col("earlier") + 1).cast("int").alias("line_no"), "line_text")
+
+    # Another read might split the files differently, so this one is kept.
+    position = ["_metadata.file_block_start", F.monotonically_increasing_id().alias("id")]
+    lines = materialize(text.select(*columns, *position))
+    split = ["file", "file_block_start"]
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
+    offsets = with_history(splits, ["file"], ["file_block_start"], sums={"earlier": F.col("lines")})
+    placed = Lookup(offsets, split).join_to(lines)
+    return placed.selectExpr("file", "int(earlier + id - first_id + 1) AS line_no", "line_text")

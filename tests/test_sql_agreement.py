@@ -20,7 +20,7 @@ from tallyline.plans import (
     words_sql,
 )
 from tallyline.sources import tables
-from tests.support import assert_matches_sql, read_table, write_lines, write_table
+from tests.support import assert_matches_sql, read_table, settings, write_lines, write_table
 
 STATEMENTS = {
     sales.sales_csv_rejects: sales_sql.REJECTED_CHART_RECORDS,
@@ -123,6 +123,12 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
 
 
+@pytest.mark.parametrize("job", [buildings.postal_area_radii, standings.league_table, sales.publisher_market_share])
+def test_results_do_not_depend_on_the_session(spark, awkward_dir, job):
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.ansi.enabled": False}):
+        assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
+
+
 def with_file_number(result, column: str):
     return result.withColumn(column, F.regexp_extract(column, r"(\d+)\.\w+$", 1).cast("long"))
 

@@ -6,10 +6,10 @@ the same cluster share it, and an anchor gets the same cluster whether it is run
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import astuple, dataclass
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,14 +18,10 @@ from pyspark.sql import functions as F
 from tallyline.functions.geo import CENTRE, POSITION, small_angle_km
 from tallyline.functions.totals import percent
 from tallyline.operators import kmeans, lloyd
-from tallyline.operators.lookup import rows_at_keys
 from tallyline.scratch import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
-# Bounds the number of clusters split in one pass, and with it the size of their summaries.
-_ANCHORS_PER_RUN = 32
-
 
 class ClusteringError(RuntimeError):
     """The anchor has no usable position, or a cluster that is too wide cannot be split."""
@@ -94,13 +90,18 @@ class AnchoredCluster:
 
 
 @dataclass(frozen=True)
-class _Branch:
+class Branch:
     """A cluster that holds anchors. While it is too wide, `start` has the centres to split it from."""
 
     anchors: Mapping[str, tuple[float, float]]
     passes: list[Pass]
     start: np.ndarray | None
 
+    @property
+    def name(self) -> str:
+        """Its least anchor."""
+        return min(self.anchors)
+
 
 def anchor_positions(points: DataFrame) -> DataFrame:
     """Each building's least position, by latitude and then longitude."""
@@ -113,57 +114,29 @@ def find_anchor(points: DataFrame, building_id: str) -> tuple[float, float] | No
     return tuple(found[0].position) if found else None
 
 
-def anchored_cluster(points: DataFrame, anchor_id: str, rule: SplitRule = SplitRule()) -> AnchoredCluster:
-    """Narrow the points down around one building. There is always at least one pass."""
+def anchored_cluster(
+    points: DataFrame, anchor_id: str, rule: SplitRule = SplitRule(), spark_ml: bool = False
+) -> AnchoredCluster:
+    """Narrow the points down around one building, in at least one pass; `spark_ml` splits with that estimator."""
     position = find_anchor(points, anchor_id)
     if position is None:
         raise ClusteringError(f"anchor building {anchor_id} is unknown or has no usable coordinates")
-    (branch,), members = _narrow(points, {anchor_id: position}, rule)
+    (branch,), members = narrow(points, {anchor_id: position}, rule, spark_ml)
     return AnchoredCluster(branch.passes, members.drop("final_cluster"))
 
 
-def site_clusters(points: DataFrame, sites: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
-    """For every site, the cluster around its building and the members that have its postal code.
-
-    A site whose building has no point gets nulls and does not hold up the others.
-    """
-    spark = points.sparkSession
-    anchors = anchor_positions(rows_at_keys(points, sites, ["building_id"])).toLocalIterator()
-    described = (
-        "building_id string, final_cluster string, passes int, "
-        "centre_latitude double, centre_longitude double, radius_km double, buildings bigint"
-    )
-    clusters = small_frame(spark, [], described)
-    members = small_frame(spark, [], "final_cluster string, postal_code string")
-    while batch := {building_id: tuple(position) for building_id, position in islice(anchors, _ANCHORS_PER_RUN)}:
-        branches, found = _narrow(points.select("postal_code", *POSITION), batch, rule)
-        rows = [
-            (anchor, min(branch.anchors), last.iteration, *last.centres[0], last.radius_km, last.buildings_after)
-            for branch in branches
-            for last in branch.passes[-1:]
-            for anchor in branch.anchors
-        ]
-        clusters = clusters.unionByName(small_frame(spark, rows, described))
-        members = members.unionByName(found.select(*members.columns))
-
-    codes = members.groupBy("final_cluster", "postal_code").count()
-    answered = sites.join(clusters, "building_id", "left").join(codes, ["final_cluster", "postal_code"], "left")
-    matching = F.when(F.col("final_cluster").isNotNull(), F.coalesce("count", F.lit(0)))
-    return answered.select("site_id", "passes", *CENTRE, "radius_km", "buildings", matching.alias("matching_buildings"))
-
-
-def _narrow(
-    points: DataFrame, anchors: Mapping[str, tuple[float, float]], rule: SplitRule
-) -> tuple[list[_Branch], DataFrame]:
-    """The final clusters, and their points with the cluster's least anchor as `final_cluster`."""
-    branches = [_Branch(anchors, [], kmeans.mean_centre(points))]
+def narrow(
+    points: DataFrame, anchors: Mapping[str, tuple[float, float]], rule: SplitRule, spark_ml: bool = False
+) -> tuple[list[Branch], DataFrame]:
+    """The final clusters of a few anchors, and their points with the cluster's name as `final_cluster`."""
+    branches = [Branch(anchors, [], kmeans.mean_centre(points))]
     remaining = points.withColumn("group", F.lit(0))
     finished, members = [], []
     while branches:
-        ks = [rule.k_after(len(branch.passes)) for branch in branches]
-        fits = kmeans.fit_groups(remaining, [branch.start for branch in branches], ks, rule.seed)
+        k = rule.k_after(len(branches[0].passes))
+        fits = _split(remaining, branches, k, rule.seed, spark_ml)
         children = {
-            group * rule.first_k + cluster: child
+            group * k + cluster: child
             for group, (branch, fit) in enumerate(zip(branches, fits))
             for cluster, child in _children(branch, fit, rule).items()
         }
@@ -172,45 +145,50 @@ def _narrow(
 
         assigned = kmeans.assign_groups(remaining, [fit.centres for fit in fits])
         # Behind a generator the assignment is computed once, instead of being copied into the filter.
-        child = F.expr(f"explode(array(group * {rule.first_k} + cluster)) AS child")
-        kept = assigned.select(*points.columns, child).filter(F.col("child").isin(list(children)))
+        keyed = assigned.select(*points.columns, F.expr(f"explode(array(group * {k} + cluster)) AS child"))
+        kept = keyed.filter(F.col("child").isin(list(children)))
         if wide:
             kept = materialize(kept)
             remaining = _relabel(kept, "group", {key: group for group, key in enumerate(wide)})
         if done:
-            members.append(_relabel(kept, "final_cluster", {key: min(child.anchors) for key, child in done.items()}))
+            members.append(_relabel(kept, "final_cluster", {key: child.name for key, child in done.items()}))
         finished += done.values()
         branches = list(wide.values())
     return finished, reduce(DataFrame.unionByName, members)
 
 
+def _split(points: DataFrame, branches: list[Branch], k: int, seed: int, spark_ml: bool) -> list[kmeans.Clustering]:
+    if spark_ml:
+        groups = (points.filter(F.col("group") == group) for group in range(len(branches)))
+        return [kmeans.fit_with_spark_ml(own, k, seed) for own in groups]
+    return kmeans.fit_groups(points, [branch.start for branch in branches], [k] * len(branches), seed)
+
+
 def _relabel(points: DataFrame, name: str, labels: Mapping[int, int | str]) -> DataFrame:
     """The points of the listed children, with the child's label in place of its key."""
     label = F.create_map(*(F.lit(part) for pair in labels.items() for part in pair))[F.col("child")]
     return points.filter(F.col("child").isin(list(labels))).withColumn(name, label).drop("child")
 
 
-def _children(branch: _Branch, fit: kmeans.Clustering, rule: SplitRule) -> dict[int, _Branch]:
+def _children(branch: Branch, fit: kmeans.Clustering, rule: SplitRule) -> dict[int, Branch]:
     """The clusters of a split that hold anchors, by cluster index."""
-    iteration, sizes = len(branch.passes) + 1, fit.sizes
-    homes = dict(zip(branch.anchors, lloyd.nearest(np.array(list(branch.anchors.values())), fit.centres).tolist()))
-    children = {}
-    for cluster in sorted(set(homes.values())):
-        anchors = {name: position for name, position in branch.anchors.items() if homes[name] == cluster}
-        cells, centres = fit.cells_of(cluster), fit.centres.tolist()
-        centres.insert(0, centres.pop(cluster))
-        radius_km = float(cells["radius_km"].max())
-        step = Pass(iteration, rule.k_after(iteration - 1), centres, sum(sizes), sizes[cluster], radius_km)
-        log.info(
-            "anchor %s, pass %d, k=%d: %d -> %d buildings, radius %.2f km",
-            *(min(anchors), iteration, step.k, step.buildings_before, step.buildings_after, radius_km),
-        )
-        is_wide = radius_km > rule.radius_km
-        if is_wide and step.buildings_after == step.buildings_before:
-            raise ClusteringError(
-                f"the cluster of building {min(anchors)} stopped shrinking in pass {iteration}, "
-                f"at {step.buildings_after} buildings and a radius of {radius_km} km"
-            )
-        start = kmeans.first_centres(cells, rule.k_after(iteration), rule.seed) if is_wide else None
-        children[cluster] = _Branch(anchors, [*branch.passes, step], start)
-    return children
+    held = defaultdict(dict)
+    for anchor, position in branch.anchors.items():
+        held[lloyd.nearest(np.array([position]), fit.centres).item()][anchor] = position
+    return {cluster: _child(branch, fit, cluster, anchors, rule) for cluster, anchors in held.items()}
+
+
+def _child(parent: Branch, fit: kmeans.Clustering, cluster: int, anchors: dict, rule: SplitRule) -> Branch:
+    cells, centres, sizes = fit.cells_of(cluster), fit.centres.tolist(), fit.sizes
+    centres.insert(0, centres.pop(cluster))
+    number, k = len(parent.passes) + 1, rule.k_after(len(parent.passes))
+    before, after, radius_km = sum(sizes), sizes[cluster], float(cells["radius_km"].max())
+    account = f"anchor {min(anchors)}, pass {number}, k={k}: {before} -> {after} buildings, radius {radius_km:.2f} km"
+    log.info(account)
+
+    passes = [*parent.passes, Pass(number, k, centres, before, after, radius_km)]
+    if radius_km <= rule.radius_km:
+        return Branch(anchors, passes, None)
+    if after == before:
+        raise ClusteringError(f"the cluster is too wide but has stopped shrinking ({account})")
+    return Branch(anchors, passes, kmeans.first_centres(cells, rule.k_after(number), rule.seed))

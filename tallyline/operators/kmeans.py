@@ -5,6 +5,9 @@ the points up, not per cluster as plain k-means does, but per cell of a polar gr
 cells give every cluster's exact size, mean and radius, and they are fine enough to work out where the centres
 are heading. A fit therefore takes two or three passes over the data instead of twenty. The rings widen with
 distance, so a cluster has at most about 4,000 cells whatever its size, its scale or its outliers.
+
+Spark ML's estimator is on offer too, but is not the default: its centres change with the partitioning, and it can
+neither start from given centres nor fit many groups at once.
 """
 
 import math
@@ -14,6 +17,8 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,8 +129,9 @@ def better_centres(clustering: Clustering, k: int, seed: int) -> np.ndarray | No
 
     # Centres chosen from a much coarser summary can be too few, or badly placed, and yet be at rest.
     fresh = lloyd.fit(positions, weights, k, seed, _SEEDING_ATTEMPTS)
-    saving = costs.sum() / 2 - lloyd.cost(positions, weights, fresh)
-    if len(fresh) > len(centres) or saving > weights.sum() * _INNERMOST_DEGREES**2:
+    noise = weights.sum() * _INNERMOST_DEGREES**2
+    halves_the_cost = lloyd.cost(positions, weights, fresh) + noise < costs.sum() / 2
+    if len(fresh) > len(centres) or halves_the_cost:
         return fresh
 
     means = lloyd.means(positions, weights, labels)
@@ -141,29 +147,41 @@ def mean_centre(points: DataFrame) -> np.ndarray | None:
     return None if mean[0] is None else np.array([mean])
 
 
+def _assigned_groups(points: DataFrame, centres: Sequence[np.ndarray]) -> dict[int, Clustering]:
+    """One pass over the points: the summary of every group that has any."""
+    if "weight" not in points.columns:
+        points = points.withColumn("weight", F.lit(1))
+    summary = summarise(assign_groups(points, centres), ["group"]).toArrow().to_pandas()
+    return {int(group): Clustering(centres[group], cells) for group, cells in summary.groupby("group")}
+
+
 def fit_groups(points: DataFrame, starts: Sequence[np.ndarray], ks: Sequence[int], seed: int) -> list[Clustering]:
     """Cluster a few groups of points in the same passes; a point's `group` indexes `starts` and `ks`.
 
     A point counts as often as its `weight` says, if there is such a column.
     """
-    if "weight" not in points.columns:
-        points = points.withColumn("weight", F.lit(1))
-    centres, fits, moving = list(starts), {}, list(range(len(starts)))
+    centres, fits, unsettled = list(starts), {}, points
     for _ in range(lloyd.MAX_ITERATIONS):
-        unsettled = points if len(moving) == len(starts) else points.filter(F.col("group").isin(moving))
-        summary = summarise(assign_groups(unsettled, centres), ["group"]).toArrow().to_pandas()
         moving = []
-        for group, cells in summary.groupby("group"):
-            fits[group] = Clustering(centres[group], cells)
-            better = better_centres(fits[group], ks[group], seed)
+        for group, clustering in _assigned_groups(unsettled, centres).items():
+            fits[group] = clustering
+            better = better_centres(clustering, ks[group], seed)
             if better is not None:
                 centres[group] = better
-                moving.append(int(group))
+                moving.append(group)
         if not moving:
             break
+        unsettled = points.filter(F.col("group").isin(moving))
     return [fits[group] for group in range(len(starts))]
 
 
+def fit_with_spark_ml(points: DataFrame, k: int, seed: int) -> Clustering:
+    """The clusters that Spark ML's estimator finds with its default settings."""
+    vectors = VectorAssembler(inputCols=list(POSITION), outputCol="features").transform(points.select(*POSITION))
+    centres = np.array(KMeans(k=k, seed=seed).fit(vectors).clusterCenters())
+    return _assigned_groups(points.withColumn("group", F.lit(0)), [centres])[0]
+
+
 def fit(points: DataFrame, k: int, seed: int, start: np.ndarray | None = None) -> Clustering | None:
     """Up to `k` clusters, fewer only if there are fewer distinct positions; None without points."""
     if k < 1:

@@ -38,7 +38,8 @@ def nearest_candidates(queries: DataFrame, targets: DataFrame, reach: float, sla
 
     A grid of fixed size would compare all pairs in a dense town. This is a branch-and-bound search instead:
     one target per cell bounds the distance to the nearest, cells lying wholly beyond that bound are dropped,
-    and the rest are divided until each holds only a few targets.
+    and the rest are divided until each holds only a few targets. Adaptive execution splits the joins where
+    many queries share a cell.
     """
     size = 2.0 * (reach + slack)
     searches = queries.select(

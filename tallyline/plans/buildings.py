@@ -1,6 +1,7 @@
 """Jobs on the building register: clusters, postal areas and sites.
 
-They work on points, the rows with usable coordinates. Repeated rows count again.
+They work on points, the rows with usable coordinates. Repeated rows count again. With `spark_ml`, the jobs
+around one anchor split with Spark ML's estimator, whose result depends on how the rows are partitioned.
 """
 
 import logging
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.geo import POSITION, great_circle_km, is_point, small_angle_km
 from tallyline.operators import anchored, areas, clusters, sites
 from tallyline.operators.anchored import SplitRule
+from tallyline.operators.site_clusters import site_clusters
 from tallyline.operators.subdivision import subdivide
 from tallyline.sources.stored import StoredTable
 from tallyline.sources.tables import ANCHOR_SITES, BUILDINGS
@@ -45,10 +47,11 @@ def anchored_cluster_share(
     radius_km: float = RADIUS_KM,
     first_k: int = FIRST_K,
     seed: int = SEED,
+    spark_ml: bool = False,
 ) -> DataFrame:
     """The compact cluster around an anchor building, and how many of its buildings have a postal code."""
     rule = SplitRule(radius_km, first_k, seed)
-    return anchored.anchored_cluster(_points(spark, data_dir), anchor, rule).share(postal_code)
+    return anchored.anchored_cluster(_points(spark, data_dir), anchor, rule, spark_ml).share(postal_code)
 
 
 def anchored_cluster_members(
@@ -58,10 +61,11 @@ def anchored_cluster_members(
     radius_km: float = RADIUS_KM,
     first_k: int = FIRST_K,
     seed: int = SEED,
+    spark_ml: bool = False,
 ) -> DataFrame:
     """The buildings of the compact cluster around an anchor building."""
     rule = SplitRule(radius_km, first_k, seed)
-    return anchored.anchored_cluster(_points(spark, data_dir), anchor, rule).members()
+    return anchored.anchored_cluster(_points(spark, data_dir), anchor, rule, spark_ml).members()
 
 
 def anchored_cluster_log(
@@ -71,10 +75,11 @@ def anchored_cluster_log(
     radius_km: float = RADIUS_KM,
     first_k: int = FIRST_K,
     seed: int = SEED,
+    spark_ml: bool = False,
 ) -> DataFrame:
     """How the anchor's cluster shrinks pass by pass, so that the run can be checked and replayed."""
     rule = SplitRule(radius_km, first_k, seed)
-    return anchored.anchored_cluster(_points(spark, data_dir), anchor, rule).log()
+    return anchored.anchored_cluster(_points(spark, data_dir), anchor, rule, spark_ml).log()
 
 
 def multi_anchor_clusters(
@@ -82,7 +87,7 @@ def multi_anchor_clusters(
 ) -> DataFrame:
     """The compact cluster of every site in `anchor_sites`, with the members that have the site's postal code."""
     rule = SplitRule(radius_km, first_k, seed)
-    return anchored.site_clusters(_points(spark, data_dir), ANCHOR_SITES.load(spark, data_dir), rule)
+    return site_clusters(_points(spark, data_dir), ANCHOR_SITES.load(spark, data_dir), rule)
 
 
 def radius_bounded_clusters(

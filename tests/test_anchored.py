@@ -2,10 +2,14 @@ import logging
 
 import numpy as np
 import pytest
-
-from tallyline.functions.geo import is_point
-from tallyline.operators import anchored
-from tallyline.operators.anchored import ClusteringError, SplitRule, anchored_cluster, site_clusters
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from tallyline.functions.geo import POSITION, is_point
+from tallyline.operators.anchored import ClusteringError, SplitRule, anchored_cluster
+from tallyline.operators.site_clusters import site_clusters
+from tallyline.operators.subdivision import subdivide
 from tallyline.plans import buildings
 from tallyline.sources.tables import ANCHOR_SITES, BUILDINGS
 from tests.support import (
@@ -61,13 +65,33 @@ def test_a_site_gets_the_cluster_its_building_would_get_alone(spark, awkward_dir
         assert found[site_id][1:] == alone.first()[:-1]
 
 
-def test_a_long_site_list_is_worked_off_in_several_runs(spark, monkeypatch):
-    points = points_frame(spark, np.random.default_rng(2).normal([61, 24], 0.015, (300, 2)))
-    rows = [{"site_id": number, "building_id": f"b{number}", "postal_code": "33720"} for number in range(9)]
-    at_once = rows_of(site_clusters(points, frame(spark, ANCHOR_SITES, rows)))
-    monkeypatch.setattr(anchored, "_ANCHORS_PER_RUN", 5)
-    assert rows_of(site_clusters(points, frame(spark, ANCHOR_SITES, rows))) == at_once
-    assert all(matching == size > 0 for *_, size, matching in at_once)
+def test_a_long_site_list_gets_the_clusters_of_a_subdivision(spark):
+    points = points_frame(spark, np.random.default_rng(2).normal([61, 24], 0.03, (300, 2)))
+    sites = [{"site_id": number, "building_id": f"b{number}", "postal_code": "33720"} for number in range(200, 301)]
+    members = subdivide(points).collect()
+    expected = [(300, *[None] * 6)]
+    for home in (member for member in members if int(member.building_id[1:]) >= 200):
+        distances = [member.distance_km for member in members if member.cluster_path == home.cluster_path]
+        extent = home.cluster_path.count("."), home.centre_latitude, home.centre_longitude, max(distances)
+        expected.append((int(home.building_id[1:]), *extent, len(distances), len(distances)))
+    assert_rows(site_clusters(points, frame(spark, ANCHOR_SITES, sites)), expected)
+
+
+def test_a_list_of_unknown_buildings_gets_nulls(spark):
+    sites = frame(spark, ANCHOR_SITES, [{"site_id": 1, "building_id": "unknown"}])
+    assert_rows(site_clusters(points_frame(spark, [(61, 24)]), sites), [(1, *[None] * 6)])
+
+
+def test_spark_ml_splits_equal_those_of_the_plain_estimator(spark):
+    points = points_frame(spark, np.random.default_rng(3).normal([61, 24], 0.04, (400, 2)))
+    cluster = anchored_cluster(points, "b0", spark_ml=True)
+    expected = points.withColumn("features", array_to_vector(F.array(*POSITION)))
+    for step in cluster.passes:
+        labelled = KMeans(k=step.k, seed=1).fit(expected).transform(expected)
+        home = labelled.filter("building_id = 'b0'").first().prediction
+        expected = labelled.filter(F.col("prediction") == home).drop("prediction")
+    assert len(cluster.passes) > 1
+    assert_rows(cluster.points, rows_of(expected.drop("features")))
 
 
 def test_radius_and_first_k_are_parameters_and_k_stays_at_two(spark):

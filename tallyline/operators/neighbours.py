@@ -1,5 +1,6 @@
 """Spatial joins on a cubic grid, for rows with Euclidean coordinates `x`, `y` and `z`."""
 
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,19 +15,25 @@ _CELL_TARGETS = 64
 _REFINEMENT = 4
 
 
+def _cell_id(indices: Iterable[str]) -> str:
+    # One number joins and sorts much faster than three. Should two cells share it, there are only more candidates.
+    return f"xxhash64({', '.join(indices)})"
+
+
+def _length(offset: str) -> str:
+    """The length of a vector, given its component along `{axis}`."""
+    return f"sqrt({' + '.join(f'pow({offset.format(axis=axis)}, 2)' for axis in AXES)})"
+
+
 def cell_of(size: float) -> Column:
     """The cell of that edge length in which a row lies."""
-    return F.expr(f"struct({', '.join(f'floor({axis} / {size!r}D) AS {axis}' for axis in AXES)})")
+    return F.expr(_cell_id(f"floor({axis} / {size!r}D)" for axis in AXES))
 
 
 def cells_around(size: float) -> Column:
     """The eight cells that together hold everything within half an edge length of a row."""
-
-    def cell(steps: tuple[int, ...]) -> str:
-        indices = (f"floor({axis} / {size!r}D - 0.5D) + {step} AS {axis}" for axis, step in zip(AXES, steps))
-        return f"struct({', '.join(indices)})"
-
-    return F.expr(f"array({', '.join(map(cell, product((0, 1), repeat=len(AXES))))})")
+    choices = ([f"floor({axis} / {size!r}D - 0.5D) + {step}" for step in (0, 1)] for axis in AXES)
+    return F.expr(f"array({', '.join(map(_cell_id, product(*choices)))})")
 
 
 def nearest_candidates(queries: DataFrame, targets: DataFrame, reach: float, slack: float) -> DataFrame:
@@ -45,22 +52,23 @@ def nearest_candidates(queries: DataFrame, targets: DataFrame, reach: float, sla
     searches = queries.select(
         "query", *AXES, F.lit(float(reach)).alias("bound"), F.explode(cells_around(size)).alias("parent")
     )
-    gaps = " + ".join(f"pow(greatest(least_{axis} - {axis}, {axis} - greatest_{axis}, 0), 2)" for axis in AXES)
-    offsets = " + ".join(f"pow({axis} - some_{axis}, 2)" for axis in AXES)
+    gap = _length("greatest(least_{axis} - {axis}, {axis} - greatest_{axis}, 0)")
+    to_some_target = _length("{axis} - some_{axis}")
     may_hold_nearest = F.col("gap") <= F.col("bound") + slack
     parent_size = size
     while True:
         visits = searches.join(_cells(targets, size, parent_size), "parent").selectExpr(
-            "query", *AXES, "cell", "targets", f"sqrt({gaps}) AS gap", f"least(bound, sqrt({offsets})) AS bound"
+            "query", *AXES, "cell", "targets", f"{gap} AS gap", f"least(bound, {to_some_target}) AS bound"
         )
-        visits = visits.filter(may_hold_nearest).withColumn("bound", F.min("bound").over(Window.partitionBy("query")))
+        visits = visits.filter(may_hold_nearest).withColumn("bound", F.min("bound").over(Window.partitionBy(*AXES)))
         visits, measured = materialize_measured(visits.filter(may_hold_nearest), fullest=F.max("targets"))
         if (measured["fullest"] or 0) <= _CELL_TARGETS or size <= slack:
             break
         searches = visits.select("query", *AXES, "bound", F.col("cell").alias("parent"))
         size, parent_size = size / _REFINEMENT, size
-    residents = targets.select("target", cell_of(size).alias("cell"))
-    return visits.join(residents, "cell").select("query", "target")
+    residents = targets.withColumn("cell", cell_of(size)).withColumnsRenamed({axis: f"some_{axis}" for axis in AXES})
+    pairs = visits.join(residents, "cell").withColumn("gap", F.expr(to_some_target))
+    return pairs.filter(may_hold_nearest).select("query", "target")
 
 
 def _cells(targets: DataFrame, size: float, parent_size: float) -> DataFrame:

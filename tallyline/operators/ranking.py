@@ -15,7 +15,9 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     Spark keeps only `count` rows per group in each task before it shuffles them.
     """
     if not keys:
-        rows = rows.orderBy(*order).limit(count)
+        # The few rows left get a key that Spark cannot fold away, which spares its warning about unkeyed windows.
+        first = rows.orderBy(*order).limit(count).withColumn("_all", F.explode(F.array(F.lit(0))))
+        return top_rows(first, ["_all"], order, count).drop("_all")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).filter(F.col("place") <= count)
 

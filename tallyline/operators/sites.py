@@ -25,7 +25,7 @@ from tallyline.functions.totals import mean_degrees, percent
 from tallyline.operators import kmeans, lloyd
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.neighbours import AXES, cell_of, cells_around, nearest_candidates
-from tallyline.scratch import materialize, materialize_measured, small_frame
+from tallyline.scratch import materialize, materialize_as_table, small_frame
 from tallyline.session import inline_sites
 
 # Far more than the rounding error of a coordinate, in kilometres or degrees, and far less than a building.
@@ -123,7 +123,7 @@ def _districts_by_search(points: DataFrame, sites: DataFrame, iterations: int) -
             F.coalesce("size", F.lit(0)).alias("buildings"),
             F.greatest(*(F.col(axis) != F.col(mean) for axis, mean in zip(POSITION, CENTRE))).alias("has_moved"),
         )
-        centres, measured = materialize_measured(moved, any_moved=F.bool_or("has_moved"))
-        if not measured["any_moved"]:
+        centres = materialize_as_table(moved)
+        if centres.filter("has_moved").isEmpty():
             break
     return centres.withColumnsRenamed(dict(zip(POSITION, CENTRE))).drop("has_moved")

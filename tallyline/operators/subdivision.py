@@ -19,7 +19,7 @@ from tallyline.operators import lloyd
 from tallyline.operators.anchored import ClusteringError, SplitRule
 from tallyline.operators.kmeans import Clustering, array_literal, assign, better_centres, first_centres, fit, summarise
 from tallyline.operators.lookup import Lookup
-from tallyline.scratch import materialize
+from tallyline.scratch import materialize, materialize_as_table
 from tallyline.session import block_rows
 
 _MEAN = ("mean_latitude", "mean_longitude")
@@ -64,7 +64,7 @@ def _passes(points: DataFrame, rule: SplitRule) -> Iterator[DataFrame]:
         assigned = assign(large, F.col("centres"), rule.first_k).withColumn("weight", F.lit(1))
         cells = summarise(assigned, ["cluster_path", "iterations", *_MEAN, *CENTRE], reach)
         decided = _per_cluster(cells, lambda own: pd.DataFrame(_next_steps(own, rule, small_rows)), _STEP_SCHEMA)
-        steps = Lookup(decided, ["parent", "cluster"], any_large=F.bool_or(is_large))
+        steps = Lookup(materialize_as_table(decided), ["parent", "cluster"], any_large=F.bool_or(is_large))
         moved = steps.join_to(assigned.select(*points.columns, F.col("cluster_path").alias("parent"), "cluster"))
         if steps.measured["any_large"]:
             moved = materialize(moved)

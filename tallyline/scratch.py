@@ -33,6 +33,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """`materialize` as Parquet, for rows that a loop joins back to what they were derived from.
+
+    A checkpoint inherits Spark's size estimate, which such a join squares in every iteration until planning
+    stalls on the arithmetic. A table has its true size.
+    """
+    folder = new_folder(rows.sparkSession, "iteration")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning aggregates over all rows that are taken in the same pass."""
     observation = Observation()

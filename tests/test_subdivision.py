@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -51,7 +52,11 @@ def test_exactly_the_wide_clusters_are_split(spark, data_dir):
 def test_clusters_too_large_for_a_task_are_split_by_passes(spark):
     town = np.random.default_rng(4).normal([61, 24], 0.04, (500, 2))
     with settings(spark, {BLOCK_ROWS: 25, BROADCAST_BYTES: 2000}):
-        result = rows_of(subdivide(points_frame(spark, [*town, *[(61, 24)] * 250])))
+        subdivision = subdivide(points_frame(spark, [*town, *[(61, 24)] * 250]))
+        result = rows_of(subdivision)
+    # A size estimate that is squared in every pass has thousands of digits and stalls the planning of deep trees.
+    estimate = subdivision._jdf.queryExecution().optimizedPlan().stats().toString()
+    assert not re.search(r"E\+\d{3}", estimate)
     assert len({row[0] for row in result}) == len(result) == 750
     assert_is_a_subdivision(result)
 

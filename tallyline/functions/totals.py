@@ -1,16 +1,9 @@
 """Sums, shares and distinct counts whose result does not depend on row order or partitioning."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def each(aggregate: Callable[[str], Column], *columns: str) -> list[Column]:
-    """The same aggregate over several columns, each keeping its name."""
-    return [aggregate(column).alias(column) for column in columns]
-
-
 def _fixed_point(value: Column) -> tuple[Column, Column]:
     """Split a value into whole thousandths and the billionths left over, which add up without rounding."""
     scaled = value * 1e3

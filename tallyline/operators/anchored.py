@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.columns import computed_once
 from tallyline.functions.geo import CENTRE, POSITION, small_angle_km
 from tallyline.functions.totals import percent
 from tallyline.operators import kmeans, lloyd
@@ -144,8 +145,7 @@ def narrow(
         done = {key: child for key, child in children.items() if child.start is None}
 
         assigned = kmeans.assign_groups(remaining, [fit.centres for fit in fits])
-        # Behind a generator the assignment is computed once, instead of being copied into the filter.
-        keyed = assigned.select(*points.columns, F.expr(f"explode(array(group * {k} + cluster)) AS child"))
+        keyed = assigned.select(*points.columns, computed_once(F.col("group") * k + F.col("cluster")).alias("child"))
         kept = keyed.filter(F.col("child").isin(list(children)))
         if wide:
             kept = materialize(kept)

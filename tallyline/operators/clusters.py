@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.geo import CENTRE, LATITUDE, LONGITUDE, POSITION, small_angle_km
 from tallyline.operators import kmeans
+from tallyline.operators.assignment import array_literal, assign_groups
 from tallyline.scratch import small_frame
 
 
@@ -15,7 +16,7 @@ def cluster_points(points: DataFrame, k: int, seed: int) -> DataFrame:
     """Label each point with its k-means `cluster` and that cluster's centre."""
     clustering = kmeans.fit(points, k, seed)
     centres = clustering.centres if clustering else np.zeros((1, 2))
-    return kmeans.assign_groups(points, [centres])
+    return assign_groups(points, [centres])
 
 
 def cluster_radii(labelled: DataFrame, anchor_id: str) -> DataFrame:
@@ -67,8 +68,8 @@ def _silhouettes(points: DataFrame, fits: Sequence[kmeans.Clustering]) -> dict[i
 
     others = [f"if(cluster = {other}, NULL, {mean_squared_to(other)})" for other in range(max(map(len, moments)))]
     distances = (
-        kmeans.assign_groups(points, [fit.centres for fit in fits])
-        .withColumn("moments", kmeans.array_literal(moments)[F.col("group")])
+        assign_groups(points, [fit.centres for fit in fits])
+        .withColumn("moments", array_literal(moments)[F.col("group")])
         .withColumn("size", F.expr("moments[cluster][3]"))
         .selectExpr(
             "group",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.games import FIXTURE, GAME, RESULT, SHOT_COLUMNS, as_results, merge_progress, score_progress
+from tallyline.operators.history import without_copies
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.ranking import top_rows
 from tallyline.scratch import materialize
@@ -19,7 +20,7 @@ def newest_versions(deliveries: DataFrame) -> DataFrame:
 def first_versions(shots: DataFrame) -> DataFrame:
     """Exported shots in the form they are stored in: each once, in a version older than any delivery."""
     version = {"received_at": F.lit(None).cast("timestamp_ntz"), "delivery_id": F.lit(None).cast("long")}
-    return shots.distinct().withColumns({"origin": F.lit("kept"), **version})
+    return without_copies(shots, GAME, ["shot_id"]).withColumns({"origin": F.lit("kept"), **version})
 
 
 def pending_changes(stored: DataFrame, deliveries: DataFrame) -> DataFrame:

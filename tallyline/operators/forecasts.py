@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.columns import each
 from tallyline.functions.scoring import REGULATION_SECONDS, SCORE_BEFORE, is_attempt, is_goal
-from tallyline.functions.totals import count_ids, each, id_bits, id_block
+from tallyline.functions.totals import count_ids, id_bits, id_block
 from tallyline.operators import logistic
 from tallyline.operators.lookup import Lookup
 from tallyline.scratch import materialize_measured

@@ -10,8 +10,9 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.columns import each
 from tallyline.functions.scoring import AWAY, HOME, SIDES, goal_for, goal_time, is_goal, score_after
-from tallyline.functions.totals import count_ids, each, id_bits, id_block
+from tallyline.functions.totals import count_ids, id_bits, id_block
 
 GAME = ["season", "game_id"]
 # Spark's sort is fast as long as the first key tells the rows apart, which a dozen seasons do not.

@@ -11,6 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyline.functions.columns import computed_once
 from tallyline.operators.lookup import Lookup, hot_groups, probe
 from tallyline.session import block_rows
 
@@ -35,19 +36,25 @@ def with_history(
     `rows` is read more than once, so materialize it first if it is costly to compute.
     """
     sums, previous = sums or {}, previous or {}
-    oversized = hot_groups(rows, keys).agg(F.sum("blocks")).first()[0]
+    oversized = _oversized_blocks(rows, keys)
     if not oversized:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        if drop_copies:
-            # No group is large even with its copies, so they can be dropped after the window's own sort.
-            repeats = reduce(and_, (F.lag(column).over(window).eqNullSafe(F.col(column)) for column in order))
-            rows = rows.withColumn("_is_copy", repeats).filter("NOT _is_copy").drop("_is_copy")
-        return rows.withColumns(_looking_back(window, sums, previous))
+        unique = _drop_adjacent_copies(rows, keys, order) if drop_copies else rows
+        return unique.withColumns(_looking_back(Window.partitionBy(*keys).orderBy(*order), sums, previous))
 
     cuts = _choose_cuts(rows, keys, order, block_rows(rows.sparkSession) * (1 + oversized // _MAX_BLOCKS))
     blocked = _number_blocks(cuts.join_to(rows, "left"), order, oversized)
-    if drop_copies:
-        blocked = blocked.distinct()
+    result = _across_blocks(blocked.distinct() if drop_copies else blocked, keys, order, sums, previous)
+    return result.select(*rows.columns, *sums, *previous)
+
+
+def _across_blocks(
+    blocked: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    previous: Mapping[str, Column],
+) -> DataFrame:
+    """Look back within each block, and add what the group's earlier blocks hand on."""
     block_keys = [*keys, "_block"]
     block_ends = blocked.filter("_is_cut").groupBy(*block_keys).agg(
         *(F.sum(value).alias(f"_{name}") for name, value in sums.items()),
@@ -60,11 +67,16 @@ def with_history(
     )
     within = blocked.withColumns(_looking_back(Window.partitionBy(*block_keys).orderBy(*order), sums, previous))
     joined = Lookup(block_ends.withColumns(handed_on), block_keys).join_to(within, "left")
-    return joined.select(
-        *rows.columns,
-        *((F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in sums),
-        *(F.coalesce(name, f"_{name}").alias(name) for name in previous),
-    )
+    completed = {name: F.col(name) + F.zeroifnull(f"_{name}") for name in sums}
+    return joined.withColumns(completed | {name: F.coalesce(name, f"_{name}") for name in previous})
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """DISTINCT for rows that `order` tells apart within a group.
+
+    Unless a group is oversized, each stays together and in order, so that it compresses and aggregates well.
+    """
+    return rows.distinct() if _oversized_blocks(rows, keys) else _drop_adjacent_copies(rows, keys, order)
 
 
 def with_trailing_sum(
@@ -82,6 +94,18 @@ def with_trailing_sum(
     return summed.filter(F.col("_block") == own_block).drop("_block")
 
 
+def _oversized_blocks(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The estimated size of all groups that are too large for one task, copies included."""
+    return hot_groups(rows, keys).agg(F.sum("blocks")).first()[0] or 0
+
+
+def _drop_adjacent_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Drop copies by a window, whose shuffle and sort a following window can reuse."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    repeats = reduce(and_, (F.lag(column).over(window).eqNullSafe(F.col(column)) for column in order))
+    return rows.withColumn("_is_copy", repeats).filter("NOT _is_copy").drop("_is_copy")
+
+
 def _looking_back(
     window: WindowSpec, sums: Mapping[str, Column], previous: Mapping[str, Column]
 ) -> dict[str, Column]:
@@ -102,9 +126,8 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row
 
 def _number_blocks(rows: DataFrame, order: Sequence[str], blocks: int) -> DataFrame:
     """Count the cuts at or before each row, by a binary search that stays in generated code."""
-    rows = rows.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_block": F.lit(0)})
+    rows = rows.withColumns({"_is_cut": F.isnotnull("_cuts"), "_position": F.struct(*order), "_block": F.lit(0)})
     for power in reversed(range(min(blocks, _MAX_BLOCKS).bit_length())):
-        further = F.col("_block") + 2**power
-        reached = F.get("_cuts", further - 1) <= F.struct(*order)
-        rows = rows.withColumn("_block", F.when(reached, further).otherwise(F.col("_block")))
-    return rows.drop("_cuts")
+        further = f"_block + {2**power}"
+        rows = rows.withColumn("_block", F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, _block)"))
+    return rows.drop("_cuts", "_position").withColumn("_block", computed_once("_block"))

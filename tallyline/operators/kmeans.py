@@ -22,9 +22,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.geo import CENTRE, LATITUDE, LONGITUDE, POSITION, small_angle_km
+from tallyline.functions.geo import CENTRE, POSITION, small_angle_km
 from tallyline.functions.totals import mean_degrees
 from tallyline.operators import lloyd
+from tallyline.operators.assignment import assign_groups
 
 _RINGS_PER_DOUBLING = 4
 _SECTORS = 32
@@ -32,8 +33,6 @@ _INNERMOST_DEGREES = 1e-7
 # A centre rests when its members' mean is this close, as a share of their root-mean-square distance.
 _RESTING_SHIFT = 0.06
 _SEEDING_ATTEMPTS = 3
-# Splits into up to this many clusters share one piece of generated code.
-_LEAST_SLOTS = 7
 
 
 @dataclass(frozen=True)
@@ -51,43 +50,6 @@ class Clustering:
         return [int(self.cells_of(cluster)["weight"].sum()) for cluster in range(len(self.centres))]
 
 
-def array_literal(values: Sequence | np.ndarray) -> Column:
-    """A nested array of doubles as one expression, without a call into the JVM for every number."""
-
-    def sql(value: Sequence | float) -> str:
-        return f"{float(value)!r}D" if np.isscalar(value) else f"array({', '.join(map(sql, value))})"
-
-    return F.expr(sql(values))
-
-
-def assign(points: DataFrame, centres: Column, most_centres: int) -> DataFrame:
-    """Add the index of each point's nearest centre as `cluster`, the first if tied, and that centre.
-
-    `centres` is a flat array of latitudes and longitudes in turn and may differ from row to row.
-    """
-    squared = ", ".join(
-        f"pow({LATITUDE} - get(_centres, {2 * index}), 2) + pow({LONGITUDE} - get(_centres, {2 * index + 1}), 2)"
-        for index in range(max(most_centres, _LEAST_SLOTS))
-    )
-    columns = [f"`{name}`" for name in points.columns]
-    return (
-        points.withColumn("_centres", centres)
-        .selectExpr("*", f"array({squared}) AS _squared")
-        .selectExpr("*", "coalesce(int(array_position(_squared, array_min(_squared))) - 1, 0) AS cluster")
-        .selectExpr(*columns, "cluster", *(f"get(_centres, 2 * cluster + {axis}) AS {CENTRE[axis]}" for axis in (0, 1)))
-    )
-
-
-def assign_groups(points: DataFrame, centres: Sequence[np.ndarray]) -> DataFrame:
-    """`assign` each point among the centres of its `group`, which indexes the given list.
-
-    The centres reach the query as data, not as constants in its generated code, so every iteration reuses the
-    code that the JVM has already compiled.
-    """
-    listed = array_literal([own.ravel() for own in centres])
-    return assign(points, F.explode(listed) if len(centres) == 1 else F.get(listed, "group"), max(map(len, centres)))
-
-
 @cache
 def _cell_expressions() -> tuple[list[Column], list[Column]]:
     north, east = (F.col(axis) - F.col(centre) for axis, centre in zip(POSITION, CENTRE))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.columns import computed_once
 from tallyline.operators.history import with_history
 from tallyline.operators.lookup import Lookup
 
@@ -15,8 +16,8 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     Spark keeps only `count` rows per group in each task before it shuffles them.
     """
     if not keys:
-        # The few rows left get a key that Spark cannot fold away, which spares its warning about unkeyed windows.
-        first = rows.orderBy(*order).limit(count).withColumn("_all", F.explode(F.array(F.lit(0))))
+        # The few rows left get a key, which spares Spark's warning about windows over whole tables.
+        first = rows.orderBy(*order).limit(count).withColumn("_all", computed_once(F.lit(0)))
         return top_rows(first, ["_all"], order, count).drop("_all")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).filter(F.col("place") <= count)

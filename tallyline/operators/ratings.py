@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.totals import each
+from tallyline.functions.columns import each
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.standings import TEAM, head_to_head_records
 from tallyline.scratch import materialize_measured

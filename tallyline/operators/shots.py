@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.columns import each
 from tallyline.functions.scoring import (
     AWAY,
     HOME,
@@ -21,7 +22,7 @@ from tallyline.functions.scoring import (
     is_on_target,
     score_after,
 )
-from tallyline.functions.totals import count_ids, each, id_bits, id_block
+from tallyline.functions.totals import count_ids, id_bits, id_block
 from tallyline.operators.games import FIXTURE, GAME, GAME_FOR_SORTING, per_game
 from tallyline.operators.history import with_history
 from tallyline.scratch import materialize

@@ -15,8 +15,9 @@ from tallyline.operators.anchored import SplitRule, anchor_positions, narrow
 from tallyline.operators.lookup import rows_at_keys
 from tallyline.operators.subdivision import subdivide
 from tallyline.scratch import materialize, small_frame
-from tallyline.session import inline_sites
 
+# Bounds the clusters that are split in one pass, and with them the size of the collected summaries.
+_FEW_ANCHORS = 64
 _CLUSTER_OF_BUILDING = (
     "building_id string, final_cluster string, passes int, "
     "centre_latitude double, centre_longitude double, radius_km double, buildings bigint"
@@ -28,9 +29,8 @@ def site_clusters(points: DataFrame, sites: DataFrame, rule: SplitRule = SplitRu
 
     A site whose building has no point gets nulls and does not hold up the others.
     """
-    most = inline_sites(points.sparkSession)
-    anchors = anchor_positions(rows_at_keys(points, sites, ["building_id"])).limit(most + 1).collect()
-    if len(anchors) <= most:
+    anchors = anchor_positions(rows_at_keys(points, sites, ["building_id"])).limit(_FEW_ANCHORS + 1).collect()
+    if len(anchors) <= _FEW_ANCHORS:
         clusters, members = _by_narrowing(points, dict(anchors), rule)
     else:
         clusters, members = _by_subdividing(points, sites, rule)

@@ -7,7 +7,7 @@ table and is searched on a grid. Sites without a usable position attract no poin
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import (
@@ -22,7 +22,8 @@ from tallyline.functions.geo import (
     is_point,
 )
 from tallyline.functions.totals import mean_degrees, percent
-from tallyline.operators import kmeans, lloyd
+from tallyline.operators import lloyd
+from tallyline.operators.assignment import ON_THE_SPHERE, assign_groups
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.neighbours import AXES, cell_of, cells_around, nearest_candidates
 from tallyline.scratch import materialize, materialize_as_table, small_frame
@@ -32,11 +33,13 @@ from tallyline.session import inline_sites
 _SLACK = 1e-7
 
 
-def _short_list(sites: DataFrame) -> list[Row] | None:
+def _short_list(sites: DataFrame) -> tuple[list[int], np.ndarray] | None:
     """The ids and positions of the usable sites, by id; None if they are too many to write into a query."""
     most = inline_sites(sites.sparkSession)
-    found = sites.filter(is_point()).select("site_id", *POSITION).limit(most + 1).collect()
-    return sorted(found) if len(found) <= most else None
+    found = sorted(sites.filter(is_point()).select("site_id", *POSITION).limit(most + 1).collect())
+    if len(found) > most:
+        return None
+    return [site.site_id for site in found], np.array([site[1:] for site in found])
 
 
 def _nearest_by_search(
@@ -74,11 +77,16 @@ def with_nearest_site(points: DataFrame, sites: DataFrame) -> DataFrame:
         positions = points.select(*POSITION).distinct()
         found = _nearest_by_search(positions, sites, cartesian_km(), 2 * EARTH_RADIUS_KM, distance)
         placed = Lookup(found, POSITION).join_to(points)
-    else:
-        offers = [F.struct(great_circle_km(POSITION, position), F.lit(site_id)) for site_id, *position in listed]
-        named = F.array(*offers).cast("array<struct<distance double, site_id bigint>>")
-        placed = points.withColumn("nearest", F.array_min(named))
-    return placed.select(*points.columns, "nearest.site_id", F.col("nearest.distance").alias("distance_km"))
+        return placed.select(*points.columns, "nearest.site_id", F.col("nearest.distance").alias("distance_km"))
+
+    ids, positions = listed
+    if not ids:
+        return points.selectExpr("*", "bigint(NULL) AS site_id", "double(NULL) AS distance_km")
+    return assign_groups(points, [positions], ON_THE_SPHERE).select(
+        *points.columns,
+        F.get(F.lit(ids), "cluster").cast("long").alias("site_id"),
+        great_circle_km(POSITION, CENTRE).alias("distance_km"),
+    )
 
 
 def districts(points: DataFrame, sites: DataFrame, iterations: int = lloyd.MAX_ITERATIONS) -> DataFrame:
@@ -90,20 +98,20 @@ def districts(points: DataFrame, sites: DataFrame, iterations: int = lloyd.MAX_I
     listed = _short_list(sites)
     if listed is None:
         return _districts_by_search(points, sites, iterations)
-    centres, sizes = np.array([position for _, *position in listed]), {}
+    (ids, centres), sizes = listed, {}
     means = [F.count("*"), *map(mean_degrees, POSITION)]
     positions = points.select(*POSITION).persist()
     try:
-        for _ in range(iterations if listed else 0):
+        for _ in range(iterations if ids else 0):
             before, sizes = centres.copy(), {}
-            moves = kmeans.assign_groups(positions, [before]).groupBy("cluster").agg(*means)
+            moves = assign_groups(positions, [before]).groupBy("cluster").agg(*means)
             for cluster, size, *mean in moves.collect():
                 sizes[cluster], centres[cluster] = size, mean
             if np.array_equal(before, centres):
                 break
     finally:
         positions.unpersist()
-    rows = [(site.site_id, *centres[index].tolist(), sizes.get(index, 0)) for index, site in enumerate(listed)]
+    rows = [(site_id, *centres[index].tolist(), sizes.get(index, 0)) for index, site_id in enumerate(ids)]
     schema = "site_id bigint, centre_latitude double, centre_longitude double, buildings bigint"
     return small_frame(points.sparkSession, rows, schema)
 

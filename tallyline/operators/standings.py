@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.columns import each
 from tallyline.functions.scoring import HOME, has_overtime_goal, is_defeat, is_win, points_earned
-from tallyline.functions.totals import each
 from tallyline.operators.games import GAME, team_games
 from tallyline.operators.history import with_history, with_trailing_sum
 from tallyline.operators.lookup import Lookup, rows_at_keys

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.geo import CENTRE, EARTH_RADIUS_KM, POSITION, small_angle_km
 from tallyline.operators import lloyd
 from tallyline.operators.anchored import ClusteringError, SplitRule
-from tallyline.operators.kmeans import Clustering, array_literal, assign, better_centres, first_centres, fit, summarise
+from tallyline.operators.assignment import array_literal, assign
+from tallyline.operators.kmeans import Clustering, better_centres, first_centres, fit, summarise
 from tallyline.operators.lookup import Lookup
 from tallyline.scratch import materialize, materialize_as_table
 from tallyline.session import block_rows

@@ -43,8 +43,11 @@ def average_word_length(counts: DataFrame) -> DataFrame:
 
 
 def word_report(counts: DataFrame, least_count: int) -> DataFrame:
-    """The ten top English words, the five top five-letter Finnish words, the longest frequent word and the
-    average word lengths, as one table and from one computation of the counts."""
+    """Four answers as one table, from one computation of the counts.
+
+    They are the ten top English words, the five top Finnish words of five letters, the longest frequent word
+    and each language's average word length.
+    """
     counts = materialize(counts)
     averages = average_word_length(counts).withColumnsRenamed(
         {"total_words": "word_count", "average_word_length": "average_length"}

@@ -37,4 +37,4 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def inline_sites(spark: SparkSession) -> int:
     """The longest list of sites that is written into a query rather than joined as a table."""
-    return int(spark.conf.get(INLINE_SITES, "64"))
+    return int(spark.conf.get(INLINE_SITES, "1000"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyline.functions.totals import each
+from tallyline.functions.columns import each
 from tallyline.operators.corrections import newest_versions
 from tallyline.operators.games import GAME, as_results, merge_progress, score_progress
 from tallyline.operators.lookup import Lookup
@@ -59,10 +59,11 @@ class Standings(Scoreboard):
 
     def _stored_progress(self, arrived: DataFrame) -> DataFrame:
         """The scoreboard's rows for the arrived games. Their key range lets Parquet skip most of the others."""
-        bounds = {f"{end.__name__}_{key}": end(key) for key in GAME for end in (F.min, F.max)}
-        games = Lookup(arrived.select(*GAME), GAME, **bounds)
-        season, game = (F.col(key).between(games.measured[f"min_{key}"], games.measured[f"max_{key}"]) for key in GAME)
-        return materialize(self.table.read(lambda parts: games.join_to(parts.filter(season & game), "left_semi")))
+        spans = {key: F.struct(F.min(key), F.max(key)) for key in GAME}
+        games = Lookup(arrived.select(*GAME), GAME, **spans)
+        in_span = F.col("season").between(*games.measured["season"])
+        in_span &= F.col("game_id").between(*games.measured["game_id"])
+        return materialize(self.table.read(lambda parts: games.join_to(parts.filter(in_span), "left_semi")))
 
     def result(self) -> DataFrame:
         if self.records.exists():

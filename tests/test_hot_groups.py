@@ -41,6 +41,13 @@ def test_history_equals_a_window(spark, rows, block_rows):
         assert_rows(result, rows_of(expected))
 
 
+def test_history_with_the_greatest_number_of_blocks(spark):
+    rows = spark.range(25_000).withColumn("key", F.col("id") < 0)
+    with settings(spark, {BLOCK_ROWS: 1}):
+        numbered = with_history(rows, ["key"], ["id"], sums={"earlier": F.lit(1)})
+        assert rows_of(numbered.agg(F.count_if(F.col("earlier") == F.col("id")))) == [(25_000,)]
+
+
 def test_history_spreads_a_hot_group(spark, rows):
     with settings(spark, {BLOCK_ROWS: 25, **UNMERGED_PARTITIONS}):
         assert largest_partition_share(with_history(rows, ["key"], ["position"], sums={"sum": F.col("value")})) < 0.3

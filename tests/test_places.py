@@ -77,6 +77,24 @@ def test_nearest_site_by_list_and_by_search(spark, awkward_dir, inline_sites):
     assert_matches_sql(placed, awkward_dir, NEAREST_SITES)
 
 
+def test_many_sites_give_the_same_answers_by_list_and_by_search(spark):
+    generator = np.random.default_rng(9)
+    points = points_frame(spark, generator.normal([61, 24], 1, (500, 2)))
+    rows = [(number, *position) for number, position in enumerate(generator.normal([61, 24], 0.5, (200, 2)).tolist())]
+    many = small_frame(spark, rows, "site_id bigint, latitude_wgs84 double, longitude_wgs84 double")
+    nearest, districts = rows_of(sites.with_nearest_site(points, many)), rows_of(sites.districts(points, many, 1))
+    with settings(spark, {INLINE_SITES: 100}):
+        assert_rows(sites.with_nearest_site(points, many), nearest)
+        assert_rows(sites.districts(points, many, 1), districts)
+
+
+def test_a_point_midway_goes_to_the_least_site_id(spark):
+    schema = "site_id bigint, latitude_wgs84 double, longitude_wgs84 double"
+    either_side = small_frame(spark, [(9, 61.0, 24.0), (4, 61.0, 25.0), (7, 61.0, 26.0)], schema)
+    midway = points_frame(spark, [(62, 24.5), (60, 25.5)])
+    assert rows_of(sites.with_nearest_site(midway, either_side).select("site_id")) == [(4,), (4,)]
+
+
 def test_without_usable_sites(spark):
     points = points_frame(spark, [(61, 24)])
     misplaced = frame(spark, ANCHOR_SITES, [{"site_id": 1, "latitude_wgs84": 99}])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.totals import id_bits, id_block
 from tallyline.operators.games import FIXTURE, GAME, RESULT, SHOT_COLUMNS, as_results, merge_progress, score_progress
 from tallyline.operators.history import without_copies
 from tallyline.operators.lookup import Lookup
@@ -40,25 +41,34 @@ def redone_games(shots: DataFrame, deliveries: DataFrame) -> DataFrame:
     `status` compares it with the result of the exported shots alone: `same`, `changed`, `new`, or `gone` for a
     game that has no shots left. `deliveries` must hold all deliveries since the export.
     """
+    touched = Lookup(_touched_games(shots, deliveries), GAME, seasons=F.collect_set("season"))
+    affected = touched.join_to(shots.filter(F.col("season").isin(touched.measured["seasons"])), "left_semi")
     newest = materialize(newest_versions(deliveries).select("shot_id", *SHOT_COLUMNS))
     replaced = Lookup(newest.select("shot_id", F.lit(True).alias("is_replaced")), ["shot_id"])
-    left = replaced.join_to(shots.select("shot_id", *GAME), "left_semi").select(*GAME)
-    touched = Lookup(left.unionByName(deliveries.select(*GAME)).distinct(), GAME, seasons=F.collect_set("season"))
 
-    in_touched_seasons = shots.filter(F.col("season").isin(touched.measured["seasons"]))
-    affected = replaced.join_to(touched.join_to(in_touched_seasons, "left_semi"), "left")
-    progress = materialize(score_progress(affected, split_by=["is_replaced"]))
-    unreplaced = progress.filter("is_replaced IS NULL").drop("is_replaced")
+    # One pass over the affected shots serves both results: with the replaced shots, and with their successors.
+    exported = materialize(score_progress(replaced.join_to(affected, "left"), split_by=["is_replaced"]))
+    current = exported.filter("is_replaced IS NULL").drop("is_replaced").unionByName(score_progress(newest))
+    compared = touched.table
+    for name, parts in {"before": exported, "after": current}.items():
+        results = as_results(merge_progress(parts)).select(*GAME, F.struct(*FIXTURE, *RESULT).alias(name))
+        compared = compared.join(results, GAME, "left")
 
-    def results(parts: DataFrame, name: str) -> DataFrame:
-        return as_results(merge_progress(parts)).select(*GAME, F.struct(*FIXTURE, *RESULT).alias(name))
-
-    before, after = results(progress, "before"), results(unreplaced.unionByName(score_progress(newest)), "after")
     status = (
         F.when(F.isnull("after"), "gone")
         .when(F.isnull("before"), "new")
         .when(F.col("before") == F.col("after"), "same")
         .otherwise("changed")
     )
-    compared = touched.table.join(after, GAME, "left").join(before, GAME, "left")
     return compared.select(*GAME, "after.*", status.alias("status"))
+
+
+def _touched_games(shots: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The games that a delivery names, and those in which the export has a delivered shot.
+
+    The ids are matched 64 at a time, as bit masks, so that the shots themselves are not shuffled.
+    """
+    exported = shots.groupBy(*GAME, id_block("shot_id")).agg(id_bits("shot_id").alias("exported"))
+    delivered = deliveries.groupBy(id_block("shot_id")).agg(id_bits("shot_id").alias("delivered"))
+    left = exported.join(delivered, "id_block").filter("(exported & delivered) <> 0")
+    return left.select(*GAME).unionByName(deliveries.select(*GAME)).distinct()

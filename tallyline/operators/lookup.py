@@ -71,7 +71,8 @@ class Lookup:
             return side.join(F.broadcast(hot.table), self.keys, "left").withColumn("_salt", salt).drop("_salts")
 
         salts = F.coalesce("_salts", F.lit(1))
-        # The partition number separates exact copies and, unlike a random number, is the same on a retry.
+        # The partition number keeps exact copies as far apart as they came. Unlike a random number, it is the same
+        # when a lost task is run again.
         dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts))
         copied = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 LATITUDE, LONGITUDE = POSITION = ("latitude_wgs84", "longitude_wgs84")
 CENTRE = ("centre_latitude", "centre_longitude")
+# The radius at the equator, on which all distances are based.
 EARTH_RADIUS_KM = 6378.1
 
 Position = tuple[Column | str | float, Column | str | float]

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The labels of the shot feed, and the length of three periods of twenty minutes.
 HOME, AWAY = "HOME", "AWAY"
 SIDES = (HOME, AWAY)
 GOAL, SAVED, MISSED = "GOAL", "SHOT", "MISS"

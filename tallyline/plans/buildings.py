@@ -19,6 +19,7 @@ from tallyline.sources.tables import ANCHOR_SITES, BUILDINGS
 
 log = logging.getLogger(__name__)
 
+# The default anchor building and its postal code.
 ANCHOR, POSTAL_CODE = "900000001A", "33720"
 RADIUS_KM, FIRST_K, SEED = SplitRule.radius_km, SplitRule.first_k, SplitRule.seed
 

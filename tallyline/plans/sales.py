@@ -12,6 +12,7 @@ from tallyline.sources.charts import check_chart_lines, load_chart_lines, load_s
 from tallyline.sources.stored import StoredTable
 from tallyline.sources.tables import TITLE_SALES
 
+# The years that the publisher reports cover by default.
 FIRST_YEAR, LAST_YEAR = 2000, 2009
 _PUBLISHER_COLUMNS = ["publisher", "release_year", "eu_sales", "global_sales"]
 

@@ -11,6 +11,7 @@ from tallyline.operators import sketches, vocabulary, words
 from tallyline.sources.articles import TEXT_COLUMNS, load_articles
 from tallyline.sources.tables import LANGUAGE_RULES
 
+# How often a word must occur, by default, to count as frequent.
 LEAST_COUNT = 150
 
 

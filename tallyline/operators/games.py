@@ -175,6 +175,7 @@ def comeback_wins(shots: DataFrame) -> DataFrame:
     )
 
     def team(side: str, deficit: Column) -> Column:
+        # With the goals first, the greater struct is the winner's.
         return F.struct(
             F.max(f"{side}_goals").alias("goals"),
             F.min(f"{side}_team_code").alias("code"),

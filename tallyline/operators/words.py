@@ -70,20 +70,21 @@ def merge_counts(counts: DataFrame, by: Sequence[str] = ("language",)) -> DataFr
 
 def article_statistics(lines: DataFrame) -> DataFrame:
     """Each article's lines, words, vocabulary, mean word length and longest word (the least if tied)."""
-    keys, word = ["language", "article_id"], F.col("word")
+    keys, word = ["article_id", "language"], F.col("word")
     tokens = lines.select("*", F.posexplode(cleaned_tokens("line_text")).alias("position", "token"))
     # Rejected tokens stay as one null word per article, so that lines without a word are counted too.
     counts = tokens.groupBy(*keys, F.when(is_word(F.col("token")), F.col("token")).alias("word")).agg(
         F.count("*").alias("tokens"), F.count_if(F.col("position") == 0).alias("lines")
     )
     total_words = F.sum(F.when(word.isNotNull(), F.col("tokens")).otherwise(0))
-    return counts.groupBy(*keys).agg(
+    articles = counts.groupBy(*keys).agg(
         F.sum("lines").alias("line_count"),
         total_words.alias("total_words"),
         F.count(word).alias("distinct_words"),
         F.try_divide(F.sum(F.length(word) * F.col("tokens")), total_words).alias("average_word_length"),
         F.min(F.when(word.isNotNull(), F.struct(-F.length(word), word)))["word"].alias("longest_word"),
     )
+    return articles.select("language", *articles.drop("language").columns)
 
 
 def _judged_tokens(lines: DataFrame, languages: Sequence[Language]) -> DataFrame:

@@ -33,9 +33,12 @@ def all_reports_run(
     articles_path: str,
     buildings_path: str,
     output_dir: str | None = None,
+    first_year: int = sales.FIRST_YEAR,
+    last_year: int = sales.LAST_YEAR,
+    rule: str = standings.DEFAULT_RULE,
+    strict: bool = False,
     anchor: str = buildings.ANCHOR,
     postal_code: str = buildings.POSTAL_CODE,
-    rule: str = standings.DEFAULT_RULE,
 ) -> DataFrame:
     """Run all four reports side by side and return every figure as `report`, `subject`, `measure`, `value`.
 
@@ -48,9 +51,9 @@ def all_reports_run(
         return share.select(F.lit(anchor).alias("anchor"), F.lit(postal_code).alias("postal_code"), "*")
 
     builders = {
-        "sales": lambda: sales.top_publisher_yearly_sales(spark, charts_path),
+        "sales": lambda: sales.top_publisher_yearly_sales(spark, charts_path, first_year, last_year),
         "standings": lambda: season_awards(game_results(SHOTS.read(spark, shots_path, SHOT_COLUMNS), rule)),
-        "words": lambda: words.word_report(spark, articles_path),
+        "words": lambda: words.word_report(spark, articles_path, strict),
         "cluster": cluster_report,
     }
     compute = inheritable_thread_target(spark)(lambda build: materialize(build()))

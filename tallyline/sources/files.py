@@ -26,6 +26,11 @@ class Location:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def last_match(self) -> str | None:
+        """Taking the path as a pattern, the greatest file name that fits it."""
+        matches = self._file_system.globStatus(self._path)
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

@@ -1,14 +1,12 @@
 """Parquet outputs that a stopped job cannot leave half-written.
 
 Every write goes to a new folder, and a small numbered manifest then names the folders that make up the table.
-Readers see the table as it was before a write or after it. Nothing is overwritten or deleted: folders that
-`live_folders` no longer lists can be expired by the storage's own retention rules. A table has one writer at
-a time.
+Readers see the table as it was before a write or after it. Nothing is overwritten or deleted here; older
+manifests, and folders that `live_folders` no longer lists, may be expired. A table has one writer at a time.
 """
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Collection
 from functools import reduce
 
@@ -27,7 +25,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
-        return self._manifest_file(1).exists()
+        return self._version() > 0
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream has already written that micro-batch here."""
@@ -48,12 +46,9 @@ class StoredTable:
         return self.root / f"_manifests/{version:010d}.json"
 
     def _version(self) -> int:
-        """The newest manifest's number. They have no gaps, so bisection spares listing a long history."""
-        beyond = 1
-        while self._manifest_file(beyond).exists():
-            beyond *= 2
-        unknown = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect_left(unknown, True, key=lambda n: not self._manifest_file(n).exists())
+        """The newest manifest's number; 0 if there is none."""
+        newest = (self.root / "_manifests/*.json").last_match()
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def _manifest(self) -> dict:
         version = self._version()
@@ -62,6 +57,7 @@ class StoredTable:
         return json.loads(self._manifest_file(version).read_text())
 
     def _folders(self) -> dict:
+        """The live folders, each with what its kind of table notes about it: its seasons, or its age."""
         return self._manifest()["folders"] if self.exists() else {}
 
     def _read_folders(self, schema: str, folders: Collection[str], **options: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Postal areas, nearest neighbours and sites."""
 
+import logging
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from tallyline.plans import buildings
 from tallyline.plans.buildings_sql import NEAREST_SITES, POSTAL_AREA_DISTANCES
 from tallyline.scratch import small_frame
 from tallyline.session import INLINE_SITES
+from tallyline.sources.stored import StoredTable
 from tallyline.sources.tables import ANCHOR_SITES, BUILDINGS
 from tests.support import (
     assert_matches_sql,
@@ -25,6 +28,14 @@ from tests.support import (
 )
 
 
+def test_points_and_rows_set_aside_add_up_to_the_register(spark, awkward_dir, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "tallyline"):
+        points = buildings.buildings_load(spark, awkward_dir, set_aside_dir=str(tmp_path))
+    set_aside = StoredTable(spark, tmp_path).read()
+    assert f"set aside {set_aside.count()} buildings" in caplog.text
+    assert_rows(points.drop("features").union(set_aside), rows_of(BUILDINGS.load(spark, awkward_dir)))
+
+
 def test_area_spread_is_within_its_rank_error(spark, data_dir):
     statement = f"SELECT postal_code, list(distance_km) FROM ({POSTAL_AREA_DISTANCES}) GROUP BY 1"
     exact = dict(run_sql(data_dir, statement).fetchall())

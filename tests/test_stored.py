@@ -1,3 +1,6 @@
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -31,6 +34,17 @@ def test_a_reader_keeps_its_version_and_nothing_is_deleted(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_table_needs_only_its_newest_manifest_and_live_folders(spark, tmp_path):
+    table = StoredTable(spark, tmp_path / "full")
+    for rows in (1, 2, 3):
+        table.replace(spark.range(rows))
+    for folder in map(Path, table.live_folders()):
+        shutil.copytree(folder, tmp_path / "expired" / folder.name)
+    older = shutil.ignore_patterns("*1.json*", "*2.json*")
+    shutil.copytree(tmp_path / "full" / "_manifests", tmp_path / "expired" / "_manifests", ignore=older)
+    assert StoredTable(spark, tmp_path / "expired").read().count() == 3
+
+
 def test_seasons_are_replaced_one_by_one(spark, tmp_path):
     table = SeasonTable(spark, tmp_path)
     table.replace(small_frame(spark, [(2020, 1), (2021, 1), (2022, 1)], SCHEMA))

@@ -71,6 +71,14 @@ def test_resuming_after_stops_before_and_after_a_commit(spark, awkward_dir, tmp_
     assert_matches_sql(job().catch_up(), awkward_dir, statement)
 
 
+def test_standings_stay_right_when_stored_parts_are_combined(spark, awkward_dir, tmp_path):
+    for number, rows in enumerate(in_batches(read_table(awkward_dir, SHOTS), 9)):
+        write_file(tmp_path / "arrivals" / f"{number}.parquet", SHOTS, rows)
+    job = shots.Standings(spark, tmp_path / "arrivals", tmp_path / "target", files_per_batch=1)
+    assert_matches_sql(job.catch_up(), awkward_dir, standings_sql.REGULAR_SEASON_RECORDS)
+    assert len(job.table.live_folders()) == len(job.records.live_folders()) == 2
+
+
 def test_standings_take_back_points_and_teams(spark, tmp_path):
     goal = {"season": 2022, "game_id": 1, "is_playoff_game": 0, "shot_event": "GOAL", "away_team_code": "AWAY"}
     job = shots.Standings(spark, tmp_path / "arrivals", tmp_path / "target")

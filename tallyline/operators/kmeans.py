@@ -3,7 +3,7 @@
 An iteration is one Spark aggregation over all points. It assigns each point to its nearest centre and sums
 the points up, not per cluster as plain k-means does, but per cell of a polar grid around each centre. The
 cells give every cluster's exact size, mean and radius, and they are fine enough to work out where the centres
-are heading. A fit therefore takes two or three passes over the data instead of twenty. The rings widen with
+are heading. A fit therefore takes a few passes over the data instead of twenty. The rings widen with
 distance, so a cluster has at most about 4,000 cells whatever its size, its scale or its outliers.
 
 Spark ML's estimator is on offer too, but is not the default: its centres change with the partitioning, and it can

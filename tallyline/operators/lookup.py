@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from tallyline.scratch import materialize_measured
 from tallyline.session import block_rows, broadcast_bytes
 
-PROBES_PER_BLOCK = 20
+_PROBES_PER_BLOCK = 20
 # A key that is not among the 10,000 largest holds under 0.01% of the rows, and so does one of 10,000 pieces.
 _MAX_SALTED_KEYS = 10_000
 _MAX_SALTS = 10_000
@@ -22,7 +22,7 @@ def rows_at_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
 
 def probe(rows: DataFrame, rows_per_block: int) -> tuple[DataFrame, int]:
     """A thin random sample for planning how to divide the work, and how many of its rows stand for a block."""
-    per_block = min(PROBES_PER_BLOCK, rows_per_block)
+    per_block = min(_PROBES_PER_BLOCK, rows_per_block)
     return rows.sample(per_block / rows_per_block, seed=0), per_block
 
 
@@ -32,7 +32,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return probes.groupBy(*keys).agg(F.ceil(F.count("*") / per_block).alias("blocks")).filter("blocks > 1")
 
 
-def row_bytes(rows: DataFrame) -> Column:
+def _row_bytes(rows: DataFrame) -> Column:
     """Roughly the size of a row: eight bytes per column, plus the text of strings and nested values."""
     size = F.lit(8 * len(rows.columns))
     for field in rows.schema:
@@ -50,7 +50,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
         self.keys = list(keys)
-        self.table, self.measured = materialize_measured(table, size=F.sum(row_bytes(table)), **measures)
+        self.table, self.measured = materialize_measured(table, size=F.sum(_row_bytes(table)), **measures)
         self.is_empty = not self.measured["size"]
         self.is_small = self.is_empty or self.measured["size"] <= broadcast_bytes(table.sparkSession)
 

@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.operators.lookup import Lookup
 from tallyline.scratch import materialize_measured
 
 AXES = ("x", "y", "z")
@@ -22,7 +23,8 @@ def _cell_id(indices: Iterable[str]) -> str:
 
 def _length(offset: str) -> str:
     """The length of a vector, given its component along `{axis}`."""
-    return f"sqrt({' + '.join(f'pow({offset.format(axis=axis)}, 2)' for axis in AXES)})"
+    squares = " + ".join(f"pow({offset.format(axis=axis)}, 2)" for axis in AXES)
+    return f"sqrt({squares})"
 
 
 def cell_of(size: float) -> Column:
@@ -45,19 +47,20 @@ def nearest_candidates(queries: DataFrame, targets: DataFrame, reach: float, sla
 
     A grid of fixed size would compare all pairs in a dense town. This is a branch-and-bound search instead:
     one target per cell bounds the distance to the nearest, cells lying wholly beyond that bound are dropped,
-    and the rest are divided until each holds only a few targets. Adaptive execution splits the joins where
-    many queries share a cell.
+    and the rest are divided until each holds only a few targets. A whole town may share a cell of the first
+    level, so that join is broadcast or salted; adaptive execution splits what is still skewed below it.
     """
+    gap = _length("greatest(least_{axis} - {axis}, {axis} - greatest_{axis}, 0)")
+    to_some_target = _length("{axis} - some_{axis}")
+    may_hold_nearest = F.col("gap") <= F.col("bound") + slack
+
     size = 2.0 * (reach + slack)
     searches = queries.select(
         "query", *AXES, F.lit(float(reach)).alias("bound"), F.explode(cells_around(size)).alias("parent")
     )
-    gap = _length("greatest(least_{axis} - {axis}, {axis} - greatest_{axis}, 0)")
-    to_some_target = _length("{axis} - some_{axis}")
-    may_hold_nearest = F.col("gap") <= F.col("bound") + slack
-    parent_size = size
+    reached = Lookup(_cells(targets, size, size), ["parent"]).join_to(searches)
     while True:
-        visits = searches.join(_cells(targets, size, parent_size), "parent").selectExpr(
+        visits = reached.selectExpr(
             "query", *AXES, "cell", "targets", f"{gap} AS gap", f"least(bound, {to_some_target}) AS bound"
         )
         visits = visits.filter(may_hold_nearest).withColumn("bound", F.min("bound").over(Window.partitionBy(*AXES)))
@@ -65,7 +68,9 @@ def nearest_candidates(queries: DataFrame, targets: DataFrame, reach: float, sla
         if (measured["fullest"] or 0) <= _CELL_TARGETS or size <= slack:
             break
         searches = visits.select("query", *AXES, "bound", F.col("cell").alias("parent"))
-        size, parent_size = size / _REFINEMENT, size
+        reached = searches.join(_cells(targets, size / _REFINEMENT, size), "parent")
+        size /= _REFINEMENT
+
     residents = targets.withColumn("cell", cell_of(size)).withColumnsRenamed({axis: f"some_{axis}" for axis in AXES})
     pairs = visits.join(residents, "cell").withColumn("gap", F.expr(to_some_target))
     return pairs.filter(may_hold_nearest).select("query", "target")

@@ -1,5 +1,6 @@
 """Streams end with the batch result, however the rows are spread over batches and wherever a run is stopped."""
 
+import os
 from random import Random
 
 import numpy as np
@@ -102,6 +103,24 @@ def test_a_goal_repeated_after_a_restart_is_published_once(spark, awkward_dir, t
     assert_matches_sql(feed, awkward_dir, shots_sql.GOAL_FEED)
 
 
+def test_a_batch_of_goals_that_failed_midway_is_published_once(spark, awkward_dir, tmp_path):
+    batches = in_batches(read_table(awkward_dir, SHOTS), 3)
+    for number, rows in enumerate(batches):
+        write_file(tmp_path / "arrivals" / f"{number}.parquet", SHOTS, rows)
+        os.utime(tmp_path / "arrivals" / f"{number}.parquet", (number + 1, number + 1))
+    # The damage to the newest file is made up for the test.
+    damaged = tmp_path / "arrivals" / "2.parquet"
+    content = damaged.read_bytes()
+    damaged.write_bytes(bytes(len(content)))
+    feed = shots.GoalFeed(spark, tmp_path / "arrivals", tmp_path / "target", files_per_batch=2)
+    with pytest.raises(StreamingQueryException):
+        feed.catch_up()
+    assert feed.result().count() > 0
+
+    damaged.write_bytes(content)
+    assert_matches_sql(feed.catch_up(), awkward_dir, shots_sql.GOAL_FEED)
+
+
 @pytest.mark.parametrize(
     "job, table, key, name, statement",
     [

@@ -9,6 +9,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyline.session import overridden
+from tallyline.sources.files import Location
+
+# Once a table is written nothing reads its shuffle files again, and a hot join key is worth an extra shuffle.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -44,6 +53,36 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Scratch:
+    """The intermediate tables of one operator, in a new shared folder that is removed on leaving the block.
+
+    Unlike a checkpoint, a table tells Spark its true size, and Spark can split the hot keys of a join with it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        Location(self._spark, self._folder).delete()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once; they can be read until the block ends."""
+        return self._write(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, as a result that outlives the block."""
+        return self._write(rows, new_folder(self._spark, "result"))
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        with overridden(self._spark, _WHILE_STORING):
+            rows.write.parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning aggregates over all rows that are taken in the same pass."""
     observation = Observation()

@@ -50,3 +50,7 @@ class Location:
         """Give the file or folder a name that is not taken yet."""
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(f"cannot rename {self.path} to {target.path}")
+
+    def delete(self) -> None:
+        """Remove a folder that the caller made itself, with all that is in it."""
+        self._file_system.delete(self._path, True)

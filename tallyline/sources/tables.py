@@ -72,6 +72,14 @@ class Table:
         return spark.readStream.schema(self.schema).options(**options).parquet(pattern)
 
 
+def spread_if_unsplit(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out a table that is small enough to be read by a single task, for work that costs much per row."""
+    spark = rows.sparkSession
+    size = int(rows._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes())
+    is_one_split = size < spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.repartition(spark.sparkContext.defaultParallelism, key) if is_one_split else rows
+
+
 SHOTS = Table(
     "shots",
     {

@@ -27,6 +27,7 @@ _FEATURE_BITS = 15
 _FEATURES = 1 << _FEATURE_BITS
 _GRAM_BYTES = (2, 3)
 _LENGTH_CLASSES = 33
+_LEAST_CLASS_TEXTS = 20
 _LLOYD_STEPS = 10
 _MAX_LANGUAGES = 500
 # A cluster with less of its language's sample is noise or junk; as a centroid it would let more of the same in.
@@ -35,7 +36,7 @@ _LEAST_CLUSTER_SHARE = 0.1
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit centroids as rows, the number of each one's language, and the mean cosine per language and length class."""
+    """Unit centroids as rows, the number of each one's language, and the usual cosine by language and length."""
 
     languages: list[str]
     idf: np.ndarray
@@ -180,12 +181,17 @@ def _spherical_kmeans(sample: pa.Table, idf: np.ndarray, k: int) -> np.ndarray:
 
 
 def _usual_cosines(rows: DataFrame, model: LanguageModel) -> np.ndarray:
-    """The mean cosine by language and binary digits of the length. Gaps are interpolated, down to 0 at no length."""
+    """The median cosine by language and binary digits of the length.
+
+    Classes with too few texts, in which junk could be its own yardstick, are interpolated, down to 0 at no length.
+    """
     length_class = F.length(F.bin(F.octet_length("text"))).alias("length_class")
-    recognised = identify_languages(rows, model).filter("lang_pred = lang")
-    means = sorted(recognised.groupBy("lang", length_class).agg(F.round(F.avg("score"), 6).alias("cosine")).collect())
+    classes = identify_languages(rows, model).filter("lang_pred = lang").groupBy("lang", length_class)
+    medians = sorted(classes.agg(F.median(F.round("score", 3)).alias("cosine"), F.count("*").alias("n")).collect())
     usual = []
     for language in model.languages:
-        points = [(0, 0.0), *((row.length_class, row.cosine) for row in means if row.lang == language)]
+        own = [row for row in medians if row.lang == language]
+        enough = min(_LEAST_CLASS_TEXTS, max((row.n for row in own), default=0))
+        points = [(0, 0.0), *((row.length_class, row.cosine) for row in own if row.n >= enough)]
         usual.append(np.interp(np.arange(_LENGTH_CLASSES), *zip(*points)))
     return np.array(usual)

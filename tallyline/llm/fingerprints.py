@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.arrays import binary_array, small_batches, text_function
 from tallyline.llm.corpus import having_ids, one_row_per_id, whole_text
 from tallyline.llm.edit_embedding import SAMPLES, SAMPLES_PER_WALK, edit_distance, sampled_walks
-from tallyline.llm.linking import connected_components, form_groups, link_groups
+from tallyline.llm.linking import classes_of, form_groups, link_groups
 from tallyline.scratch import Scratch
 
 # The more texts walk together, the less each step costs them.
@@ -69,7 +69,7 @@ def edit_classes(
         groups = form_groups(_bands(distinct, band_samples).withColumn("share", F.lit(1 / block_docs)), scratch)
         members = distinct.join(groups, "doc_id").withColumns({"item": F.col("fingerprint"), "copies": F.lit(1)})
         links = scratch.store(link_groups(members, lambda items, wanted: _alike(items, wanted, min_likeness)))
-        linked = distinct.join(connected_components(links, scratch), "doc_id", "left")
+        linked = distinct.join(classes_of(links, scratch), "doc_id", "left")
         named = scratch.store(linked.select("fingerprint", F.coalesce("component_id", "doc_id").alias("class_id")))
         classed = prints.join(named, "fingerprint").select("doc_id", "class_id")
         later = scratch.store(classed.filter("doc_id > class_id"))

@@ -27,7 +27,7 @@ from tallyline.llm.arrays import (
     text_function,
 )
 from tallyline.llm.corpus import having_ids, one_row_per_id
-from tallyline.llm.linking import connected_components, form_groups, link_groups
+from tallyline.llm.linking import classes_of, form_groups, link_groups
 from tallyline.llm.prefix_tree import similar_pairs
 from tallyline.llm.shingles import find_shingles
 from tallyline.scratch import Scratch
@@ -63,7 +63,7 @@ def jaccard_join(
         members = scratch.store(form_groups(buckets, scratch).join(distinct.drop("digest"), "doc_id"))
         links = scratch.store(_join_in_trees(having_ids(texts, members), members, order, percent))
         counted = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-        linked = distinct.join(connected_components(links, scratch), "doc_id", "left").join(counted, "doc_id", "left")
+        linked = distinct.join(classes_of(links, scratch), "doc_id", "left").join(counted, "doc_id", "left")
         classes = linked.select(
             "digest",
             F.coalesce("component_id", "doc_id").alias("component_id"),

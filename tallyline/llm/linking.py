@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.components import connected_components
 from tallyline.scratch import Scratch
 
 # Given a tile's items and a square mask of the pairs to decide, the mask of those among them that are linked.
@@ -85,24 +86,6 @@ def _summarise(linked: np.ndarray, ids: np.ndarray, copies: np.ndarray) -> pa.Ta
     return pa.table({"doc_id": ids[rows], "parent": parents[rows], "n_links": n_links})
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """For every `doc_id` that reaches a lesser one over links to a lesser `parent`, the least as `component_id`.
-
-    In each step a document's link to its least parent moves up to the grandparent, and its other links move to the
-    least parents of both ends. Paths halve, so the steps grow with the logarithm of the longest chain.
-    """
-    links = links.filter("parent < doc_id").select("doc_id", "parent")
-    while True:
-        least = scratch.store(links.groupBy("doc_id").agg(F.min("parent").alias("own")))
-        joined = links.join(least, "doc_id").join(least.toDF("parent", "above"), "parent", "left")
-        near = F.when(F.col("parent") == F.col("own"), F.col("doc_id")).otherwise(F.col("own"))
-        far = F.coalesce("above", "parent")
-        moved = joined.filter(near != far).select(
-            F.greatest(near, far).alias("doc_id"),
-            F.least(near, far).alias("parent"),
-            F.expr("parent != own OR above IS NOT NULL").alias("has_moved"),
-        )
-        moved = scratch.store(moved.distinct())
-        if not moved.filter("has_moved").count():
-            return least.toDF("doc_id", "component_id")
-        links = moved.drop("has_moved")
+def classes_of(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """For every `doc_id` of `link_groups` that reaches a lesser one over any tiles, the least as `component_id`."""
+    return connected_components(links.select("doc_id", "parent"), scratch).toDF("doc_id", "component_id")

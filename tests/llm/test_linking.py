@@ -1,4 +1,3 @@
-import random
 from collections import Counter
 from itertools import combinations
 
@@ -7,10 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyline.llm.linking import connected_components, form_groups, link_groups
+from tallyline.llm.linking import form_groups, link_groups
 from tallyline.llm.shingles import find_shingles
 from tallyline.scratch import Scratch, small_frame
-from tests.llm.support import components, words_of
+from tests.llm.support import words_of
 
 
 @settings(deadline=None)
@@ -25,17 +24,6 @@ def test_shingles_have_equal_hashes_exactly_when_they_are_equal(texts, width):
     assert len(pairs) == len({shingle for shingle, _ in pairs}) == len({value for _, value in pairs})
 
 
-def test_components_of_chains_stars_and_random_links(spark):
-    draw = random.Random(3)
-    shuffled = draw.sample(range(100, 140), 40)
-    links = [*zip(range(1, 40), range(40)), *zip(shuffled, shuffled[1:]), *((299, leaf) for leaf in range(200, 299))]
-    links += [(draw.randrange(300, 400), draw.randrange(300, 400)) for _ in range(60)]
-    frame = small_frame(spark, [(max(link), min(link)) for link in links], "doc_id bigint, parent bigint")
-    with Scratch(spark) as scratch:
-        found = dict(connected_components(frame, scratch).collect())
-    assert found == {own: root for own, root in components(range(400), links).items() if own != root}
-
-
 def test_every_pair_that_shares_a_bucket_is_decided_once_in_a_small_tile(spark):
     """One bucket holds most documents, and overlapping buckets have different least members."""
     buckets = {1: range(60), 2: range(10, 70), 3: range(10, 15), 4: [80, 81], 5: [90]}

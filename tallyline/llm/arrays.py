@@ -1,5 +1,6 @@
 """What the operators share inside their tasks: batches of bounded size, flat arrays and hashing."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
@@ -46,6 +47,17 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per span of the bytes, taken over all of them, eight at a time."""
+    eight_bytes_at = np.ndarray(len(data), "<u8", np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
+    limbs = (ends - starts + 7) >> 3
+    positions = ranges(starts, limbs, 8)
+    left = (np.repeat(ends, limbs) - positions).astype(np.uint64)
+    own_bytes = eight_bytes_at[positions] << (np.uint64(64) - np.uint64(8) * np.minimum(left, np.uint64(8)))
+    running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(mix(own_bytes) + left))))
+    return np.diff(running[offsets_of(limbs)])
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and the offsets of its values in them."""
     _, offsets, data = (wide := values.cast(pa.large_binary())).buffers()
@@ -117,6 +129,8 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: obj
     def built() -> Built:
         state = shared.value
         if "built" not in state:
+            # What an earlier job built is held by reference cycles, and Python does not know how large it is.
+            gc.collect()
             state["built"] = build(*state["arguments"])
         return state["built"]
 

@@ -1,6 +1,7 @@
 """Byte-level BPE by a table of ranks, with a segment tree that always knows the next merge."""
 
 from base64 import b64decode
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.arrays import binary_array, flat_bytes, per_worker, struct_array, text_function
 from tallyline.llm.corpus import with_fields
-from tallyline.llm.fragments import ENCODED_BYTES, ID_TYPE, SPLIT_PATTERN, FragmentEncoder, read_vocabulary
+from tallyline.llm.fragments import ID_TYPE, SPLIT_PATTERN, FragmentEncoder, read_vocabulary
 
 _NO_RANK = 1 << 32
 
@@ -32,7 +33,7 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The packed ids of the whole text; a null text has none."""
         vocabulary = self._vocabulary
-        return text_function(lambda texts: vocabulary().encode(texts), "binary", ENCODED_BYTES)(text)
+        return text_function(lambda texts: vocabulary().encode(texts), "binary")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that packed ids stand for; null gives no bytes, and an unknown id is an error."""
@@ -47,7 +48,7 @@ class BytePairCodec:
             ids = vocabulary().encode(texts)
             return struct_array(ids=ids, decoded=vocabulary().decode(ids))
 
-        return text_function(both, "ids binary, decoded binary", ENCODED_BYTES)(text)
+        return text_function(both, "ids binary, decoded binary")(text)
 
 
 def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -109,7 +110,11 @@ class _Vocabulary:
         def ids_of(fragment: str) -> list[int]:
             return [token for piece in split(fragment) for token in merge_bytes(piece.encode(), ranks)]
 
-        self.encode = FragmentEncoder(lambda fragments: [ids_of(fragment) for fragment in fragments]).encode
+        def encode(fragments: list[str]) -> tuple[list[int], list[int]]:
+            ids = [ids_of(fragment) for fragment in fragments]
+            return list(chain.from_iterable(ids)), [len(own) for own in ids]
+
+        self.encode = FragmentEncoder(encode).encode
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
 

@@ -1,25 +1,24 @@
 """Tokenizing with a memory: texts are cut into fragments, and a worker encodes each distinct fragment once."""
 
 import os
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyline.llm.arrays import binary_array, flat_bytes, offsets_of
+from tallyline.llm.arrays import binary_array, flat_bytes, offsets_of, span_hashes
 
 # The split pattern of the GPT-2 family of byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Token ids travel packed in binary values, as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-ENCODED_BYTES = 1 << 22
 
-_REMEMBERED_FRAGMENTS = 750_000
-_REMEMBERED_BYTES = 1 << 26
-_FRAGMENTS_PER_CALL = 4096
+_REMEMBERED_BYTES = 40 << 20
+_HASH_SLOTS = 1 << 22
+_FRAGMENTS_PER_CALL = 256
 
 
 def read_vocabulary(path: str) -> str:
@@ -47,29 +46,59 @@ def fragment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class FragmentEncoder:
-    """Encodes texts through a function from fragments to ids that splits by `SPLIT_PATTERN`.
+    """Encodes texts through a function that splits by `SPLIT_PATTERN`, and remembers the fragments it has seen.
 
-    When the memory is full its later half is forgotten; the earlier half holds the frequent fragments.
+    The function takes fragments and returns all their ids and the number that each has. When the memory is full its
+    later half is forgotten; the earlier half holds the frequent fragments.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[Sequence[int], Sequence[int]]]):
         self._encode = encode
-        self._fragments = self._ids = pa.array([], pa.binary())
+        self._fragments, self._ids = _Shelf(), _Shelf()
+        self._entry_by_hash = np.zeros(_HASH_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         data, offsets = flat_bytes(texts)
-        starts, known = fragment_starts(data, offsets), len(self._fragments)
-        numbered = pa.concat_arrays([self._fragments, binary_array(data, starts)]).dictionary_encode()
-        fresh = numbered.dictionary[known:].cast(pa.string())
-        calls = range(0, len(fresh), _FRAGMENTS_PER_CALL)
-        learned = [self._packed(fresh[first : first + _FRAGMENTS_PER_CALL]) for first in calls]
-        self._fragments, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *learned])
-        packed, ends = flat_bytes(self._ids.take(numbered.indices[known:]))
-        while len(self._ids) > _REMEMBERED_FRAGMENTS or self._fragments.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._fragments, self._ids = self._fragments[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
+        starts = fragment_starts(data, offsets)
+        fragments = binary_array(data, starts).dictionary_encode()
+        packed, ends = flat_bytes(self._ids_of(fragments.dictionary).take(fragments.indices))
         return binary_array(packed, ends[np.searchsorted(starts, offsets)])
 
-    def _packed(self, fragments: pa.Array) -> pa.Array:
-        ids = self._encode(fragments.to_pylist())
-        return binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of([len(own) for own in ids]))
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        while self._fragments.size + self._ids.size > _REMEMBERED_BYTES:
+            self._fragments.count = self._ids.count = (self._ids.count + 1) // 2
+            self._entry_by_hash[self._entry_by_hash >= self._ids.count] = 0
+        data, offsets = flat_bytes(distinct)
+        slots = span_hashes(data, offsets[:-1], offsets[1:]) % _HASH_SLOTS
+        entries = self._entry_by_hash[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._fragments.take(entries), distinct))
+        entries[unknown] = self._entry_by_hash[slots[unknown]] = self._ids.count + np.arange(len(unknown))
+        for first in range(0, len(unknown), _FRAGMENTS_PER_CALL):
+            fresh = distinct.take(unknown[first : first + _FRAGMENTS_PER_CALL])
+            ids, counts = self._encode(fresh.cast(pa.string()).to_pylist())
+            self._fragments.append(*flat_bytes(fresh))
+            self._ids.append(np.array(ids, ID_TYPE).view(np.uint8), ID_TYPE.itemsize * offsets_of(counts))
+        return self._ids.take(entries)
+
+
+class _Shelf:
+    """Binary values in buffers that grow in place. The first is the empty one; lowering `count` forgets the last."""
+
+    def __init__(self):
+        self._data, self._offsets, self.count = np.zeros(0, np.uint8), np.zeros(2, np.int32), 1
+
+    @property
+    def size(self) -> int:
+        return int(self._offsets[self.count])
+
+    def append(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        for buffer, start, values in ((self._data, self.size, data), (self._offsets, self.count, self.size + offsets)):
+            if len(buffer) < start + len(values):
+                buffer.resize((start + len(values)) * 5 // 4, refcheck=False)
+            buffer[start : start + len(values)] = values
+        self.count += len(offsets) - 1
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(entries)

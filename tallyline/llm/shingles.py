@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyline.llm.arrays import GOLDEN, flat_bytes, mix, offsets_of, ranges
+from tallyline.llm.arrays import GOLDEN, flat_bytes, mix, offsets_of, ranges, span_hashes
 
 
 class Words(NamedTuple):
@@ -18,15 +18,7 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        """One hash per word, taken over all its bytes, eight at a time."""
-        padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        limbs = (self.ends - self.starts + 7) >> 3
-        positions = ranges(self.starts, limbs, 8)
-        left = (np.repeat(self.ends, limbs) - positions).astype(np.uint64)
-        own_bytes = eight_bytes_at[positions] << (np.uint64(64) - np.uint64(8) * np.minimum(left, np.uint64(8)))
-        running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(mix(own_bytes) + left))))
-        return np.diff(running[offsets_of(limbs)])
+        return span_hashes(self.data, self.starts, self.ends)
 
 
 def find_words(texts: pa.Array) -> Words:

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tallyline.llm.arrays import binary_array, per_worker, slices, small_batches
 from tallyline.llm.corpus import whole_text
 from tallyline.llm.direct_codes import HEADER_BYTES, Shard, encode_shard, read_header
-from tallyline.llm.fragments import ENCODED_BYTES, ID_TYPE, FragmentEncoder, read_vocabulary
+from tallyline.llm.fragments import ID_TYPE, FragmentEncoder, read_vocabulary
 from tallyline.operators.history import with_history
 from tallyline.operators.lookup import Lookup
 from tallyline.scratch import materialize
@@ -108,7 +108,12 @@ def _library_encoder(definition: str) -> FragmentEncoder:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return FragmentEncoder(lambda fragments: [tokenizer.encode(own, add_special_tokens=False).ids for own in fragments])
+
+    def encode(fragments: list[str]) -> tuple[list[int], np.ndarray]:
+        encoded = tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
+        return encoded.ids, np.bincount(encoded.word_ids, minlength=len(fragments))
+
+    return FragmentEncoder(encode)
 
 
 def _shards(
@@ -122,7 +127,7 @@ def _shards(
         content = encode_shard(number, np.array(doc_ids), np.array(lengths), np.frombuffer(packed, ID_TYPE))
         return pa.record_batch({"content": [content]})
 
-    for batch in small_batches(batches, "text", ENCODED_BYTES):
+    for batch in small_batches(batches, "text"):
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"]).to_pylist()):
             doc_ids.append(doc_id)
             lengths.append(len(ids) // ID_TYPE.itemsize + 1)

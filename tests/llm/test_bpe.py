@@ -61,9 +61,14 @@ def test_cutting_into_fragments_changes_no_match(texts):
     assert ids == [token for text in texts for token in library().encode_ordinary(text)]
 
 
-def test_a_full_memory_changes_no_id(monkeypatch):
-    monkeypatch.setattr(fragments, "_REMEMBERED_FRAGMENTS", 50)
-    encoder = FragmentEncoder(lambda pieces: [library().encode_ordinary(piece) for piece in pieces])
+def test_a_full_memory_and_colliding_hashes_change_no_id(monkeypatch):
+    def encode(pieces: list[str]) -> tuple[list[int], list[int]]:
+        ids = [library().encode_ordinary(piece) for piece in pieces]
+        return sum(ids, []), [len(own) for own in ids]
+
+    monkeypatch.setattr(fragments, "_REMEMBERED_BYTES", 3000)
+    monkeypatch.setattr(fragments, "_HASH_SLOTS", 200)
+    encoder = FragmentEncoder(encode)
     for seed in range(6):
         texts = [prose(seed % 3, 90), "", prose(seed, 40)]
         assert encoder.encode(pa.array(texts)).to_pylist() == [library_ids(text) for text in texts]

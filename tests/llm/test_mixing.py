@@ -49,7 +49,8 @@ def test_the_mix_meets_its_weights_with_poisson_counts_in_shuffled_order(spark):
         shares = {source: count / len(part) for source, count in Counter(row.source for row in part).items()}
         assert shares == pytest.approx({"web": 0.2, "books": 0.5, None: 0.3}, abs=tolerance)
     assert len({(row.doc_id, row["copy"]) for row in rows}) == len(rows) == pytest.approx(18_000, rel=0.03)
-    assert len({row.doc_id for row in rows if row.source == "web"}) / 6000 == pytest.approx(1 - math.exp(-0.6), abs=0.03)
+    drawn = {row.doc_id for row in rows if row.source == "web"}
+    assert len(drawn) / 6000 == pytest.approx(1 - math.exp(-0.6), abs=0.03)
 
 
 def test_the_order_depends_on_the_seed_alone(spark, as_if_huge):

@@ -19,7 +19,8 @@ def corpus_dir(tmp_path_factory) -> str:
     rows += [(202, JUNK, "aa", "web"), (203, f"{prose(203, 120)} {LEAK}", None, "web")]
     rows += [(204, prose("long", 20_000), "aa", "web"), (None, prose("no id", 120), "aa", "web")]
     rows += [(doc, text, None, None) for doc, text in enumerate(ODD_TEXTS[:3], 300)]
-    return write_table(tmp_path_factory.mktemp("corpus"), DOCUMENTS, [dict(zip(DOCUMENTS.columns, row)) for row in rows])
+    records = [dict(zip(DOCUMENTS.columns, row)) for row in rows]
+    return write_table(tmp_path_factory.mktemp("corpus"), DOCUMENTS, records)
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(outputs):
 
     assert set(mixed) < set(redacted) and len(set(mixed)) < len(mixed)
     assert sum(row.source is None for row in mixed) > 2 * sum(row.source is None for row in redacted)
-    assert Counter((row.doc_id, row.ids) for row in encoded) == Counter((row.doc_id, library_ids(row.text)) for row in mixed)
+    wanted = Counter((row.doc_id, library_ids(row.text)) for row in mixed)
+    assert Counter((row.doc_id, row.ids) for row in encoded) == wanted
     assert all(row.is_lossless for row in encoded)
 
 

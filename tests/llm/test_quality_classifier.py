@@ -20,9 +20,10 @@ def spoiled(seed: object) -> str:
 
 def fit(spark, partitions: int):
     texts = [prose(seed, 60) if seed % 3 else f"{prose(-seed, seed)} {spoiled(seed)}" for seed in range(120)]
-    labels = [(seed, int(seed % 3 > 0), None) for seed in range(120)] + [(0, 1, 0), (1, None, 0), (2, 7, 0), (None, 0, 0)]
+    labels = [(seed, int(seed % 3 > 0), None) for seed in range(120)]
+    labels = small_frame(spark, [*labels, (0, 1, 0), (1, None, 0), (2, 7, 0), (None, 0, 0)], LABELS.schema)
     docs = with_clashing_columns(documents(spark, texts).union(documents(spark, {1: None, 2: texts[2], None: "x"})))
-    return fit_quality_model(docs.repartition(partitions), small_frame(spark, labels, LABELS.schema), "quality", TRAINING)
+    return fit_quality_model(docs.repartition(partitions), labels, "quality", TRAINING)
 
 
 @pytest.fixture(scope="module")

@@ -22,7 +22,8 @@ def sentences(seed: object, n_words: int, common: str) -> str:
 
 def test_distances_by_hand(spark):
     pairs = [([1, 3], [2, 6]), ([5, 0], [0, 1]), ([1, 1, 0], [0, 1, 1]), ([0, 0], [1, 1]), ([1, 1], None)]
-    frame = small_frame(spark, [(number, *pair) for number, pair in enumerate(pairs)], "n int, a array<int>, b array<int>")
+    rows = [(number, *pair) for number, pair in enumerate(pairs)]
+    frame = small_frame(spark, rows, "n int, a array<int>, b array<int>")
     expected = [0.0, 1.0, round(0.5**0.5, 6), None, None]
     assert_rows(frame.select("n", jensen_shannon_distance(F.col("a"), F.col("b"))), enumerate(expected))
 
@@ -52,7 +53,7 @@ def test_counts_by_hand(spark):
 
 def test_documents_are_judged_against_their_own_language(spark):
     common = {"en": "the of and to", None: "der die und zu"}
-    rows = [(f"{lang}{seed}", sentences((lang, seed), 200, common[lang]), lang) for lang in common for seed in range(30)]
+    rows = [((lang, seed), sentences((lang, seed), 200, common[lang]), lang) for lang in common for seed in range(30)]
     good = sentences("good", 200, common["en"])
     # The corrupted texts are made up for the test.
     rows += [
@@ -65,7 +66,8 @@ def test_documents_are_judged_against_their_own_language(spark):
     ]
     docs = document_rows(spark, [(number, text, lang, None) for number, (_, text, lang) in enumerate(rows)])
     found = {rows[doc][0]: row for doc, row in by_id(apply_quality_rules(docs)).items()}
-    assert {name for name, row in found.items() if not row.kept} == {"shouted", "symbols", "wrong words", "no reference"}
+    dropped = {name for name, row in found.items() if not row.kept}
+    assert dropped == {"shouted", "symbols", "wrong words", "no reference"}
     assert found["wrong words"].character_distance < 0.05 and found["no reference"].word_distance is None
 
 

@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,11 @@ _BATCH = (reports, sales, games, standings, shots, warehouse, words, buildings)
 _STREAMING = (shot_streams, text_streams, building_streams)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = (*_BATCH, *_STREAMING)) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: function
-        for module in (*_BATCH, *_STREAMING)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -34,14 +35,14 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.annotation is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
-        kind = parameter.annotation if parameter.annotation in (int, float) else str
+        kind = {int: int, int | None: int, float: float}.get(parameter.annotation, str)
         parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -55,8 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, folder, file_format, rows = (options.pop(name) for name in ("job", "save", "format", "rows"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyline").setLevel(logging.INFO)

@@ -1,74 +1,81 @@
 """Late and corrected shots. A delivery is a whole new version of its shot; the last one received wins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.totals import id_bits, id_block
-from tallyline.operators.games import FIXTURE, GAME, RESULT, SHOT_COLUMNS, as_results, merge_progress, score_progress
+from tallyline.operators.games import FIXTURE, GAME, RESULT, as_results, merge_progress, score_progress
 from tallyline.operators.history import without_copies
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.ranking import top_rows
-from tallyline.scratch import materialize
 
 VERSION = ["received_at", "delivery_id"]
 
 
+def shot_run(shot_id: Column | str = "shot_id") -> Column:
+    """The run of 32,768 consecutive ids to which a shot belongs; a run is stored together."""
+    return F.shiftright(shot_id, 15)
+
+
 def newest_versions(deliveries: DataFrame) -> DataFrame:
     """Each shot's delivery with the greatest `received_at`, and among those the greatest `delivery_id`."""
     return top_rows(deliveries, ["shot_id"], [F.desc(column) for column in VERSION], 1).drop("place")
 
 
 def first_versions(shots: DataFrame) -> DataFrame:
-    """Exported shots in the form they are stored in: each once, in a version older than any delivery."""
+    """Exported shots in the form they are stored in: each once, by runs, in a version older than any delivery."""
     version = {"received_at": F.lit(None).cast("timestamp_ntz"), "delivery_id": F.lit(None).cast("long")}
-    return without_copies(shots, GAME, ["shot_id"]).withColumns({"origin": F.lit("kept"), **version})
+    unique = without_copies(shots.withColumn("run", shot_run()), ["run"], ["shot_id"]).drop("run")
+    return unique.withColumns({"origin": F.lit("kept"), **version})
 
 
-def pending_changes(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The deliveries newer than what is stored, in stored form, with the `former_season` of the shot."""
-    newest = materialize(newest_versions(deliveries))
-    former = stored.select("shot_id", F.struct("season", "origin", F.struct(*VERSION).alias("version")).alias("former"))
+def unapplied(newest: DataFrame, stored: DataFrame, *remembered: str) -> DataFrame:
+    """The newest versions that are newer than the stored ones, with some columns of those in the struct `former`."""
+    former = stored.select("shot_id", F.struct(*remembered, F.struct(*VERSION).alias("version")).alias("former"))
     former = Lookup(newest.select("shot_id"), ["shot_id"]).join_to(former, "left_semi")
     is_newer = F.isnull("former") | (F.struct(*VERSION) > F.col("former.version"))
+    return newest.join(former, "shot_id", "left").filter(is_newer)
+
+
+def with_origin(changes: DataFrame) -> DataFrame:
+    """Tell of `unapplied` versions whether the export has their shot: `updated` if so, else `inserted`."""
     origin = F.when(F.col("former.origin").isin("kept", "updated"), "updated").otherwise("inserted")
-    changes = newest.join(former, "shot_id", "left").filter(is_newer).withColumn("origin", origin)
-    return changes.select(*stored.columns, F.col("former.season").alias("former_season"))
+    return changes.withColumn("origin", origin)
 
 
-def redone_games(shots: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The current result of every game that a delivered shot has ever entered or left.
+def id_index(shots: DataFrame) -> DataFrame:
+    """Which game has which shots: per game and `id_block` of 64 ids, a bit mask of those that are `exported`."""
+    return shots.groupBy(*GAME, id_block("shot_id")).agg(id_bits("shot_id").alias("exported"))
 
-    `status` compares it with the result of the exported shots alone: `same`, `changed`, `new`, or `gone` for a
-    game that has no shots left. `deliveries` must hold all deliveries since the export.
-    """
-    touched = Lookup(_touched_games(shots, deliveries), GAME, seasons=F.collect_set("season"))
-    affected = touched.join_to(shots.filter(F.col("season").isin(touched.measured["seasons"])), "left_semi")
-    newest = materialize(newest_versions(deliveries).select("shot_id", *SHOT_COLUMNS))
-    replaced = Lookup(newest.select("shot_id", F.lit(True).alias("is_replaced")), ["shot_id"])
-
-    # One pass over the affected shots serves both results: with the replaced shots, and with their successors.
-    exported = materialize(score_progress(replaced.join_to(affected, "left"), split_by=["is_replaced"]))
-    current = exported.filter("is_replaced IS NULL").drop("is_replaced").unionByName(score_progress(newest))
-    compared = touched.table
-    for name, parts in {"before": exported, "after": current}.items():
-        results = as_results(merge_progress(parts)).select(*GAME, F.struct(*FIXTURE, *RESULT).alias(name))
-        compared = compared.join(results, GAME, "left")
-
-    status = (
-        F.when(F.isnull("after"), "gone")
-        .when(F.isnull("before"), "new")
-        .when(F.col("before") == F.col("after"), "same")
-        .otherwise("changed")
-    )
-    return compared.select(*GAME, "after.*", status.alias("status"))
-
-
-def _touched_games(shots: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The games that a delivery names, and those in which the export has a delivered shot.
-
-    The ids are matched 64 at a time, as bit masks, so that the shots themselves are not shuffled.
+
+def touched_games(changes: DataFrame, index: DataFrame) -> DataFrame:
+    """The games that `unapplied` versions enter, and those that their shots leave, as exported or as last delivered."""
+    delivered = changes.groupBy(id_block("shot_id")).agg(id_bits("shot_id").alias("delivered"))
+    exported = index.join(delivered, "id_block").filter("(exported & delivered) <> 0").select(*GAME)
+    former = changes.filter("former IS NOT NULL").select(*(f"former.{key}" for key in GAME))
+    return exported.union(former).union(changes.select(*GAME)).distinct()
+
+
+def redone_games(games: DataFrame, shots: DataFrame, versions: DataFrame) -> DataFrame:
+    """The results of some games, from the exported `shots` and the newest delivered `versions` of all shots.
+
+    `status` compares each with the result of the exported shots alone: `same`, `changed` or `new`. A game without
+    any shots left has no row. The range of the games' keys lets Parquet skip most other shots.
     """
-    exported = shots.groupBy(*GAME, id_block("shot_id")).agg(id_bits("shot_id").alias("exported"))
-    delivered = deliveries.groupBy(id_block("shot_id")).agg(id_bits("shot_id").alias("delivered"))
-    left = exported.join(delivered, "id_block").filter("(exported & delivered) <> 0")
-    return left.select(*GAME).unionByName(deliveries.select(*GAME)).distinct()
+    wanted = Lookup(games, GAME, seasons=F.collect_set("season"), ids=F.array(F.min("game_id"), F.max("game_id")))
+    in_range = F.col("season").isin(wanted.measured["seasons"]) & F.col("game_id").between(*wanted.measured["ids"])
+    exported, delivered = (wanted.join_to(rows.filter(in_range), "left_semi") for rows in (shots, versions))
+    replaced = Lookup(versions.select("shot_id", F.lit(True).alias("is_replaced")), ["shot_id"])
+
+    # One pass over the exported shots serves both results: all count before, and those not replaced count after.
+    parts = score_progress(replaced.join_to(exported, "left"), split_by=["is_replaced"])
+    parts = parts.withColumn("is_after", F.expr("explode(if(is_replaced, array(false), array(false, true)))"))
+    parts = parts.drop("is_replaced").unionByName(score_progress(delivered).withColumn("is_after", F.lit(True)))
+    results = as_results(merge_progress(parts, split_by=["is_after"]))
+
+    def result(is_after: bool) -> Column:
+        return F.max(F.when(F.col("is_after") == is_after, F.struct(*FIXTURE, *RESULT)))
+
+    compared = results.groupBy(*GAME).agg(result(False).alias("before"), result(True).alias("after"))
+    status = F.expr("CASE WHEN before IS NULL THEN 'new' WHEN before = after THEN 'same' ELSE 'changed' END")
+    return compared.filter("after IS NOT NULL").select(*GAME, "after.*", status.alias("status"))

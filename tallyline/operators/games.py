@@ -22,6 +22,11 @@ RESULT = ["home_goals", "away_goals", "last_goal_time"]
 SHOT_COLUMNS = [*GAME, *FIXTURE, "team", "shot_event", "game_time", "home_team_goals", "away_team_goals"]
 
 
+def game_run() -> Column:
+    """The run of 1,024 consecutive game ids of a season to which a game belongs; a run is stored together."""
+    return F.shiftright("game_id", 10) + F.col("season")
+
+
 def per_game(rows: DataFrame, *aggregates: Column, split_by: Sequence[str] = ()) -> DataFrame:
     """Aggregate per game, or per game and value of the `split_by` columns."""
     games = rows.groupBy(*GAME_FOR_SORTING, *split_by).agg(*aggregates)
@@ -73,7 +78,9 @@ def games_by_goal_count(shots: DataFrame) -> DataFrame:
 
 def games_from_goal_rows(shots: DataFrame) -> DataFrame:
     """Like `games_by_goal_count`, but a game with goals takes its teams and its flag from those rows alone."""
-    goalless = goalless_games(shots).select(*GAME, *FIXTURE, *(F.lit(0).alias(name) for name in RESULT))
+    by_fixture = shots.groupBy(*GAME, *FIXTURE).agg(F.max(is_goal().eqNullSafe(True)).alias("has_goal"))
+    games = per_game(by_fixture, *each(F.min, *FIXTURE), *each(F.max, "has_goal"))
+    goalless = games.filter("NOT has_goal").select(*GAME, *FIXTURE, *(F.lit(0).alias(name) for name in RESULT))
     return games_by_goal_count(shots.filter(is_goal())).unionByName(goalless)
 
 
@@ -84,13 +91,14 @@ def games_gap_tolerant(shots: DataFrame) -> DataFrame:
     no row has both scores are left out.
     """
     return (
-        _by_every_rule(shots)
+        by_every_rule(shots)
         .filter(F.col("tolerant_home").isNotNull())
         .withColumnsRenamed({"tolerant_home": "home_goals", "tolerant_away": "away_goals"})
         .select(*GAME, *FIXTURE, *RESULT)
     )
 
 
+DEFAULT_RULE = "running_score"
 GAME_RULES = {
     "running_score": games_by_running_score,
     "goal_count": games_by_goal_count,
@@ -98,7 +106,7 @@ GAME_RULES = {
 }
 
 
-def game_results(shots: DataFrame, rule: str = "running_score") -> DataFrame:
+def game_results(shots: DataFrame, rule: str = DEFAULT_RULE) -> DataFrame:
     """One result per game by one of the `GAME_RULES`."""
     if rule not in GAME_RULES:
         raise ValueError(f"unknown game rule {rule!r}; choose one of {', '.join(GAME_RULES)}")
@@ -109,7 +117,7 @@ def disputed_games(shots: DataFrame) -> DataFrame:
     """The games whose score depends on the rule, with the score by each."""
     scores = {rule: [f"{rule}_home", f"{rule}_away"] for rule in ("running", "counted", "tolerant")}
     running, counted, tolerant = (F.array(*score).cast("array<bigint>") for score in scores.values())
-    disputed = _by_every_rule(shots).filter((running != counted) | (counted != tolerant))
+    disputed = by_every_rule(shots).filter((running != counted) | (counted != tolerant))
     return disputed.select(*GAME, *chain(*scores.values()))
 
 
@@ -134,8 +142,11 @@ def _score_spells(shots: DataFrame) -> DataFrame:
     return per_game(by_fixture, *merged, split_by=["fallen"])
 
 
-def _by_every_rule(shots: DataFrame) -> DataFrame:
-    """Each game's score by all three rules and its gap-tolerant last goal time, from one read of the shots."""
+def by_every_rule(shots: DataFrame) -> DataFrame:
+    """Each game's score by all three rules, from one read of the shots.
+
+    `last_goal_time` is the gap-tolerant one, and `last_goal_row_time` that of the other two rules.
+    """
     is_final = F.col("fallen") == F.max("fallen").over(Window.partitionBy(*GAME_FOR_SORTING))
     spells = _score_spells(shots).withColumn("is_final", is_final)
 
@@ -151,7 +162,8 @@ def _by_every_rule(shots: DataFrame) -> DataFrame:
         ]
     before_final = F.when(final(F.col("has_other_shot")), F.max(F.when(~F.col("is_final"), F.col("end_time"))))
     last_goal_time = F.greatest(final(F.col("goal_time")), before_final).alias("last_goal_time")
-    return as_results(per_game(spells, *each(F.min, *FIXTURE), *scores, last_goal_time))
+    last_row_time = F.zeroifnull(F.max("goal_time")).alias("last_goal_row_time")
+    return as_results(per_game(spells, *each(F.min, *FIXTURE), *scores, last_goal_time, last_row_time))
 
 
 def goalless_games(shots: DataFrame) -> DataFrame:
@@ -196,8 +208,8 @@ def comeback_wins(shots: DataFrame) -> DataFrame:
     )
 
 
-def team_games(games: DataFrame, sides: tuple[str, ...] = SIDES) -> DataFrame:
-    """Each game from the point of view of both teams, or of the home or the away team only."""
+def team_games(games: DataFrame, *kept: str) -> DataFrame:
+    """Each game from the point of view of both teams, with any `kept` further columns."""
 
     def view(side: str) -> Column:
         own, other = ("home", "away") if side == HOME else ("away", "home")
@@ -210,4 +222,4 @@ def team_games(games: DataFrame, sides: tuple[str, ...] = SIDES) -> DataFrame:
             F.col(f"{other}_goals").alias("goals_conceded"),
         )
 
-    return games.select(*GAME, F.inline(F.array(*map(view, sides))), "last_goal_time")
+    return games.select(*GAME, F.inline(F.array(*map(view, SIDES))), "last_goal_time", *kept)

@@ -74,9 +74,11 @@ def _across_blocks(
 def without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """DISTINCT for rows that `order` tells apart within a group.
 
-    Unless a group is oversized, each stays together and in order, so that it compresses and aggregates well.
+    Each group stays together, and unless one is oversized also in order, so that it compresses and aggregates well.
     """
-    return rows.distinct() if _oversized_blocks(rows, keys) else _drop_adjacent_copies(rows, keys, order)
+    if _oversized_blocks(rows, keys):
+        return rows.distinct().hint("rebalance", *keys)
+    return _drop_adjacent_copies(rows, keys, order)
 
 
 def with_trailing_sum(

@@ -1,11 +1,9 @@
-"""Jobs that turn shots into game results."""
+"""Jobs that turn shots into game results. Where a job takes a `rule`, it is one of `operators.games.GAME_RULES`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.functions.scoring import AWAY, HOME
 from tallyline.operators import games
 from tallyline.operators.lookup import rows_at_keys
-from tallyline.scratch import materialize
 from tallyline.sources.tables import LOOKUP_REQUESTS, SHOTS
 
 
@@ -44,10 +42,10 @@ def goalless_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.goalless_games(SHOTS.load(spark, data_dir, ["shot_id", *games.SHOT_COLUMNS]))
 
 
-def games_at_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def games_at_keys(spark: SparkSession, data_dir: str, rule: str = games.DEFAULT_RULE) -> DataFrame:
     """The results of the games named in `lookup_requests`, each once."""
     requests = LOOKUP_REQUESTS.load(spark, data_dir, games.GAME)
-    return rows_at_keys(games_running_score(spark, data_dir), requests, games.GAME)
+    return rows_at_keys(games.game_results(shots_load(spark, data_dir), rule), requests, games.GAME)
 
 
 def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +53,11 @@ def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.comeback_wins(shots_load(spark, data_dir))
 
 
-def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_games(spark: SparkSession, data_dir: str, rule: str = games.DEFAULT_RULE) -> DataFrame:
     """Every game from both teams' points of view."""
-    return games.team_games(games_running_score(spark, data_dir)).drop("opponent_code")
+    return team_fixtures(spark, data_dir, rule).drop("opponent_code")
 
 
-def team_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All home games and then all away games, each from the team's point of view and with its opponent."""
-    results = materialize(games_running_score(spark, data_dir))
-    return games.team_games(results, (HOME,)).unionByName(games.team_games(results, (AWAY,)))
+def team_fixtures(spark: SparkSession, data_dir: str, rule: str = games.DEFAULT_RULE) -> DataFrame:
+    """All home and away games, each from the team's point of view and with its opponent."""
+    return games.team_games(games.game_results(shots_load(spark, data_dir), rule))

@@ -1,8 +1,9 @@
 """The sales, standings, word and cluster reports in a single run."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from operator import or_
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from tallyline.functions.geo import is_point
 from tallyline.operators.anchored import anchored_cluster
 from tallyline.operators.games import SHOT_COLUMNS, game_results
+from tallyline.operators.splitting import SplitRule
 from tallyline.operators.standings import season_awards
 from tallyline.plans import buildings, sales, standings, words
 from tallyline.scratch import materialize
-from tallyline.sources.stored import StoredTable
+from tallyline.sources.stored import publish
 from tallyline.sources.tables import BUILDINGS, SHOTS
 
 # For each report, the columns that say what a row is about. All its other columns are figures.
@@ -23,6 +25,7 @@ _SUBJECTS = {
     "standings": ["award", "season", "team_code"],
     "words": ["question", "language", "place", "word"],
     "cluster": ["anchor", "postal_code"],
+    "cluster_passes": ["anchor", "iteration"],
 }
 
 
@@ -39,29 +42,46 @@ def all_reports_run(
     strict: bool = False,
     anchor: str = buildings.ANCHOR,
     postal_code: str = buildings.POSTAL_CODE,
+    season: int | None = None,
+    radius_km: float = buildings.RADIUS_KM,
+    first_k: int = buildings.FIRST_K,
+    seed: int = buildings.SEED,
+    spark_ml: bool = False,
 ) -> DataFrame:
     """Run all four reports side by side and return every figure as `report`, `subject`, `measure`, `value`.
 
+    The standings cover one `season`, or all. The cluster report comes with its log of passes as `cluster_passes`.
     With an `output_dir`, each report is also stored there as a table of its own, once all have succeeded.
     """
 
-    def cluster_report() -> DataFrame:
+    def standings_report() -> dict[str, DataFrame]:
+        games = game_results(SHOTS.read(spark, shots_path, SHOT_COLUMNS), rule)
+        return {"standings": season_awards(games if season is None else games.filter(F.col("season") == season))}
+
+    def cluster_reports() -> dict[str, DataFrame]:
         points = BUILDINGS.read(spark, buildings_path).filter(is_point())
-        share = anchored_cluster(points, anchor).share(postal_code)
-        return share.select(F.lit(anchor).alias("anchor"), F.lit(postal_code).alias("postal_code"), "*")
+        cluster = anchored_cluster(points, anchor, SplitRule(radius_km, first_k, seed), spark_ml)
+        about, code = F.lit(anchor).alias("anchor"), F.lit(postal_code).alias("postal_code")
+        return {
+            "cluster": cluster.share(postal_code).select(about, code, "*"),
+            "cluster_passes": cluster.log().select(about, "*").drop("centres"),
+        }
+
+    @inheritable_thread_target(spark)
+    def compute(build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        return {name: materialize(report) for name, report in build().items()}
 
-    builders = {
-        "sales": lambda: sales.top_publisher_yearly_sales(spark, charts_path, first_year, last_year),
-        "standings": lambda: season_awards(game_results(SHOTS.read(spark, shots_path, SHOT_COLUMNS), rule)),
-        "words": lambda: words.word_report(spark, articles_path, strict),
-        "cluster": cluster_report,
-    }
-    compute = inheritable_thread_target(spark)(lambda build: materialize(build()))
+    builders = [
+        lambda: {"sales": sales.top_publisher_yearly_sales(spark, charts_path, first_year, last_year)},
+        standings_report,
+        lambda: {"words": words.word_report(spark, articles_path, strict)},
+        cluster_reports,
+    ]
     with ThreadPoolExecutor(len(builders)) as pool:
-        reports = dict(zip(builders, pool.map(compute, builders.values())))
+        reports = reduce(or_, pool.map(compute, builders))
     if output_dir:
         for name, report in reports.items():
-            StoredTable(spark, f"{output_dir}/{name}").replace(report)
+            publish(report, f"{output_dir}/{name}")
     return _figures(reports)
 
 

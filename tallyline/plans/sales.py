@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import sales
 from tallyline.scratch import new_folder
 from tallyline.sources.charts import check_chart_lines, load_chart_lines, load_sales, read_charts
-from tallyline.sources.stored import StoredTable
+from tallyline.sources.stored import publish
 from tallyline.sources.tables import TITLE_SALES
 
 # The years that the publisher reports cover by default.
@@ -30,14 +30,26 @@ def top_publisher_yearly_sales(
 
 
 def sales_csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the valid chart records in `accepted` and the others in `quarantine`, and return the latter."""
+    """Store the valid chart records in `accepted` and the others in `quarantine`, and return the latter.
+
+    Both are plain Parquet folders, which a second run replaces.
+    """
     output_dir = output_dir or new_folder(spark, "charts")
-    records = check_chart_lines(load_chart_lines(spark, data_dir))
     is_valid = F.col("reason").isNull()
-    StoredTable(spark, f"{output_dir}/accepted").replace(records.filter(is_valid).select(*TITLE_SALES.columns))
-    quarantine = StoredTable(spark, f"{output_dir}/quarantine")
-    quarantine.replace(records.filter(~is_valid).select("file_id", "line_no", "reason", "line_text"))
-    return quarantine.read()
+    records = check_chart_lines(load_chart_lines(spark, data_dir))
+    records = records.withColumn("line_text", F.when(~is_valid, F.col("line_text"))).persist()
+    try:
+        publish(records.filter(is_valid).select(*TITLE_SALES.columns), f"{output_dir}/accepted")
+        rejected = records.filter(~is_valid).select("file_id", "line_no", "reason", "line_text")
+        return publish(rejected, f"{output_dir}/quarantine")
+    finally:
+        records.unpersist()
+
+
+def sales_cube_publish(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Store every market's sales by each combination of publisher, genre, platform and year, with all subtotals."""
+    records = load_sales(spark, data_dir, [*sales.DIMENSIONS, "title", *sales.MARKETS.values()])
+    return publish(sales.sales_cube(records), table_dir or new_folder(spark, "cube"))
 
 
 def publisher_totals(

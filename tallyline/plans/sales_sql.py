@@ -131,3 +131,15 @@ FROM totals t
 JOIN years USING (release_year)
 LEFT JOIN totals earlier ON earlier.publisher = t.publisher AND earlier.release_year = t.release_year - 1
 """
+
+_DIMENSIONS = ("publisher", "genre", "platform", "release_year")
+_SUBSET = ", ".join(f"if(grouping({name}) = 0, '{name}', NULL)" for name in _DIMENSIONS)
+_MARKET_TOTALS = ", ".join(f"{_total(f'{own}_sales')} AS {own}_total" for own in ("na", "eu", "jp", "other", "global"))
+
+SALES_CUBE = f"""
+SELECT coalesce(nullif(concat_ws(',', {_SUBSET}), ''), 'total') AS grouped_by, {", ".join(_DIMENSIONS)},
+       count(*) AS releases, count(DISTINCT title) AS titles, {_MARKET_TOTALS}
+FROM title_sales
+GROUP BY CUBE ({", ".join(_DIMENSIONS)})
+HAVING releases > 0
+"""

@@ -1,74 +1,102 @@
 """Jobs that keep stored shot, game and record tables up to date.
 
-Each can be repeated, or run again after a stop, and ends with the same tables. Without a location the tables
-go to a new folder under `spark.checkpoint.dir`, which is good for a trial run.
+The tables are plain Parquet folders. Each job can be repeated, or run again after a stop, and ends with the same
+tables. Without a location they go to a new folder under `spark.checkpoint.dir`, which is good for a trial run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import corrections, standings
-from tallyline.operators.games import GAME, SHOT_COLUMNS, games_by_running_score
-from tallyline.operators.lookup import Lookup
+from tallyline.operators.games import DEFAULT_RULE, GAME, SHOT_COLUMNS, game_results, game_run, games_by_running_score
+from tallyline.operators.result_history import result_history
 from tallyline.scratch import materialize_measured, new_folder
-from tallyline.sources.stored import SeasonTable
+from tallyline.sources.stored import DEFAULT_BUCKETS, BucketedTable, StoredTable, publish
 from tallyline.sources.tables import LATE_SHOTS, SHOTS
 
+_SHOTS_PER_BUCKET = 20_000_000
 
-def season_tables_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def season_tables_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: str = DEFAULT_RULE
+) -> DataFrame:
     """Store `games`, `playoff_records` and `regular_season_records` by season and return control totals.
 
     The seasons found in the shots are replaced and all others stay. The totals are read back from the tables.
     """
     output_dir = output_dir or new_folder(spark, "seasons")
-    names = ("games", "playoff_records", "regular_season_records")
-    games, playoffs, regular = (SeasonTable(spark, f"{output_dir}/{name}") for name in names)
-    seasons = games.replace_seasons(games_by_running_score(SHOTS.load(spark, data_dir, SHOT_COLUMNS)))
-    published = games.read(seasons)
-    playoffs.replace_seasons(standings.playoff_records(published), seasons)
-    regular.replace_seasons(standings.regular_season_records(published), seasons)
-
-    totals = games.read().groupBy("season").agg(F.count("*").alias("games"))
-    for table, kind, measure in ((playoffs, "playoff", "wins"), (regular, "regular", "points")):
+    results = game_results(SHOTS.load(spark, data_dir, SHOT_COLUMNS), rule)
+    results, found = materialize_measured(results, seasons=F.collect_set("season"))
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        table = StoredTable(spark, f"{output_dir}/{name}", rows.schema, divided_by="season")
+        table.replace(rows.hint("rebalance", "season"), found["seasons"])
+        return table.read()
+
+    totals = stored("games", results).groupBy("season").agg(F.count("*").alias("games"))
+    playoffs = stored("playoff_records", standings.playoff_records(results))
+    regular = stored("regular_season_records", standings.regular_season_records(results))
+    for records, kind, measure in ((playoffs, "playoff", "wins"), (regular, "regular", "points")):
         figures = F.count("*").alias(f"{kind}_teams"), F.sum(measure).alias(f"{kind}_{measure}")
-        totals = totals.join(table.read().groupBy("season").agg(*figures), "season", "left")
+        totals = totals.join(records.groupBy("season").agg(*figures), "season", "left")
     return totals.fillna(0)
 
 
 def late_shots_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge `late_shots` into the stored shot table, which the first run fills from `shots`, and return it.
 
-    The table remembers each shot's version, so deliveries may come in any batches and in any order. Only the
-    seasons that a changed shot enters or leaves are rewritten.
+    The table remembers each shot's version, so deliveries may come in any batches and in any order. It is divided
+    into buckets by runs of shot ids; only those with a changed shot are rewritten, and a repeat writes nothing.
     """
-    table = SeasonTable(spark, table_dir or new_folder(spark, "shots"))
-    if not table.exists():
-        table.replace(corrections.first_versions(SHOTS.load(spark, data_dir)))
-    changes, touched = materialize_measured(
-        corrections.pending_changes(table.read(), LATE_SHOTS.load(spark, data_dir)),
-        seasons=F.array_union(F.collect_set("season"), F.collect_set("former_season")),
-    )
-    _merge(table, touched["seasons"], changes.select("shot_id"), changes.drop("former_season"))
+    shots = SHOTS.load(spark, data_dir)
+    schema = f"{SHOTS.schema}, origin string, received_at timestamp_ntz, delivery_id bigint"
+    folder = table_dir or new_folder(spark, "shots")
+    table = BucketedTable(spark, folder, schema, corrections.shot_run(), _buckets_for(shots))
+    if not table.recover().exists():
+        table.replace(corrections.first_versions(shots))
+    newest, buckets = table.locate(corrections.newest_versions(LATE_SHOTS.load(spark, data_dir)))
+    changes, buckets = table.locate(corrections.unapplied(newest, table.read(buckets), "origin"))
+    table.upsert(corrections.with_origin(changes), changes.select("shot_id"), buckets)
     return table.read().drop(*corrections.VERSION)
 
 
 def games_incremental_refresh(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Redo the games that `late_shots` touch in the stored game table, and return the table.
+    """Redo the games that new deliveries in `late_shots` touch in the stored game table, and return the table.
 
-    The first run builds the table from `shots`. `status` tells how a game differs from what `shots` alone give.
+    The first run builds the table from `shots`, with an index of their ids. The versions applied so far are kept
+    beside it, so deliveries may come in any batches and in any order, and a repeat writes nothing. `shots` must stay
+    the same export; `status` tells how a game differs from what it alone gives.
     """
+    folder = table_dir or new_folder(spark, "games")
+    shots = SHOTS.load(spark, data_dir, ["shot_id", *SHOT_COLUMNS])
+    deliveries = LATE_SHOTS.load(spark, data_dir, [*shots.columns, *corrections.VERSION])
+    exported, ids = games_by_running_score(shots).withColumn("status", F.lit("same")), corrections.id_index(shots)
+    count, shot_run = _buckets_for(shots), corrections.shot_run
+    games = BucketedTable(spark, folder, exported.schema, game_run(), count)
+    index = BucketedTable(spark, f"{folder}/_exported_ids", ids.schema, shot_run(F.col("id_block") * 64), count)
+    applied = BucketedTable(spark, f"{folder}/_applied_versions", deliveries.schema, shot_run(), count)
+    if not games.recover().exists():
+        index.replace(index.clustered(ids))
+        games.replace(games.clustered(exported))
+
+    newest, buckets = applied.recover().locate(corrections.newest_versions(deliveries))
+    changes, buckets = applied.locate(corrections.unapplied(newest, applied.read(buckets), *GAME))
+    if buckets:
+        superseded = changes.select("shot_id")
+        versions = changes.drop("former").unionByName(applied.read().join(superseded, "shot_id", "left_anti"))
+        touched, game_buckets = games.locate(corrections.touched_games(changes, index.read(buckets)))
+        games.upsert(corrections.redone_games(touched, shots, versions), touched, game_buckets)
+        # The versions go last: after a stop in between, the next run finds them unapplied and redoes their games.
+        applied.upsert(changes, superseded, buckets)
+    return games.read()
+
+
+def game_result_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Store every result that each game has had under `late_shots`, with the period in which it stood."""
     shots = SHOTS.load(spark, data_dir, ["shot_id", *SHOT_COLUMNS])
     deliveries = LATE_SHOTS.load(spark, data_dir, [*shots.columns, *corrections.VERSION])
-    table = SeasonTable(spark, table_dir or new_folder(spark, "games"))
-    if not table.exists():
-        table.replace(games_by_running_score(shots).withColumn("status", F.lit("same")))
-    redone, touched = materialize_measured(corrections.redone_games(shots, deliveries), seasons=F.collect_set("season"))
-    _merge(table, touched["seasons"], redone.select(*GAME), redone.filter("status <> 'gone'"))
-    return table.read()
-
-
-def _merge(table: SeasonTable, seasons: list[int], outdated_keys: DataFrame, new_rows: DataFrame) -> None:
-    """Within those seasons, take out the rows with the given keys and put the new rows in."""
-    if seasons:
-        untouched = Lookup(outdated_keys, outdated_keys.columns).join_to(table.read(seasons), "left_anti")
-        table.replace_seasons(new_rows.unionByName(untouched), seasons)
+    return publish(result_history(shots, deliveries), table_dir or new_folder(spark, "history"))
+
+
+def _buckets_for(shots: DataFrame) -> int:
+    return max(DEFAULT_BUCKETS, shots.count() // _SHOTS_PER_BUCKET)

@@ -21,7 +21,7 @@ _SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Any other session gives the same results."""
+    """Start or reuse a session. Its defaults and the settings below tune the work; the jobs do not depend on them."""
     builder = SparkSession.builder.appName("tallyline").config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +15,10 @@ class Location:
         self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        # Copying spares a new Hadoop configuration, which takes longer than most file operations.
+        child = copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -26,10 +31,10 @@ class Location:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def last_match(self) -> str | None:
-        """Taking the path as a pattern, the greatest file name that fits it."""
-        matches = self._file_system.globStatus(self._path)
-        return matches[-1].getPath().getName() if matches else None
+    def names(self) -> list[str]:
+        """The files and folders directly inside this one; none if it does not exist."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
@@ -51,6 +56,11 @@ class Location:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(f"cannot rename {self.path} to {target.path}")
 
+    def move(self, target: "Location") -> None:
+        """`rename` into a folder that may not exist yet."""
+        self._file_system.mkdirs(target._path.getParent())
+        self.rename(target)
+
     def delete(self) -> None:
         """Remove a folder that the caller made itself, with all that is in it."""
         self._file_system.delete(self._path, True)

@@ -1,169 +1,141 @@
-"""Parquet outputs that a stopped job cannot leave half-written.
+"""Outputs that are plain Parquet folders, and that a stopped job can simply write again.
 
-Every write goes to a new folder, and a small numbered manifest then names the folders that make up the table.
-Readers see the table as it was before a write or after it. Nothing is overwritten or deleted here; older
-manifests, and folders that `live_folders` no longer lists, may be expired. A table has one writer at a time.
+New files are written out of sight and then renamed into place, so the file system must rename atomically, as it must
+for a stream's progress. Files that they replace are removed only if the same table object wrote them; those of earlier
+runs are moved to `_replaced/`, for their owner to expire. A table has one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Collection
-from functools import reduce
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyline.scratch import small_frame
+from tallyline.operators.lookup import Lookup
+from tallyline.scratch import materialize_measured, small_frame
 from tallyline.sources.files import Location
 
+DEFAULT_BUCKETS = 16
+
 
 class StoredTable:
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole or, if it is `divided_by` a column, one value of that at a time."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.root = Location(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, divided_by: str | None = None):
+        self.spark, self.root, self.divided_by = spark, Location(spark, path), divided_by
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._own_entries: set[str] = set()
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
-        return self._version() > 0
+        return (self.root / "_SUCCESS").exists()
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream has already written that micro-batch here."""
-        return self.exists() and self._manifest()["batch_id"] >= batch_id
-
-    def live_folders(self) -> list[str]:
-        """The folders that hold the current rows."""
-        return [f"{self.root.path}/{folder}" for folder in self._manifest()["folders"]]
-
-    def read(self) -> DataFrame:
-        manifest = self._manifest()
-        return self._read_folders(manifest["schema"], manifest["folders"])
-
-    def replace(self, rows: DataFrame, batch_id: int = -1) -> None:
-        self._commit(rows, {self._write(rows): None}, batch_id)
-
-    def _manifest_file(self, version: int) -> Location:
-        return self.root / f"_manifests/{version:010d}.json"
-
-    def _version(self) -> int:
-        """The newest manifest's number; 0 if there is none."""
-        newest = (self.root / "_manifests/*.json").last_match()
-        return int(newest.removesuffix(".json")) if newest else 0
-
-    def _manifest(self) -> dict:
-        version = self._version()
-        if not version:
-            raise FileNotFoundError(f"no table has been stored at {self.root.path}")
-        return json.loads(self._manifest_file(version).read_text())
-
-    def _folders(self) -> dict:
-        """The live folders, each with what its kind of table notes about it: its seasons, or its age."""
-        return self._manifest()["folders"] if self.exists() else {}
-
-    def _read_folders(self, schema: str, folders: Collection[str], **options: str) -> DataFrame:
-        paths = [f"{self.root.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
-
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"data-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root.path}/{folder}")
-        return folder
-
-    def _commit(self, rows: DataFrame, folders: dict, batch_id: int = -1) -> None:
-        draft = self.root / f"_manifests/draft-{uuid.uuid4().hex}"
-        draft.create_text(json.dumps({"schema": _schema_of(rows), "folders": folders, "batch_id": batch_id}))
-        draft.rename(self._manifest_file(self._version() + 1))
-
-
-class SeasonTable(StoredTable):
-    """A table divided by `season`, whose seasons are read and replaced one by one."""
-
-    def read(self, seasons: Collection[int] | None = None) -> DataFrame:
-        """The given seasons, or all."""
-        manifest = self._manifest()
-        parts = []
-        for folder, held in manifest["folders"].items():
-            wanted = [f"{folder}/season={season}" for season in held if seasons is None or season in seasons]
-            if wanted:
-                parts.append(self._read_folders(manifest["schema"], wanted, basePath=f"{self.root.path}/{folder}"))
-        return reduce(DataFrame.unionByName, parts, small_frame(self.spark, [], manifest["schema"]))
-
-    def replace(self, rows: DataFrame, batch_id: int = -1) -> None:
-        self._commit(rows, dict([self._write_seasons(rows)]), batch_id)
-
-    def replace_seasons(self, rows: DataFrame, seasons: Collection[int] = ()) -> list[int]:
-        """Replace the seasons found in `rows` and return them. Other `seasons` named here become empty."""
-        folder, written = self._write_seasons(rows)
-        replaced = {*written, *seasons}
-        folders = {name: sorted(set(held) - replaced) for name, held in self._folders().items()}
-        folders[folder] = written
-        self._commit(rows, {name: held for name, held in folders.items() if held})
-        return written
-
-    def _write_seasons(self, rows: DataFrame) -> tuple[str, list[int]]:
-        folder = self._write(rows, "season")
-        names = (self.root / folder).folder_names()
-        return folder, [int(name.removeprefix("season=")) for name in names if name.startswith("season=")]
-
-
-class RunningTable(StoredTable):
-    """A table that a stream keeps current at a cost that follows the batch, not the table.
-
-    `combine` merges the rows of each key into one and must give the same result however its input is
-    grouped, as sums and maxima do. A batch is stored as a part of its own, `read` combines the parts, and
-    every `fan_in` parts of equal age are combined into one, which keeps their number logarithmic.
+        return (self.recover().root / f"_batch-{batch_id}").exists()
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """All rows, or only the folders of the given values of the dividing column. A missing table has no rows."""
+        names = sorted(self._data_entries() if parts is None else self._data_entries() & self._names_of(parts))
+        if not names:
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
+        return reader.parquet(*(f"{self.root.path}/{name}" for name in names)).select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, parts: Collection[int] | None = None, batch_id: int | None = None) -> None:
+        """Replace the whole table or, if `parts` are given, only those and any others that `rows` have."""
+        self.recover()
+        draft = self.root / f"_draft-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*filter(None, [self.divided_by])).parquet(draft.path)
+        markers = {"_SUCCESS"} if batch_id is None else {"_SUCCESS", f"_batch-{batch_id}"}
+        for name in markers.difference(draft.names()):
+            (draft / name).create_text("")
+        written = set(draft.names())
+        replaced = written | (self._data_entries() if parts is None else self._names_of(parts))
+        outdated = {name for name in self.root.names() if name in replaced or name.startswith("_batch-")}
+        (draft / "_old/names").create_text("\n".join(outdated))
+        draft.rename(self.root / "_pending")
+
+        archive = self._swap()
+        if outdated <= self._own_entries:
+            archive.delete()
+        for name in outdated & self._own_entries:
+            (archive / f"_old/{name}").delete()
+        self._own_entries = self._own_entries - outdated | written
+
+    def recover(self) -> Self:
+        """Complete an update that was fully written when its job stopped."""
+        if (self.root / "_pending").exists():
+            self._swap()
+        return self
+
+    def _swap(self) -> Location:
+        """Exchange the outdated entries for the pending ones; this can be repeated after a stop at any point."""
+        pending, archive = self.root / "_pending", self.root / f"_replaced/{uuid.uuid4().hex}"
+        for name in set((pending / "_old/names").read_text().splitlines()).difference((pending / "_old").names()):
+            (self.root / name).move(pending / f"_old/{name}")
+        for name in sorted(set(pending.names()) - {"_old"}, reverse=True):
+            (pending / name).move(self.root / name)
+        pending.move(archive)
+        return archive
+
+    def _data_entries(self) -> set[str]:
+        prefix = f"{self.divided_by}=" if self.divided_by else "part-"
+        return {name for name in self.root.names() if name.startswith(prefix)}
+
+    def _names_of(self, parts: Collection[int]) -> set[str]:
+        return {f"{self.divided_by}={part}" for part in parts}
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Store the rows in place of the table at `path`, and return them as stored."""
+    table = StoredTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
+
+
+class BucketedTable(StoredTable):
+    """A table with one row per key, divided into buckets so that a change rewrites only those that it touches.
+
+    Rows with the same `run`, a number derived from the key, share a bucket. With runs of consecutive ids, changes to
+    recent rows touch few buckets. The number of `buckets` is fixed by the first write, in the name of their column.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = 8):
-        super().__init__(spark, path)
-        self.combine = combine
-        self.fan_in = fan_in
-
-    def read(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """One row per key. `select_keys` narrows the parts to some keys before they are combined."""
-        manifest = self._manifest()
-        parts = self._read_folders(manifest["schema"], manifest["folders"])
-        if select_keys:
-            parts = select_keys(parts)
-        return self.combine(parts) if len(manifest["folders"]) > 1 else parts
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch that has one row per key. A replayed batch is ignored."""
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, run: Column, buckets: int = DEFAULT_BUCKETS
+    ):
+        super().__init__(spark, path, schema)
+        entries = (self.root / "_pending").names() + self.root.names()
+        columns = [name.partition("=")[0] for name in entries if name.startswith("bucket_of_")]
+        self.divided_by = columns[0] if columns else f"bucket_of_{buckets}"
+        self.bucket = F.pmod(run, F.lit(int(self.divided_by.removeprefix("bucket_of_"))))
+
+    def locate(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Compute rows that have the table's key, and list the buckets to which they belong."""
+        computed, measured = materialize_measured(rows, buckets=F.collect_set(self.bucket))
+        return computed, measured["buckets"]
+
+    def replace(self, rows: DataFrame, parts: Collection[int] | None = None, batch_id: int | None = None) -> None:
+        super().replace(rows.withColumn(self.divided_by, self.bucket), parts, batch_id)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out by bucket, so that each bucket gets few files; a large one still gets several tasks."""
+        return rows.withColumn(self.divided_by, self.bucket).hint("rebalance", self.divided_by).drop(self.divided_by)
+
+    def upsert(self, rows: DataFrame, outdated: DataFrame, buckets: Collection[int]) -> None:
+        """Within those buckets, take out the rows that match a row of `outdated` and put `rows` in."""
+        if buckets:
+            untouched = Lookup(outdated, outdated.columns).join_to(self.read(buckets), "left_anti")
+            self.replace(self.clustered(rows.select(*self.schema.names)).unionByName(untouched), buckets)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        """Add a micro-batch with one row per key; `combine` merges the rows of a key. A replay is ignored."""
         if self.has_batch(batch_id):
             return
-        ages, absorbed, age = self._folders(), [], 0
-        while len(peers := [folder for folder in ages if ages[folder] == age]) >= self.fan_in - 1:
-            absorbed += peers
-            age += 1
-        if absorbed:
-            rows = self.combine(rows.unionByName(self._read_folders(_schema_of(rows), absorbed)))
-        kept = {folder: ages[folder] for folder in ages if folder not in absorbed}
-        self._commit(rows, {**kept, self._write(rows): age}, batch_id)
-
-
-class BatchFolder:
-    """A plain Parquet folder that a stream only appends to, one subfolder per batch.
-
-    A batch is written out of sight and then renamed, so like the stream's own progress it needs a file system
-    whose renames are atomic.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.root = Location(spark, path)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch. A replayed batch is ignored."""
-        draft, final = self.root / f"_draft-{uuid.uuid4().hex}", self.root / f"batch={batch_id}"
-        if not final.exists():
-            rows.write.parquet(draft.path)
-            draft.rename(final)
-
-    def read(self, schema: str) -> DataFrame:
-        if not self.root.exists():
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.root.path).drop("batch")
-
-
-def _schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        buckets = None
+        if self.exists():
+            rows, buckets = self.locate(rows)
+            rows = combine(rows.unionByName(self.read(buckets)))
+        self.replace(self.clustered(rows), buckets, batch_id)

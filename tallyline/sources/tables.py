@@ -3,7 +3,9 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyline.sources.files import Location
 
@@ -20,11 +22,12 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """An input table: its name, its column types, and other names under which exports carry a column."""
+    """An input table: its column types, other names that exports give them, and those that are never null."""
 
     name: str
     types: Mapping[str, str]
     aliases: Mapping[str, str] = field(default_factory=dict)
+    never_null: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -49,7 +52,10 @@ class Table:
         Raises `SchemaError` naming every needed column that is missing or has the wrong type.
         """
         rows = spark.read.parquet(str(path))
-        found = dict(rows.dtypes)
+        return rows.selectExpr(*self._declared(dict(rows.dtypes), path, columns))
+
+    def _declared(self, found: Mapping[str, str], path: str, columns: Sequence[str] | None) -> list[str]:
+        """Expressions that give the columns their declared names and types."""
         selected, faults = [], []
         for name in columns or self.types:
             wanted = self.types[name]
@@ -62,14 +68,26 @@ class Table:
                 selected.append(f"CAST(`{stored}` AS {wanted}) AS {name}")
         if faults:
             raise SchemaError(f"{self.name} at {path}: {'; '.join(faults)}")
-        return rows.selectExpr(*selected)
+        return selected
+
+    def stream(self, spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options: str) -> DataFrame:
+        """`read` for a folder of arriving Parquet files, or a single file, as a stream.
 
-    def stream(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
-        """Read a folder of arriving Parquet files, or a single file, as a stream with the declared schema."""
-        location = Location(spark, path)
+        The files that are there at the start settle the column names. Spark reads a column that a later file lacks
+        as null, so a null in a column that never has one stops the stream.
+        """
+        location, schema = Location(spark, path), StructType.fromDDL(self.schema)
+        if spark.read.schema(schema).parquet(location.path).inputFiles():
+            schema = spark.read.parquet(location.path).schema
         # A file stream accepts a single file only in the form of a pattern.
         pattern = f"{location.path[:-1]}[{location.path[-1]}]" if location.is_file() else location.path
-        return spark.readStream.schema(self.schema).options(**options).parquet(pattern)
+        files = spark.readStream.schema(schema).options(**options).parquet(pattern)
+        rows = files.selectExpr(*self._declared(dict(files.dtypes), path, columns))
+
+        def present(name: str) -> Column:
+            return F.coalesce(name, F.raise_error(f"{self.name} at {path}: {name} is null or missing in a file"))
+
+        return rows.withColumns({name: present(name) for name in self.never_null if name in rows.columns})
 
 
 def spread_if_unsplit(rows: DataFrame, key: str) -> DataFrame:
@@ -114,8 +132,14 @@ SHOTS = Table(
         "home_team_won": "homeTeamWon",
         "shot_type": "shotType",
     },
+    never_null=("shot_id", "season", "game_id", "home_team_code", "away_team_code", "is_playoff_game"),
+)
+LATE_SHOTS = Table(
+    "late_shots",
+    {"delivery_id": "bigint", **SHOTS.types, "received_at": "timestamp_ntz"},
+    SHOTS.aliases,
+    never_null=("delivery_id", *SHOTS.never_null, "received_at"),
 )
-LATE_SHOTS = Table("late_shots", {"delivery_id": "bigint", **SHOTS.types, "received_at": "timestamp_ntz"})
 LOOKUP_REQUESTS = Table(
     "lookup_requests", {"request_id": "bigint", "season": "int", "game_id": "bigint", "team_code": "string"}
 )
@@ -155,5 +179,5 @@ _PLACE = {
     "latitude_wgs84": "double",
     "longitude_wgs84": "double",
 }
-BUILDINGS = Table("buildings", _PLACE)
+BUILDINGS = Table("buildings", _PLACE, never_null=("building_id",))
 ANCHOR_SITES = Table("anchor_sites", {"site_id": "bigint", **_PLACE})

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyline.functions.geo import CENTRE, POSITION, is_point
 from tallyline.operators import kmeans
-from tallyline.operators.anchored import SplitRule
 from tallyline.operators.sites import with_nearest_site
+from tallyline.operators.splitting import SplitRule
 from tallyline.scratch import small_frame
-from tallyline.sources.stored import BatchFolder, StoredTable
+from tallyline.sources.stored import StoredTable
 from tallyline.sources.tables import ANCHOR_SITES, BUILDINGS
 from tallyline.streaming.job import StreamJob
 
@@ -29,18 +29,20 @@ class NearestSites(StreamJob):
     def __init__(self, spark: SparkSession, source: str, sites_path: str, target: str | None = None, **options: int):
         super().__init__(spark, source, target, **options)
         self.sites_path = sites_path
-        self.output = BatchFolder(spark, f"{self.target}/buildings")
+        schema = f"{BUILDINGS.schema}, site_id bigint, distance_km double"
+        self.output = StoredTable(spark, f"{self.target}/buildings", schema, divided_by="batch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sites = ANCHOR_SITES.read(self.spark, self.sites_path, ["site_id", *POSITION])
-        self.output.append(with_nearest_site(batch, sites), batch_id)
+        if not self.output.has_batch(batch_id):
+            sites = ANCHOR_SITES.read(self.spark, self.sites_path, ["site_id", *POSITION])
+            self.output.replace(with_nearest_site(batch, sites).withColumn("batch", F.lit(batch_id)), [], batch_id)
 
     def writer(self) -> DataStreamWriter:
         points = BUILDINGS.stream(self.spark, self.source, **self.source_options).filter(is_point())
         return points.writeStream.foreachBatch(self.process)
 
     def result(self) -> DataFrame:
-        return self.output.read(f"{BUILDINGS.schema}, site_id bigint, distance_km double")
+        return self.output.read()
 
 
 class ClusterCentres(StreamJob):
@@ -63,28 +65,25 @@ class ClusterCentres(StreamJob):
     ):
         super().__init__(spark, source, target, **options)
         self.k, self.seed = k, seed
-        self.table = StoredTable(spark, f"{self.target}/table")
-
-    def _cells(self) -> DataFrame:
-        return self.table.read() if self.table.exists() else small_frame(self.spark, [], _CELLS)
+        self.table = StoredTable(spark, f"{self.target}/table", _CELLS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
         earlier = sorted(self.result().select("cluster", *CENTRE).collect())
-        points = batch.withColumn("weight", F.lit(1)).unionByName(self._cells().select(*POSITION, "weight"))
+        points = batch.withColumn("weight", F.lit(1)).unionByName(self.table.read().select(*POSITION, "weight"))
         fit = kmeans.fit(points, self.k, self.seed, np.array(earlier)[:, 1:] if earlier else None)
         if fit:
             cells = fit.cells[["cluster", *POSITION, "weight"]].itertuples(index=False)
             rows = [(cluster, *fit.centres[cluster].tolist(), *cell) for cluster, *cell in cells]
-            self.table.replace(small_frame(self.spark, rows, _CELLS).coalesce(1), batch_id)
+            self.table.replace(small_frame(self.spark, rows, _CELLS).coalesce(1), batch_id=batch_id)
 
     def writer(self) -> DataStreamWriter:
-        points = BUILDINGS.stream(self.spark, self.source, **self.source_options).filter(is_point())
-        return points.select(*POSITION).writeStream.foreachBatch(self.process)
+        points = BUILDINGS.stream(self.spark, self.source, POSITION, **self.source_options).filter(is_point())
+        return points.writeStream.foreachBatch(self.process)
 
     def result(self) -> DataFrame:
-        return self._cells().groupBy("cluster", *CENTRE).agg(F.sum("weight").alias("buildings"))
+        return self.table.read().groupBy("cluster", *CENTRE).agg(F.sum("weight").alias("buildings"))
 
 
 def stream_nearest_site(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,17 +1,18 @@
 """Live results from arriving shots and corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyline.functions.columns import each
-from tallyline.operators.corrections import newest_versions
-from tallyline.operators.games import GAME, as_results, merge_progress, score_progress
-from tallyline.operators.lookup import Lookup
+from tallyline.operators.corrections import newest_versions, shot_run
+from tallyline.operators.games import GAME, SHOT_COLUMNS, as_results, game_run, merge_progress, score_progress
 from tallyline.operators.shots import announced_goals
 from tallyline.operators.standings import TEAM, match_points
-from tallyline.scratch import materialize
-from tallyline.sources.stored import RunningTable
+from tallyline.session import overridden
+from tallyline.sources.stored import DEFAULT_BUCKETS, BucketedTable
 from tallyline.sources.tables import LATE_SHOTS, SHOTS
 from tallyline.streaming.job import RunningAggregate, StreamJob
 
@@ -24,7 +25,10 @@ class Scoreboard(RunningAggregate):
     """Every game's current result by the running score."""
 
     def arrivals(self) -> DataFrame:
-        return SHOTS.stream(self.spark, self.source, **self.source_options)
+        return SHOTS.stream(self.spark, self.source, SHOT_COLUMNS, **self.source_options)
+
+    def run_of_key(self) -> Column:
+        return game_run()
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         return score_progress(batch)
@@ -43,35 +47,25 @@ class Standings(Scoreboard):
     gives them is added.
     """
 
-    @property
-    def records(self) -> RunningTable:
-        return RunningTable(self.spark, f"{self.target}/records", _add_up_records)
+    @cached_property
+    def records(self) -> BucketedTable:
+        schema = _add_up_records(_credits(self.table.read([]), 1)).schema
+        return BucketedTable(self.spark, f"{self.target}/records", schema, F.xxhash64(*TEAM), self.buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
-        arrived = materialize(score_progress(batch))
-        before = self._stored_progress(arrived) if self.table.exists() else arrived.limit(0)
+        arrived, buckets = self.table.locate(score_progress(batch))
+        before = self.table.read(buckets).join(arrived, GAME, "left_semi")
         after = merge_progress(before.unionByName(arrived))
+        changes = _add_up_records(_credits(after, 1).unionByName(_credits(before, -1)))
         # The records go first: if the job stops in between, the replay still finds the earlier results.
-        self.records.add(_add_up_records(_credits(after, 1).unionByName(_credits(before, -1))), batch_id)
-        self.table.add(arrived, batch_id)
-
-    def _stored_progress(self, arrived: DataFrame) -> DataFrame:
-        """The scoreboard's rows for the arrived games. Their key range lets Parquet skip most of the others."""
-        spans = {key: F.struct(F.min(key), F.max(key)) for key in GAME}
-        games = Lookup(arrived.select(*GAME), GAME, **spans)
-        in_span = F.col("season").between(*games.measured["season"])
-        in_span &= F.col("game_id").between(*games.measured["game_id"])
-        return materialize(self.table.read(lambda parts: games.join_to(parts.filter(in_span), "left_semi")))
+        self.records.merge(changes, _add_up_records, batch_id)
+        self.table.merge(arrived, self.combine, batch_id)
 
     def result(self) -> DataFrame:
-        if self.records.exists():
-            records = self.records.read()
-        else:
-            records = _add_up_records(_credits(self.summarise(self.no_input()), 1))
         sums = [F.when(F.col(f"games_with_{name}") > 0, F.col(name)).alias(name) for name in _GOAL_SUMS]
-        return records.filter("games > 0").select(*TEAM, "games", "wins", "losses", *sums, "points")
+        return self.records.read().filter("games > 0").select(*TEAM, "games", "wins", "losses", *sums, "points")
 
 
 def _credits(progress: DataFrame, sign: int) -> DataFrame:
@@ -93,6 +87,9 @@ class LatestShotVersions(RunningAggregate):
     def arrivals(self) -> DataFrame:
         return LATE_SHOTS.stream(self.spark, self.source, **self.source_options)
 
+    def run_of_key(self) -> Column:
+        return shot_run()
+
     def summarise(self, batch: DataFrame) -> DataFrame:
         return newest_versions(batch)
 
@@ -104,33 +101,32 @@ class GoalFeed(StreamJob):
     """Each goal once, appended to the Parquet folder `goals` as it arrives."""
 
     def _goals(self) -> DataFrame:
-        return announced_goals(SHOTS.stream(self.spark, self.source, **self.source_options))
+        return announced_goals(SHOTS.stream(self.spark, self.source, ["shot_id", *SHOT_COLUMNS], **self.source_options))
 
     def writer(self) -> DataStreamWriter:
         return self._goals().writeStream.format("parquet").option("path", f"{self.target}/goals")
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """The ids of all goals are kept for good, so they go to RocksDB unless the session names a store."""
-        if self.spark.conf.get(_STATE_STORE, None):
-            return super().start(**trigger)
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
+        with overridden(self.spark, {_STATE_STORE: self.spark.conf.get(_STATE_STORE, None) or _ROCKSDB}):
             return super().start(**trigger)
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self._goals().schema).parquet(f"{self.target}/goals")
 
 
-def stream_game_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_game_scores(
+    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Bring the scoreboard up to date with the files of `shots`."""
-    return Scoreboard(spark, SHOTS.path_in(data_dir), target).catch_up()
+    return Scoreboard(spark, SHOTS.path_in(data_dir), target, buckets).catch_up()
 
 
-def stream_regular_standings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_regular_standings(
+    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Bring the regular-season standings up to date with the files of `shots`."""
-    return Standings(spark, SHOTS.path_in(data_dir), target).catch_up()
+    return Standings(spark, SHOTS.path_in(data_dir), target, buckets).catch_up()
 
 
 def stream_goal_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -138,6 +134,8 @@ def stream_goal_feed(spark: SparkSession, data_dir: str, target: str | None = No
     return GoalFeed(spark, SHOTS.path_in(data_dir), target).catch_up()
 
 
-def stream_latest_shot_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_latest_shot_versions(
+    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Bring each corrected shot's newest version up to date with the files of `late_shots`."""
-    return LatestShotVersions(spark, LATE_SHOTS.path_in(data_dir), target).catch_up()
+    return LatestShotVersions(spark, LATE_SHOTS.path_in(data_dir), target, buckets).catch_up()

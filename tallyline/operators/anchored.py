@@ -1,15 +1,13 @@
 """Narrowing all points down to a compact cluster around an anchor building.
 
 Each pass splits the remaining points by k-means and keeps the cluster that holds the anchor, until all of its
-members lie within a radius of its centre. A split depends on the points alone, so anchors that are still in
-the same cluster share it, and an anchor gets the same cluster whether it is run alone or with others.
+members lie within a radius of its centre. A split depends on the points alone, so `splitting.narrow_around`, which
+follows many anchors at once, gives each of them the same cluster.
 """
 
 import logging
-from collections import defaultdict
-from collections.abc import Mapping
 from dataclasses import astuple, dataclass
-from functools import reduce
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,32 +17,13 @@ from tallyline.functions.columns import computed_once
 from tallyline.functions.geo import CENTRE, POSITION, small_angle_km
 from tallyline.functions.totals import percent
 from tallyline.operators import kmeans, lloyd
+from tallyline.operators.assignment import assign_groups
+from tallyline.operators.splitting import ClusteringError, SplitRule
 from tallyline.scratch import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
 
-class ClusteringError(RuntimeError):
-    """The anchor has no usable position, or a cluster that is too wide cannot be split."""
-
-
-@dataclass(frozen=True)
-class SplitRule:
-    """How wide a cluster may be, and into how many parts a wider one is split."""
-
-    radius_km: float = 3.0
-    first_k: int = 7
-    seed: int = 1
-
-    def __post_init__(self):
-        if self.first_k < 2:
-            raise ValueError(f"first_k must be at least 2, not {self.first_k}")
-
-    def k_after(self, splits: int) -> int:
-        """One less for each earlier split, but at least two."""
-        return max(self.first_k - splits, 2)
-
-
 @dataclass(frozen=True)
 class Pass:
     """What one pass did. The centre of the anchor's cluster comes first in `centres`."""
@@ -90,20 +69,6 @@ class AnchoredCluster:
         return counts.withColumn("matching_percent", percent("matching_buildings", "buildings"))
 
 
-@dataclass(frozen=True)
-class Branch:
-    """A cluster that holds anchors. While it is too wide, `start` has the centres to split it from."""
-
-    anchors: Mapping[str, tuple[float, float]]
-    passes: list[Pass]
-    start: np.ndarray | None
-
-    @property
-    def name(self) -> str:
-        """Its least anchor."""
-        return min(self.anchors)
-
-
 def anchor_positions(points: DataFrame) -> DataFrame:
     """Each building's least position, by latitude and then longitude."""
     return points.groupBy("building_id").agg(F.min(F.struct(*POSITION)).alias("position"))
@@ -122,73 +87,21 @@ def anchored_cluster(
     position = find_anchor(points, anchor_id)
     if position is None:
         raise ClusteringError(f"anchor building {anchor_id} is unknown or has no usable coordinates")
-    (branch,), members = narrow(points, {anchor_id: position}, rule, spark_ml)
-    return AnchoredCluster(branch.passes, members.drop("final_cluster"))
-
-
-def narrow(
-    points: DataFrame, anchors: Mapping[str, tuple[float, float]], rule: SplitRule, spark_ml: bool = False
-) -> tuple[list[Branch], DataFrame]:
-    """The final clusters of a few anchors, and their points with the cluster's name as `final_cluster`."""
-    branches = [Branch(anchors, [], kmeans.mean_centre(points))]
-    remaining = points.withColumn("group", F.lit(0))
-    finished, members = [], []
-    while branches:
-        k = rule.k_after(len(branches[0].passes))
-        fits = _split(remaining, branches, k, rule.seed, spark_ml)
-        children = {
-            group * k + cluster: child
-            for group, (branch, fit) in enumerate(zip(branches, fits))
-            for cluster, child in _children(branch, fit, rule).items()
-        }
-        wide = {key: child for key, child in children.items() if child.start is not None}
-        done = {key: child for key, child in children.items() if child.start is None}
-
-        assigned = kmeans.assign_groups(remaining, [fit.centres for fit in fits])
-        keyed = assigned.select(*points.columns, computed_once(F.col("group") * k + F.col("cluster")).alias("child"))
-        kept = keyed.filter(F.col("child").isin(list(children)))
-        if wide:
-            kept = materialize(kept)
-            remaining = _relabel(kept, "group", {key: group for group, key in enumerate(wide)})
-        if done:
-            members.append(_relabel(kept, "final_cluster", {key: child.name for key, child in done.items()}))
-        finished += done.values()
-        branches = list(wide.values())
-    return finished, reduce(DataFrame.unionByName, members)
-
-
-def _split(points: DataFrame, branches: list[Branch], k: int, seed: int, spark_ml: bool) -> list[kmeans.Clustering]:
-    if spark_ml:
-        groups = (points.filter(F.col("group") == group) for group in range(len(branches)))
-        return [kmeans.fit_with_spark_ml(own, k, seed) for own in groups]
-    return kmeans.fit_groups(points, [branch.start for branch in branches], [k] * len(branches), seed)
-
-
-def _relabel(points: DataFrame, name: str, labels: Mapping[int, int | str]) -> DataFrame:
-    """The points of the listed children, with the child's label in place of its key."""
-    label = F.create_map(*(F.lit(part) for pair in labels.items() for part in pair))[F.col("child")]
-    return points.filter(F.col("child").isin(list(labels))).withColumn(name, label).drop("child")
-
-
-def _children(branch: Branch, fit: kmeans.Clustering, rule: SplitRule) -> dict[int, Branch]:
-    """The clusters of a split that hold anchors, by cluster index."""
-    held = defaultdict(dict)
-    for anchor, position in branch.anchors.items():
-        held[lloyd.nearest(np.array([position]), fit.centres).item()][anchor] = position
-    return {cluster: _child(branch, fit, cluster, anchors, rule) for cluster, anchors in held.items()}
-
-
-def _child(parent: Branch, fit: kmeans.Clustering, cluster: int, anchors: dict, rule: SplitRule) -> Branch:
-    cells, centres, sizes = fit.cells_of(cluster), fit.centres.tolist(), fit.sizes
-    centres.insert(0, centres.pop(cluster))
-    number, k = len(parent.passes) + 1, rule.k_after(len(parent.passes))
-    before, after, radius_km = sum(sizes), sizes[cluster], float(cells["radius_km"].max())
-    account = f"anchor {min(anchors)}, pass {number}, k={k}: {before} -> {after} buildings, radius {radius_km:.2f} km"
-    log.info(account)
-
-    passes = [*parent.passes, Pass(number, k, centres, before, after, radius_km)]
-    if radius_km <= rule.radius_km:
-        return Branch(anchors, passes, None)
-    if after == before:
-        raise ClusteringError(f"the cluster is too wide but has stopped shrinking ({account})")
-    return Branch(anchors, passes, kmeans.first_centres(cells, rule.k_after(number), rule.seed))
+    passes, start = [], None
+    for number in count(1):
+        k = rule.k_after(number - 1)
+        fit = kmeans.fit_with_spark_ml(points, k, rule.seed) if spark_ml else kmeans.fit(points, k, rule.seed, start)
+        home, centres, sizes = lloyd.nearest(np.array([position]), fit.centres).item(), fit.centres.tolist(), fit.sizes
+        centres.insert(0, centres.pop(home))
+        before, after, radius_km = sum(sizes), sizes[home], float(fit.cells_of(home)["radius_km"].max())
+        passes.append(Pass(number, k, centres, before, after, radius_km))
+        account = f"anchor {anchor_id}, pass {number}, k={k}: {before} -> {after} buildings, radius {radius_km:.2f} km"
+        log.info(account)
+
+        assigned = assign_groups(points, [fit.centres]).withColumn("cluster", computed_once("cluster"))
+        points = assigned.filter(F.col("cluster") == home).select(*points.columns)
+        if radius_km <= rule.radius_km:
+            return AnchoredCluster(passes, points)
+        if after == before:
+            raise ClusteringError(f"the cluster is too wide but has stopped shrinking ({account})")
+        points, start = materialize(points), kmeans.first_centres(fit.summary.of(home), rule.k_after(number), rule.seed)

@@ -6,15 +6,38 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.geo import CENTRE, LATITUDE, LONGITUDE, POSITION, small_angle_km
+from tallyline.functions.geo import CENTRE, LATITUDE, LONGITUDE, POSITION, is_point, small_angle_km
 from tallyline.operators import kmeans
 from tallyline.operators.assignment import array_literal, assign_groups
 from tallyline.scratch import small_frame
 
 
-def cluster_points(points: DataFrame, k: int, seed: int) -> DataFrame:
+def fit_model(points: DataFrame, k: int, seed: int) -> DataFrame:
+    """Spark ML's k-means model as a table: each `cluster` with its centre and its number of `buildings`."""
+    fit = kmeans.fit_with_spark_ml(points, k, seed)
+    rows = [(cluster, *fit.centres[cluster].tolist(), size) for cluster, size in enumerate(fit.sizes if fit else [])]
+    schema = "cluster int, centre_latitude double, centre_longitude double, buildings bigint"
+    return small_frame(points.sparkSession, rows, schema).coalesce(1)
+
+
+def place_sites(sites: DataFrame, model: DataFrame) -> DataFrame:
+    """Each site's nearest `cluster` of a `fit_model` table and its size; null if the site or the model has no point."""
+    clusters = sorted(model.select("cluster", *CENTRE, "buildings").collect())
+    centres = np.array([cluster[1:3] for cluster in clusters]).reshape(-1, 2)
+    sizes = [cluster.buildings for cluster in clusters]
+    nearest = F.when(is_point() & F.lit(bool(clusters)), F.col("cluster"))
+    return assign_groups(sites, [centres if clusters else np.zeros((1, 2))]).select(
+        "site_id",
+        F.lit(sum(sizes)).cast("bigint").alias("training_points"),
+        array_literal(centres).cast("array<array<double>>").alias("centres"),
+        nearest.alias("cluster"),
+        F.get(F.lit(sizes).cast("array<bigint>"), nearest).alias("buildings"),
+    )
+
+
+def cluster_points(points: DataFrame, k: int, seed: int, spark_ml: bool = False) -> DataFrame:
     """Label each point with its k-means `cluster` and that cluster's centre."""
-    clustering = kmeans.fit(points, k, seed)
+    clustering = kmeans.fit_with_spark_ml(points, k, seed) if spark_ml else kmeans.fit(points, k, seed)
     centres = clustering.centres if clustering else np.zeros((1, 2))
     return assign_groups(points, [centres])
 

@@ -14,6 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ from tallyline.functions.totals import mean_degrees
 from tallyline.operators import lloyd
 from tallyline.operators.assignment import assign_groups
 
+CELL_ORDER = ["cluster", "ring", "sector"]
+
 _RINGS_PER_DOUBLING = 4
 _SECTORS = 32
 _INNERMOST_DEGREES = 1e-7
@@ -35,6 +38,17 @@ _RESTING_SHIFT = 0.06
 _SEEDING_ATTEMPTS = 3
 
 
+class Summary(NamedTuple):
+    """Cells in `CELL_ORDER`: their mean positions, their weights, and the centres to which they are assigned."""
+
+    positions: np.ndarray
+    weights: np.ndarray
+    labels: np.ndarray
+
+    def of(self, cluster: int) -> "Summary":
+        return Summary(*(values[self.labels == cluster] for values in self))
+
+
 @dataclass(frozen=True)
 class Clustering:
     """Centres, and the summary `cells` of the points assigned to them."""
@@ -45,6 +59,11 @@ class Clustering:
     def cells_of(self, cluster: int) -> pd.DataFrame:
         return self.cells[self.cells["cluster"] == cluster]
 
+    @property
+    def summary(self) -> Summary:
+        cells = self.cells.sort_values(CELL_ORDER)
+        return Summary(cells[list(POSITION)].to_numpy(), cells["weight"].to_numpy(float), cells["cluster"].to_numpy())
+
     @property
     def sizes(self) -> list[int]:
         return [int(self.cells_of(cluster)["weight"].sum()) for cluster in range(len(self.centres))]
@@ -71,22 +90,16 @@ def summarise(assigned: DataFrame, keys: Sequence[str], *further: Column) -> Dat
     return assigned.groupBy(*keys, "cluster", *cell).agg(*measures, *further)
 
 
-def _in_fixed_order(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    cells = cells.sort_values(["cluster", "ring", "sector"])
-    return cells[list(POSITION)].to_numpy(), cells["weight"].to_numpy(float), cells["cluster"].to_numpy()
-
-
-def first_centres(cells: pd.DataFrame, k: int, seed: int) -> np.ndarray:
+def first_centres(cells: Summary, k: int, seed: int) -> np.ndarray:
     """Centres from which to start splitting the points that the cells sum up."""
-    positions, weights, _ = _in_fixed_order(cells)
-    return lloyd.fit(positions, weights, k, seed, _SEEDING_ATTEMPTS)
+    return lloyd.fit(cells.positions, cells.weights, k, seed, _SEEDING_ATTEMPTS)
 
 
-def better_centres(clustering: Clustering, k: int, seed: int) -> np.ndarray | None:
+def better_centres(centres: np.ndarray, cells: Summary, k: int, seed: int) -> np.ndarray | None:
     """Where the centres should go next; None if they have come to rest."""
-    positions, weights, labels = _in_fixed_order(clustering.cells)
+    positions, weights, labels = cells
     occupied, labels = np.unique(labels, return_inverse=True)
-    centres = clustering.centres[occupied]
+    centres = centres[occupied]
     costs = np.bincount(labels, weights * ((positions - centres[labels]) ** 2).sum(axis=1))
 
     # Centres chosen from a much coarser summary can be too few, or badly placed, and yet be at rest.
@@ -103,17 +116,19 @@ def better_centres(clustering: Clustering, k: int, seed: int) -> np.ndarray | No
     return lloyd.settle(positions, weights, means)
 
 
+def _weighted(points: DataFrame) -> DataFrame:
+    return points if "weight" in points.columns else points.withColumn("weight", F.lit(1))
+
+
 def mean_centre(points: DataFrame) -> np.ndarray | None:
     """The points' mean as a list of one centre, from which any fit can start; None without points."""
-    mean = points.agg(*map(mean_degrees, POSITION)).first()
+    mean = _weighted(points).agg(*(mean_degrees(axis, F.col("weight")) for axis in POSITION)).first()
     return None if mean[0] is None else np.array([mean])
 
 
 def _assigned_groups(points: DataFrame, centres: Sequence[np.ndarray]) -> dict[int, Clustering]:
     """One pass over the points: the summary of every group that has any."""
-    if "weight" not in points.columns:
-        points = points.withColumn("weight", F.lit(1))
-    summary = summarise(assign_groups(points, centres), ["group"]).toArrow().to_pandas()
+    summary = summarise(assign_groups(_weighted(points), centres), ["group"]).toArrow().to_pandas()
     return {int(group): Clustering(centres[group], cells) for group, cells in summary.groupby("group")}
 
 
@@ -127,7 +142,7 @@ def fit_groups(points: DataFrame, starts: Sequence[np.ndarray], ks: Sequence[int
         moving = []
         for group, clustering in _assigned_groups(unsettled, centres).items():
             fits[group] = clustering
-            better = better_centres(clustering, ks[group], seed)
+            better = better_centres(clustering.centres, clustering.summary, ks[group], seed)
             if better is not None:
                 centres[group] = better
                 moving.append(group)
@@ -137,8 +152,10 @@ def fit_groups(points: DataFrame, starts: Sequence[np.ndarray], ks: Sequence[int
     return [fits[group] for group in range(len(starts))]
 
 
-def fit_with_spark_ml(points: DataFrame, k: int, seed: int) -> Clustering:
-    """The clusters that Spark ML's estimator finds with its default settings."""
+def fit_with_spark_ml(points: DataFrame, k: int, seed: int) -> Clustering | None:
+    """The clusters that Spark ML's estimator finds with its default settings; None without points."""
+    if points.isEmpty():
+        return None
     vectors = VectorAssembler(inputCols=list(POSITION), outputCol="features").transform(points.select(*POSITION))
     centres = np.array(KMeans(k=k, seed=seed).fit(vectors).clusterCenters())
     return _assigned_groups(points.withColumn("group", F.lit(0)), [centres])[0]

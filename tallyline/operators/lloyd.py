@@ -1,4 +1,4 @@
-"""Weighted k-means on arrays of bounded size: the cell summaries of `kmeans`, and clusters that fit a task."""
+"""Weighted k-means on arrays of bounded size: the cell summaries of `kmeans`."""
 
 import numpy as np
 

@@ -1,12 +1,13 @@
 """Spatial joins on a cubic grid, for rows with Euclidean coordinates `x`, `y` and `z`."""
 
 from collections.abc import Iterable
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.lookup import Lookup
+from tallyline.operators.lookup import Lookup, rows_at_keys
 from tallyline.scratch import materialize_measured
 
 AXES = ("x", "y", "z")
@@ -47,32 +48,37 @@ def nearest_candidates(queries: DataFrame, targets: DataFrame, reach: float, sla
 
     A grid of fixed size would compare all pairs in a dense town. This is a branch-and-bound search instead:
     one target per cell bounds the distance to the nearest, cells lying wholly beyond that bound are dropped,
-    and the rest are divided until each holds only a few targets. A whole town may share a cell of the first
-    level, so that join is broadcast or salted; adaptive execution splits what is still skewed below it.
+    and the rest are divided until they hold only a few targets. A whole town may share a cell on any level, so
+    every join is broadcast or salted.
     """
     gap = _length("greatest(least_{axis} - {axis}, {axis} - greatest_{axis}, 0)")
     to_some_target = _length("{axis} - some_{axis}")
-    may_hold_nearest = F.col("gap") <= F.col("bound") + slack
+    may_hold_nearest, is_crowded = F.col("gap") <= F.col("bound") + slack, F.col("targets") > _CELL_TARGETS
 
     size = 2.0 * (reach + slack)
     searches = queries.select(
         "query", *AXES, F.lit(float(reach)).alias("bound"), F.explode(cells_around(size)).alias("parent")
     )
-    reached = Lookup(_cells(targets, size, size), ["parent"]).join_to(searches)
+    cells, sizes, finished = _cells(targets, size, size), [], []
     while True:
-        visits = reached.selectExpr(
+        visits = Lookup(cells, ["parent"]).join_to(searches).selectExpr(
             "query", *AXES, "cell", "targets", f"{gap} AS gap", f"least(bound, {to_some_target}) AS bound"
         )
         visits = visits.filter(may_hold_nearest).withColumn("bound", F.min("bound").over(Window.partitionBy(*AXES)))
-        visits, measured = materialize_measured(visits.filter(may_hold_nearest), fullest=F.max("targets"))
-        if (measured["fullest"] or 0) <= _CELL_TARGETS or size <= slack:
+        goes_deeper = is_crowded & F.lit(size > slack)
+        visits, measured = materialize_measured(visits.filter(may_hold_nearest), deeper=F.count_if(goes_deeper))
+        finished.append(visits.filter(~goes_deeper).withColumn("level", F.lit(len(sizes))))
+        sizes.append(size)
+        if not measured["deeper"]:
             break
-        searches = visits.select("query", *AXES, "bound", F.col("cell").alias("parent"))
-        reached = searches.join(_cells(targets, size / _REFINEMENT, size), "parent")
+        searches = visits.filter(goes_deeper).select("query", *AXES, "bound", F.col("cell").alias("parent"))
+        cells = rows_at_keys(_cells(targets, size / _REFINEMENT, size), searches, ["parent"])
         size /= _REFINEMENT
 
-    residents = targets.withColumn("cell", cell_of(size)).withColumnsRenamed({axis: f"some_{axis}" for axis in AXES})
-    pairs = visits.join(residents, "cell").withColumn("gap", F.expr(to_some_target))
+    visits, keys = reduce(DataFrame.union, finished), ["level", "cell"]
+    residents = targets.select("*", F.posexplode(F.array(*map(cell_of, sizes))).alias(*keys))
+    residents = rows_at_keys(residents, visits, keys).withColumnsRenamed({axis: f"some_{axis}" for axis in AXES})
+    pairs = Lookup(residents, keys).join_to(visits).withColumn("gap", F.expr(to_some_target))
     return pairs.filter(may_hold_nearest).select("query", "target")
 
 

@@ -1,67 +1,31 @@
-"""The compact cluster around the building of every site in a list, in one run.
-
-A few anchors are followed down together, and each gets the very cluster it would get alone. For many anchors
-it is cheaper to subdivide all points once, whatever the length of the list; the clusters then are those of
-`subdivision`, centred on their members' mean.
-"""
-
-from collections.abc import Mapping
+"""The compact cluster around the building of every site in a list of any length, in one run."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import CENTRE, POSITION
-from tallyline.operators.anchored import SplitRule, anchor_positions, narrow
+from tallyline.operators.anchored import anchor_positions
 from tallyline.operators.lookup import rows_at_keys
-from tallyline.operators.subdivision import subdivide
-from tallyline.scratch import materialize, small_frame
-
-# Bounds the clusters that are split in one pass, and with them the size of the collected summaries.
-_FEW_ANCHORS = 64
-_CLUSTER_OF_BUILDING = (
-    "building_id string, final_cluster string, passes int, "
-    "centre_latitude double, centre_longitude double, radius_km double, buildings bigint"
-)
+from tallyline.operators.splitting import SplitRule, narrow_around
+from tallyline.scratch import materialize
 
 
 def site_clusters(points: DataFrame, sites: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
-    """For every site, its cluster's extent and the members that have the site's postal code.
+    """For every site, the extent of the cluster that it would get alone, and the members with its postal code.
 
     A site whose building has no point gets nulls and does not hold up the others.
     """
-    anchors = anchor_positions(rows_at_keys(points, sites, ["building_id"])).limit(_FEW_ANCHORS + 1).collect()
-    if len(anchors) <= _FEW_ANCHORS:
-        clusters, members = _by_narrowing(points, dict(anchors), rule)
-    else:
-        clusters, members = _by_subdividing(points, sites, rule)
-
-    codes = members.groupBy("final_cluster", "postal_code").count()
-    answered = sites.join(clusters, "building_id", "left").join(codes, ["final_cluster", "postal_code"], "left")
-    matching = F.when(F.isnotnull("final_cluster"), F.zeroifnull("count")).alias("matching_buildings")
-    return answered.select("site_id", "passes", *CENTRE, "radius_km", "buildings", matching)
-
-
-def _by_narrowing(
-    points: DataFrame, anchors: Mapping[str, tuple[float, float]], rule: SplitRule
-) -> tuple[DataFrame, DataFrame]:
-    branches, members = [], points.limit(0).withColumn("final_cluster", F.lit(""))
-    if anchors:
-        branches, members = narrow(points.select("postal_code", *POSITION), anchors, rule)
-    rows = []
-    for branch in branches:
-        last = branch.passes[-1]
-        extent = branch.name, last.iteration, *last.centres[0], last.radius_km, last.buildings_after
-        rows += [(anchor, *extent) for anchor in branch.anchors]
-    return small_frame(points.sparkSession, rows, _CLUSTER_OF_BUILDING), members
-
-
-def _by_subdividing(points: DataFrame, sites: DataFrame, rule: SplitRule) -> tuple[DataFrame, DataFrame]:
-    members = materialize(subdivide(points, rule).withColumnRenamed("cluster_path", "final_cluster"))
-    extents = members.groupBy("final_cluster", *CENTRE).agg(
-        F.regexp_count("final_cluster", F.lit(r"\.")).alias("passes"),
+    found = anchor_positions(rows_at_keys(points, sites, ["building_id"]))
+    anchors = materialize(found.select("building_id", "position.*"))
+    members = materialize(narrow_around(points.select("postal_code", *POSITION), anchors, rule))
+    extents = members.groupBy("cluster_path", *CENTRE).agg(
+        F.regexp_count("cluster_path", F.lit(r"\.")).alias("passes"),
         F.max("distance_km").alias("radius_km"),
         F.count("*").alias("buildings"),
     )
-    home = F.min_by("final_cluster", F.struct(*POSITION)).alias("final_cluster")
-    homes = rows_at_keys(members, sites, ["building_id"]).groupBy("building_id").agg(home)
-    return homes.join(extents, "final_cluster"), members
+    homes = members.join(anchors, list(POSITION), "left_semi").select(*POSITION, "cluster_path").distinct()
+    clusters = anchors.join(homes, list(POSITION)).join(extents, "cluster_path").drop(*POSITION)
+    codes = members.groupBy("cluster_path", "postal_code").count()
+    answered = sites.join(clusters, "building_id", "left").join(codes, ["cluster_path", "postal_code"], "left")
+    matching = F.when(F.isnotnull("cluster_path"), F.zeroifnull("count")).alias("matching_buildings")
+    return answered.select("site_id", "passes", *CENTRE, "radius_km", "buildings", matching)

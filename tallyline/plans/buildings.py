@@ -1,7 +1,7 @@
 """Jobs on the building register: clusters, postal areas and sites.
 
-They work on points, the rows with usable coordinates. Repeated rows count again. With `spark_ml`, the jobs
-around one anchor split with Spark ML's estimator, whose result depends on how the rows are partitioned.
+They work on points, the rows with usable coordinates. Repeated rows count again. With `spark_ml`, a job
+splits with Spark ML's estimator, whose result depends on how the rows are partitioned.
 """
 
 import logging
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import POSITION, great_circle_km, is_point, small_angle_km
-from tallyline.operators import anchored, areas, clusters, sites
-from tallyline.operators.anchored import SplitRule
+from tallyline.operators import anchored, areas, clusters, settlements, sites
 from tallyline.operators.site_clusters import site_clusters
-from tallyline.operators.subdivision import subdivide
-from tallyline.sources.stored import StoredTable
+from tallyline.operators.splitting import SplitRule, subdivide
+from tallyline.scratch import new_folder
+from tallyline.sources.stored import publish
 from tallyline.sources.tables import ANCHOR_SITES, BUILDINGS
 
 log = logging.getLogger(__name__)
@@ -33,9 +33,7 @@ def buildings_load(spark: SparkSession, data_dir: str, set_aside_dir: str | None
     buildings = BUILDINGS.load(spark, data_dir)
     unusable = buildings.filter(~is_point())
     if set_aside_dir:
-        set_aside = StoredTable(spark, set_aside_dir)
-        set_aside.replace(unusable)
-        unusable = set_aside.read()
+        unusable = publish(unusable, set_aside_dir)
     log.info("set aside %d buildings without usable coordinates", unusable.count())
     return buildings.filter(is_point()).withColumn("features", F.array(*POSITION))
 
@@ -98,9 +96,36 @@ def radius_bounded_clusters(
     return subdivide(_points(spark, data_dir), SplitRule(radius_km, first_k, seed))
 
 
-def building_clusters(spark: SparkSession, data_dir: str, k: int = FIRST_K, seed: int = SEED) -> DataFrame:
+def built_up_areas(spark: SparkSession, data_dir: str, table_dir: str | None = None, gap_km: float = 0.2) -> DataFrame:
+    """Store every building with the area that short gaps chain it to, and give each area's size, centre and code."""
+    labelled = settlements.with_areas(_points(spark, data_dir), gap_km)
+    return settlements.area_summaries(publish(labelled, table_dir or new_folder(spark, "areas")))
+
+
+def building_clusters(
+    spark: SparkSession, data_dir: str, k: int = FIRST_K, seed: int = SEED, spark_ml: bool = False
+) -> DataFrame:
     """Every building with its cluster in one split by coordinates."""
-    return clusters.cluster_points(_points(spark, data_dir), k, seed)
+    return clusters.cluster_points(_points(spark, data_dir), k, seed, spark_ml)
+
+
+def cluster_model_publish(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    k: int = FIRST_K,
+    seed: int = SEED,
+    fit: bool = True,
+) -> DataFrame:
+    """Fit the buildings' clusters with Spark ML, store them, and place the sites by the stored model.
+
+    Without `fit`, the model that is already in `model_dir` places the sites, and no building is read.
+    """
+    model_dir = model_dir or new_folder(spark, "cluster-model")
+    if fit:
+        publish(clusters.fit_model(_points(spark, data_dir), k, seed), model_dir)
+    places = ANCHOR_SITES.load(spark, data_dir, ["site_id", *POSITION])
+    return clusters.place_sites(places, spark.read.parquet(model_dir))
 
 
 def building_cluster_radii(

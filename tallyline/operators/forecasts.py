@@ -17,7 +17,7 @@ from tallyline.functions.scoring import REGULATION_SECONDS, SCORE_BEFORE, is_att
 from tallyline.functions.totals import count_ids, id_bits, id_block
 from tallyline.operators import logistic
 from tallyline.operators.lookup import Lookup
-from tallyline.scratch import materialize_measured
+from tallyline.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +113,7 @@ def _forecast(shots: DataFrame, kept: Sequence[str], model: _Model) -> Forecast:
     coefficients = {}
     if 0 < hits < trials:
         penalty = model.prior_precision / (trials * overall * (1 - overall))
-        coefficients = logistic.fit(counts.filter(~is_holdout), list(model.features), prior, penalty)
+        coefficients = logistic.fit(materialize(counts.filter(~is_holdout)), list(model.features), prior, penalty)
     probability = logistic.probability(coefficients, prior)
 
     losses = logistic.log_loss(probability), logistic.log_loss(_stratum_rate(towards=0.5, weight=2))

@@ -1,78 +1,82 @@
 """Team ratings that allow for the strength of the opponents (Colley, 2002).
 
 A season's ratings solve (2 + games) * rating = 1 + (wins - losses) / 2 + the opponents' ratings summed over
-the games. The system is sparse, symmetric and positive definite, so conjugate gradients solve it in a few
-dozen steps. While the pairings are few, each season is solved within a task; otherwise each step is a join.
+the games. All seasons together are one sparse, symmetric, positive definite system. It is solved by restarted
+conjugate gradients in their s-step form (Chronopoulos and Gear, 1989): one query hands the teams' errors on to their
+opponents several times over, and a few sums over the result tell how best to combine those spreads.
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import each
-from tallyline.operators.lookup import Lookup
 from tallyline.operators.standings import TEAM, head_to_head_records
-from tallyline.scratch import materialize_measured
-from tallyline.session import block_rows
+from tallyline.scratch import materialize, materialize_as_table
+from tallyline.session import overridden
 
 _RECORD = ["games", "wins", "losses"]
+_STEPS_PER_QUERY = 8
+_MAX_QUERIES = 200
+# The residual divided by 2 + games, and what that becomes when it is handed on once, twice and so on.
+_SPREADS = [f"spread_{step}" for step in range(_STEPS_PER_QUERY + 1)]
 # No rating is further from the solution than half the greatest residual.
 _RESIDUAL = 1e-10
-_MAX_STEPS = 1000
-_BLOCKS_PER_TASK = 10
 
 
 def strength_ratings(games: DataFrame) -> DataFrame:
     """Each team's record and rating over its regular-season games with a known result."""
     known = games.filter("is_playoff_game = 0").dropna(subset=["home_goals", "away_goals"])
-    pairings = head_to_head_records(known).select(*TEAM, "opponent_code", *_RECORD)
-    pairings, measured = materialize_measured(pairings, pairings=F.count("*"))
-    if measured["pairings"] > _BLOCKS_PER_TASK * block_rows(games.sparkSession):
-        return _solve_by_joins(pairings)
-    schema = "season int, team_code string, games bigint, wins bigint, losses bigint, rating double"
-    return pairings.groupBy("season").applyInPandas(_solve_season, schema)
+    records = materialize_as_table(head_to_head_records(known).select(*TEAM, "opponent_code", *_RECORD))
+    # All steps keep one partitioning, so planning them anew after every shuffle would gain nothing.
+    with overridden(games.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        pairings = materialize(_pairings(records))
+        totals = pairings.filter("is_own").select(*TEAM, *_RECORD)
+        teams = totals.selectExpr(*TEAM, "games + 2 AS diagonal", "0.5D AS rating", "(wins - losses) / 2 AS residual")
+        for _ in range(_MAX_QUERIES):
+            teams = _improve(materialize_as_table(_with_spreads(teams, pairings)))
+            if not teams.filter(F.abs("residual") > _RESIDUAL).count():
+                return totals.join(teams.select(*TEAM, "rating"), TEAM)
+    raise ArithmeticError(f"the ratings did not converge in {_MAX_QUERIES * _STEPS_PER_QUERY} steps")
 
 
-def _solve_season(pairings: pd.DataFrame) -> pd.DataFrame:
-    pairings = pairings.sort_values(["team_code", "opponent_code"])
-    teams = pairings.groupby(TEAM, as_index=False)[_RECORD].sum()
-    codes = pd.Index(teams["team_code"])
-    team, opponent = codes.get_indexer(pairings["team_code"]), codes.get_indexer(pairings["opponent_code"])
-    meetings, diagonal = pairings["games"].to_numpy(), 2.0 + teams["games"].to_numpy()
+def _pairings(records: DataFrame) -> DataFrame:
+    """A team's record against each `receiver`, and its whole record in a row that `is_own`, partitioned by team."""
+    receivers = "stack(2, opponent_code, false, team_code, true) AS (receiver, is_own)"
+    doubled = records.selectExpr(*TEAM, *_RECORD, receivers).repartition(*TEAM)
+    return doubled.groupBy(*TEAM, "receiver", "is_own").agg(*each(F.sum, *_RECORD))
 
-    rating, residual = np.full(len(teams), 0.5), (teams["wins"] - teams["losses"]).to_numpy() / 2
-    direction, previous_energy = np.zeros(len(teams)), np.inf
-    for _ in range(_MAX_STEPS):
-        if np.abs(residual).max() <= _RESIDUAL:
-            return teams.assign(rating=rating)
-        energy = residual @ (residual / diagonal)
-        direction = residual / diagonal + direction * (energy / previous_energy)
-        effect = diagonal * direction - np.bincount(team, meetings * direction[opponent])
-        step = energy / (direction @ effect)
-        rating, residual, previous_energy = rating + step * direction, residual - step * effect, energy
-    raise ArithmeticError(f"the ratings did not converge in {_MAX_STEPS} steps")
 
+def _with_spreads(teams: DataFrame, pairings: DataFrame) -> DataFrame:
+    """Add the `_SPREADS`, at one shuffle of partial sums each; the pairings stay where they are.
 
-def _solve_by_joins(pairings: DataFrame) -> DataFrame:
-    """The steps of `_solve_season` on tables, with all seasons as the blocks of one system."""
-    residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("games") + 2
-    start = {"rating": F.lit(0.5), "residual": (F.col("wins") - F.col("losses")) / 2, "direction": F.lit(0.0)}
-    teams = pairings.groupBy(*TEAM).agg(*each(F.sum, *_RECORD)).withColumns(start)
-    previous_energy = float("inf")
-    for _ in range(_MAX_STEPS):
-        teams, state = materialize_measured(
-            teams, worst=F.max(F.abs(residual)), energy=F.sum(residual * residual / diagonal)
-        )
-        if state["worst"] <= _RESIDUAL:
-            return teams.select(*TEAM, *_RECORD, "rating")
-        teams = teams.withColumn("direction", residual / diagonal + direction * (state["energy"] / previous_energy))
-        opponents = teams.select("season", F.col("team_code").alias("opponent_code"), "direction")
-        met = Lookup(opponents, ["season", "opponent_code"]).join_to(pairings)
-        pulls = met.groupBy(*TEAM).agg(F.sum(F.col("games") * direction).alias("pull"))
-        teams = teams.join(pulls, TEAM).withColumn("effect", diagonal * direction - F.col("pull"))
-        teams, trial = materialize_measured(teams, curvature=F.sum(direction * F.col("effect")))
-        step, previous_energy = state["energy"] / trial["curvature"], state["energy"]
-        moved = {"rating": F.col("rating") + step * direction, "residual": residual - step * F.col("effect")}
-        teams = teams.withColumns(moved).drop("pull", "effect")
-    raise ArithmeticError(f"the ratings did not converge in {_MAX_STEPS} steps")
+    A team's own row carries its columns along, so a step reads the one before only once. The spreads move up by one
+    column per step, which lets all steps share their compiled code.
+    """
+    met = pairings.select(*TEAM, "receiver", "is_own", "games")
+    sources = {"diagonal": "diagonal", "rating": "rating", **dict(zip(_SPREADS, _SPREADS[1:]))}
+    columns = [f"max(if(is_own, {source}, NULL)) AS {name}" for name, source in sources.items()]
+    columns += [f"sum(if(is_own, 0, games * {_SPREADS[-1]})) / max(if(is_own, diagonal, NULL)) AS {_SPREADS[-1]}"]
+    teams = teams.withColumns(dict.fromkeys(_SPREADS, F.col("residual") / F.col("diagonal")))
+    for _ in range(_STEPS_PER_QUERY):
+        sent = met.join(teams.hint("shuffle_hash"), TEAM)
+        teams = sent.groupBy("season", F.col("receiver").alias("team_code")).agg(*map(F.expr, columns))
+    return teams
+
+
+def _improve(teams: DataFrame) -> DataFrame:
+    """Move the ratings by the combination of spreads that leaves the least error, and give the new residuals."""
+    halves = [(_SPREADS[order // 2], _SPREADS[(order + 1) // 2]) for order in range(2 * _STEPS_PER_QUERY)]
+    sums = teams.selectExpr(*(f"zeroifnull(sum({left} * diagonal * {right}))" for left, right in halves))
+    moments, orders = np.array(sums.first()), np.add.outer(*[np.arange(_STEPS_PER_QUERY)] * 2)
+    energies = moments[orders] - moments[orders + 1]
+    scales = np.sqrt(np.maximum(np.diag(energies), 1e-20 * moments[0] + 1e-300))
+    # Nearly dependent spreads would get huge weights that cancel each other, so they are left out.
+    solution = np.linalg.lstsq(energies / np.outer(scales, scales), moments[:_STEPS_PER_QUERY] / scales, rcond=1e-12)
+    weights = (solution[0] / scales).tolist()
+
+    def combined(spreads: list[str]) -> str:
+        return f"({' + '.join(f'{weight!r}D * {name}' for weight, name in zip(weights, spreads))})"
+
+    residual = f"diagonal * ({_SPREADS[0]} - {combined(_SPREADS)} + {combined(_SPREADS[1:])}) AS residual"
+    return teams.selectExpr(*TEAM, "diagonal", f"rating + {combined(_SPREADS)} AS rating", residual)

@@ -6,12 +6,12 @@ is not won is a loss, although it may earn a point.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import each
 from tallyline.functions.scoring import HOME, has_overtime_goal, is_defeat, is_win, points_earned
-from tallyline.operators.games import GAME, team_games
+from tallyline.operators.games import FIXTURE, GAME, by_every_rule, team_games
 from tallyline.operators.history import with_history, with_trailing_sum
 from tallyline.operators.lookup import Lookup, rows_at_keys
 from tallyline.operators.ranking import best_per_group, top_rows, with_rank, worst_per_group
@@ -78,6 +78,30 @@ def season_awards(games: DataFrame) -> DataFrame:
     return best_per_group(records.withColumn("claim", claim), ["award", "season"], "claim").drop("claim")
 
 
+def awards_by_rule(shots: DataFrame) -> DataFrame:
+    """Per team and game rule: points, playoff wins (null without such games), and whether they earn an award.
+
+    `rule_dependent` tells that the team is the worst or the best under some of the rules only.
+    """
+    rules = {"running": "last_goal_row_time", "counted": "last_goal_row_time", "tolerant": "last_goal_time"}
+    results = ", ".join(f"'{rule}', bigint({rule}_home), bigint({rule}_away), {time}" for rule, time in rules.items())
+    games = by_every_rule(shots).selectExpr(
+        *GAME, *FIXTURE, f"stack({len(rules)}, {results}) AS (game_rule, home_goals, away_goals, last_goal_time)"
+    )
+    records = team_games(games, "game_rule").groupBy(*TEAM, "game_rule").agg(
+        F.sum(F.when(_is_regular(), points_earned())).alias("points"),
+        F.sum(F.when(_is_playoff(), is_win().eqNullSafe(True).cast("int"))).alias("playoff_wins"),
+    )
+    extremes = records.groupBy("season", "game_rule").agg(
+        F.min("points").alias("fewest"), F.max("playoff_wins").alias("most")
+    )
+    flagged = records.join(extremes, ["season", "game_rule"]).selectExpr(
+        *records.columns, "(points = fewest) IS TRUE AS is_worst", "(playoff_wins = most) IS TRUE AS is_best"
+    )
+    outcomes = F.collect_set(F.struct("is_worst", "is_best")).over(Window.partitionBy(*TEAM))
+    return flagged.withColumn("rule_dependent", F.size(outcomes) > 1)
+
+
 def requested_records(games: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request that names a team with its playoff and regular-season record, 0 where it has none."""
     is_playoff, is_regular = _is_playoff(), _is_regular()

@@ -87,13 +87,29 @@ def shared_vocabulary(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def article_keywords(counts: DataFrame, count: int) -> DataFrame:
+    """From counts per language and article, each article's words of greatest TF-IDF score above 0.
+
+    The score is the word's count times the logarithm of the language's articles per article that has the word.
+    Scores are compared at six decimals.
+    """
+    article = ["language", "article_id"]
+    counts = materialize(counts.select(*article, "word", "word_count"))
+    languages = counts.groupBy("language").agg(F.count_distinct("article_id").alias("articles"))
+    spread = counts.groupBy("language", "word").agg(F.count("*").alias("article_count")).join(languages, "language")
+    telling = Lookup(spread.filter("article_count < articles"), ["language", "word"]).join_to(counts)
+    scored = telling.withColumn("score", F.col("word_count") * F.log(F.col("articles") / F.col("article_count")))
+    best = top_rows(scored, article, [F.round("score", 6).desc(), "word"], count)
+    return best.select(*article, "place", "word", "word_count", "article_count", "score")
+
+
 def vocabulary_coverage(counts: DataFrame) -> DataFrame:
     """Every word's place by frequency in its language, and the share of the text covered up to that place."""
     words = materialize(counts.select("language", "word", "word_count")).withColumn("rarity", -F.col("word_count"))
     earlier = {"earlier_words": F.lit(1), "earlier_count": F.col("word_count")}
     running = with_history(words, ["language"], ["rarity", "word"], sums=earlier)
-    totals = Lookup(words.groupBy("language").agg(F.sum("word_count").alias("total")), ["language"])
-    return totals.join_to(running).select(
+    totals = words.groupBy("language").agg(F.sum("word_count").alias("total"))
+    return running.join(totals, "language").select(
         "language",
         "word",
         "word_count",

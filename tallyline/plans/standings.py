@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import standings
-from tallyline.operators.games import SHOT_COLUMNS, game_results
+from tallyline.operators.expectation import expected_records
+from tallyline.operators.games import DEFAULT_RULE, SHOT_COLUMNS, game_results
 from tallyline.operators.ratings import strength_ratings
 from tallyline.sources.tables import LOOKUP_REQUESTS, SHOTS
 
-DEFAULT_RULE = "running_score"
 DEFAULT_SEASON = 2022
 
 
@@ -89,6 +89,17 @@ def season_summary(spark: SparkSession, data_dir: str, rule: str = DEFAULT_RULE)
     return standings.season_summary(_games(spark, data_dir, rule))
 
 
+def award_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's points and playoff wins under all three game rules, and where an award depends on the rule."""
+    return standings.awards_by_rule(SHOTS.load(spark, data_dir, SHOT_COLUMNS))
+
+
+def expected_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regular-season records that the shots deserved, if each scored at the usual rate of its type and zone."""
+    columns = [name for name in SHOT_COLUMNS if not name.endswith("_team_goals")]
+    return expected_records(SHOTS.load(spark, data_dir, ["shot_id", *columns, "shot_type", "shot_location"]))
+
+
 def team_strength_ratings(spark: SparkSession, data_dir: str, rule: str = DEFAULT_RULE) -> DataFrame:
     """Regular-season ratings by results and strength of opponents, since schedules are uneven."""
     return strength_ratings(_games(spark, data_dir, rule))

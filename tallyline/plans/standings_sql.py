@@ -1,6 +1,6 @@
 """The standings stated in DuckDB SQL over the same tables. The tests compare each job with its statement."""
 
-from tallyline.plans.games_sql import GAMES_GAP_TOLERANT, GAMES_RUNNING_SCORE, TEAM_FIXTURES
+from tallyline.plans.games_sql import GAMES_GAP_TOLERANT, GAMES_GOAL_COUNT, GAMES_RUNNING_SCORE, TEAM_FIXTURES
 
 _POINTS = """CASE WHEN goals_scored > goals_conceded THEN CASE WHEN last_goal_time > 3600 THEN 2 ELSE 3 END
             WHEN goals_scored < goals_conceded THEN CASE WHEN last_goal_time > 3600 THEN 1 ELSE 0 END
@@ -122,3 +122,28 @@ SELECT season, is_playoff_game, count(*) AS games, count(*) FILTER (home_goals >
 FROM ({GAMES_RUNNING_SCORE})
 GROUP BY season, is_playoff_game
 """
+
+AWARDS_BY_RULE = f"""
+WITH games AS (
+    SELECT 'running' AS game_rule, * FROM ({GAMES_RUNNING_SCORE})
+    UNION ALL SELECT 'counted', * FROM ({GAMES_GOAL_COUNT})
+    UNION ALL
+    SELECT 'tolerant', g.* EXCLUDE (home_goals, away_goals, last_goal_time),
+           t.home_goals, t.away_goals, t.last_goal_time
+    FROM ({GAMES_GOAL_COUNT}) g LEFT JOIN ({GAMES_GAP_TOLERANT}) t USING (season, game_id)
+), sides AS (
+    SELECT *, home_team_code AS team_code, home_goals AS goals_scored, away_goals AS goals_conceded FROM games
+    UNION ALL SELECT *, away_team_code, away_goals, home_goals FROM games
+), records AS (
+    SELECT season, team_code, game_rule, (sum({_POINTS}) FILTER (is_playoff_game = 0))::bigint AS points,
+           (sum(if(goals_scored > goals_conceded, 1, 0)) FILTER (is_playoff_game = 1))::bigint AS playoff_wins
+    FROM sides
+    GROUP BY ALL
+), flagged AS (
+    SELECT *, (points = min(points) OVER league) IS TRUE AS is_worst,
+           (playoff_wins = max(playoff_wins) OVER league) IS TRUE AS is_best
+    FROM records
+    WINDOW league AS (PARTITION BY season, game_rule)
+)
+SELECT *, count(DISTINCT (is_worst, is_best)) OVER (PARTITION BY season, team_code) > 1 AS rule_dependent FROM flagged
+"""

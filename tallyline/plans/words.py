@@ -79,6 +79,12 @@ def article_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.article_statistics(_lines(spark, data_dir, "article_id"))
 
 
+def article_keywords(spark: SparkSession, data_dir: str, count: int = 10, strict: bool = False) -> DataFrame:
+    """The words that best characterise each article: frequent in it, but in few other articles of its language."""
+    counts = words.count_words(_lines(spark, data_dir, "article_id"), strict, by=["language", "article_id"])
+    return vocabulary.article_keywords(counts, count)
+
+
 def top_words(
     spark: SparkSession, data_dir: str, language: str = ENGLISH.name, count: int = 10, strict: bool = False
 ) -> DataFrame:

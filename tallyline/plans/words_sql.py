@@ -154,3 +154,20 @@ SELECT language, word, word_count, row_number() OVER ranking AS place,
 FROM counts
 WINDOW ranking AS (PARTITION BY language ORDER BY word_count DESC, word)
 """
+
+ARTICLE_KEYWORDS = f"""
+WITH {_WORDS},
+spread AS (
+    SELECT language, article_id, word, count(*) AS word_count,
+           count(*) OVER (PARTITION BY language, word) AS article_count,
+           count(DISTINCT article_id) OVER (PARTITION BY language) AS articles
+    FROM words
+    GROUP BY language, article_id, word
+)
+SELECT language, article_id,
+       (row_number() OVER (PARTITION BY language, article_id ORDER BY round(score, 6) DESC, word))::int AS place,
+       word, word_count, article_count, score
+FROM (SELECT *, word_count * ln(articles / article_count) AS score FROM spread)
+WHERE score > 0
+QUALIFY place <= 10
+"""

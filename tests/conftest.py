@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from tallyline.session import BLOCK_ROWS, BROADCAST_BYTES, INLINE_SITES, build_session
+from tallyline.session import BLOCK_ROWS, BROADCAST_BYTES, INLINE_SITES, build_session, overridden
 from tests.awkward import write_awkward_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +17,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -37,5 +38,5 @@ def data_dir(request) -> str:
 @pytest.fixture
 def as_if_huge(spark):
     """Limits so low that small tables take the paths meant for huge ones."""
-    with settings(spark, {BLOCK_ROWS: 8, BROADCAST_BYTES: 0, INLINE_SITES: 1}):
+    with overridden(spark, {BLOCK_ROWS: 8, BROADCAST_BYTES: 0, INLINE_SITES: 1}):
         yield

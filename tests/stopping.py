@@ -12,12 +12,15 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at_commit(number: int, just_after: bool = False):
-    """Stop a job when it has written the data of its n-th table update, or just after it has committed them."""
+def stop_at_commit(number: int, just_after: bool = False, ending: str = "/_pending"):
+    """Stop a job when it has written the data of its n-th table update, or just after it has committed them.
+
+    With an empty `ending`, every rename of a file or folder counts.
+    """
     rename, commits = Location.rename, count(1)
 
     def commit(draft: Location, final: Location) -> None:
-        is_last = next(commits) == number
+        is_last = final.path.endswith(ending) and next(commits) == number
         if just_after or not is_last:
             rename(draft, final)
         if is_last:

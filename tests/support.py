@@ -3,7 +3,6 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -25,17 +24,6 @@ _ARROW_TYPES = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]):
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 def write_file(path: Path | str, table: Table, rows: Iterable[Mapping]) -> None:
     """Write rows as one Parquet file; columns that a row lacks are null."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)

@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import POSITION, is_point
-from tallyline.operators.anchored import ClusteringError, SplitRule, anchored_cluster
+from tallyline.operators.anchored import anchored_cluster
 from tallyline.operators.site_clusters import site_clusters
-from tallyline.operators.subdivision import subdivide
+from tallyline.operators.splitting import ClusteringError, SplitRule
 from tallyline.plans import buildings
 from tallyline.sources.tables import ANCHOR_SITES, BUILDINGS
 from tests.support import (
@@ -65,16 +65,21 @@ def test_a_site_gets_the_cluster_its_building_would_get_alone(spark, awkward_dir
         assert found[site_id][1:] == alone.first()[:-1]
 
 
-def test_a_long_site_list_gets_the_clusters_of_a_subdivision(spark):
-    points = points_frame(spark, np.random.default_rng(2).normal([61, 24], 0.03, (300, 2)))
-    sites = [{"site_id": number, "building_id": f"b{number}", "postal_code": "33720"} for number in range(200, 301)]
-    members = subdivide(points).collect()
-    expected = [(300, *[None] * 6)]
-    for home in (member for member in members if int(member.building_id[1:]) >= 200):
-        distances = [member.distance_km for member in members if member.cluster_path == home.cluster_path]
-        extent = home.cluster_path.count("."), home.centre_latitude, home.centre_longitude, max(distances)
-        expected.append((int(home.building_id[1:]), *extent, len(distances), len(distances)))
-    assert_rows(site_clusters(points, frame(spark, ANCHOR_SITES, sites)), expected)
+def test_a_site_gets_the_same_cluster_in_a_list_of_any_length(spark):
+    points = points_frame(spark, np.random.default_rng(2).normal([61, 24], 0.05, (600, 2)))
+    sites = [{"site_id": number, "building_id": f"b{number}", "postal_code": "33720"} for number in range(500)]
+    longest = rows_of(site_clusters(points, frame(spark, ANCHOR_SITES, sites)))
+    for length in (1, 64, 65):
+        assert rows_of(site_clusters(points, frame(spark, ANCHOR_SITES, sites[:length]))) == longest[:length]
+    for site in (0, 499):
+        assert longest[site][1:] == anchored_cluster(points, f"b{site}").share("33720").first()[:-1]
+    assert max(passes for _, passes, *_ in longest) > 1
+
+
+def test_compact_points_are_still_split_once_for_every_site(spark):
+    points = points_frame(spark, np.random.default_rng(2).normal([61, 24], 0.001, (70, 2)))
+    sites = frame(spark, ANCHOR_SITES, [{"site_id": number, "building_id": f"b{number}"} for number in range(70)])
+    assert all(site.passes == 1 and site.buildings < 70 for site in site_clusters(points, sites).collect())
 
 
 def test_a_list_of_unknown_buildings_gets_nulls(spark):

@@ -10,8 +10,8 @@ from tallyline.operators.history import with_history, with_trailing_sum
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.ranking import with_rank
 from tallyline.scratch import small_frame
-from tallyline.session import BLOCK_ROWS, BROADCAST_BYTES
-from tests.support import assert_rows, physical_plan, rows_of, settings
+from tallyline.session import BLOCK_ROWS, BROADCAST_BYTES, overridden
+from tests.support import assert_rows, physical_plan, rows_of
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -34,7 +34,7 @@ def largest_partition_share(result) -> float:
 def test_history_equals_a_window(spark, rows, block_rows):
     window, value = Window.partitionBy("key").orderBy("position"), F.col("value")
     expected = rows.select("*", F.sum(value).over(window) - value, F.lag(value).over(window))
-    with settings(spark, {BLOCK_ROWS: block_rows}):
+    with overridden(spark, {BLOCK_ROWS: block_rows}):
         result = with_history(
             rows.union(rows), ["key"], ["position"], sums={"sum": value}, previous={"last": value}, drop_copies=True
         )
@@ -43,13 +43,13 @@ def test_history_equals_a_window(spark, rows, block_rows):
 
 def test_history_with_the_greatest_number_of_blocks(spark):
     rows = spark.range(25_000).withColumn("key", F.col("id") < 0)
-    with settings(spark, {BLOCK_ROWS: 1}):
+    with overridden(spark, {BLOCK_ROWS: 1}):
         numbered = with_history(rows, ["key"], ["id"], sums={"earlier": F.lit(1)})
         assert rows_of(numbered.agg(F.count_if(F.col("earlier") == F.col("id")))) == [(25_000,)]
 
 
 def test_history_spreads_a_hot_group(spark, rows):
-    with settings(spark, {BLOCK_ROWS: 25, **UNMERGED_PARTITIONS}):
+    with overridden(spark, {BLOCK_ROWS: 25, **UNMERGED_PARTITIONS}):
         assert largest_partition_share(with_history(rows, ["key"], ["position"], sums={"sum": F.col("value")})) < 0.3
 
 
@@ -58,7 +58,7 @@ def test_trailing_sum_reaches_across_blocks(spark, rows, block_rows):
     window = Window.partitionBy("key").orderBy("position")
     numbered = rows.withColumn("number", F.row_number().over(window))
     expected = numbered.withColumn("recent", F.sum("value").over(window.rowsBetween(-4, 0)))
-    with settings(spark, {BLOCK_ROWS: block_rows}):
+    with overridden(spark, {BLOCK_ROWS: block_rows}):
         assert_rows(with_trailing_sum(numbered, ["key"], "number", "value", 5, "recent"), rows_of(expected))
 
 
@@ -79,9 +79,9 @@ def test_salted_join_equals_a_join(spark, rows, as_if_huge, how):
 
 def test_a_lookup_is_broadcast_only_within_its_bound(spark, rows):
     table = small_frame(spark, [("hot", "x" * 500), ("cold", "")], "key string, label string")
-    with settings(spark, {BROADCAST_BYTES: 1000}):
+    with overridden(spark, {BROADCAST_BYTES: 1000}):
         assert "Exchange hashpartitioning" not in physical_plan(Lookup(table, ["key"]).join_to(rows))
-    with settings(spark, {BROADCAST_BYTES: 400, BLOCK_ROWS: 25, **UNMERGED_PARTITIONS}):
+    with overridden(spark, {BROADCAST_BYTES: 400, BLOCK_ROWS: 25, **UNMERGED_PARTITIONS}):
         joined = Lookup(table, ["key"]).join_to(rows)
         assert "SortMergeJoin" in physical_plan(joined)
         assert largest_partition_share(joined) < 0.3

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.geo import is_point
 from tallyline.operators import areas, sites
+from tallyline.operators.lookup import Lookup
 from tallyline.operators.neighbours import nearest_candidates
 from tallyline.plans import buildings
-from tallyline.plans.buildings_sql import NEAREST_SITES, POSTAL_AREA_DISTANCES
+from tallyline.plans.buildings_sql import NEAREST_SITES, POSTAL_AREA_DISTANCES, POSTAL_CODE_FILL
 from tallyline.scratch import small_frame
-from tallyline.session import INLINE_SITES
-from tallyline.sources.stored import StoredTable
+from tallyline.session import BLOCK_ROWS, BROADCAST_BYTES, INLINE_SITES, overridden
 from tallyline.sources.tables import ANCHOR_SITES, BUILDINGS
 from tests.support import (
     assert_matches_sql,
@@ -22,16 +22,16 @@ from tests.support import (
     points_frame,
     rows_of,
     run_sql,
-    settings,
     squared_degrees,
     usable_points,
+    write_table,
 )
 
 
 def test_points_and_rows_set_aside_add_up_to_the_register(spark, awkward_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "tallyline"):
         points = buildings.buildings_load(spark, awkward_dir, set_aside_dir=str(tmp_path))
-    set_aside = StoredTable(spark, tmp_path).read()
+    set_aside = spark.read.parquet(str(tmp_path))
     assert f"set aside {set_aside.count()} buildings" in caplog.text
     assert_rows(points.drop("features").union(set_aside), rows_of(BUILDINGS.load(spark, awkward_dir)))
 
@@ -80,10 +80,33 @@ def test_dense_crowds_are_searched_without_comparing_all_pairs(spark):
     assert len(pairs) < 100 * len(queries)
 
 
+def test_a_town_with_a_third_of_the_points_is_spread_over_the_tasks_of_every_join(spark, tmp_path, monkeypatch):
+    generator = np.random.default_rng(7)
+    town, countryside = generator.normal([61, 24], 0.0005, (600, 2)), generator.uniform([60, 23], [62, 25], (1200, 2))
+    rows = [
+        dict(zip(BUILDINGS.columns, (f"b{number}", f"{number:05}" if number % 2 else None, *position)))
+        for number, position in enumerate([*town, *countryside])
+    ]
+    join_to, shares = Lookup.join_to, []
+
+    def measured_join(lookup, *arguments):
+        joined = join_to(lookup, *arguments)
+        sizes = np.bincount(joined.select(F.spark_partition_id()).toArrow()[0])
+        shares.append(sizes.max() / sizes.sum())
+        return joined
+
+    monkeypatch.setattr(Lookup, "join_to", measured_join)
+    many_tasks = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 24}
+    with overridden(spark, {BLOCK_ROWS: 20, BROADCAST_BYTES: 0, **many_tasks}):
+        proposed = buildings.postal_code_fill(spark, write_table(tmp_path, BUILDINGS, rows))
+    assert_matches_sql(proposed, tmp_path, POSTAL_CODE_FILL)
+    assert len(shares) >= 6 and max(shares) < 0.3
+
+
 @pytest.mark.parametrize("inline_sites", [64, 1])
 def test_nearest_site_by_list_and_by_search(spark, awkward_dir, inline_sites):
     points = BUILDINGS.load(spark, awkward_dir).filter(is_point())
-    with settings(spark, {INLINE_SITES: inline_sites}):
+    with overridden(spark, {INLINE_SITES: inline_sites}):
         placed = sites.with_nearest_site(points, ANCHOR_SITES.load(spark, awkward_dir))
     assert_matches_sql(placed, awkward_dir, NEAREST_SITES)
 
@@ -94,7 +117,7 @@ def test_many_sites_give_the_same_answers_by_list_and_by_search(spark):
     rows = [(number, *position) for number, position in enumerate(generator.normal([61, 24], 0.5, (200, 2)).tolist())]
     many = small_frame(spark, rows, "site_id bigint, latitude_wgs84 double, longitude_wgs84 double")
     nearest, districts = rows_of(sites.with_nearest_site(points, many)), rows_of(sites.districts(points, many, 1))
-    with settings(spark, {INLINE_SITES: 100}):
+    with overridden(spark, {INLINE_SITES: 100}):
         assert_rows(sites.with_nearest_site(points, many), nearest)
         assert_rows(sites.districts(points, many, 1), districts)
 
@@ -135,5 +158,5 @@ def test_districts_equal_plain_k_means(spark, data_dir):
 
 
 def test_districts_of_a_long_site_list(spark, awkward_dir):
-    with settings(spark, {INLINE_SITES: 1}):
+    with overridden(spark, {INLINE_SITES: 1}):
         assert_rows(buildings.kmeans_from_sites(spark, awkward_dir, 3), brute_force_districts(awkward_dir, 3))

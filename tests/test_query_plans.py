@@ -5,12 +5,13 @@ import re
 import pytest
 
 from tallyline.plans import buildings, games, sales, shots, standings, words
-from tests.support import physical_plan, settings
+from tallyline.session import overridden
+from tests.support import physical_plan
 
 
 @pytest.fixture
 def plan_of(spark, sample_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         yield lambda job: physical_plan(job(spark, sample_dir))
 
 

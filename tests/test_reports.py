@@ -5,7 +5,6 @@ import pytest
 from tallyline import cli
 from tallyline.plans import sales_sql, standings_sql, words_sql
 from tallyline.plans.reports import all_reports_run
-from tallyline.sources.stored import StoredTable
 from tallyline.sources.tables import ARTICLE_LINES, BUILDINGS, CHART_CSV_LINES, SHOTS, SchemaError
 from tests.support import assert_matches_sql, read_table, rows_of, write_lines
 
@@ -21,8 +20,8 @@ def locations(awkward_dir, tmp_path_factory) -> list[str]:
 def test_one_run_delivers_all_four_reports(spark, awkward_dir, locations, tmp_path):
     rows = rows_of(all_reports_run(spark, *locations, output_dir=str(tmp_path)))
     figures = {row[:3]: row[3] for row in rows}
-    stored = {name: StoredTable(spark, tmp_path / name).read() for name in {row[0] for row in rows}}
-    assert len(figures) == len(rows) and set(stored) == {"sales", "standings", "words", "cluster"}
+    stored = {name: spark.read.parquet(str(tmp_path / name)) for name in {row[0] for row in rows}}
+    assert len(figures) == len(rows) and set(stored) == {"sales", "standings", "words", "cluster", "cluster_passes"}
 
     assert_matches_sql(stored["sales"], awkward_dir, sales_sql.TOP_PUBLISHER_YEARLY_SALES)
     assert_matches_sql(stored["standings"].filter("season = 2022"), awkward_dir, standings_sql.SEASON_REPORT)
@@ -30,6 +29,15 @@ def test_one_run_delivers_all_four_reports(spark, awkward_dir, locations, tmp_pa
     assert figures["cluster", "900000001A / 33720", "radius_km"] == stored["cluster"].first().radius_km <= 3
 
 
+def test_season_radius_and_first_k_reach_the_reports(spark, locations, tmp_path):
+    options = "--season 2021 --radius-km 20000 --first-k 3 --seed 4 --save".split()
+    cli.main(["all_reports_run", *locations, *options, str(tmp_path / "out")])
+    figures = {row[:3]: row[3] for row in rows_of(spark.read.parquet(str(tmp_path / "out")))}
+    assert {subject.split(" / ")[1] for report, subject, _ in figures if report == "standings"} == {"2021"}
+    assert figures["cluster", "900000001A / 33720", "passes"] == 1
+    assert figures["cluster_passes", "900000001A / 1", "k"] == 3
+
+
 def test_nothing_is_stored_if_one_report_fails(spark, locations, tmp_path):
     charts, shots, articles, _ = locations
     with pytest.raises(SchemaError, match="building_id is missing"):
@@ -47,8 +55,8 @@ def test_the_command_line_prints_a_result(spark, awkward_dir, capsys):
     assert "|worst_regular|2021" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", cli.jobs())
-def test_every_job_explains_itself(job, capsys):
-    with pytest.raises(SystemExit) as stop:
-        cli.main([job, "--help"])
-    assert stop.value.code == 0 and "--save" in capsys.readouterr().out
+def test_every_job_explains_itself(capsys):
+    for job in cli.jobs():
+        with pytest.raises(SystemExit) as stop:
+            cli.main([job, "--help"])
+        assert stop.value.code == 0 and "--save" in capsys.readouterr().out

@@ -1,6 +1,5 @@
 from tallyline.operators import sales
 from tallyline.plans.sales import sales_csv_rejects, top_publisher_yearly_sales
-from tallyline.sources.stored import StoredTable
 from tallyline.sources.tables import CHART_CSV_LINES, TITLE_SALES
 from tests.support import assert_rows, frame, read_table, rows_of
 
@@ -42,7 +41,7 @@ def test_every_record_is_accepted_or_quarantined_and_a_second_run_changes_nothin
     outputs = []
     for _ in range(2):
         sales_csv_rejects(spark, awkward_dir, str(tmp_path))
-        outputs.append([rows_of(StoredTable(spark, tmp_path / name).read()) for name in ("accepted", "quarantine")])
+        outputs.append([rows_of(spark.read.parquet(str(tmp_path / name))) for name in ("accepted", "quarantine")])
     accepted, quarantined = outputs[0]
     assert outputs[1] == outputs[0]
     texts = [line["line_text"] for line in read_table(awkward_dir, CHART_CSV_LINES) if line["line_no"] > 1]

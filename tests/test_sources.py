@@ -6,13 +6,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyline.scratch import new_folder, shared_folder
+from tallyline.scratch import Scratch, new_folder, shared_folder
+from tallyline.session import overridden
 from tallyline.sources.articles import read_articles
 from tallyline.sources.charts import check_chart_lines, read_charts
+from tallyline.sources.files import Location
 from tallyline.sources.tables import CHART_CSV_LINES, SHOTS, SchemaError
 from tallyline.sources.text import read_lines
+from tallyline.streaming.text import stream_publisher_totals
 from tests.support import assert_rows, frame, rows_of
-from tests.support import settings as session_settings
 
 HEADER = "any,names,will,do"
 
@@ -56,6 +58,17 @@ def test_a_bad_field_costs_only_that_field(spark, tmp_path):
     )
 
 
+def test_a_blank_first_line_costs_no_record(spark, tmp_path):
+    def records(*ranks: int) -> str:
+        return "".join(f"{rank},T,P,2000,G,Big,0,{rank},0,0,1\n" for rank in ranks)
+
+    files = {"a": "\n" + records(1, 2), "b [1] *": " \n\n" + records(4), "c": f"{HEADER}\n" + records(8), "d": "\n"}
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    assert rows_of(read_charts(spark, tmp_path).select("sales_rank")) == [(1,), (2,), (4,), (8,)]
+    assert rows_of(stream_publisher_totals(spark, str(tmp_path))) == [("Big", 2000, 4, 15.0, 4.0)]
+
+
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(*[st.text('ab ,"\\#ä\t', min_size=1, max_size=6)] * 2), min_size=50, max_size=80))
 def test_quoted_text_survives_a_round_trip(spark, tmp_path_factory, texts):
@@ -101,7 +114,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, as_if_h
     sizes = {"large.txt": 700, "small.txt": 3}
     for name, size in sizes.items():
         (tmp_path / name).write_text("".join(f"{name} {number + 1}\n" for number in range(size)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         lines = rows_of(read_lines(spark, tmp_path, numbered=True))
     assert len(lines) == sum(sizes.values())
     assert all(f"{file} {line_no}".endswith(f"/{text}") for file, line_no, text in lines)
@@ -113,6 +126,14 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert first.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_scratch_tables_go_with_their_block_and_results_stay(spark):
+    with Scratch(spark) as scratch:
+        stored = scratch.store(spark.range(3))
+        kept = scratch.keep(stored.filter("id > 0"))
+    assert rows_of(kept) == [(1,), (2,)]
+    assert not any(Location(spark, file).exists() for file in stored.inputFiles())
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -19,8 +19,9 @@ from tallyline.plans import (
     words,
     words_sql,
 )
+from tallyline.session import overridden
 from tallyline.sources import tables
-from tests.support import assert_matches_sql, read_table, settings, write_lines, write_table
+from tests.support import assert_matches_sql, read_table, write_lines, write_table
 
 STATEMENTS = {
     sales.sales_csv_rejects: sales_sql.REJECTED_CHART_RECORDS,
@@ -29,6 +30,7 @@ STATEMENTS = {
     sales.genre_leader_yearly_sales: sales_sql.GENRE_LEADER_YEARLY_SALES,
     sales.top_titles_per_genre: sales_sql.TOP_TITLES_PER_GENRE,
     sales.publisher_market_share: sales_sql.PUBLISHER_MARKET_SHARE,
+    sales.sales_cube_publish: sales_sql.SALES_CUBE,
     games.shots_load: games_sql.SHOT_COLUMNS,
     games.games_running_score: games_sql.GAMES_RUNNING_SCORE,
     games.games_goal_count: games_sql.GAMES_GOAL_COUNT,
@@ -54,6 +56,7 @@ STATEMENTS = {
     standings.longest_win_streaks: standings_sql.LONGEST_WIN_STREAKS,
     standings.head_to_head_records: standings_sql.HEAD_TO_HEAD_RECORDS,
     standings.season_summary: standings_sql.SEASON_SUMMARY,
+    standings.award_rule_sensitivity: standings_sql.AWARDS_BY_RULE,
     shots.team_shooting: shots_sql.TEAM_SHOOTING,
     shots.shot_conversion: shots_sql.SHOT_CONVERSION,
     shots.shot_anomalies_per_game: shots_sql.SHOT_ANOMALIES_PER_GAME,
@@ -62,6 +65,7 @@ STATEMENTS = {
     warehouse.season_tables_publish: warehouse_sql.SEASON_CONTROL_TOTALS,
     warehouse.late_shots_upsert: warehouse_sql.CORRECTED_SHOTS,
     warehouse.games_incremental_refresh: warehouse_sql.REFRESHED_GAMES,
+    warehouse.game_result_history: warehouse_sql.GAME_RESULT_HISTORY,
     words.top_words: words_sql.TOP_ENGLISH_WORDS,
     words.top_words_of_length: words_sql.TOP_FINNISH_FIVE_LETTER_WORDS,
     words.clean_words: words_sql.CLEAN_WORDS,
@@ -71,6 +75,7 @@ STATEMENTS = {
     words.corpus_totals: words_sql.CORPUS_TOTALS,
     words.token_outcomes: words_sql.TOKEN_OUTCOMES,
     words.article_word_stats: words_sql.ARTICLE_WORD_STATS,
+    words.article_keywords: words_sql.ARTICLE_KEYWORDS,
     words.top_words_per_length: words_sql.TOP_WORDS_PER_LENGTH,
     words.longest_frequent_word: words_sql.LONGEST_FREQUENT_WORD,
     words.average_word_length: words_sql.AVERAGE_WORD_LENGTH,
@@ -93,10 +98,13 @@ SIZE_AWARE_JOBS = [
     shots.running_score_rebuild,
     warehouse.late_shots_upsert,
     warehouse.games_incremental_refresh,
+    warehouse.game_result_history,
+    words.article_keywords,
     words.vocabulary_coverage,
     buildings.postal_area_radii,
     buildings.postal_code_fill,
 ]
+SUMMARISING_JOBS = [sales.sales_cube_publish, warehouse.season_tables_publish, words.word_report_strict]
 
 
 @pytest.fixture(scope="module")
@@ -118,14 +126,14 @@ def test_paths_for_huge_inputs_give_the_same_rows(spark, awkward_dir, as_if_huge
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
 
 
-@pytest.mark.parametrize("job", [*SIZE_AWARE_JOBS, warehouse.season_tables_publish, words.word_report_strict])
+@pytest.mark.parametrize("job", [*SIZE_AWARE_JOBS, *SUMMARISING_JOBS])
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
 
 
 @pytest.mark.parametrize("job", [buildings.postal_area_radii, standings.league_table, sales.publisher_market_share])
 def test_results_do_not_depend_on_the_session(spark, awkward_dir, job):
-    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.ansi.enabled": False}):
+    with overridden(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.ansi.enabled": False}):
         assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
 
 

@@ -6,8 +6,7 @@ from tallyline.operators.ratings import strength_ratings
 from tallyline.plans import standings as jobs
 from tallyline.plans.games_sql import TEAM_FIXTURES
 from tallyline.scratch import small_frame
-from tallyline.session import BLOCK_ROWS
-from tests.support import assert_rows, rows_of, run_sql, settings
+from tests.support import assert_rows, run_sql
 
 GAMES = (
     "season int, game_id bigint, is_playoff_game int, "
@@ -81,9 +80,20 @@ def test_ratings_equal_a_direct_solution(spark, data_dir):
     assert_rows(jobs.team_strength_ratings(spark, data_dir), expected)
 
 
-def test_ratings_by_joins_equal_those_solved_in_a_task(spark):
-    chain = games(spark, [("A", "B", 1, 0, 9), ("B", "C", 1, 0, 9), ("C", "D", 1, 0, 9), ("A", "A", 1, 0, 9)])
-    star = games(spark, [("A", "B", 1, 0, 9), ("A", "C", 1, 1, 9), ("A", "D", 1, 0, 9)], season=2021)
-    expected = rows_of(strength_ratings(chain.union(star)))
-    with settings(spark, {BLOCK_ROWS: 1}):
-        assert_rows(strength_ratings(chain.union(star)), expected)
+def test_ratings_by_hand(spark):
+    pair = games(spark, [("A", "B", 1, 0, 9), ("A", "B", None, 0, 9), ("C", "C", 1, 0, 9)])
+    chain = games(spark, [("A", "B", 1, 0, 9), ("B", "C", 1, 0, 9)], season=2021)
+    ratings = strength_ratings(pair.union(chain).union(games(spark, [("B", "A", 1, 0, 9)], is_playoff_game=1)))
+    expected = [(2022, "A", 5 / 8), (2022, "B", 3 / 8), (2022, "C", 0.5)]
+    expected += [(2021, "A", 2 / 3), (2021, "B", 0.5), (2021, "C", 1 / 3)]
+    assert_rows(ratings.select("season", "team_code", "rating"), expected)
+    assert_rows(strength_ratings(games(spark, [])), [])
+
+
+def test_ratings_converge_on_a_long_chain_of_teams(spark):
+    teams, meetings = 40, 10
+    chain = games(spark, [(f"T{team:02}", f"T{team + 1:02}", 1, 0, 9) for team in range(teams - 1)] * meetings)
+    met = meetings * (np.eye(teams, k=1) + np.eye(teams, k=-1))
+    margins = np.array([meetings, *[0] * (teams - 2), -meetings])
+    expected = np.linalg.solve(np.diag(2 + met.sum(axis=1)) - met, 1 + margins / 2)
+    assert_rows(strength_ratings(chain).select("rating"), zip(expected))

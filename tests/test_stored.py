@@ -1,65 +1,61 @@
-import shutil
-from pathlib import Path
+from itertools import count
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyline.scratch import small_frame
-from tallyline.sources.stored import RunningTable, SeasonTable, StoredTable
+from tallyline.sources.stored import BucketedTable, StoredTable, publish
+from tests.stopping import Stopped, stop_at_commit
 from tests.support import rows_of
 
 SCHEMA = "season int, points bigint"
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = StoredTable(spark, tmp_path)
-    with pytest.raises(FileNotFoundError):
-        table.read()
+    table = StoredTable(spark, tmp_path, "id bigint")
+    assert not table.exists() and rows_of(table.read()) == []
     table.replace(spark.range(2))
     with pytest.raises(PySparkException):
         table.replace(spark.range(8).selectExpr("if(id < 7, id, raise_error('stopped')) AS id"))
-    assert rows_of(table.read()) == [(0,), (1,)]
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(0,), (1,)]
 
 
-def test_a_reader_keeps_its_version_and_nothing_is_deleted(spark, tmp_path):
+def test_only_files_of_the_same_run_are_removed(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    table = StoredTable(spark, tmp_path)
-    readers = []
-    for version in range(6):
-        table.replace(small_frame(spark, [(2020, version)], SCHEMA))
-        readers.append(table.read())
-    assert [reader.first().points for reader in readers] == list(range(6))
-    assert len(table.live_folders()) == 1
-    assert (tmp_path / "notes.txt").exists()
-
-
-def test_a_table_needs_only_its_newest_manifest_and_live_folders(spark, tmp_path):
-    table = StoredTable(spark, tmp_path / "full")
-    for rows in (1, 2, 3):
-        table.replace(spark.range(rows))
-    for folder in map(Path, table.live_folders()):
-        shutil.copytree(folder, tmp_path / "expired" / folder.name)
-    older = shutil.ignore_patterns("*1.json*", "*2.json*")
-    shutil.copytree(tmp_path / "full" / "_manifests", tmp_path / "expired" / "_manifests", ignore=older)
-    assert StoredTable(spark, tmp_path / "expired").read().count() == 3
+    publish(spark.range(1).coalesce(1), tmp_path)
+    table = StoredTable(spark, tmp_path, "id bigint")
+    for rows in (2, 3, 4):
+        table.replace(spark.range(rows).coalesce(1))
+    assert table.read().count() == 4 and (tmp_path / "notes.txt").exists()
+    (earlier,) = (tmp_path / "_replaced").rglob("part-*")
+    assert spark.read.parquet(str(earlier)).count() == 1
 
 
 def test_seasons_are_replaced_one_by_one(spark, tmp_path):
-    table = SeasonTable(spark, tmp_path)
+    table = StoredTable(spark, tmp_path, SCHEMA, divided_by="season")
     table.replace(small_frame(spark, [(2020, 1), (2021, 1), (2022, 1)], SCHEMA))
-    assert table.replace_seasons(small_frame(spark, [(2021, 2), (2023, 2)], SCHEMA), [2022]) == [2021, 2023]
+    table.replace(small_frame(spark, [(2021, 2), (2023, 2)], SCHEMA), [2022])
     assert rows_of(table.read()) == [(2020, 1), (2021, 2), (2023, 2)]
     assert rows_of(table.read([2022])) == []
     assert all("season=2021" in file for file in table.read([2021]).inputFiles())
 
 
-def test_a_running_table_ignores_replays_and_keeps_few_parts(spark, tmp_path):
-    table = RunningTable(spark, tmp_path, lambda rows: rows.groupBy("season").agg(F.sum("points").alias("points")), 3)
-    parts = []
-    for batch_id in range(10):
-        for _ in range(2):
-            table.add(small_frame(spark, [(2020 + batch_id % 2, batch_id)], SCHEMA), batch_id)
-        parts.append(len(table.live_folders()))
-    assert rows_of(table.read()) == [(2020, 20), (2021, 25)]
-    assert parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+def test_an_update_counts_once_wherever_it_is_stopped(spark, tmp_path):
+    def table(buckets: int) -> BucketedTable:
+        return BucketedTable(spark, tmp_path, SCHEMA, F.col("season"), buckets)
+
+    def add_up(rows):
+        return rows.groupBy("season").agg(F.sum("points").alias("points"))
+
+    batch = small_frame(spark, [(2020, 1), (2021, 1)], SCHEMA)
+    table(1).merge(batch, add_up, 0)
+    for batch_id in count(1):
+        try:
+            with stop_at_commit(batch_id, ending=""):
+                table(5).merge(batch, add_up, batch_id)
+            break
+        except Stopped:
+            table(5).merge(batch, add_up, batch_id)
+    assert batch_id > 6
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(2020, batch_id + 1, 0), (2021, batch_id + 1, 0)]

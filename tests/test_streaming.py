@@ -8,7 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyline.plans import buildings_sql, games_sql, sales_sql, shots_sql, standings_sql, warehouse_sql, words_sql
-from tallyline.sources.tables import ANCHOR_SITES, ARTICLE_LINES, BUILDINGS, CHART_CSV_LINES, LATE_SHOTS, SHOTS
+from tallyline.sources.tables import (
+    ANCHOR_SITES,
+    ARTICLE_LINES,
+    BUILDINGS,
+    CHART_CSV_LINES,
+    LATE_SHOTS,
+    SHOTS,
+    SchemaError,
+)
 from tallyline.streaming import buildings, shots, text
 from tests.stopping import stop_at_commit
 from tests.support import (
@@ -72,12 +80,58 @@ def test_resuming_after_stops_before_and_after_a_commit(spark, awkward_dir, tmp_
     assert_matches_sql(job().catch_up(), awkward_dir, statement)
 
 
-def test_standings_stay_right_when_stored_parts_are_combined(spark, awkward_dir, tmp_path):
-    for number, rows in enumerate(in_batches(read_table(awkward_dir, SHOTS), 9)):
-        write_file(tmp_path / "arrivals" / f"{number}.parquet", SHOTS, rows)
-    job = shots.Standings(spark, tmp_path / "arrivals", tmp_path / "target", files_per_batch=1)
-    assert_matches_sql(job.catch_up(), awkward_dir, standings_sql.REGULAR_SEASON_RECORDS)
-    assert len(job.table.live_folders()) == len(job.records.live_folders()) == 2
+@pytest.mark.parametrize(
+    "kind, table, keys",
+    [(shots.Scoreboard, SHOTS, ["season", "game_id"]), (shots.LatestShotVersions, LATE_SHOTS, ["shot_id"])],
+    ids=["scoreboard", "versions"],
+)
+def test_the_stored_files_hold_one_row_per_key_after_every_batch(spark, awkward_dir, tmp_path, kind, table, keys):
+    seen = set()
+    for number, rows in enumerate(in_batches(read_table(awkward_dir, table), 3)):
+        write_file(tmp_path / "arrivals" / f"{number}.parquet", table, rows)
+        kind(spark, tmp_path / "arrivals", tmp_path / "target").catch_up()
+        seen |= {tuple(row[key] for key in keys) for row in rows}
+        assert rows_of(spark.read.parquet(str(tmp_path / "target" / "table")).select(*keys)) == sorted(seen)
+
+
+def test_a_standings_batch_reads_only_the_buckets_that_it_touches(spark, tmp_path):
+    shot = {"season": 2016, "is_playoff_game": 0, "home_team_code": "H", "away_team_code": "A", "away_team_goals": 0}
+    job = shots.Standings(spark, tmp_path / "arrivals", tmp_path / "target")
+    write_file(tmp_path / "arrivals" / "1.parquet", SHOTS, [shot | {"game_id": game} for game in (1, 2000, 9000)])
+    job.catch_up()
+    # The damage to the bucket of the game in between is made up for the test.
+    (untouched,) = (tmp_path / "target" / "table" / "bucket_of_16=1").glob("part-*")
+    untouched.write_bytes(b"unreadable")
+    late = [shot | {"game_id": game, "home_team_goals": 1} for game in (1, 9000)]
+    write_file(tmp_path / "arrivals" / "2.parquet", SHOTS, late)
+    assert rows_of(job.catch_up()) == [(2016, "A", 3, 0, 3, 0, 2, 0), (2016, "H", 3, 2, 1, 2, 0, 6)]
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (shots.stream_game_scores, games_sql.GAMES_RUNNING_SCORE),
+        (shots.stream_regular_standings, standings_sql.REGULAR_SEASON_RECORDS),
+        (shots.stream_goal_feed, shots_sql.GOAL_FEED),
+    ],
+    ids=["scoreboard", "standings", "goals"],
+)
+def test_a_raw_export_gives_the_batch_result(spark, awkward_dir, tmp_path, job, statement):
+    SHOTS.load(spark, awkward_dir).withColumnsRenamed(SHOTS.aliases).write.parquet(SHOTS.path_in(tmp_path))
+    assert_matches_sql(job(spark, str(tmp_path)), awkward_dir, statement)
+
+
+def test_a_missing_column_stops_a_stream(spark, awkward_dir, tmp_path):
+    rows = SHOTS.load(spark, awkward_dir)
+    rows.drop("team").write.parquet(str(tmp_path / "incomplete"))
+    with pytest.raises(SchemaError, match="team is missing"):
+        shots.Scoreboard(spark, tmp_path / "incomplete").catch_up()
+
+    (tmp_path / "arrivals").mkdir()
+    query = shots.Scoreboard(spark, tmp_path / "arrivals").start()
+    rows.drop("home_team_code").write.mode("append").parquet(str(tmp_path / "arrivals"))
+    with pytest.raises(StreamingQueryException, match="home_team_code is null or missing"):
+        query.awaitTermination(120)
 
 
 def test_standings_take_back_points_and_teams(spark, tmp_path):

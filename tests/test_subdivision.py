@@ -1,14 +1,13 @@
-import re
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tallyline.operators.subdivision import subdivide
+from tallyline.operators.splitting import subdivide
 from tallyline.plans.buildings import radius_bounded_clusters
-from tallyline.session import BLOCK_ROWS, BROADCAST_BYTES
-from tests.support import cluster_km, points_frame, rows_of, settings, usable_points
+from tallyline.session import BLOCK_ROWS, BROADCAST_BYTES, overridden
+from tests.support import cluster_km, points_frame, rows_of, usable_points
 
 
 def can_be_separated(left: np.ndarray, right: np.ndarray) -> bool:
@@ -49,14 +48,13 @@ def test_exactly_the_wide_clusters_are_split(spark, data_dir):
     assert_is_a_subdivision(result)
 
 
-def test_clusters_too_large_for_a_task_are_split_by_passes(spark):
+def test_the_clusters_depend_on_no_setting_and_no_partitioning(spark):
     town = np.random.default_rng(4).normal([61, 24], 0.04, (500, 2))
-    with settings(spark, {BLOCK_ROWS: 25, BROADCAST_BYTES: 2000}):
-        subdivision = subdivide(points_frame(spark, [*town, *[(61, 24)] * 250]))
-        result = rows_of(subdivision)
-    # A size estimate that is squared in every pass has thousands of digits and stalls the planning of deep trees.
-    estimate = subdivision._jdf.queryExecution().optimizedPlan().stats().toString()
-    assert not re.search(r"E\+\d{3}", estimate)
+    points = points_frame(spark, [*town, *[(61, 24)] * 250])
+    result = rows_of(subdivide(points))
+    others = {BLOCK_ROWS: 25, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with overridden(spark, others):
+        assert rows_of(subdivide(points.repartition(3))) == result
     assert len({row[0] for row in result}) == len(result) == 750
     assert_is_a_subdivision(result)
 

@@ -5,7 +5,6 @@ from datetime import datetime
 import pytest
 
 from tallyline.plans import games_sql, standings_sql, warehouse, warehouse_sql
-from tallyline.sources.stored import SeasonTable
 from tallyline.sources.tables import LATE_SHOTS, SHOTS
 from tests.stopping import Stopped, stop_at_commit
 from tests.support import assert_matches_sql, read_table, rows_of, write_table
@@ -15,6 +14,15 @@ PUBLISHED = {
     "playoff_records": standings_sql.PLAYOFF_RECORDS,
     "regular_season_records": standings_sql.REGULAR_SEASON_RECORDS,
 }
+MERGING = {
+    warehouse.late_shots_upsert: warehouse_sql.CORRECTED_SHOTS,
+    warehouse.games_incremental_refresh: warehouse_sql.REFRESHED_GAMES,
+}
+
+
+def published(spark, folder):
+    rows = spark.read.parquet(str(folder))
+    return rows.select("season", *rows.drop("season").columns)
 
 
 def test_publishing_replaces_its_seasons_and_leaves_the_others(spark, awkward_dir, tmp_path):
@@ -32,43 +40,65 @@ def test_publishing_replaces_its_seasons_and_leaves_the_others(spark, awkward_di
     whole = write_table(tmp_path / "whole", SHOTS, other_seasons + without_playoffs)
     assert_matches_sql(totals, whole, warehouse_sql.SEASON_CONTROL_TOTALS)
     for name, statement in PUBLISHED.items():
-        assert_matches_sql(SeasonTable(spark, f"{output}/{name}").read(), whole, statement)
+        assert_matches_sql(published(spark, f"{output}/{name}"), whole, statement)
 
 
-def test_deliveries_may_be_merged_in_any_batches(spark, awkward_dir, tmp_path):
-    inputs, table = write_table(tmp_path / "inputs", SHOTS, read_table(awkward_dir, SHOTS)), str(tmp_path / "table")
+def test_publishing_takes_the_game_rule(spark, awkward_dir, tmp_path):
+    warehouse.season_tables_publish(spark, awkward_dir, str(tmp_path), rule="gap_tolerant")
+    assert_matches_sql(published(spark, tmp_path / "games"), awkward_dir, games_sql.GAMES_GAP_TOLERANT)
+
+
+@pytest.mark.parametrize("job", MERGING)
+def test_deliveries_may_come_in_any_batches_and_a_repeat_writes_nothing(spark, awkward_dir, tmp_path, job):
+    inputs, table = write_table(tmp_path / "inputs", SHOTS, read_table(awkward_dir, SHOTS)), tmp_path / "table"
     deliveries = read_table(awkward_dir, LATE_SHOTS)
-    write_table(inputs, LATE_SHOTS, deliveries[::2])
-    with pytest.raises(Stopped), stop_at_commit(2):
-        warehouse.late_shots_upsert(spark, inputs, table)
-    warehouse.late_shots_upsert(spark, inputs, table)
-    write_table(inputs, LATE_SHOTS, deliveries[1::2])
-    assert_matches_sql(warehouse.late_shots_upsert(spark, inputs, table), awkward_dir, warehouse_sql.CORRECTED_SHOTS)
-
-    folders = SeasonTable(spark, table).live_folders()
-    warehouse.late_shots_upsert(spark, awkward_dir, table)
-    assert SeasonTable(spark, table).live_folders() == folders
-
-
-def test_refreshes_follow_a_growing_delivery_log(spark, awkward_dir, tmp_path):
-    early, table = write_table(tmp_path / "early", SHOTS, read_table(awkward_dir, SHOTS)), str(tmp_path / "table")
-    write_table(early, LATE_SHOTS, read_table(awkward_dir, LATE_SHOTS)[::3])
-    for inputs in (early, awkward_dir, awkward_dir):
-        refreshed = warehouse.games_incremental_refresh(spark, inputs, table)
-        assert_matches_sql(refreshed, inputs, warehouse_sql.REFRESHED_GAMES)
-    assert rows_of(refreshed.select("status").distinct()) == [("changed",), ("new",), ("same",)]
-
-
-@pytest.mark.parametrize("job", [warehouse.late_shots_upsert, warehouse.games_incremental_refresh])
-def test_a_moved_shot_leaves_its_season_and_other_seasons_are_not_rewritten(spark, tmp_path, job):
-    shot = {"game_id": 1, "home_team_code": "H", "away_team_code": "A", "is_playoff_game": 0}
-    exported = [{**shot, "shot_id": year, "season": year} for year in (2020, 2021)]
-    inputs = write_table(tmp_path / "inputs", SHOTS, exported)
-    write_table(inputs, LATE_SHOTS, [])
-    files_before = job(spark, inputs, str(tmp_path / "table")).inputFiles()
-
-    moved = {**shot, "shot_id": 2021, "season": 2022, "delivery_id": 1, "received_at": datetime(2024, 1, 1)}
-    write_table(inputs, LATE_SHOTS, [moved])
-    after = job(spark, inputs, str(tmp_path / "table"))
-    assert rows_of(after.select("season")) == [(2020,), (2022,)]
-    assert {file for file in files_before if "season=2020" in file} == set(files_before) & set(after.inputFiles())
+    for start, commit, just_after in ((2, 2, False), (0, 1, True)):
+        write_table(inputs, LATE_SHOTS, deliveries[start::3])
+        with pytest.raises(Stopped), stop_at_commit(commit, just_after):
+            job(spark, inputs, str(table))
+        job(spark, inputs, str(table))
+    write_table(inputs, LATE_SHOTS, deliveries[1::3])
+    assert_matches_sql(job(spark, inputs, str(table)), awkward_dir, MERGING[job])
+
+    files = set(table.rglob("*"))
+    assert_matches_sql(job(spark, awkward_dir, str(table)), awkward_dir, MERGING[job])
+    assert set(table.rglob("*")) == files
+
+
+@pytest.mark.parametrize("job", MERGING)
+def test_one_correction_rewrites_one_bucket_and_a_moved_shot_leaves_its_game(spark, tmp_path, job):
+    shot = {"season": 2020, "home_team_code": "H", "away_team_code": "A", "is_playoff_game": 0}
+    exported = [{**shot, "shot_id": 40_000 * number, "game_id": 2000 * number} for number in range(4)]
+    inputs, table = write_table(tmp_path / "inputs", SHOTS, exported), str(tmp_path / "table")
+
+    def after(day: int, **changes):
+        delivery = {**exported[1], **changes, "delivery_id": day, "received_at": datetime(2024, 1, day)}
+        return job(spark, write_table(inputs, LATE_SHOTS, [delivery]), table)
+
+    files = set(job(spark, write_table(inputs, LATE_SHOTS, []), table).inputFiles())
+    assert len(files) == 4 and len(files - set(after(1, game_time=7).inputFiles())) == 1
+    assert rows_of(after(2, game_id=77).select("game_id")) == [(0,), (77,), (4000,), (6000,)]
+    assert rows_of(after(3, game_id=88).select("game_id")) == [(0,), (88,), (4000,), (6000,)]
+
+
+def test_result_history_by_hand(spark, tmp_path):
+    shot = {"season": 2020, "game_id": 1, "team": "HOME", "home_team_goals": 0, "away_team_goals": 0, "shot_id": 1}
+    day = [datetime(2024, 1, number + 1, microsecond=7) for number in range(5)]
+    versions = [
+        (day[0], {"shot_event": "GOAL", "game_time": 99}),
+        (day[0], {"shot_event": "GOAL", "game_time": 50}),
+        (day[1], {"shot_event": "GOAL", "game_time": 50, "shot_type": "Tip"}),
+        (day[3], {"shot_event": "GOAL", "game_time": 50}),
+        (day[2], {"game_id": 2, "home_team_goals": None}),
+        (day[4], {"shot_event": "MISS"}),
+    ]
+    write_table(tmp_path, SHOTS, [shot, shot, shot | {"shot_id": 2, "game_id": 3}])
+    deliveries = [shot | own | {"delivery_id": number, "received_at": at} for number, (at, own) in enumerate(versions)]
+    assert rows_of(warehouse.game_result_history(spark, write_table(tmp_path, LATE_SHOTS, deliveries * 2))) == [
+        (2020, 1, 1, 0, 0, 0, None, day[0]),
+        (2020, 1, 2, 1, 0, 50, day[0], day[2]),
+        (2020, 1, 3, 1, 0, 50, day[3], day[4]),
+        (2020, 1, 4, 0, 0, 0, day[4], None),
+        (2020, 2, 1, None, 0, 0, day[2], day[3]),
+        (2020, 3, 1, 0, 0, 0, None, None),
+    ]

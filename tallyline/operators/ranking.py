@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import computed_once
-from tallyline.operators.history import with_history
-from tallyline.operators.lookup import Lookup
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -42,12 +40,12 @@ def _leading(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
 def with_rank(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str) -> DataFrame:
     """Add 1 plus the number of rows of the group with greater measures, a null being below every number.
 
-    Only the distinct standings are put in order; the rows themselves are never sorted. `rows` is read more
-    than once, so materialize it first if it is costly to compute.
+    Only the distinct standings are put in order, never the rows themselves. The measures should be counts or rounded
+    sums, which take few values however many rows there are: n different totals in cents add up to n² / 2 at least.
     """
     descending = [part for measure in measures for part in (F.isnull(measure), -F.coalesce(measure, F.lit(0)))]
     placed = rows.withColumns({"_group": F.struct(F.lit(0), *keys), "_standing": F.struct(*descending)})
     ties = placed.groupBy("_group", "_standing").count()
-    ahead = with_history(ties, ["_group"], ["_standing"], sums={"ahead": F.col("count")})
-    ranks = ahead.select("_group", "_standing", (F.col("ahead") + 1).alias(name))
-    return Lookup(ranks, ["_group", "_standing"]).join_to(placed).drop("_group", "_standing")
+    not_behind = F.sum("count").over(Window.partitionBy("_group").orderBy("_standing"))
+    ranks = ties.select("_group", "_standing", (not_behind - F.col("count") + 1).alias(name))
+    return placed.join(ranks, ["_group", "_standing"]).drop("_group", "_standing")

@@ -22,10 +22,10 @@ def newest_versions(deliveries: DataFrame) -> DataFrame:
     return top_rows(deliveries, ["shot_id"], [F.desc(column) for column in VERSION], 1).drop("place")
 
 
-def first_versions(shots: DataFrame) -> DataFrame:
-    """Exported shots in the form they are stored in: each once, by runs, in a version older than any delivery."""
+def first_versions(shots: DataFrame, bucket: Column) -> DataFrame:
+    """Exported shots in the form they are stored in: each once, by bucket, in a version older than any delivery."""
     version = {"received_at": F.lit(None).cast("timestamp_ntz"), "delivery_id": F.lit(None).cast("long")}
-    unique = without_copies(shots.withColumn("run", shot_run()), ["run"], ["shot_id"]).drop("run")
+    unique = without_copies(shots.withColumn("bucket", bucket), ["bucket"], ["shot_id"]).drop("bucket")
     return unique.withColumns({"origin": F.lit("kept"), **version})
 
 

@@ -53,7 +53,7 @@ def late_shots_upsert(spark: SparkSession, data_dir: str, table_dir: str | None
     folder = table_dir or new_folder(spark, "shots")
     table = BucketedTable(spark, folder, schema, corrections.shot_run(), _buckets_for(shots))
     if not table.recover().exists():
-        table.replace(corrections.first_versions(shots))
+        table.replace(corrections.first_versions(shots, table.bucket))
     newest, buckets = table.locate(corrections.newest_versions(LATE_SHOTS.load(spark, data_dir)))
     changes, buckets = table.locate(corrections.unapplied(newest, table.read(buckets), "origin"))
     table.upsert(corrections.with_origin(changes), changes.select("shot_id"), buckets)

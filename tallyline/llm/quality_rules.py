@@ -96,7 +96,9 @@ def _common_words(rows: DataFrame, count: int) -> DataFrame:
     counted = words.groupBy("lang", "word").count().filter(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     leaders = counted.withColumn("rank", rank).filter(F.col("rank") <= count)
-    return leaders.groupBy(F.struct("lang").alias("language")).agg(F.sort_array(F.collect_list("word")).alias("listed"))
+    return leaders.groupBy(F.struct("lang").alias("language")).agg(
+        F.sort_array(F.collect_list("word")).alias("listed"), F.max(F.octet_length("word")).alias("longest_listed")
+    )
 
 
 def _profiles(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -109,7 +111,14 @@ def _profiles(rows: DataFrame, rules: Rules) -> DataFrame:
             "marks": F.regexp_replace("text", r"[a-z\x20\x09-\x0D]+", ""),
         }
     )
-    counted = split.select(
+    shortlisted = split.withColumns(
+        {
+            "short_words": F.filter("words", lambda word: F.octet_length(word) <= F.col("longest_listed")),
+            "pairs": _joined_hashes("words", "words", 1),
+        }
+    )
+    without = [F.array_remove("short_words", F.get("listed", place)) for place in range(rules.common_words)]
+    counted = shortlisted.select(
         "doc_id",
         "language",
         F.length("text").alias("n_chars"),
@@ -117,11 +126,9 @@ def _profiles(rows: DataFrame, rules: Rules) -> DataFrame:
         F.length(F.array_join("words", "")).alias("word_chars"),
         F.regexp_count("marks", F.lit(_SYMBOL)).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        _window_hashes(F.col("words")).alias("windows"),
+        _window_hashes("pairs").alias("windows"),
         F.array(*(F.regexp_count("marks", F.lit(pattern)) for pattern in _CLASSES)).alias("marked"),
-        F.transform(
-            F.coalesce("listed", F.array()), lambda word: F.size("words") - F.size(F.array_remove("words", word))
-        ).alias("listed"),
+        F.array_compact(F.array(*(F.size("short_words") - F.array_size(rest) for rest in without))).alias("listed"),
     )
     small_letters, spaces = F.col("word_chars") - _total(F.col("marked")), F.col("n_chars") - F.col("word_chars")
     measured = counted.withColumn("n_repeat_words", _repeated_words(F.col("windows"))).select(
@@ -135,9 +142,15 @@ def _profiles(rows: DataFrame, rules: Rules) -> DataFrame:
     return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | is_repetitive)
 
 
-def _window_hashes(words: Column) -> Column:
-    starts = F.array_repeat(F.lit(0), F.size(words) - (_WINDOW_WORDS - 1))
-    return F.transform(starts, lambda _, start: F.xxhash64(*(words[start + step] for step in range(_WINDOW_WORDS))))
+def _joined_hashes(firsts: Column | str, seconds: str, distance: int) -> Column:
+    """The hash of each of `firsts` with the one of `seconds` that stands `distance` places further on."""
+    return F.zip_with(firsts, F.slice(seconds, 1 + distance, F.size(seconds)), lambda a, b: F.xxhash64(a, b))
+
+
+def _window_hashes(pairs: str) -> Column:
+    """The hashes of all five-word windows, each from those of the word pairs at its places 0, 2 and 3."""
+    hashes = _joined_hashes(_joined_hashes(pairs, pairs, 2), pairs, 3)
+    return F.slice(hashes, 1, F.greatest(F.size(pairs) - (_WINDOW_WORDS - 1), F.lit(0)))
 
 
 def _repeated_words(windows: Column) -> Column:

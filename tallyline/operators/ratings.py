@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.columns import each
 from tallyline.operators.standings import TEAM, head_to_head_records
-from tallyline.scratch import materialize, materialize_as_table
+from tallyline.scratch import Scratch, materialize
 from tallyline.session import overridden
 
 _RECORD = ["games", "wins", "losses"]
@@ -27,16 +27,20 @@ _RESIDUAL = 1e-10
 def strength_ratings(games: DataFrame) -> DataFrame:
     """Each team's record and rating over its regular-season games with a known result."""
     known = games.filter("is_playoff_game = 0").dropna(subset=["home_goals", "away_goals"])
-    records = materialize_as_table(head_to_head_records(known).select(*TEAM, "opponent_code", *_RECORD))
-    # All steps keep one partitioning, so planning them anew after every shuffle would gain nothing.
-    with overridden(games.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        pairings = materialize(_pairings(records))
-        totals = pairings.filter("is_own").select(*TEAM, *_RECORD)
-        teams = totals.selectExpr(*TEAM, "games + 2 AS diagonal", "0.5D AS rating", "(wins - losses) / 2 AS residual")
-        for _ in range(_MAX_QUERIES):
-            teams = _improve(materialize_as_table(_with_spreads(teams, pairings)))
-            if not teams.filter(F.abs("residual") > _RESIDUAL).count():
-                return totals.join(teams.select(*TEAM, "rating"), TEAM)
+    with Scratch(games.sparkSession) as scratch:
+        records = scratch.store(head_to_head_records(known).select(*TEAM, "opponent_code", *_RECORD))
+        # All steps keep one partitioning, so planning them anew after every shuffle would gain nothing.
+        with overridden(games.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            return scratch.keep(_solve(materialize(_pairings(records)), scratch))
+
+
+def _solve(pairings: DataFrame, scratch: Scratch) -> DataFrame:
+    totals = pairings.filter("is_own").select(*TEAM, *_RECORD)
+    teams = totals.selectExpr(*TEAM, "games + 2 AS diagonal", "0.5D AS rating", "(wins - losses) / 2 AS residual")
+    for _ in range(_MAX_QUERIES):
+        teams = _improve(scratch.store(_with_spreads(teams, pairings)))
+        if not teams.filter(F.abs("residual") > _RESIDUAL).count():
+            return totals.join(teams.select(*TEAM, "rating"), TEAM)
     raise ArithmeticError(f"the ratings did not converge in {_MAX_QUERIES * _STEPS_PER_QUERY} steps")
 
 

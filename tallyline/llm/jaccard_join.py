@@ -49,7 +49,7 @@ def jaccard_join(
     as one document with the greatest of their texts, and other columns are ignored. Shingles compare by a hash.
 
     `counters` is the size of the table that orders the shingles: more of them tell rarer boilerplate from unique text
-    in a large corpus. A task compares two blocks of about `block_docs` documents at a time.
+    in a large corpus. A task compares two blocks of up to about `block_docs` documents at a time.
     """
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent must lie between 1 and 100, and a shingle needs at least one word")

@@ -2,7 +2,8 @@
 
 Buckets with the same least document form one group, named after that document, so documents that meet in many
 buckets are sent out once. A large group is cut into blocks, and each pair of blocks is a tile of bounded size.
-A tile returns a spanning forest and link counts, never its pairs.
+A group with a great share of all pairs gets smaller blocks, so that its tiles occupy that share of all tasks. A tile
+returns a spanning forest and link counts, never its pairs.
 """
 
 from collections import defaultdict
@@ -19,6 +20,9 @@ from tallyline.scratch import Scratch
 # Given a tile's items and a square mask of the pairs to decide, the mask of those among them that are linked.
 Compare = Callable[[list[bytes], np.ndarray], np.ndarray]
 
+# Blocks smaller than this share of a full one cost more to send out than to compare.
+_LEAST_BLOCK = 1 / 16
+
 
 def form_groups(buckets: DataFrame, scratch: Scratch) -> DataFrame:
     """For each document that shares a bucket, its `groups`: the owner and the number of blocks of each.
@@ -29,7 +33,11 @@ def form_groups(buckets: DataFrame, scratch: Scratch) -> DataFrame:
     firsts = buckets.groupBy("bucket").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
     owners = scratch.store(firsts.filter("n > 1").drop("n"))
     members = scratch.store(buckets.join(owners, "bucket").select("doc_id", "share", "owner").distinct())
-    sizes = members.groupBy("owner").agg(F.ceil(F.sum("share")).alias("blocks"))
+    loads = members.groupBy("owner").agg(F.sum("share").alias("load"))
+    # The b blocks of a group make about b² / 2 tiles, so this size gives every task one.
+    even_block = F.sqrt(loads.agg(F.sum(F.pow("load", 2))).scalar() / (2 * _tasks(buckets)))
+    block = F.least(F.greatest(even_block, F.lit(_LEAST_BLOCK)), F.lit(1))
+    sizes = loads.select("owner", F.ceil(F.col("load") / block).alias("blocks"))
     sized = members.join(scratch.store(sizes.filter("blocks > 1")), "owner", "left").fillna({"blocks": 1})
     return sized.groupBy("doc_id").agg(F.collect_list(F.struct("owner", "blocks")).alias("groups"))
 
@@ -51,13 +59,20 @@ def link_groups(members: DataFrame, compare: Compare) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("opposite"),
     )
     tiled = seats.withColumns({"low": F.least("block", "opposite"), "high": F.greatest("block", "opposite")})
+    task = F.expr(f"int(pmod(hash(owner) + high * (high + 1) div 2 + low, {_tasks(members)}))")
+    dealt = tiled.withColumn("task", task).repartitionById(_tasks(members), "task")
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
         linked = compare(tile["item"].to_pylist(), _pairs_to_decide(tile))
         return _summarise(linked | linked.T, tile["doc_id"].to_numpy(), tile["copies"].to_numpy())
 
-    return tiled.groupBy("owner", "low", "high").applyInArrow(link, "doc_id bigint, parent bigint, n_links bigint")
+    tiles = dealt.groupBy("task", "owner", "low", "high")
+    return tiles.applyInArrow(link, "doc_id bigint, parent bigint, n_links bigint")
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _pairs_to_decide(tile: pa.Table) -> np.ndarray:

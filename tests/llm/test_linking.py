@@ -10,6 +10,7 @@ from tallyline.llm.linking import form_groups, link_groups
 from tallyline.llm.shingles import find_shingles
 from tallyline.scratch import Scratch, small_frame
 from tests.llm.support import words_of
+from tests.support import physical_plan
 
 
 @settings(deadline=None)
@@ -38,3 +39,14 @@ def test_every_pair_that_shares_a_bucket_is_decided_once_in_a_small_tile(spark):
         counted = dict(links.groupBy("doc_id").agg(F.sum("n_links")).collect())
     pairs = {pair for docs in buckets.values() for pair in combinations(docs, 2)}
     assert counted == Counter(doc for pair in pairs for doc in pair)
+
+
+def test_a_hot_group_that_fits_one_block_still_occupies_all_tasks(spark):
+    buckets = spark.range(1000).selectExpr("id AS doc_id", "0L AS bucket", "1 / 1024 AS share")
+    with Scratch(spark) as scratch:
+        members = scratch.store(form_groups(buckets, scratch)).withColumns({"item": F.lit(b""), "copies": F.lit(1)})
+        links = link_groups(members, lambda _, wanted: wanted)
+        assert physical_plan(links).count("Exchange") == 1
+        by_task = dict(links.groupBy(F.spark_partition_id()).agg(F.sum("n_links")).collect())
+    assert sum(by_task.values()) == 1000 * 999
+    assert len(by_task) == 8 and max(by_task.values()) < 0.25 * 1000 * 999

@@ -17,6 +17,10 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs run many short queries: let them share compiled code, and spare them long plan descriptions.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -27,7 +27,7 @@ from tallyline.llm.arrays import (
     text_function,
 )
 from tallyline.llm.corpus import having_ids, one_row_per_id
-from tallyline.llm.linking import classes_of, form_groups, link_groups
+from tallyline.llm.linking import classes_of, form_groups, link_groups, linked_classes
 from tallyline.llm.prefix_tree import similar_pairs
 from tallyline.llm.shingles import find_shingles
 from tallyline.scratch import Scratch
@@ -37,12 +37,18 @@ _SHINGLES_PER_SEAT = 512
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, counters: int = 1 << 18, block_docs: int = 1024
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    counters: int = 1 << 18,
+    block_docs: int = 1024,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of at least `percent` / 100.
 
     Returns one row per document: `doc_id`, `n_shingles`, `component_id` (the least id reachable over links) and
-    `n_links` (the documents that it is linked with directly).
+    `n_links` (the documents that it is linked with directly). Without `count_links` that column is left out; the
+    components are the same, but the near copies of a text need not all be compared with each other.
 
     Words end at ASCII white space and A-Z are lower-cased. A text of fewer than `shingle_words` words is one shingle.
     A null or wordless text has none and no links. Rows without `doc_id` are left out, rows with the same one count
@@ -55,13 +61,19 @@ def jaccard_join(
         raise ValueError("percent must lie between 1 and 100, and a shingle needs at least one word")
     texts = one_row_per_id(docs, "text")
     order = per_worker(docs.sparkSession, ShingleOrder, shingle_words, _commonness(texts, shingle_words, counters))
+
+    def link(members: DataFrame) -> DataFrame:
+        return _join_in_trees(having_ids(texts, members), members, order, percent)
+
     with Scratch(docs.sparkSession) as scratch:
         heads = scratch.store(_heads(texts, order, percent))
         equal_sets = heads.filter("n_shingles > 0").groupBy("digest")
         distinct = scratch.store(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
         buckets = _buckets(having_ids(heads, distinct), block_docs, scratch)
         members = scratch.store(form_groups(buckets, scratch).join(distinct.drop("digest"), "doc_id"))
-        links = scratch.store(_join_in_trees(having_ids(texts, members), members, order, percent))
+        if not count_links:
+            return scratch.keep(_components(heads, distinct, linked_classes(members, link, scratch), scratch))
+        links = scratch.store(link(members))
         counted = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
         linked = distinct.join(classes_of(links, scratch), "doc_id", "left").join(counted, "doc_id", "left")
         classes = linked.select(
@@ -78,6 +90,14 @@ def jaccard_join(
         return scratch.keep(result)
 
 
+def _components(heads: DataFrame, distinct: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Hand each representative's class on to the documents with the same set."""
+    component = F.coalesce("component_id", "doc_id").alias("component_id")
+    linked = distinct.join(classes, "doc_id", "left").filter("copies > 1 OR component_id IS NOT NULL")
+    by_digest = scratch.store(linked.select("digest", component))
+    return heads.join(by_digest, "digest", "left").select("doc_id", "n_shingles", component)
+
+
 @dataclass(frozen=True)
 class ShingleOrder:
     """The global order: uncommon shingles first, then long ones, since long words are rare, then by hash."""

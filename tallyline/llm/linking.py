@@ -4,6 +4,9 @@ Buckets with the same least document form one group, named after that document,
 buckets are sent out once. A large group is cut into blocks, and each pair of blocks is a tile of bounded size.
 A group with a great share of all pairs gets smaller blocks, so that its tiles occupy that share of all tasks. A tile
 returns a spanning forest and link counts, never its pairs.
+
+Counting links takes all tiles. Where only the classes are wanted, `linked_classes` leaves out the tiles whose
+documents are already known to be connected, so the work for n copies of a text grows with n and not with n².
 """
 
 from collections import defaultdict
@@ -11,7 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.components import connected_components
@@ -19,16 +22,19 @@ from tallyline.scratch import Scratch
 
 # Given a tile's items and a square mask of the pairs to decide, the mask of those among them that are linked.
 Compare = Callable[[list[bytes], np.ndarray], np.ndarray]
+# `link_groups` for the given members, whose items it fetches itself.
+Link = Callable[[DataFrame], DataFrame]
 
 # Blocks smaller than this share of a full one cost more to send out than to compare.
 _LEAST_BLOCK = 1 / 16
 
 
 def form_groups(buckets: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each document that shares a bucket, its `groups`: the owner and the number of blocks of each.
+    """For each document that shares a bucket, its `share` and its seats in `groups`.
 
     `buckets` is a stored table of distinct (`doc_id`, `bucket`) rows with the `share` of a block that the document
-    fills.
+    fills. A seat has the group's `owner` and number of `blocks`, the document's own `block`, and how many blocks it
+    `meets`, counted from the first.
     """
     firsts = buckets.groupBy("bucket").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
     owners = scratch.store(firsts.filter("n > 1").drop("n"))
@@ -39,11 +45,21 @@ def form_groups(buckets: DataFrame, scratch: Scratch) -> DataFrame:
     block = F.least(F.greatest(even_block, F.lit(_LEAST_BLOCK)), F.lit(1))
     sizes = loads.select("owner", F.ceil(F.col("load") / block).alias("blocks"))
     sized = members.join(scratch.store(sizes.filter("blocks > 1")), "owner", "left").fillna({"blocks": 1})
-    return sized.groupBy("doc_id").agg(F.collect_list(F.struct("owner", "blocks")).alias("groups"))
+    return _seated(sized.withColumns({"block": _one_of("blocks"), "meets": F.col("blocks")}))
+
+
+def _one_of(blocks: str) -> Column:
+    """A block below the count in this column. Its name seeds the draw, so that a second seating is independent."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(blocks)), blocks)
+
+
+def _seated(seats: DataFrame) -> DataFrame:
+    seat = F.struct("owner", "blocks", "block", "meets")
+    return seats.groupBy("doc_id", "share").agg(F.collect_list(seat).alias("groups"))
 
 
 def link_groups(members: DataFrame, compare: Compare) -> DataFrame:
-    """Decide every pair of documents that share a group, once.
+    """Decide every pair of documents whose blocks meet in the first group that they share.
 
     `members` has `doc_id`, `groups`, the binary `item` to compare and the number of `copies` that the document stands
     for. The result has a row for each linked document of each tile: `doc_id`, the least document that it reaches there
@@ -55,11 +71,12 @@ def link_groups(members: DataFrame, compare: Compare) -> DataFrame:
         "copies",
         "owner",
         F.expr("filter(groups.owner, other -> other < owner)").alias("earlier_owners"),
-        F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("opposite"),
+        "blocks",
+        "block",
+        F.explode(F.sequence(F.lit(0), F.col("meets") - 1)).alias("opposite"),
     )
     tiled = seats.withColumns({"low": F.least("block", "opposite"), "high": F.greatest("block", "opposite")})
-    task = F.expr(f"int(pmod(hash(owner) + high * (high + 1) div 2 + low, {_tasks(members)}))")
+    task = F.expr(f"int(pmod(hash(owner) + low * blocks - low * (low + 1) div 2 + high, {_tasks(members)}))")
     dealt = tiled.withColumn("task", task).repartitionById(_tasks(members), "task")
 
     def link(tile: pa.Table) -> pa.Table:
@@ -104,3 +121,44 @@ def _summarise(linked: np.ndarray, ids: np.ndarray, copies: np.ndarray) -> pa.Ta
 def classes_of(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For every `doc_id` of `link_groups` that reaches a lesser one over any tiles, the least as `component_id`."""
     return connected_components(links.select("doc_id", "parent"), scratch).toDF("doc_id", "component_id")
+
+
+def linked_classes(members: DataFrame, link: Link, scratch: Scratch) -> DataFrame:
+    """Exactly the `classes_of` all links among the stored `members`, without the pairs inside each group's main class.
+
+    First each group's first block meets all its blocks, which connects nearly all members of a large class. Of the
+    other pairs, only those with a document outside the group's main class can still change anything.
+    """
+
+    def with_first(seat: Column) -> Column:
+        return seat.withField("meets", F.when(seat.block == 0, seat.meets).otherwise(1))
+
+    classes = classes_of(scratch.store(link(members.withColumn("groups", F.transform("groups", with_first)))), scratch)
+    waiting = members.select("doc_id", "share", F.inline("groups")).filter("block > 0")
+    if waiting.isEmpty():
+        return classes
+    reseated = _outsiders_first(waiting, classes, scratch)
+    unsettled = scratch.store(members.drop("share", "groups").join(reseated, "doc_id"))
+    if unsettled.isEmpty():
+        return classes
+    return classes_of(scratch.store(link(unsettled)).select("doc_id", "parent").union(classes), scratch)
+
+
+def _outsiders_first(seats: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Seat the groups of several classes anew: the blocks of the largest come last and do not meet each other."""
+    own_class = F.coalesce("component_id", "doc_id")
+    classed = scratch.store(seats.join(classes, "doc_id", "left").withColumn("component_id", own_class))
+    loads = classed.groupBy("owner", "blocks", "component_id").agg(F.sum("share").alias("load"))
+    main_part = F.max("load") / F.sum("load")
+    plans = loads.groupBy("owner", "blocks").agg(
+        F.count("*").alias("n_classes"),
+        F.max(F.struct("load", "component_id")).component_id.alias("main_class"),
+        F.ceil(main_part * (F.col("blocks") - 1)).alias("main_blocks"),
+        F.greatest(F.ceil((1 - main_part) * (F.col("blocks") - 1)), F.lit(1)).alias("other_blocks"),
+    )
+    planned = classed.join(scratch.store(plans.filter("n_classes > 1").drop("blocks")), "owner")
+    is_main, others = F.col("component_id") == F.col("main_class"), F.col("other_blocks")
+    blocks = others + F.col("main_blocks")
+    block = F.when(is_main, others + _one_of("main_blocks")).otherwise(_one_of("other_blocks"))
+    meets = F.when(is_main, others).otherwise(blocks)
+    return _seated(planned.withColumns({"blocks": blocks, "block": block, "meets": meets}))

@@ -64,8 +64,10 @@ def test_the_join_equals_brute_force(spark, width, percent, block_docs):
     texts += [f"{passage} {prose(seed, seed)}" for seed in range(40)] + [prose(-seed, 30) for seed in range(40)]
     texts += [hot.upper(), hot.replace(" ", "\n\t"), prose("long", 60_000), with_edits(prose("long", 60_000), 1, 300)]
     numbered = {7 * number - 300: text for number, text in enumerate(texts)}
-    result = jaccard_join(documents(spark, numbered), width, percent, block_docs=block_docs)
-    assert_rows(result, brute_force(numbered, width, percent))
+    docs, expected = documents(spark, numbered), brute_force(numbered, width, percent)
+    assert_rows(jaccard_join(docs, width, percent, block_docs=block_docs), expected)
+    uncounted = jaccard_join(docs, width, percent, block_docs=block_docs, count_links=False)
+    assert_rows(uncounted, [row[:3] for row in expected])
 
 
 def test_the_threshold_itself_links_and_odd_rows_are_defined(spark):
@@ -76,8 +78,9 @@ def test_the_threshold_itself_links_and_odd_rows_are_defined(spark):
     assert_rows(jaccard_join(with_clashing_columns(repeated), 1, 90), expected)
 
 
-def test_no_documents_give_no_rows(spark):
-    assert_rows(jaccard_join(documents(spark, [])), [])
+@pytest.mark.parametrize("count_links", [True, False])
+def test_no_documents_give_no_rows(spark, count_links):
+    assert_rows(jaccard_join(documents(spark, []), count_links=count_links), [])
 
 
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir):

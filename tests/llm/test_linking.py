@@ -1,15 +1,17 @@
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyline.llm.linking import form_groups, link_groups
+from tallyline.llm.linking import form_groups, link_groups, linked_classes
 from tallyline.llm.shingles import find_shingles
 from tallyline.scratch import Scratch, small_frame
-from tests.llm.support import words_of
+from tests.llm.support import components, words_of
 from tests.support import physical_plan
 
 
@@ -50,3 +52,44 @@ def test_a_hot_group_that_fits_one_block_still_occupies_all_tasks(spark):
         by_task = dict(links.groupBy(F.spark_partition_id()).agg(F.sum("n_links")).collect())
     assert sum(by_task.values()) == 1000 * 999
     assert len(by_task) == 8 and max(by_task.values()) < 0.25 * 1000 * 999
+
+
+def classes_and_decisions(spark, buckets: dict, block_docs: int, are_linked) -> tuple[dict, int]:
+    """Each document's class under a rule on two arrays of ids, and how many pairs were decided to find them."""
+    rows, decisions = [(doc, bucket, 1 / block_docs) for bucket, docs in buckets.items() for doc in docs], []
+
+    def compare(items, wanted):
+        ids = np.array([int(item) for item in items])
+        return wanted & are_linked(ids[:, None], ids)
+
+    def link(members):
+        members = members.withColumns({"item": F.expr("binary(string(doc_id))"), "copies": F.lit(1)})
+        decisions.append(link_groups(members, lambda _, wanted: wanted).agg(F.sum("n_links")).first()[0] // 2)
+        return link_groups(members, compare)
+
+    with Scratch(spark) as scratch:
+        groups = form_groups(small_frame(spark, rows, "doc_id bigint, bucket bigint, share double"), scratch)
+        later = dict(linked_classes(scratch.store(groups), link, scratch).collect())
+    return {doc: later.get(doc, doc) for doc, _, _ in rows}, sum(decisions)
+
+
+@pytest.mark.parametrize("density", [0.004, 0.02])
+def test_classes_lose_no_link_when_settled_pairs_are_left_out(spark, density):
+    """Every third document is in one dense class; the others hang on single links, in overlapping buckets."""
+    buckets = {1: range(200), 2: range(50, 280), 3: range(120, 300), 4: [300, 301]}
+    linked = np.triu(np.random.default_rng(5).random((302, 302)) < density)
+    linked[::3, ::3] = True
+    linked |= linked.T
+    found, _ = classes_and_decisions(spark, buckets, 16, lambda left, right: linked[left, right])
+    links = [pair for docs in buckets.values() for pair in combinations(docs, 2) if linked[pair]]
+    assert found == components(range(302), links)
+
+
+def test_the_work_for_a_hot_class_grows_with_its_size_only(spark):
+    """The group's owner and nine other members are linked with nothing."""
+    size, block_docs = 10_000, 32
+    found, decisions = classes_and_decisions(
+        spark, {1: range(size)}, block_docs, lambda left, right: (left % 1000 > 0) & (right % 1000 > 0)
+    )
+    assert found == {doc: 1 if doc % 1000 else doc for doc in range(size)}
+    assert decisions < 2 * block_docs * size

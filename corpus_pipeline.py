@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     with the greatest text stays.
     """
     docs = one_row_per_id(docs, *DOCUMENTS.columns[1:])
-    later_copies = jaccard_join(docs, shingle_words=5, percent=80).filter("doc_id != component_id")
+    later_copies = jaccard_join(docs, shingle_words=5, percent=80, count_links=False).filter("doc_id != component_id")
     return having_ids(docs, later_copies, "left_anti")
 
 

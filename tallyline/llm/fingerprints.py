@@ -1,6 +1,7 @@
 """Fingerprints whose Hamming distance follows the texts' edit distance, and classes of documents alike in them."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.arrays import binary_array, small_batches, text_function
 from tallyline.llm.corpus import having_ids, one_row_per_id, whole_text
 from tallyline.llm.edit_embedding import SAMPLES, SAMPLES_PER_WALK, edit_distance, sampled_walks
-from tallyline.llm.linking import classes_of, form_groups, link_groups
+from tallyline.llm.linking import form_groups, link_groups, linked_classes
 from tallyline.scratch import Scratch
 
 # The more texts walk together, the less each step costs them.
@@ -56,6 +57,7 @@ def edit_classes(
     documents. Those that meet are linked when their `likeness` is at least `min_likeness`. Returns one row per
     document: `doc_id`, `class_id` (the least id reachable over links) and the exact `edit_distance` to that document,
     which is null where it exceeds `max_edit_share` of the longer text: such a member is no verified copy.
+    Pairs inside a large class are left out once they are connected, so its cost follows its size and not the square.
 
     `fingerprints` are those of `fingerprint_documents`, if they are already stored. Odd rows count as they do there,
     so all null and empty texts form one class.
@@ -64,12 +66,16 @@ def edit_classes(
         raise ValueError(f"band_samples must divide {SAMPLES_PER_WALK}")
     texts = one_row_per_id(docs, "text").withColumn("text", whole_text())
     prints = (fingerprint_documents(texts) if fingerprints is None else fingerprints).select("doc_id", "fingerprint")
+
+    def link(members: DataFrame) -> DataFrame:
+        items = members.withColumns({"item": F.col("fingerprint"), "copies": F.lit(1)})
+        return link_groups(items, partial(_alike, min_likeness=min_likeness))
+
     with Scratch(docs.sparkSession) as scratch:
         distinct = scratch.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
         groups = form_groups(_bands(distinct, band_samples).withColumn("share", F.lit(1 / block_docs)), scratch)
-        members = distinct.join(groups, "doc_id").withColumns({"item": F.col("fingerprint"), "copies": F.lit(1)})
-        links = scratch.store(link_groups(members, lambda items, wanted: _alike(items, wanted, min_likeness)))
-        linked = distinct.join(classes_of(links, scratch), "doc_id", "left")
+        members = scratch.store(distinct.join(groups, "doc_id"))
+        linked = distinct.join(linked_classes(members, link, scratch), "doc_id", "left")
         named = scratch.store(linked.select("fingerprint", F.coalesce("component_id", "doc_id").alias("class_id")))
         classed = prints.join(named, "fingerprint").select("doc_id", "class_id")
         later = scratch.store(classed.filter("doc_id > class_id"))

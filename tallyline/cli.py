@@ -35,7 +35,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.annotation is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
-        kind = {int: int, int | None: int, float: float}.get(parameter.annotation, str)
+        kind = {int: int, int | None: int, float: float, float | None: float}.get(parameter.annotation, str)
         parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 

@@ -114,3 +114,33 @@ def edit_distance(left: str, right: str, limit: int) -> int | None:
         if furthest[middle + goal] == len(left):
             return edits
     return None
+
+
+def are_within(text: str, others: list[str], limits: np.ndarray) -> np.ndarray:
+    """Whether each of the others is within its limit of edits from the text; for many, far cheaper than one by one.
+
+    Only a band of diagonals can stay within a limit. Its differences are kept as bits (Myers, 1999; Hyyrö, 2003), and
+    the bands of all pairs lie side by side in one integer, each followed by room to count its free steps.
+    """
+
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    goals = np.array([len(other) for other in others]) - len(text)
+    reach = int(max(limits.max(), abs(goals).max()))
+    lane, zeros = np.arange(reach + 34), -((goals - reach) // 2)
+    # A mark beyond Unicode matches nothing.
+    theirs = np.full((len(others), len(text) + len(lane)), 0x110000, np.uint32)
+    for row, zero, other in zip(theirs, zeros, others):
+        row[zero : zero + len(other)] = code_points(other)
+    band, at_goal = packed(np.tile(lane < reach + 2, len(others))), packed(lane == (zeros + goals)[:, None])
+    falls = packed(lane < zeros[:, None])
+    rises, counts = band ^ falls, 0
+    for column, point in enumerate(code_points(text)):
+        equal = packed(theirs[:, column : column + len(lane)] == point)
+        free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+        gains, below = falls | (band ^ (free | rises)), (free >> 1) & band
+        rises, falls = (free & rises) | (band ^ (below | gains)), below & gains
+        counts += free & at_goal
+    places = len(lane) * np.arange(len(others)) + zeros + goals
+    return abs(goals) + len(text) - np.array([counts >> place & 0xFFFFFFFF for place in places.tolist()]) <= limits

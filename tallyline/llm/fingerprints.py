@@ -1,21 +1,29 @@
-"""Fingerprints whose Hamming distance follows the texts' edit distance, and classes of documents alike in them."""
+"""Fingerprints whose Hamming distance follows the texts' edit distance, and classes of near copies."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.arrays import binary_array, small_batches, text_function
+from tallyline.llm.arrays import SLICE_BYTES, binary_array, mix, small_batches, text_function
 from tallyline.llm.corpus import having_ids, one_row_per_id, whole_text
-from tallyline.llm.edit_embedding import SAMPLES, SAMPLES_PER_WALK, edit_distance, sampled_walks
+from tallyline.llm.edit_embedding import SAMPLES, SAMPLES_PER_WALK, are_within, code_points, edit_distance, sampled_walks
 from tallyline.llm.linking import form_groups, link_groups, linked_classes
+from tallyline.llm.shingles import rolling_hashes
 from tallyline.scratch import Scratch
 
 # The more texts walk together, the less each step costs them.
 _WALKED_BYTES = 1 << 24
+# About two words, so that unrelated texts share few grams even when they are long.
+_SKETCHED_GRAM = 12
+# Short grams bound the edit distance of short texts best, and long ones that of long texts.
+_COUNTED_GRAMS = (3, 8)
+# More pairs than this are compared together, which up to this many edits costs less than counting their grams.
+_FEW_PAIRS = 2
+_NARROW_BAND = 256
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -47,16 +55,19 @@ def edit_classes(
     docs: DataFrame,
     fingerprints: DataFrame | None = None,
     band_samples: int = 4,
-    min_likeness: float = 0.5,
+    min_likeness: float | None = None,
     max_edit_share: float = 0.05,
     block_docs: int = 1024,
 ) -> DataFrame:
-    """Group the documents by their fingerprints, and verify every member against its class's first document.
+    """Group the documents by their edit distance, and measure every member against its class's first document.
 
-    Documents meet when they agree in a band of `band_samples` samples of one walk; take 8 beyond a billion
-    documents. Those that meet are linked when their `likeness` is at least `min_likeness`. Returns one row per
-    document: `doc_id`, `class_id` (the least id reachable over links) and the exact `edit_distance` to that document,
-    which is null where it exceeds `max_edit_share` of the longer text: such a member is no verified copy.
+    Documents meet when they agree in a band of `band_samples` samples; take 8 beyond a billion documents. The bands
+    come from the walks and from min-hashes of character grams, which survive the scattered edits that keep walks out
+    of step. Those that meet are linked when their edit distance is at most `max_edit_share` of the longer text. If
+    `min_likeness` is given, that much `likeness` links them too, whatever their distance.
+
+    Returns one row per document: `doc_id`, `class_id` (the least id reachable over links) and the exact
+    `edit_distance` to that document, which is null where it exceeds the bound, as at the end of a chain of copies.
     Pairs inside a large class are left out once they are connected, so its cost follows its size and not the square.
 
     `fingerprints` are those of `fingerprint_documents`, if they are already stored. Odd rows count as they do there,
@@ -66,18 +77,24 @@ def edit_classes(
         raise ValueError(f"band_samples must divide {SAMPLES_PER_WALK}")
     texts = one_row_per_id(docs, "text").withColumn("text", whole_text())
     prints = (fingerprint_documents(texts) if fingerprints is None else fingerprints).select("doc_id", "fingerprint")
+    share = F.greatest(F.lit(1 / block_docs), F.least(F.octet_length("text") / SLICE_BYTES, F.lit(1)))
+    described = {"digest": F.unhex(F.sha2("text", 256)), "share": share, "sketch": _sketch("text")}
 
     def link(members: DataFrame) -> DataFrame:
-        items = members.withColumns({"item": F.col("fingerprint"), "copies": F.lit(1)})
-        return link_groups(items, partial(_alike, min_likeness=min_likeness))
+        items = members.withColumn("copies", F.lit(1))
+        return link_groups(items, partial(_near, max_share=max_edit_share, min_likeness=min_likeness))
 
     with Scratch(docs.sparkSession) as scratch:
-        distinct = scratch.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-        groups = form_groups(_bands(distinct, band_samples).withColumn("share", F.lit(1 / block_docs)), scratch)
-        members = scratch.store(distinct.join(groups, "doc_id"))
+        sketches = scratch.store(texts.withColumns(described).drop("text"))
+        firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+        distinct = scratch.store(sketches.join(firsts, "doc_id").join(prints, "doc_id"))
+        groups = scratch.store(form_groups(_bands(distinct, band_samples), scratch))
+        seated = having_ids(texts, groups).join(groups, "doc_id").join(prints, "doc_id")
+        item = F.concat("fingerprint", F.col("text").cast("binary"))
+        members = scratch.store(seated.select(*groups.columns, item.alias("item")))
         linked = distinct.join(linked_classes(members, link, scratch), "doc_id", "left")
-        named = scratch.store(linked.select("fingerprint", F.coalesce("component_id", "doc_id").alias("class_id")))
-        classed = prints.join(named, "fingerprint").select("doc_id", "class_id")
+        named = scratch.store(linked.select("digest", F.coalesce("component_id", "doc_id").alias("class_id")))
+        classed = sketches.join(named, "digest").select("doc_id", "class_id")
         later = scratch.store(classed.filter("doc_id > class_id"))
         verified = scratch.keep(_with_edit_distance(later, texts, max_edit_share, scratch))
     return prints.join(verified, "doc_id", "left").select(
@@ -87,21 +104,72 @@ def edit_classes(
     )
 
 
-def _bands(prints: DataFrame, band_samples: int) -> DataFrame:
-    starts = range(1, SAMPLES + 1, band_samples)
-    bands = [F.xxhash64(F.lit(start), F.substring("fingerprint", start, band_samples)) for start in starts]
-    return prints.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
+def _sketch(text: str) -> Column:
+    """A byte of each of 128 min-hashes of the character grams: the gram whose hash comes next after a fixed probe."""
+
+    def sample(texts: pa.Array) -> pa.Array:
+        probes, samples = mix(np.arange(SAMPLES)), np.zeros((len(texts), SAMPLES), np.uint8)
+        for row, own in enumerate(texts.to_pylist()):
+            grams = np.sort(rolling_hashes(code_points(own.ljust(_SKETCHED_GRAM)).astype(np.uint64), _SKETCHED_GRAM))
+            samples[row] = mix(grams.take(np.searchsorted(grams, probes), mode="wrap") ^ probes).astype(np.uint8)
+        return binary_array(samples.ravel(), SAMPLES * np.arange(len(texts) + 1))
+
+    return text_function(sample, "binary")(text)
 
 
-def _alike(items: list[bytes], wanted: np.ndarray, min_likeness: float) -> np.ndarray:
-    samples = np.frombuffer(b"".join(items), np.uint8).reshape(-1, SAMPLES)
-    linked = np.zeros_like(wanted)
-    for row in np.flatnonzero(wanted.any(axis=1)):
-        agreeing = (samples[wanted[row]] == samples[row]).sum(axis=1, dtype=np.uint8)
-        linked[row, wanted[row]] = agreeing >= min_likeness * SAMPLES
+def _bands(prints: DataFrame, band_samples: int) -> DataFrame:
+    starts = F.explode(F.sequence(F.lit(1), F.lit(2 * SAMPLES), F.lit(band_samples)))
+    bands = prints.withColumn("samples", F.concat("fingerprint", "sketch")).withColumn("start", starts)
+    bucket = F.xxhash64("start", F.substring("samples", F.col("start"), band_samples))
+    return bands.select("doc_id", "share", bucket.alias("bucket"))
+
+
+def _near(items: list[bytes], wanted: np.ndarray, max_share: float, min_likeness: float | None) -> np.ndarray:
+    """Enough links to connect what all links among the wanted pairs would. An item is a fingerprint and its text."""
+    samples = np.frombuffer(b"".join(item[:SAMPLES] for item in items), np.uint8).reshape(-1, SAMPLES)
+    texts = [item[SAMPLES:].decode() for item in items]
+    lengths, classes, linked = np.array([len(text) for text in texts]), np.arange(len(texts)), np.zeros_like(wanted)
+
+    @cache
+    def grams(row: int, width: int) -> np.ndarray:
+        return np.sort(rolling_hashes(code_points(texts[row]), width).astype(np.uint32))
+
+    def may_be_within(row: int, other: int, limit: int) -> bool:
+        # An edit destroys at most `width` grams, so this spares only pairs that are certain to exceed the limit.
+        return all(_missing(grams(row, width), grams(other, width)) <= width * limit for width in _COUNTED_GRAMS)
+
+    def within(row: int, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        if len(others) <= _FEW_PAIRS or limits[row] > _NARROW_BAND:
+            others = others.compress([may_be_within(row, other, limits[other]) for other in others])
+        if len(others) > _FEW_PAIRS:
+            return others[are_within(texts[row], [texts[other] for other in others], limits[others])]
+        distances = [edit_distance(texts[row], texts[other], int(limits[other])) for other in others]
+        return others.compress([distance is not None for distance in distances])
+
+    # One try at its likest partner connects most documents. Then the smallest classes face all that is left.
+    undecided = wanted | wanted.T
+    for tries in (1, None):
+        for row in np.argsort(np.bincount(classes)[classes], kind="stable"):
+            others = np.flatnonzero(undecided[row] & (classes != classes[row]))
+            if not len(others):
+                continue
+            agreement = (samples[others] == samples[row]).mean(axis=1)
+            alike = others[agreement >= (np.inf if min_likeness is None else min_likeness)]
+            limits = (max_share * np.maximum(lengths, lengths[row])).astype(int)
+            others = others[np.argsort(-agreement, kind="stable")]
+            others = others[abs(lengths[others] - lengths[row]) <= limits[others]][:tries]
+            undecided[row, others] = undecided[others, row] = False
+            for other in (*alike, *within(row, others, limits)):
+                linked[row, other] = True
+                classes[classes == classes[other]] = classes[row]
     return linked
 
 
+def _missing(own: np.ndarray, other: np.ndarray) -> int:
+    """How many of `own` do not occur in the sorted `other`."""
+    return np.count_nonzero(other.take(other.searchsorted(own), mode="clip") != own) if len(other) else len(own)
+
+
 def _with_edit_distance(members: DataFrame, texts: DataFrame, max_share: float, scratch: Scratch) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):

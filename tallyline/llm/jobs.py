@@ -39,7 +39,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str, min_words: int = 5
     return dedup_substrings(load_documents(spark, data_dir), Passages(min_words, percent=percent))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str, min_likeness: float = 0.5) -> DataFrame:
+def document_fingerprints(spark: SparkSession, data_dir: str, min_likeness: float | None = None) -> DataFrame:
     """Fingerprint every document, and give its class and its edit distance to the first document of that class."""
     docs = load_documents(spark, data_dir)
     prints = fingerprint_documents(docs)

@@ -65,10 +65,21 @@ def link_groups(members: DataFrame, compare: Compare) -> DataFrame:
     for. The result has a row for each linked document of each tile: `doc_id`, the least document that it reaches there
     as `parent`, and `n_links`, in which a partner counts with all its copies.
     """
+
+    def link(tile: pa.Table, wanted: np.ndarray) -> pa.Table:
+        linked = compare(tile["item"].to_pylist(), wanted)
+        return _summarise(linked | linked.T, tile["doc_id"].to_numpy(), tile["copies"].to_numpy())
+
+    return map_tiles(members, ["item", "copies"], link, "doc_id bigint, parent bigint, n_links bigint")
+
+
+def map_tiles(
+    members: DataFrame, columns: list[str], decide: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """Hand `decide` the `columns` of every tile in order of `doc_id`, with a square mask of the pairs to decide."""
     seats = members.select("*", F.inline("groups")).select(
         "doc_id",
-        "item",
-        "copies",
+        *columns,
         "owner",
         F.expr("filter(groups.owner, other -> other < owner)").alias("earlier_owners"),
         "blocks",
@@ -79,13 +90,11 @@ def link_groups(members: DataFrame, compare: Compare) -> DataFrame:
     task = F.expr(f"int(pmod(hash(owner) + low * blocks - low * (low + 1) div 2 + high, {_tasks(members)}))")
     dealt = tiled.withColumn("task", task).repartitionById(_tasks(members), "task")
 
-    def link(tile: pa.Table) -> pa.Table:
+    def apply(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
-        linked = compare(tile["item"].to_pylist(), _pairs_to_decide(tile))
-        return _summarise(linked | linked.T, tile["doc_id"].to_numpy(), tile["copies"].to_numpy())
+        return decide(tile, _pairs_to_decide(tile))
 
-    tiles = dealt.groupBy("task", "owner", "low", "high")
-    return tiles.applyInArrow(link, "doc_id bigint, parent bigint, n_links bigint")
+    return dealt.groupBy("task", "owner", "low", "high").applyInArrow(apply, schema)
 
 
 def _tasks(rows: DataFrame) -> int:

@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyline.llm.linking import form_groups, link_groups, linked_classes
+from tallyline.llm.linking import form_groups, link_groups, linked_classes, map_tiles
 from tallyline.llm.shingles import find_shingles
 from tallyline.scratch import Scratch, small_frame
+from tallyline.session import overridden
 from tests.llm.support import components, words_of
 from tests.support import physical_plan
 
@@ -27,6 +28,21 @@ def test_shingles_have_equal_hashes_exactly_when_they_are_equal(texts, width):
     assert len(pairs) == len({shingle for shingle, _ in pairs}) == len({value for _, value in pairs})
 
 
+def test_small_tiles_share_a_call_and_stay_whole_across_batches(spark):
+    buckets = [range(60), *(range(first, first + 3) for first in range(50, 250, 2))]
+    rows = [(doc, bucket, 1 / 32) for bucket, docs in enumerate(buckets) for doc in docs]
+
+    def list_pairs(tiles, wanted):
+        ends = np.sort(tiles["doc_id"].to_numpy()[np.argwhere(wanted)])
+        return pa.table([*ends.T.copy(), np.full(len(ends), len(tiles["owner"].unique()))], ["a", "b", "groups"])
+
+    with Scratch(spark) as scratch, overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 13}):
+        groups = form_groups(small_frame(spark, rows, "doc_id bigint, bucket bigint, share double"), scratch)
+        found = map_tiles(groups, [], list_pairs, "a bigint, b bigint, groups bigint", bundle_rows=8).collect()
+    assert sorted(row[:2] for row in found) == sorted({pair for docs in buckets for pair in combinations(docs, 2)})
+    assert max(row.groups for row in found) > 1
+
+
 def test_every_pair_that_shares_a_bucket_is_decided_once_in_a_small_tile(spark):
     """One bucket holds most documents, and overlapping buckets have different least members."""
     buckets = {1: range(60), 2: range(10, 70), 3: range(10, 15), 4: [80, 81], 5: [90]}

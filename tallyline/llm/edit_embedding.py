@@ -11,8 +11,9 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyline.llm.arrays import GOLDEN, mix, offsets_of
+from tallyline.llm.arrays import GOLDEN, mix, offsets_of, slices
 
 WALKS = 4
 SAMPLES_PER_WALK = 32
@@ -22,6 +23,14 @@ SAMPLES = WALKS * SAMPLES_PER_WALK
 _SAMPLED_CHARACTERS = 4
 _STEPS_PER_LEG = 512
 
+# Beyond this limit a band costs so much that cheaper ways are tried first.
+NARROW_BAND = 256
+_BAND_BITS_AT_ONCE = 1 << 15
+# Below so many bits, a step costs about the same however narrow its bands are.
+_FEW_BAND_BITS = 1 << 12
+# A lane counts the free steps of one leg in eight spare bits.
+_COLUMNS_PER_LEG = 128
+
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
@@ -117,30 +126,88 @@ def edit_distance(left: str, right: str, limit: int) -> int | None:
 
 
 def are_within(text: str, others: list[str], limits: np.ndarray) -> np.ndarray:
-    """Whether each of the others is within its limit of edits from the text; for many, far cheaper than one by one.
+    """Whether each of the others is within its limit of edits from the text."""
+    return edit_distances([(text, other) for other in others], limits) <= limits
+
+
+def edit_distances(pairs: list[tuple[str, str]], limits: np.ndarray) -> np.ndarray:
+    """Each pair's Levenshtein distance, or its limit plus one if that is less; far cheaper than one by one."""
+    distances, order = limits + 1, np.argsort(limits, kind="stable")
+    for part in slices(limits[order], _BAND_BITS_AT_ONCE):
+        by_width = defaultdict(list)
+        for at in order[part]:
+            (left, right), limit = pairs[at], int(limits[at])
+            if abs(len(left) - len(right)) > limit:
+                continue
+            ours, theirs = _differing(left, right)
+            if not len(ours):
+                distances[at] = len(theirs)
+            elif limit > NARROW_BAND and (few := edit_distance(left, right, limit // 32)) is not None:
+                distances[at] = few
+            else:
+                by_width[(2 * limit // NARROW_BAND).bit_length()].append((at, ours, theirs))
+        for lanes in by_width.values():
+            # Most near copies stay far below their limit, and the others soon drop out of a quarter of the band.
+            for divisor in (4, 1) if len(lanes) * limits[lanes[-1][0]] > _FEW_BAND_BITS else (1,):
+                bounds = limits // divisor
+                due = [(at, a, b) for at, a, b in lanes if distances[at] > limits[at] and len(b) - len(a) <= bounds[at]]
+                if due:
+                    places, ours, theirs = map(list, zip(*due))
+                    found = _banded_distances(ours, theirs, bounds[places])
+                    distances[places] = np.where(found <= bounds[places], found, distances[places])
+    return distances
+
+
+def _differing(left: str, right: str) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of both texts without their common start and end, the shorter first."""
+    ours, theirs = sorted(map(code_points, ("", "") if left == right else (left, right)), key=len)
+    for _ in range(2):
+        equal = np.append(ours != theirs[: len(ours)], True).argmax()
+        ours, theirs = ours[equal:][::-1], theirs[equal:][::-1]
+    return ours, theirs
+
+
+def _banded_distances(shorter: list[np.ndarray], longer: list[np.ndarray], limits: np.ndarray) -> np.ndarray:
+    """The distance of each pair of texts if it is within its limit, and otherwise some greater number.
 
     Only a band of diagonals can stay within a limit. Its differences are kept as bits (Myers, 1999; Hyyrö, 2003), and
-    the bands of all pairs lie side by side in one integer, each followed by room to count its free steps.
+    the bands of all pairs lie side by side in one integer, each followed by room to count its free steps. After every
+    leg, the pairs that have ended or passed their limit drop out.
     """
 
     def packed(bits: np.ndarray) -> int:
         return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
 
-    goals = np.array([len(other) for other in others]) - len(text)
-    reach = int(max(limits.max(), abs(goals).max()))
-    lane, zeros = np.arange(reach + 34), -((goals - reach) // 2)
-    # A mark beyond Unicode matches nothing.
-    theirs = np.full((len(others), len(text) + len(lane)), 0x110000, np.uint32)
-    for row, zero, other in zip(theirs, zeros, others):
-        row[zero : zero + len(other)] = code_points(other)
-    band, at_goal = packed(np.tile(lane < reach + 2, len(others))), packed(lane == (zeros + goals)[:, None])
-    falls = packed(lane < zeros[:, None])
-    rises, counts = band ^ falls, 0
-    for column, point in enumerate(code_points(text)):
-        equal = packed(theirs[:, column : column + len(lane)] == point)
-        free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-        gains, below = falls | (band ^ (free | rises)), (free >> 1) & band
-        rises, falls = (free & rises) | (band ^ (below | gains)), below & gains
-        counts += free & at_goal
-    places = len(lane) * np.arange(len(others)) + zeros + goals
-    return abs(goals) + len(text) - np.array([counts >> place & 0xFFFFFFFF for place in places.tolist()]) <= limits
+    def unpacked(number: int) -> np.ndarray:
+        data = np.frombuffer(number.to_bytes(len(rows) * len(lane) // 8, "little"), np.uint8)
+        return np.unpackbits(data, bitorder="little").reshape(len(rows), -1)
+
+    lengths, longest = np.array([len(text) for text in shorter]), max(map(len, longer))
+    goals, reach = np.array([len(text) for text in longer]) - lengths, min(int(limits.max()), longest)
+    lane, zeros = np.arange((reach + 17) // 8 * 8), -((goals - reach) // 2)
+    # Marks beyond Unicode: one prolongs both texts alike, which costs no edit, and the other matches nothing.
+    ours, theirs = np.full((2, len(goals), lengths.max() + _COLUMNS_PER_LEG + len(lane)), 0x110000, np.uint32)
+    for row, (own, other, zero) in enumerate(zip(shorter, longer, zeros)):
+        ours[row, : len(own)], theirs[row, :zero], theirs[row, zero : zero + len(other)] = own, 0x110001, other
+    rows, distances, first = np.arange(len(goals)), goals.copy(), 0
+    falls, rises = packed(lane < zeros[:, None]), packed((zeros[:, None] <= lane) & (lane < reach + 2))
+    while len(rows):
+        is_goal = lane == (zeros + goals)[rows, None]
+        band, at_goal = packed(np.tile(lane < reach + 2, len(rows))), packed(is_goal)
+        counters, is_open = np.flatnonzero(is_goal)[:, None] + np.arange(8), np.ones(len(rows), bool)
+        while is_open.all():
+            end, counts = min(first + _COLUMNS_PER_LEG, lengths[rows].max()), 0
+            facing = sliding_window_view(theirs[rows, first : end + len(lane) - 1], len(lane), axis=1)
+            matches = np.packbits(facing == ours[rows, first:end, None], bitorder="little")
+            columns = np.ascontiguousarray(matches.reshape(len(rows), end - first, -1).swapaxes(0, 1))
+            for column in columns.ravel().view(f"V{columns[0].size}").tolist():
+                equal = int.from_bytes(column, "little")
+                free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+                gains, below = falls | (band ^ (free | rises)), (free >> 1) & band
+                rises, falls = (free & rises) | (band ^ (below | gains)), below & gains
+                counts += free & at_goal
+            distances[rows] += end - first - unpacked(counts).ravel()[counters] @ (1 << np.arange(8))
+            is_open, first = (distances <= limits)[rows] & (lengths[rows] > end), end
+        rises, falls = packed(unpacked(rises)[is_open]), packed(unpacked(falls)[is_open])
+        rows = rows[is_open]
+    return distances

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.arrays import SLICE_BYTES, binary_array, mix, small_batches, text_function
 from tallyline.llm.corpus import having_ids, one_row_per_id, whole_text
-from tallyline.llm.edit_embedding import SAMPLES, SAMPLES_PER_WALK, are_within, code_points, edit_distance, sampled_walks
+from tallyline.llm.edit_embedding import (
+    NARROW_BAND,
+    SAMPLES,
+    SAMPLES_PER_WALK,
+    code_points,
+    edit_distances,
+    sampled_walks,
+)
 from tallyline.llm.linking import form_groups, link_groups, linked_classes
 from tallyline.llm.shingles import rolling_hashes
 from tallyline.scratch import Scratch
@@ -20,10 +28,10 @@ _WALKED_BYTES = 1 << 24
 # About two words, so that unrelated texts share few grams even when they are long.
 _SKETCHED_GRAM = 12
 # Short grams bound the edit distance of short texts best, and long ones that of long texts.
-_COUNTED_GRAMS = (3, 8)
-# More pairs than this are compared together, which up to this many edits costs less than counting their grams.
-_FEW_PAIRS = 2
-_NARROW_BAND = 256
+_SHORT_GRAM, _LONG_GRAM = 3, 8
+_BUNDLE_DOCS = 512
+_PAIRS_AT_ONCE = 256
+_BOUNDS_PER_TRY = 16
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -82,7 +90,7 @@ def edit_classes(
 
     def link(members: DataFrame) -> DataFrame:
         items = members.withColumn("copies", F.lit(1))
-        return link_groups(items, partial(_near, max_share=max_edit_share, min_likeness=min_likeness))
+        return link_groups(items, partial(_near, max_share=max_edit_share, min_likeness=min_likeness), _BUNDLE_DOCS)
 
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.store(texts.withColumns(described).drop("text"))
@@ -130,38 +138,61 @@ def _near(items: list[bytes], wanted: np.ndarray, max_share: float, min_likeness
     texts = [item[SAMPLES:].decode() for item in items]
     lengths, classes, linked = np.array([len(text) for text in texts]), np.arange(len(texts)), np.zeros_like(wanted)
 
+    slots = 2 << int(lengths.mean()).bit_length()
+    tallies, is_tallied = np.zeros((len(texts), slots), np.uint8), np.zeros(len(texts), bool)
+    allowed, pending = (max_share * lengths).astype(int), []
+
     @cache
-    def grams(row: int, width: int) -> np.ndarray:
-        return np.sort(rolling_hashes(code_points(texts[row]), width).astype(np.uint32))
-
-    def may_be_within(row: int, other: int, limit: int) -> bool:
-        # An edit destroys at most `width` grams, so this spares only pairs that are certain to exceed the limit.
-        return all(_missing(grams(row, width), grams(other, width)) <= width * limit for width in _COUNTED_GRAMS)
-
-    def within(row: int, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        if len(others) <= _FEW_PAIRS or limits[row] > _NARROW_BAND:
-            others = others.compress([may_be_within(row, other, limits[other]) for other in others])
-        if len(others) > _FEW_PAIRS:
-            return others[are_within(texts[row], [texts[other] for other in others], limits[others])]
-        distances = [edit_distance(texts[row], texts[other], int(limits[other])) for other in others]
-        return others.compress([distance is not None for distance in distances])
-
-    # One try at its likest partner connects most documents. Then the smallest classes face all that is left.
+    def long_grams(row: int) -> np.ndarray:
+        return np.sort(rolling_hashes(code_points(texts[row]), _LONG_GRAM).astype(np.uint32))
+
+    def fewest_edits(row: int, others: np.ndarray) -> np.ndarray:
+        # An edit destroys at most as many grams as one has characters.
+        for new in (involved := np.append(others, row))[~is_tallied[involved]]:
+            grams = rolling_hashes(code_points(texts[new]), _SHORT_GRAM).view(np.int64) & slots - 1
+            tallies[new], is_tallied[new] = np.minimum(np.bincount(grams, minlength=slots), 255), True
+        return (tallies[row] - np.minimum(tallies[others], tallies[row])).sum(axis=1, dtype=np.uint32) / _SHORT_GRAM
+
+    def may_be_within(row: int, other: int) -> bool:
+        limit = max(allowed[row], allowed[other])
+        return limit <= NARROW_BAND or _missing(long_grams(row), long_grams(other)) <= _LONG_GRAM * limit
+
+    def link(row: int, other: int) -> None:
+        linked[row, other] = True
+        classes[classes == classes[other]] = classes[row]
+
+    def decide_pending() -> None:
+        if pairs := [pair for pair in pending if may_be_within(*pair)]:
+            limits = allowed[np.array(pairs)].max(axis=1)
+            distances = edit_distances([(texts[row], texts[other]) for row, other in pairs], limits)
+            for pair in compress(pairs, distances <= limits):
+                link(*pair)
+        pending.clear()
+
+    # A few tries at their likest partners connect most documents. Then the smallest classes face all that is left.
     undecided = wanted | wanted.T
-    for tries in (1, None):
-        for row in np.argsort(np.bincount(classes)[classes], kind="stable"):
+    for tries in (1, 2, len(texts)):
+        order = np.argsort(np.bincount(classes)[classes], kind="stable")
+        for row in order[undecided.any(axis=1)[order]]:
             others = np.flatnonzero(undecided[row] & (classes != classes[row]))
-            if not len(others):
-                continue
-            agreement = (samples[others] == samples[row]).mean(axis=1)
-            alike = others[agreement >= (np.inf if min_likeness is None else min_likeness)]
-            limits = (max_share * np.maximum(lengths, lengths[row])).astype(int)
-            others = others[np.argsort(-agreement, kind="stable")]
-            others = others[abs(lengths[others] - lengths[row]) <= limits[others]][:tries]
-            undecided[row, others] = undecided[others, row] = False
-            for other in (*alike, *within(row, others, limits)):
-                linked[row, other] = True
-                classes[classes == classes[other]] = classes[row]
+            if min_likeness is not None:
+                for other in others[(samples[others] == samples[row]).mean(axis=1) >= min_likeness]:
+                    link(row, other)
+            limits = np.maximum(allowed, allowed[row])
+            others = others[abs(lengths[others] - lengths[row]) <= limits[others]]
+            undecided[row] = undecided[:, row] = False
+            if len(others) > _BOUNDS_PER_TRY * tries:
+                differences = (samples[others] != samples[row]).sum(axis=1, dtype=np.uint8)
+                others, later = np.split(others[differences.argsort(kind="stable")], [_BOUNDS_PER_TRY * tries])
+                undecided[row, later] = undecided[later, row] = True
+            if len(others):
+                spare = limits[others] - fewest_edits(row, others)
+                others = others[np.argsort(-spare, kind="stable")[: np.count_nonzero(spare >= 0)]]
+                undecided[row, others[tries:]] = undecided[others[tries:], row] = True
+                pending += [(row, other) for other in others[:tries].tolist()]
+            if len(pending) >= _PAIRS_AT_ONCE:
+                decide_pending()
+        decide_pending()
     return linked
 
 
@@ -173,9 +204,11 @@ def _missing(own: np.ndarray, other: np.ndarray) -> int:
 def _with_edit_distance(members: DataFrame, texts: DataFrame, max_share: float, scratch: Scratch) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            pairs = ((own.as_py(), first.as_py()) for own, first in zip(batch["text"], batch["first_text"]))
-            distances = [edit_distance(*pair, int(max_share * max(map(len, pair)))) for pair in pairs]
-            yield batch.select(["doc_id", "class_id"]).append_column("edit_distance", pa.array(distances, pa.int64()))
+            pairs = list(zip(batch["text"].to_pylist(), batch["first_text"].to_pylist()))
+            limits = np.array([int(max_share * max(map(len, pair))) for pair in pairs])
+            distances = edit_distances(pairs, limits)
+            bounded = pa.array(distances, pa.int64(), mask=distances > limits)
+            yield batch.select(["doc_id", "class_id"]).append_column("edit_distance", bounded)
 
     involved = members.select(F.explode(F.array("doc_id", "class_id")).alias("doc_id")).distinct()
     needed = scratch.store(having_ids(texts, involved))

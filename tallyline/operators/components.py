@@ -1,11 +1,34 @@
 """Connected components of a graph of any size and shape."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.scratch import Scratch
 
 
+def spanning_links(links: DataFrame, region: Column) -> DataFrame:
+    """Fewer links with the same components: within a `region`, each node keeps one, to the least that it reaches there.
+
+    `links` has two columns of long node ids, and a region must hold a bounded number of them.
+    """
+
+    def span(table: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([table[name].to_numpy() for name in ("node", "parent")], return_inverse=True)
+        ends, parents = ends.reshape(2, -1), np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+            while ((above := parents[parents]) != parents).any():
+                parents = above
+            ends = parents[ends]
+        has_parent = nodes[parents] < nodes
+        return pa.table({"node": nodes[has_parent], "parent": nodes[parents[has_parent]]})
+
+    placed = links.select(*links.columns, region).toDF("node", "parent", "region")
+    return placed.groupBy("region").applyInArrow(span, "node bigint, parent bigint")
+
+
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For every `node` that reaches a lesser one, the least as `component`. `links` has two columns of node ids.
 

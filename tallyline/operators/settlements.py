@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.geo import CENTRE, POSITION, cartesian_km, fields_of, great_circle_km
 from tallyline.functions.totals import mean_degrees
-from tallyline.operators.components import connected_components
+from tallyline.operators.components import connected_components, spanning_links
+from tallyline.operators.lookup import rows_at_keys
 from tallyline.operators.neighbours import AXES, cell_of, cells_around
 from tallyline.scratch import Scratch
 
@@ -20,6 +21,8 @@ _REFINEMENT = 4
 _SMALLEST_CELL_KM = 1e-11
 # A block's three grid indices are packed into one number, which limits how fine the grid can be.
 _INDEX_BITS = 21
+# A region is 64 blocks wide, which bounds its links however dense the points are.
+_WITHIN_REGION = sum(63 << axis * _INDEX_BITS for axis in range(len(AXES)))
 _LEAST_GAP_KM, _GREATEST_GAP_KM = 0.02, 100
 
 
@@ -35,7 +38,9 @@ def with_areas(points: DataFrame, gap_km: float) -> DataFrame:
     blocked = points.withColumn("block", reduce(lambda high, low: F.shiftleft(high, _INDEX_BITS) + low, indices))
     with Scratch(points.sparkSession) as scratch:
         positions = scratch.store(blocked.select("block", *POSITION).distinct().withColumns(cartesian_km()))
-        components = connected_components(_linked_blocks(positions, size, gap_km, scratch), scratch)
+        region = F.col("left_block").bitwiseAND(~_WITHIN_REGION)
+        links = scratch.store(spanning_links(_linked_blocks(positions, size, gap_km, scratch), region))
+        components = _components(links, scratch)
         blocks = positions.groupBy("block").agg(F.min(F.struct(*POSITION)).alias("first"))
         blocks = blocks.join(components.toDF("block", "area"), "block", "left")
         blocks = scratch.store(blocks.withColumn("area", F.coalesce("area", "block")))
@@ -55,11 +60,23 @@ def area_summaries(labelled: DataFrame) -> DataFrame:
     return centres.join(leading, list(AREA), "left").select(*centres.columns, "main.postal_code", matching)
 
 
+def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """`connected_components` of `spanning_links`. Only the parents take part in its steps; their nodes follow them."""
+    nodes = scratch.store(links.groupBy("node").agg(F.sort_array(F.collect_list("parent")).alias("parents")))
+    nodes = nodes.withColumn("own", F.col("parents")[0])
+    bridges = nodes.select("own", F.explode("parents").alias("other")).filter("own < other")
+    inner = rows_at_keys(nodes.select("node", "own"), links.select(F.col("parent").alias("node")), ["node"])
+    above = connected_components(scratch.store(bridges.union(inner).distinct()), scratch).toDF("own", "component")
+    followers = nodes.select("node", "own").join(above.select(F.col("own").alias("node")), "node", "left_anti")
+    return followers.join(above, "own", "left").select("node", F.coalesce("component", "own")).union(above)
+
+
 def _linked_blocks(positions: DataFrame, size: float, gap_km: float, scratch: Scratch) -> DataFrame:
     """The pairs of blocks that have a linked pair of positions, found without comparing all such pairs.
 
     Two cells are linked if one position of each is, and cannot be if their bounding boxes lie too far apart. The
-    pairs in between are divided into pairs of smaller cells, until their blocks are linked or none is left.
+    pairs in between are divided into pairs of smaller cells, until their blocks are linked or none is left. Only the
+    positions of such blocks are read again.
     """
     blocks = ["left_block", "right_block"]
     cells = scratch.store(_cells(positions, size))
@@ -71,11 +88,17 @@ def _linked_blocks(positions: DataFrame, size: float, gap_km: float, scratch: Sc
     while True:
         judged = pairs.filter(_box_gap() <= gap_km + _SLACK_KM).withColumn("is_linked", distance <= gap_km)
         judged = judged.filter("is_linked OR left.positions + right.positions > 2")
-        judged = scratch.store(judged.selectExpr(*blocks, "left.id AS left_id", "right.id AS right_id", "is_linked"))
+        ids = (f"if(is_linked, NULL, {side}.id) AS {side}_id" for side in ("left", "right"))
+        judged = scratch.store(judged.selectExpr(*blocks, *ids, "is_linked"))
         links.append(judged.filter("is_linked").select(*blocks))
-        pairs, size = judged.filter("NOT is_linked").join(links[-1], blocks, "left_anti"), size / _REFINEMENT
+        pairs, size = judged.filter("NOT is_linked"), size / _REFINEMENT
+        # At first the cells are the blocks themselves, so no other pair of cells can have linked them.
+        if len(links) > 1:
+            pairs = scratch.store(pairs.join(links[-1], blocks, "left_anti"))
         if size < _SMALLEST_CELL_KM or pairs.isEmpty():
             return reduce(DataFrame.union, links)
+        undecided = pairs.select(F.explode(F.array(*blocks)).alias("block"))
+        positions = scratch.store(rows_at_keys(positions, undecided, ["block"]))
         cells = scratch.store(_cells(positions, size))
         for side in ("left", "right"):
             keys = [f"{side}_block", f"{side}_id"]

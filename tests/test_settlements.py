@@ -5,8 +5,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyline.operators.components import connected_components
+from tallyline.operators.components import connected_components, spanning_links
 from tallyline.plans import buildings
 from tallyline.scratch import Scratch, small_frame
 from tallyline.sources.tables import ANCHOR_SITES, BUILDINGS
@@ -61,6 +62,15 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert found == {node: root for node, root in enumerate(expected) if node != root}
 
 
+def test_dense_links_shrink_to_about_one_per_node_and_keep_their_components(spark):
+    links = [(a, b) for a in range(400) for b in range(a + 1, a + 20) if a // 200 == b // 200]
+    with Scratch(spark) as scratch:
+        fewer = scratch.store(spanning_links(small_frame(spark, links, "a bigint, b bigint"), F.expr("a div 120")))
+        assert fewer.count() < 500 < len(links) / 10
+        found = dict(connected_components(fewer, scratch).collect())
+    assert found == {node: node - node % 200 for node in range(400) if node % 200}
+
+
 def test_areas_equal_brute_force(spark, data_dir, tmp_path):
     assert_rows(buildings.built_up_areas(spark, data_dir, str(tmp_path)), brute_force_areas(data_dir))
     assert spark.read.parquet(str(tmp_path)).count() == len(usable_points(data_dir)[0])

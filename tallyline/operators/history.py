@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.columns import computed_once
 from tallyline.operators.lookup import Lookup, hot_groups, probe
-from tallyline.session import block_rows
+from tallyline.session import block_rows, tasks_for
 
 # Beyond this many blocks in all, blocks grow instead, so the table of cuts stays small.
 _MAX_BLOCKS = 20_000
@@ -75,12 +75,21 @@ def without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """DISTINCT for rows that `order` tells apart within a group.
 
     Each group stays together, and unless one is oversized also in order, so that it compresses and aggregates well.
+    Oversized groups are cut into ranges first, so what a task holds does not grow with the input.
     """
     if _oversized_blocks(rows, keys):
-        return rows.distinct().hint("rebalance", *keys)
+        return _without_hot_copies(rows, [*keys, *order]).repartitionByRange(tasks_for(rows), *keys, *order).distinct()
     return _drop_adjacent_copies(rows, keys, order)
 
 
+def _without_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Collapse, where they are read, the rows that have more copies than one task should get."""
+    hot = Lookup(hot_groups(rows, keys).select(*keys), keys)
+    if hot.is_empty:
+        return rows
+    return hot.join_to(rows, "left_anti").union(hot.join_to(rows, "left_semi").distinct()).select(*rows.columns)
+
+
 def with_trailing_sum(
     rows: DataFrame, keys: Sequence[str], number: str, value: str, length: int, name: str
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyline.operators import corrections, standings
 from tallyline.operators.games import DEFAULT_RULE, GAME, SHOT_COLUMNS, game_results, game_run, games_by_running_score
 from tallyline.operators.result_history import result_history
 from tallyline.scratch import materialize_measured, new_folder
+from tallyline.session import bounded_tasks
 from tallyline.sources.stored import DEFAULT_BUCKETS, BucketedTable, StoredTable, publish
 from tallyline.sources.tables import LATE_SHOTS, SHOTS
 
@@ -55,7 +56,9 @@ def late_shots_upsert(spark: SparkSession, data_dir: str, table_dir: str | None
     if not table.recover().exists():
         table.replace(corrections.first_versions(shots, table.bucket))
     newest, buckets = table.locate(corrections.newest_versions(LATE_SHOTS.load(spark, data_dir)))
-    changes, buckets = table.locate(corrections.unapplied(newest, table.read(buckets), "origin"))
+    stored = table.read(buckets)
+    with bounded_tasks(stored):
+        changes, buckets = table.locate(corrections.unapplied(newest, stored, "origin"))
     table.upsert(corrections.with_origin(changes), changes.select("shot_id"), buckets)
     return table.read().drop(*corrections.VERSION)
 

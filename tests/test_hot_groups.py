@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.history import with_history, with_trailing_sum
+from tallyline.operators.history import with_history, with_trailing_sum, without_copies
 from tallyline.operators.lookup import Lookup
 from tallyline.operators.ranking import with_rank
 from tallyline.scratch import small_frame
@@ -53,6 +53,14 @@ def test_history_spreads_a_hot_group(spark, rows):
         assert largest_partition_share(with_history(rows, ["key"], ["position"], sums={"sum": F.col("value")})) < 0.3
 
 
+def test_copies_leave_a_huge_group_in_tasks_of_bounded_size(spark):
+    ids = spark.range(1_200_000).union(spark.range(300_000).selectExpr("7L AS id"))
+    with overridden(spark, {"spark.sql.shuffle.partitions": 1}):
+        unique = without_copies(ids.withColumn("key", F.col("id") < 0), ["key"], ["id"])
+        sizes = [size for _, size in unique.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_200_000 and max(sizes) < 700_000
+
+
 @pytest.mark.parametrize("block_rows", [2, 7])
 def test_trailing_sum_reaches_across_blocks(spark, rows, block_rows):
     window = Window.partitionBy("key").orderBy("position")

@@ -16,6 +16,7 @@ from tallyline.functions.columns import each
 from tallyline.functions.scoring import REGULATION_SECONDS, SCORE_BEFORE, is_attempt, is_goal
 from tallyline.functions.totals import count_ids, id_bits, id_block
 from tallyline.operators import logistic
+from tallyline.operators.history import spread_distinct
 from tallyline.operators.lookup import Lookup
 from tallyline.scratch import materialize, materialize_measured
 
@@ -119,8 +120,8 @@ def _forecast(shots: DataFrame, kept: Sequence[str], model: _Model) -> Forecast:
     losses = logistic.log_loss(probability), logistic.log_loss(_stratum_rate(towards=0.5, weight=2))
     held_out, loss, baseline_loss = counts.filter(is_holdout).agg(F.sum("trials"), *losses).first()
     log.info("%s: holdout log loss %s, baseline %s", model.output, loss, baseline_loss)
-    scored = examples.select(*kept, is_holdout.alias("is_holdout"), probability.alias(model.output)).distinct()
-    return Forecast(scored, coefficients, held_out or 0, loss, baseline_loss)
+    scored = examples.select(*kept, is_holdout.alias("is_holdout"), probability.alias(model.output))
+    return Forecast(spread_distinct(scored, ["shot_id"]), coefficients, held_out or 0, loss, baseline_loss)
 
 
 def _count(examples: DataFrame, model: _Model) -> DataFrame:

@@ -82,6 +82,14 @@ def without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return _drop_adjacent_copies(rows, keys, order)
 
 
+def spread_distinct(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """DISTINCT for rows whose `keys` mostly differ, so that a plain one would hash all of every input file in vain.
+
+    The rows are first dealt out, over a number of tasks that grows with them.
+    """
+    return _without_hot_copies(rows, keys).repartition(tasks_for(rows), *keys).distinct()
+
+
 def _without_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Collapse, where they are read, the rows that have more copies than one task should get."""
     hot = Lookup(hot_groups(rows, keys).select(*keys), keys)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.forecasts import goal_forecast, home_win_forecast
 from tallyline.plans import shots as jobs
+from tallyline.session import overridden
 from tallyline.sources.tables import SHOTS
 from tests.support import run_sql
 
@@ -72,3 +73,11 @@ def test_shots_are_scored_even_with_nothing_to_learn_from(spark, awkward_dir, fo
     scored = forecast(SHOTS.load(spark, awkward_dir).filter(condition)).scored.collect()
     assert bool(scored) == (condition != "false")
     assert all(0 < row[-1] < 1 for row in scored)
+
+
+def test_many_shots_are_scored_in_tasks_of_bounded_size(spark):
+    fixed = "game_time", "home_team_goals", "away_team_goals", "season", "game_id", "home_team_won"
+    shots = spark.range(1_200_000).selectExpr("id % 1100000 AS shot_id", *(f"1 AS {name}" for name in fixed))
+    with overridden(spark, {"spark.sql.shuffle.partitions": 1}):
+        sizes = [size for _, size in home_win_forecast(shots).scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_100_000 and max(sizes) < 500_000
